@@ -1,0 +1,46 @@
+"""Placing rows on executors: using every core, broadcasting safely and joining on hot keys."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.sources import files
+
+MAX_BROADCAST_ROWS = 1_000_000
+HOT_KEYS = 1024
+
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_SELF_SPLITTING_BYTES_PER_CORE = 8 * 1024 * 1024
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work on each row, deal out the rows of a few small files that would occupy few cores.
+
+    Larger inputs are split by the scan itself and pass through without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    inputs = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(inputs) < cores:
+        return rows
+    size = max(files.file_size(spark, uri) for uri in inputs)
+    tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
+    if tasks < 2 or size >= cores * _SELF_SPLITTING_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
+def broadcast_if_small(lookup: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Broadcast a narrow table of few rows, counting them unless a bound is given. Others are shuffled."""
+    n_rows = lookup.count() if n_rows is None else n_rows
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
+
+
+def join_by_frequency(rows: DataFrame, lookup: DataFrame, key: str, frequency: str) -> DataFrame:
+    """Inner join to a table that has one row for each key and says how often the key occurs in `rows`.
+
+    The `HOT_KEYS` most frequent keys are broadcast, so their rows never gather in one task.
+    """
+    hot = F.broadcast(lookup.orderBy(F.desc(frequency), key).limit(HOT_KEYS))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(lookup, key))

@@ -1,0 +1,35 @@
+"""What the queries share: the time that they run at, and stores that leave the snapshot untouched."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postlens.operators.explorer import AnalyzedPosts
+from postlens.plans.reports import ANALYZED_TABLES
+from postlens.sources.scratch import Scratch
+from postlens.sources.snapshot import read_tables
+from postlens.sources.store import Store
+from postlens.sources.tables import Table
+
+# Queries do not read the clock, so that one snapshot always gives one result.
+RUN_TIME = datetime(2024, 1, 31, tzinfo=UTC)
+
+
+def analyzed_posts(spark: SparkSession, snapshot: str) -> AnalyzedPosts:
+    return AnalyzedPosts(*read_tables(spark, snapshot, *ANALYZED_TABLES))
+
+
+def trial_store(spark: SparkSession, snapshot: str | None = None) -> Store:
+    """A new store in scratch space that starts from the snapshot's tables, or empty."""
+    return Store(spark, Scratch(spark).path("store"), snapshot)
+
+
+def reopened(store: Store) -> Store:
+    """The store as a newly started process finds it, knowing only what has been written."""
+    return Store(store.spark, store.root, store.snapshot)
+
+
+def table_with_actions(store: Store, table: Table, updated: str) -> DataFrame:
+    """A table after its one merge, with the `action` 'inserted', 'kept' or `updated` on each row."""
+    action = f"CASE change WHEN 'insert' THEN 'inserted' WHEN 'update' THEN '{updated}' ELSE 'kept' END"
+    return store.read(table, with_change=True).selectExpr("* EXCEPT (change)", f"{action} AS action")
