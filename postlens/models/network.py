@@ -2,13 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,24 +46,22 @@ class NetworkClassifier:
 
 
 def onnx_classifier(
-    spark: SparkSession, network: str, tokenizer: str, batch_size: int, max_tokens: int = MAX_MODEL_TOKENS
+    spark: SparkSession, network: bytes, tokenizer_json: str, batch_size: int, max_tokens: int = MAX_MODEL_TOKENS
 ) -> NetworkClassifier:
-    """A sequence classifier exported to ONNX, with its tokenizer's JSON file. Inputs are cut at `max_tokens`.
+    """A sequence classifier from its ONNX file, which the format limits to 2 GB, and its tokenizer file.
 
-    Spark copies both files to each executor, where they need names of their own, and where `onnxruntime`
-    and `tokenizers` must be installed. A graphics card is used if ONNX Runtime finds one.
+    Inputs are cut at `max_tokens`, the most that the network takes. Executors need `onnxruntime` and
+    `tokenizers`, and use a graphics card if ONNX Runtime finds one.
     """
-    for path in (network, tokenizer):
-        spark.sparkContext.addFile(path)
-    load = partial(_load_onnx, PurePosixPath(network).name, PurePosixPath(tokenizer).name, max_tokens)
-    return NetworkClassifier(load, batch_size)
+    shared = spark.sparkContext.broadcast((network, tokenizer_json))
+    return NetworkClassifier(lambda: _load_onnx(*shared.value, max_tokens), batch_size)
 
 
-def _load_onnx(network_name: str, tokenizer_name: str, max_tokens: int) -> Predictor:
+def _load_onnx(network: bytes, tokenizer_json: str, max_tokens: int) -> Predictor:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_name))
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.enable_truncation(max_tokens)
     pad_ids = (tokenizer.token_to_id(token) for token in _PAD_TOKENS)
     tokenizer.enable_padding(pad_id=next((pad_id for pad_id in pad_ids if pad_id is not None), 0))
@@ -73,7 +69,7 @@ def _load_onnx(network_name: str, tokenizer_name: str, max_tokens: int) -> Predi
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = TaskContext.get().cpus()
     providers = [name for name in _PROVIDERS if name in onnxruntime.get_available_providers()]
-    session = onnxruntime.InferenceSession(SparkFiles.get(network_name), options, providers)
+    session = onnxruntime.InferenceSession(network, options, providers)
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
     wanted = {node.name: fields[node.name] for node in session.get_inputs()}
 

@@ -7,9 +7,9 @@ from postlens.functions.times import in_utc
 from postlens.sources.store import Written
 
 
-def step_name(stage: str, run_time: datetime) -> str:
+def step_name(stage: str, run_time: datetime, part: str | None = None) -> str:
     """A run is known by its time, so a restart with the same time finds the stages that it has finished."""
-    return f"{stage} {in_utc(run_time).isoformat()}"
+    return " ".join(filter(None, [stage, part, in_utc(run_time).isoformat()]))
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from postlens.functions.times import utc_day
 from postlens.models.kmeans import Centroids
 from postlens.models.lsa import TextModel
-from postlens.models.scoring import ASPECTS
 from postlens.operators.feeds import PAGE_KEY
 from postlens.operators.layout import spread
+from postlens.plans.score import added_scores
 from postlens.queries.trial import RUN_TIME, trial_store
 from postlens.sources.pages import land_pages, stream_pages
 from postlens.sources.run_log import land_run_log, stream_run_log
@@ -61,13 +61,7 @@ def stream_score_job(spark: SparkSession, snapshot: str) -> DataFrame:
     for delivery in _halves(store.read(POSTS_CLEAN), "post_id"):
         land_rows(delivery, landing)
         enrich.score_stream(store, stream_table(spark, landing, POSTS_CLEAN), checkpoint, clock=lambda: RUN_TIME)
-    sentiment, credibility = (
-        store.appended(aspect.scores, exact_score="double").selectExpr(
-            f"'{aspect.name}' AS kind", "post_id", "label", "exact_score AS score"
-        )
-        for aspect in ASPECTS
-    )
-    return sentiment.unionByName(credibility)
+    return added_scores(store)
 
 
 def stream_topic_assignment(spark: SparkSession, snapshot: str) -> DataFrame:

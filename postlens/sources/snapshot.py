@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.sources import files
 from postlens.sources.tables import Table
 
 
@@ -9,6 +10,10 @@ def table_path(snapshot: str, table: Table) -> str:
     return f"{snapshot}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, snapshot: str, table: Table) -> bool:
+    return files.exists(spark, table_path(snapshot, table))
+
+
 def read_table(spark: SparkSession, snapshot: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(snapshot, table))
 

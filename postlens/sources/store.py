@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources import files
-from postlens.sources.snapshot import read_table, table_path
+from postlens.sources.snapshot import has_table, read_table, table_path
 from postlens.sources.tables import Table
 
 _PART_PATH = re.compile(r"/step=(\d+)/kind=(\w+)$")
@@ -67,6 +67,11 @@ class Store:
         paths = [part.path for part in self._parts(table, self.finished_steps()) if part.kind == "added"]
         return self._read_plain(Table(table.name, {**table.columns, **extra_columns}), paths)
 
+    def written_by(self, step: int, table: Table) -> DataFrame:
+        """The rows that one step inserted or replaced."""
+        rows = self._read_parts(table, self._parts(table, {step}))
+        return table.conform(rows.where("NOT change <=> 'delete'"))
+
     def exists(self, table: Table) -> bool:
         return bool(self.versions(table)) or self._in_snapshot(table)
 
@@ -100,7 +105,7 @@ class Store:
             return self._last_number
 
     def _in_snapshot(self, table: Table) -> bool:
-        return self.snapshot is not None and files.exists(self.spark, table_path(self.snapshot, table))
+        return self.snapshot is not None and has_table(self.spark, self.snapshot, table)
 
     def _parts(self, table: Table, steps: Container[int]) -> list[_Part]:
         paths = files.matching(self.spark, f"{self.root}/{table.name}/step=*/kind=*")

@@ -138,6 +138,16 @@ CREDIBILITY_WEIGHTS = Table(
 )
 SCORER_WEIGHTS = Table("scorer_weights", {**SENTIMENT_WEIGHTS.columns, **CREDIBILITY_WEIGHTS.columns})
 
+MODEL_TABLES = (
+    STOP_WORDS,
+    LANGUAGE_PROFILE,
+    LSA_TERMS,
+    CLUSTER_CENTROIDS,
+    SCORER_WEIGHTS,
+    SENTIMENT_WEIGHTS,
+    CREDIBILITY_WEIGHTS,
+)
+
 # Inputs.
 
 FEED_PAGES = Table(
@@ -173,7 +183,7 @@ EMISSION_RUNS = Table(
 DOCUMENTS = Table("documents", {"doc_id": "bigint", "text": "string", "lang": "string"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
 
-# What the ingest records about itself.
+# What the jobs record about themselves.
 
 QUARANTINE = Table(
     "quarantine",
@@ -195,6 +205,9 @@ INGEST_LOG = Table(
         **dict.fromkeys(("n_read", "n_inserted", "n_updated", "n_unchanged", "n_rejected"), "bigint"),
     },
 )
+SYNC_LOG = Table(
+    "sync_log", {"last_step": "bigint", "direction": "string", "table_name": "string", "n_rows": "bigint"}
+)
 INGESTED_PAGES = Table("ingested_pages", {"fetch_id": "string", "page_no": "int"})
 FEED_ENTRIES = Table(
     "feed_entries",
