@@ -42,7 +42,7 @@ stages AS (
 cleaned AS (SELECT posts.*, coalesce(tidy, '') AS text_clean FROM posts LEFT JOIN stages USING (post_id))"""
 
 # `pending` is the cleaned backlog, with `copy_no` 1 for the original of each text.
-PENDING = f"""{CLEANED},
+_PENDING = f"""{CLEANED},
 pending AS (
     SELECT *, row_number() OVER (PARTITION BY text_clean ORDER BY fetched_at NULLS LAST, post_id) AS copy_no
     FROM cleaned ANTI JOIN posts_clean USING (post_id)
@@ -61,17 +61,26 @@ SELECT post_id,
 FROM (SELECT post_id, coalesce(text_raw, '') AS text FROM posts ANTI JOIN posts_clean USING (post_id))
 """
 
-CLEAN_TEXTS = f"WITH {PENDING} SELECT post_id, text_clean FROM pending"
+CLEAN_TEXTS = f"WITH {_PENDING} SELECT post_id, text_clean FROM pending"
+
+# What a cleaning run adds, but for the language, which is learned.
+ACCEPTED_POSTS = f"""
+WITH {_PENDING}
+SELECT {", ".join(name for name in POSTS_CLEAN.columns if name != "lang_detected")}
+FROM (SELECT *, TIMESTAMPTZ '2024-01-31 00:00:00+00' AS cleaned_at FROM pending)
+    JOIN ({TEXT_SIGNALS}) USING (post_id)
+WHERE length(text_clean) >= 12 AND regexp_matches(text_clean, '[a-z]') AND copy_no = 1
+"""
 
 COPY_GROUPS = f"""
-WITH {PENDING}
+WITH {_PENDING}
 SELECT text_clean, arg_min(post_id, copy_no) AS post_id, count(*) AS n_copies,
     coalesce(text_clean IN (SELECT text_clean FROM posts_clean), false) AS already_stored
 FROM pending WHERE length(text_clean) >= 12 GROUP BY text_clean
 """
 
 GATE_COUNTS = f"""
-WITH {PENDING},
+WITH {_PENDING},
 judged AS (
     SELECT source, CASE WHEN length(text_clean) < 12 THEN 'short'
         WHEN NOT regexp_matches(text_clean, '[a-z]') THEN 'no language'

@@ -1,15 +1,13 @@
 """The result of the restarted run in DuckDB's SQL: that of a run that never stopped."""
 
-from postlens.queries.cleaning_sql import PENDING
+from postlens.queries.cleaning_sql import ACCEPTED_POSTS
 from postlens.queries.scores_sql import sentiment_of
 
 CLEANED_AND_SCORED = f"""
-WITH {PENDING},
-clean AS (
+WITH clean AS (
     SELECT post_id, text_raw, cleaned_at FROM posts_clean
     UNION ALL
-    SELECT post_id, text_raw, TIMESTAMPTZ '2024-01-31 00:00:00+00' FROM pending
-    WHERE length(text_clean) >= 12 AND regexp_matches(text_clean, '[a-z]') AND copy_no = 1
+    SELECT post_id, text_raw, cleaned_at FROM ({ACCEPTED_POSTS})
 ),
 scores AS (
     FROM post_sentiment UNION ALL BY NAME {sentiment_of("(FROM clean ANTI JOIN post_sentiment USING (post_id))")}

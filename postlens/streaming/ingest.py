@@ -91,8 +91,9 @@ def _replayed_posts(new: DataFrame, earlier: DataFrame, posts: DataFrame, cap: i
         touched = touched.union(formerly_admitted.select("post_id"))
 
     ids = scratch.materialize(touched.dropna().distinct())
-    history = scratch.materialize(admitted.join(broadcast_if_small(ids), "post_id", "left_semi"))
-    replayed = final_posts(post_timeline(history, posts)).selectExpr("* EXCEPT (change)", "true AS remains")
+    lookup = broadcast_if_small(ids)
+    history = scratch.materialize(admitted.join(lookup, "post_id", "left_semi"))
+    replayed = final_posts(post_timeline(history, posts, lookup)).selectExpr("* EXCEPT (change)", "true AS remains")
     return ids.join(replayed, "post_id", "left").selectExpr(
         "* EXCEPT (remains)", "if(remains, 'update', 'delete') AS change"
     )

@@ -4,11 +4,14 @@ import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.plans.setup import load_tables
+from postlens.sources.store import Step, Store
 from postlens.sources.tables import Table
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
@@ -25,6 +28,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(Exception):
+    """A failure that a test causes on purpose."""
+
+
 def ago(**interval) -> datetime:
     return NOW - timedelta(**interval)
 
@@ -38,6 +45,25 @@ def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def fill(store: Store, contents: dict[Table, list[dict]]) -> Store:
+    """Make the given rows the content of a store's tables."""
+    load_tables(store, {table: frame(store.spark, table, rows) for table, rows in contents.items()})
+    return store
+
+
+def failing_on(table: Table):
+    """A patch under which writing to one table fails after its files are written."""
+    write = Step._write
+
+    def write_and_fail(step: Step, written_table: Table, *arguments):
+        written = write(step, written_table, *arguments)
+        if written_table is table:
+            raise Stop
+        return written
+
+    return mock.patch.object(Step, "_write", write_and_fail)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

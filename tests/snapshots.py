@@ -70,6 +70,17 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
     return write_snapshot(folder, _AwkwardRows(seed).tables())
 
 
+def topic_corpus(n_posts: int) -> list[dict]:
+    """Clean posts on three topics that share no word. A post's id starts with its topic."""
+    generator = random.Random(2)
+    topics = ["rain", "vote", "goal"] * n_posts
+    texts = (" ".join([topic, *[f"{topic}{n}" for n in generator.sample(range(8), 5)]]) for topic in topics)
+    return [
+        {"post_id": f"{topic}-{number}", "text_clean": text, "text_raw": text}
+        for number, topic, text in zip(range(n_posts), topics, texts, strict=False)
+    ]
+
+
 class _AwkwardRows(random.Random):
     def tables(self) -> dict[Table, list[dict]]:
         pages = [landed for fetch in range(40) for landed in self.fetch(f"f{fetch}")]
