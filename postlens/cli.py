@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _create(options: Namespace) -> None:
     """Create the post tables if absent, and optionally load a snapshot's tables and models."""
-    store = _store(options)
+    store = Store.bucketed(open_session(), options.store, options.buckets) if options.buckets else _store(options)
     setup.create_tables(store)
     if options.load:
         _print_counts(setup.load_snapshot(store, options.load))
@@ -189,7 +189,9 @@ def _parser() -> ArgumentParser:
             arguments.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
         return arguments
 
-    add("create", _create).add_argument("--load", metavar="SNAPSHOT")
+    create = add("create", _create)
+    create.add_argument("--load", metavar="SNAPSHOT")
+    create.add_argument("--buckets", type=int, help="bucket the post tables, so that their joins need no shuffle")
     _add_run_options(add("run", _run))
     catch_up = add("catch-up", _catch_up)
     catch_up.add_argument("--pages", required=True, help="the landing folder")

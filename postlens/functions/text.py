@@ -51,21 +51,22 @@ def has_latin_letter(text: ColumnOrName) -> Column:
 
 
 def text_signals(text: ColumnOrName) -> dict[str, Column]:
-    """Seven measures of the writing style of a raw text, by column name. Null counts as empty."""
+    """Measures of the writing style of a raw text, by column name. Null counts as empty."""
     text = _or_empty(text)
-    length = F.length(text)
-    words = F.regexp_count(text, F.lit(f"{NON_SPACE}+"))
     return {
         "nb_urls": F.regexp_count(text, F.lit(URL)),
         "nb_exclamations": _count_sign(text, "!"),
         "nb_questions": _count_sign(text, "?"),
-        "text_length": length,
-        "word_count": words,
-        "ratio_uppercase": _ratio(_count_ascii(text, "A-Z"), _count_ascii(text, "A-Za-z")),
-        "avg_word_length": _ratio(length, words),
+        "text_length": F.length(text),
+        "word_count": F.regexp_count(text, F.lit(f"{NON_SPACE}+")),
+        "ratio_uppercase": ratio_or_zero(_count_ascii(text, "A-Z"), _count_ascii(text, "A-Za-z")),
     }
 
 
+def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0)).cast("float")
+
+
 def tokens(text: ColumnOrName, min_length: int = 2) -> Column:
     """The lower-cased runs of at least `min_length` word characters, in order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD}{{{min_length},}}"), 0)
@@ -73,8 +74,7 @@ def tokens(text: ColumnOrName, min_length: int = 2) -> Column:
 
 def sentiment_input(text: ColumnOrName) -> Column:
     """Mask the space-separated pieces that are handles or links, as tweet models saw them in training."""
-    masked_handles = F.regexp_replace(text, "(?<![^ ])@[^ ]+", "@user")
-    return F.regexp_replace(masked_handles, "(?<![^ ])http[^ ]*", "http")
+    return _mask_pieces(_mask_pieces(text, "@", "[^ ]+", "@user"), "http", "[^ ]*", "http")
 
 
 def credibility_input(text: ColumnOrName) -> Column:
@@ -82,6 +82,11 @@ def credibility_input(text: ColumnOrName) -> Column:
     return F.concat(F.lit("<title><content>"), text, F.lit("<end>"))
 
 
+def _mask_pieces(text: ColumnOrName, start: str, rest: str, mask: str) -> Column:
+    # Looking back for the space only once the start has matched is twice as fast as at every character.
+    return F.regexp_replace(text, f"{start}(?<![^ ]{start}){rest}", mask)
+
+
 def _or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -92,7 +97,3 @@ def _count_sign(text: Column, sign: str) -> Column:
 
 def _count_ascii(text: Column, characters: str) -> Column:
     return F.octet_length(F.regexp_replace(text, f"[^{characters}]+", ""))
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.zeroifnull(F.try_divide(part, whole)).cast("float")

@@ -6,14 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from postlens.functions.columns import exprs
-from postlens.sources.tables import (
-    POST_CLUSTERS,
-    POST_CREDIBILITY,
-    POST_SENTIMENT,
-    POST_VECTORS,
-    POSTS_CLEAN,
-    Table,
-)
+from postlens.sources.tables import POST_CLUSTERS, POST_CREDIBILITY, POST_SENTIMENT, POST_VECTORS, POSTS_CLEAN, Table
 
 PARENTS = {
     POST_VECTORS: POSTS_CLEAN,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from postlens.functions.columns import exprs
 from postlens.functions.times import SECONDS_PER_DAY, parse_log_time, utc_day
 from postlens.operators.explorer import AnalyzedPosts
-from postlens.operators.layout import join_by_frequency
 from postlens.operators.ordered import sum_of, with_preceding
+from postlens.placement import join_by_frequency
 
 COMPONENTS = {"CPU": "cpu_energy", "GPU": "gpu_energy", "RAM": "ram_energy"}
 _NUMBERS = ("duration", "emissions", "energy_consumed", *COMPONENTS.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlens.defaults import EXPLORER_DAYS_BACK, EXPLORER_LIMIT
 from postlens.functions.columns import exprs
 from postlens.functions.times import instant
-from postlens.operators.layout import broadcast_if_small
+from postlens.placement import broadcast_if_small
 
 NEWEST_FIRST = "created_at DESC NULLS FIRST, post_id"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.columns import exprs
-from postlens.operators.feeds import delivered_ids, page_summaries
+from postlens.operators.feeds import id_entries, page_summaries, source_tag
 
 _FAILED = "IN ('unreadable', 'error')"
 
@@ -45,24 +45,21 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
 def feed_yield(pages: DataFrame, posts: DataFrame) -> DataFrame:
     """For each feed, what it delivered, how much of it is new and how much no other feed found."""
     feed = ["category", "source"]
-    volume = (
-        page_summaries(pages)
-        .groupBy(*feed)
-        .agg(*exprs("count(DISTINCT fetch_id) AS n_fetches", "count(*) AS n_pages", "sum(n_items) AS n_items"))
+    volume = pages.groupBy("category", source_tag().alias("source")).agg(
+        *exprs("count(DISTINCT fetch_id) AS n_fetches", "count(DISTINCT fetch_id, page_no) AS n_pages")
     )
-    # After `distinct`, even a viral post has at most one row for each feed in the join and the window.
-    finds = (
-        delivered_ids(pages)
-        .distinct()
-        .join(posts.selectExpr("post_id", "true AS stored"), "post_id", "left")
-        .selectExpr(
-            *feed,
-            "stored",
-            "min(source) OVER (PARTITION BY post_id) = max(source) OVER (PARTITION BY post_id) AS exclusive",
-        )
+    # Once counted, even a viral post has at most one row for each feed in the join and the window.
+    finds = id_entries(pages).groupBy(*feed, "post_id").agg(F.expr("count(pos) AS n"))
+    marked = finds.join(posts.selectExpr("post_id", "true AS stored"), "post_id", "left").selectExpr(
+        "*", "min(source) OVER (PARTITION BY post_id) = max(source) OVER (PARTITION BY post_id) AS exclusive"
     )
-    reach = finds.groupBy(*feed).agg(
-        *exprs("count(*) AS n_posts", "count_if(stored IS NULL) AS n_new", "count_if(exclusive) AS n_exclusive")
+    reach = marked.groupBy(*feed).agg(
+        *exprs(
+            "sum(n) AS n_items",
+            "count(post_id) AS n_posts",
+            "count(post_id) FILTER (WHERE stored IS NULL) AS n_new",
+            "count(post_id) FILTER (WHERE exclusive) AS n_exclusive",
+        )
     )
     return volume.join(reach, feed, "left").fillna(0)
 
@@ -73,7 +70,8 @@ def feed_overlap(pages: DataFrame) -> DataFrame:
     Posts are first counted by the set of feeds that found them, so pairs of feeds are formed once for each
     distinct set and never for each post.
     """
-    found_by = delivered_ids(pages).groupBy("post_id").agg(F.expr("sort_array(collect_set(source)) AS sources"))
+    finds = id_entries(pages).where("post_id IS NOT NULL")
+    found_by = finds.groupBy("post_id").agg(F.expr("sort_array(collect_set(source)) AS sources"))
     feed_sets = found_by.groupBy("sources").agg(F.expr("count(*) AS n"))
     shared = (
         feed_sets.selectExpr("n", "sources", "posexplode(sources) AS (at, source_a)")

@@ -1,13 +1,13 @@
 """From landed feed pages to one flat row for each delivered post."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import MAX_ITEMS_PER_FETCH
 from postlens.functions.columns import evaluated_once, exprs
 from postlens.functions.times import parse_feed_time
-from postlens.operators.layout import spread
 from postlens.operators.ordered import sum_of, with_preceding
+from postlens.placement import spread
 from postlens.sources.tables import POSTS
 
 PAGE_KEY = ["fetch_id", "page_no"]
@@ -42,11 +42,6 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-_SOURCE = f"""CASE endpoint
-    WHEN '{AUTHOR_ENDPOINT}' THEN 'author_feed'
-    WHEN '{TIMELINE_ENDPOINT}' THEN 'timeline'
-    ELSE concat('search_', replace(param, ' ', '_')) END"""
-
 _PAGES_PER_SLICE = 1024
 
 
@@ -65,6 +60,15 @@ def search_feed(pages: DataFrame, *searches: str) -> DataFrame:
     return _requested(pages, SEARCH_ENDPOINT, searches)
 
 
+def source_tag() -> Column:
+    """The name of a page's feed, which its posts carry as their `source`."""
+    return F.expr(
+        f"""CASE endpoint WHEN '{AUTHOR_ENDPOINT}' THEN 'author_feed'
+                          WHEN '{TIMELINE_ENDPOINT}' THEN 'timeline'
+                          ELSE concat('search_', replace(param, ' ', '_')) END"""
+    )
+
+
 def page_summaries(pages: DataFrame) -> DataFrame:
     """One row for each distinct page: its `source`, `status`, `n_items`, `next_cursor` and `n_landed`.
 
@@ -75,13 +79,6 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     return parsed.groupBy(*parsed.columns).agg(F.expr("count(*) AS n_landed"))
 
 
-def delivered_ids(pages: DataFrame) -> DataFrame:
-    """`category`, `source` and `post_id` of every item that has an id. Pages landed twice count twice."""
-    items = _parse(spread(pages), _ID_FIELD).selectExpr("category", "source", "explode(items) AS item")
-    post_id = "if(item.post IS NULL, item.uri, item.post.uri) AS post_id"
-    return items.selectExpr("category", "source", post_id).where("post_id IS NOT NULL")
-
-
 def feed_entries(pages: DataFrame) -> DataFrame:
     """One row for each item of each distinct page, and one with null `pos` for a page without items.
 
@@ -109,6 +106,14 @@ def feed_entries(pages: DataFrame) -> DataFrame:
     return flat.withColumn("created_at", parse_feed_time("created_at"))
 
 
+def id_entries(pages: DataFrame) -> DataFrame:
+    """`feed_entries` with `category` and, of each post, only its id. No body is shuffled."""
+    page_columns = [*PAGE_KEY, "category", "source", "n_items"]
+    ids = "transform(items, item -> if(item.post IS NULL, item.uri, item.post.uri)) AS ids"
+    distinct = _parse(spread(pages), _ID_FIELD).selectExpr(*page_columns, ids).distinct()
+    return distinct.selectExpr(*page_columns, "posexplode_outer(ids) AS (pos, post_id)")
+
+
 def items_of(entries: DataFrame) -> DataFrame:
     """The delivered posts among feed entries: `fetch_id`, `page_no`, `pos` and the columns of a post."""
     return entries.where("pos IS NOT NULL").drop("status", "n_items", "unreadable_body")
@@ -184,17 +189,15 @@ def _parse(pages: DataFrame, post_fields: str) -> DataFrame:
     framed = F.expr("""concat('{"values":[', body, '],"closed":true}')""")
     frame = F.from_json(framed, f"values array<{page}>, closed boolean, damage string", _STRICT_JSON)
 
-    kept = [*PAGE_KEY, "category", "fetched_at"]
-    unframed = pages.withColumn("frame", evaluated_once(frame)).selectExpr(
+    kept = [*PAGE_KEY, "category", "source", "fetched_at"]
+    unframed = pages.withColumns({"source": source_tag(), "frame": evaluated_once(frame)}).selectExpr(
         *kept,
-        f"{_SOURCE} AS source",
         "body",
         "if(frame.closed AND frame.damage IS NULL AND size(frame.values) = 1, frame.values[0], NULL) AS page",
     )
     listed = unframed.selectExpr("*", "if(size(page.posts) > 0, page.posts, page.feed) AS items")
     return listed.selectExpr(
         *kept,
-        "source",
         """CASE WHEN page IS NULL THEN 'unreadable'
                 WHEN size(items) > 0 THEN 'ok'
                 WHEN page.error IS NOT NULL THEN 'error'

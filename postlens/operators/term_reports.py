@@ -10,9 +10,9 @@ from postlens.functions.columns import exprs
 from postlens.functions.text import tokens
 from postlens.functions.times import instant, utc_day
 from postlens.operators.backlog import embeddable
-from postlens.operators.layout import broadcast_if_small, spread
 from postlens.operators.ordered import top_per_group
 from postlens.operators.terms import remove_stop_words
+from postlens.placement import broadcast_if_small, spread
 
 _WEEK = timedelta(days=7)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.defaults import MAX_DOCUMENT_SHARE, MAX_TERMS, MIN_DOCUMENT_COUNT
 from postlens.functions.columns import exprs
 from postlens.functions.text import tokens
-from postlens.operators.layout import broadcast_if_small, spread
+from postlens.placement import broadcast_if_small, most_frequent, spread
 
 
 def token_counts(posts: DataFrame, *kept: str) -> DataFrame:
@@ -18,8 +18,10 @@ def token_counts(posts: DataFrame, *kept: str) -> DataFrame:
     runs = in_order.selectExpr(
         "*", "filter(sequence(1, size(words)), i -> NOT get(words, i) <=> get(words, i - 1)) AS run_ends"
     )
-    counted = "(e, i) -> struct(words[e - 1] AS term, bigint(e - coalesce(get(run_ends, i - 1), 0)) AS tf)"
-    return runs.selectExpr(*kept, f"inline(transform(run_ends, {counted}))")
+    each_run = runs.selectExpr("*", "posexplode_outer(run_ends) AS (run, run_end)").where("run IS NOT NULL")
+    return each_run.selectExpr(
+        *kept, "words[run_end - 1] AS term", "bigint(run_end - coalesce(get(run_ends, run - 1), 0)) AS tf"
+    )
 
 
 def remove_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def fit_vocabulary(
     """
     usage = token_counts(spread(corpus)).groupBy("term").agg(*exprs("count(*) AS df", "sum(tf) AS total"))
     eligible = remove_stop_words(usage.where(F.col("df").between(min_count, max_share * n_posts)), stop_words)
-    chosen = eligible.orderBy(F.desc("total"), "term").limit(max_terms)
+    chosen = most_frequent(eligible, "total", "term", max_terms)
     return chosen.selectExpr(
         "term",
         "row_number() OVER (ORDER BY term) - 1 AS term_index",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlens.defaults import LANGUAGES
 from postlens.models.language import cross_validate
 from postlens.operators import backlog, cleaning
-from postlens.operators.layout import spread
+from postlens.placement import spread
 from postlens.plans import clean, upserts
 from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
 from postlens.sources.snapshot import read_table, read_tables

@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import credibility_reports, explorer, term_reports, topics
 from postlens.queries.trial import RUN_TIME, analyzed_posts
 from postlens.sources.snapshot import read_table, read_tables
-from postlens.sources.tables import (
-    LSA_TERMS,
-    POST_CLUSTERS,
-    POST_CREDIBILITY,
-    POST_SENTIMENT,
-    POSTS_CLEAN,
-    STOP_WORDS,
-)
+from postlens.sources.tables import LSA_TERMS, POST_CLUSTERS, POST_CREDIBILITY, POST_SENTIMENT, POSTS_CLEAN, STOP_WORDS
 
 
 def cluster_top_words(spark: SparkSession, snapshot: str) -> DataFrame:

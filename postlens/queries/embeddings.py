@@ -6,7 +6,7 @@ from postlens.functions.columns import evaluated_once
 from postlens.functions.vectors import euclidean_norm, is_finite, unit_length, zero_padded
 from postlens.models.lsa import FittedTextModel, TextModel, fit_text_model
 from postlens.operators import backlog, term_reports, terms
-from postlens.operators.layout import spread
+from postlens.placement import spread
 from postlens.plans import upserts, vectorize
 from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
 from postlens.sources import vector_files

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import energy
+from postlens.placement import spread
 from postlens.plans import reports
 from postlens.queries.trial import analyzed_posts
 from postlens.sources.run_log import land_run_log
@@ -42,5 +43,5 @@ def _runs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def _report_on_csv_log(spark: SparkSession, snapshot: str) -> reports.EnergyReport:
     folder = Scratch(spark).path("run_log")
-    land_run_log(read_table(spark, snapshot, EMISSION_RUNS), folder)
+    land_run_log(spread(read_table(spark, snapshot, EMISSION_RUNS)), folder)
     return reports.EnergyReport(spark, folder)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.defaults import MAX_ITEMS_PER_FETCH
 from postlens.operators import feed_reports, feeds, ingest
+from postlens.placement import spread
 from postlens.plans import ingest as ingest_plan
 from postlens.queries.trial import RUN_TIME, trial_store
 from postlens.sources.pages import land_pages, read_pages
@@ -49,8 +50,7 @@ def search_feed(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def cap_feed_items(spark: SparkSession, snapshot: str, cap: int = 5) -> DataFrame:
     """The first items of each fetch, as a trial run would take them, and how many it would leave."""
-    all_entries = feeds.feed_entries(read_table(spark, snapshot, FEED_PAGES))
-    entries = Scratch(spark).materialize(all_entries.select(*feeds.PAGE_KEY, "n_items", "pos", "post_id", "source"))
+    entries = Scratch(spark).materialize(feeds.id_entries(read_table(spark, snapshot, FEED_PAGES)))
     kept = feeds.numbered_items(entries, cap).join(feeds.overlong_fetches(entries, cap), "fetch_id", "left")
     return kept.selectExpr("fetch_id", "item_no", "page_no", "pos", "post_id", "source", "nvl(n_cut, 0) AS n_cut")
 
@@ -90,7 +90,7 @@ def fetch_completeness(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def _landed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     folder = Scratch(spark).path("pages")
-    land_pages(read_table(spark, snapshot, FEED_PAGES), folder)
+    land_pages(spread(read_table(spark, snapshot, FEED_PAGES)), folder)
     return read_pages(spark, folder)
 
 
@@ -101,4 +101,4 @@ def _items(pages: DataFrame) -> DataFrame:
 def _entries_and_timeline(spark: SparkSession, snapshot: str) -> tuple[DataFrame, DataFrame]:
     pages, posts = read_tables(spark, snapshot, FEED_PAGES, POSTS)
     entries = Scratch(spark).materialize(feeds.feed_entries(pages))
-    return entries, ingest.post_timeline(feeds.items_within_cap(entries), posts)
+    return entries, ingest.post_timeline(feeds.items_within_cap(entries), ingest.stored_posts(posts, entries))

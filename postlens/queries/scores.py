@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.models.scoring import ASPECTS, CREDIBILITY, SENTIMENT, Aspect
 from postlens.operators import backlog
-from postlens.operators.layout import spread
+from postlens.placement import spread
 from postlens.plans import score, upserts
 from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
 from postlens.session import concurrently

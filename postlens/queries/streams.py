@@ -11,7 +11,7 @@ from postlens.functions.times import utc_day
 from postlens.models.kmeans import Centroids
 from postlens.models.lsa import TextModel
 from postlens.operators.feeds import PAGE_KEY
-from postlens.operators.layout import spread
+from postlens.placement import spread
 from postlens.plans.score import added_scores
 from postlens.queries.trial import RUN_TIME, trial_store
 from postlens.sources.pages import land_pages, stream_pages

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach, through its Hadoop configuration."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -13,10 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file, named as `DataFrame.inputFiles` names it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and absolute."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The numbers of bytes and row groups of a Parquet file, named as `DataFrame.inputFiles` names it."""
     system, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return system.getFileStatus(location).getLen()
+    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(opener.open(system.getConf(), location)) as reader:
+        return system.getFileStatus(location).getLen(), reader.getRowGroups().size()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,14 +42,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class NewFolder:
-    """A folder that this run brings into being, and so the only kind that it may remove."""
+    """A folder that does not exist until this run writes to it, and so the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._system, self._location = _resolve(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)
-        self._system.mkdirs(self._location)
 
     def discard(self) -> None:
         self._system.delete(self._location, True)

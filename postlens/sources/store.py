@@ -2,15 +2,17 @@
 
 A job writes new folders only, and publishes all of them at once with an empty marker file:
 
-    ROOT/TABLE/step=N/kind=full       the whole table as of step N
+    ROOT/TABLE/step=N/kind=full       the whole table as of step N, together with any `kind=kept`
     ROOT/TABLE/step=N/kind=added      rows with new keys
     ROOT/TABLE/step=N/kind=changes    rows whose `change` is 'insert', 'update' or 'delete'
     ROOT/_steps/N-NAME                step N finished
+    ROOT/_buckets-B                   the post tables are bucketed B ways
 
 Readers see the folders of finished steps alone. So a run that fails leaves every table as it was, and a
 daily run writes its batch instead of the whole table. Each table takes one writer at a time.
 """
 
+import logging
 import re
 import threading
 import time
@@ -22,9 +24,13 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.placement import broadcast_if_small
 from postlens.sources import files
+from postlens.sources.buckets import read_bucketed, write_bucketed
 from postlens.sources.snapshot import has_table, read_table, table_path
-from postlens.sources.tables import Table
+from postlens.sources.tables import POST_TABLES, Table
+
+log = logging.getLogger(__name__)
 
 _PART_PATH = re.compile(r"/step=(\d+)/kind=(\w+)$")
 
@@ -49,11 +55,26 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
         self.spark = spark
-        self.root = root
+        self.root = files.qualified(spark, root)
+        markers = files.matching(spark, f"{self.root}/_buckets-*")
+        self.n_buckets = int(markers[0].rpartition("-")[2]) if markers else None
         self.snapshot = snapshot
         self._numbering = threading.Lock()
         self._last_number = 0
 
+    @classmethod
+    def bucketed(cls, spark: SparkSession, root: str, n_buckets: int) -> "Store":
+        """Start a store whose post tables are bucketed by post, which takes the shuffle out of their joins.
+
+        The number is for good, and bounds the tasks of such a join. Aim at about 1 GB of posts in a bucket.
+        """
+        store = cls(spark, root)
+        if store.n_buckets != n_buckets:
+            if store.n_buckets or store.finished_steps():
+                raise ValueError(f"{root} already holds a store with another layout.")
+            files.touch(spark, f"{root}/_buckets-{n_buckets:d}")
+        return cls(spark, root)
+
     def read(self, table: Table, *, before: int | None = None, with_change: bool = False) -> DataFrame:
         """The table's current rows, or its rows before a step. An absent table is empty.
 
@@ -107,6 +128,9 @@ class Store:
     def _in_snapshot(self, table: Table) -> bool:
         return self.snapshot is not None and has_table(self.spark, self.snapshot, table)
 
+    def _is_bucketed(self, table: Table) -> bool:
+        return self.n_buckets is not None and table in POST_TABLES
+
     def _parts(self, table: Table, steps: Container[int]) -> list[_Part]:
         paths = files.matching(self.spark, f"{self.root}/{table.name}/step=*/kind=*")
         parts = (_Part(int(match[1]), match[2], match.string) for match in map(_PART_PATH.search, paths))
@@ -118,7 +142,7 @@ class Store:
         parts = [part for part in parts if part.step >= last_full]
         merges = [part for part in parts if part.kind == "changes"]
         from_snapshot = not last_full and self._in_snapshot(table)
-        if not merges and not with_change:
+        if not (merges or with_change or self._is_bucketed(table)):
             paths = [table_path(self.snapshot, table)] if from_snapshot else []
             return self._read_plain(table, paths + [part.path for part in parts])
 
@@ -126,8 +150,9 @@ class Store:
         if from_snapshot:
             oldest = read_table(self.spark, self.snapshot, table).selectExpr("*", "0L AS step")
             rows = oldest.unionByName(rows, allowMissingColumns=True)
-        current = _without_superseded(rows, self._read_parts(table, merges), table)
-        return current.drop("step", "kind", *([] if with_change else ["change"]))
+        if merges:
+            rows = _without_superseded(rows, self._read_parts(table, merges), table)
+        return rows.drop("step", "kind", *([] if with_change else ["change"]))
 
     def _read_plain(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
@@ -138,8 +163,11 @@ class Store:
         layout = Table(table.name, {**table.columns, "change": "string", "step": "bigint", "kind": "string"})
         if not parts:
             return layout.empty(self.spark)
-        reader = self.spark.read.schema(layout.ddl).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*[part.path for part in parts])
+        folder = f"{self.root}/{table.name}"
+        if self._is_bucketed(table):
+            partitions = [(part.step, part.kind) for part in parts]
+            return read_bucketed(self.spark, folder, layout.ddl, self.n_buckets, partitions)
+        return self.spark.read.schema(layout.ddl).option("basePath", folder).parquet(*[part.path for part in parts])
 
 
 class Step:
@@ -173,13 +201,24 @@ class Step:
         """Insert or replace one row for each key, without reading the table."""
         return self.merge(table, rows.selectExpr("*", "'update' AS change"))
 
+    def rewrite(self, table: Table, rows: DataFrame) -> Written:
+        """`upsert` for rows that replace most of a table: the few others are copied, and readers need no join."""
+        former = self.read(table)
+        written = self.replace(table, rows)
+        keys = broadcast_if_small(written.rows.select(*table.key), written.count)
+        self._write(table, "kept", former.join(keys, list(table.key), "left_anti"))
+        return written
+
     def _write(self, table: Table, kind: str, rows: DataFrame) -> Written:
         spark = self.store.spark
-        folder = files.NewFolder(spark, f"{self.store.root}/{table.name}/step={self.number}")
-        path = f"{folder.path}/kind={kind}"
-        rows.write.parquet(path)
-        written = spark.read.schema(rows.schema).parquet(path)
+        folder = files.NewFolder(spark, f"{self.store.root}/{table.name}/step={self.number}/kind={kind}")
+        if self.store._is_bucketed(table):
+            write_bucketed(rows, folder.path, self.store.n_buckets)
+        else:
+            rows.write.parquet(folder.path)
+        written = spark.read.schema(rows.schema).parquet(folder.path)
         count = written.count()
+        log.info("%s: %d rows written", table.name, count)
         if count == 0 and kind != "full":
             folder.discard()
             return Written(0, written.limit(0))
@@ -193,4 +232,4 @@ def _without_superseded(rows: DataFrame, merged: DataFrame, table: Table) -> Dat
     )
     same_key = [f"{name} {'=' if name in table.required else '<=>'} later_{name}" for name in table.key]
     is_superseded = F.expr(" AND ".join([*same_key, "step < later_step"]))
-    return rows.where("NOT change <=> 'delete'").join(later, is_superseded, "left_anti")
+    return rows.where("NOT change <=> 'delete'").join(broadcast_if_small(later), is_superseded, "left_anti")

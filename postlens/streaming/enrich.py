@@ -4,16 +4,18 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postlens.defaults import MIN_CLEAN_LENGTH
+from postlens.functions.text import tokens
 from postlens.models.kmeans import Centroids
 from postlens.models.lsa import TextModel
 from postlens.models.scoring import ASPECTS, Classifier
 from postlens.operators.cleaning import readable
 from postlens.plans.score import write_scores
 from postlens.session import concurrently
-from postlens.sources.scratch import temporary_scratch
 from postlens.sources.store import Store
 from postlens.streaming.running import catch_up_by_batch, catch_up_into_folder
 
@@ -34,8 +36,8 @@ def score_stream(
     """Add both scores of arriving clean posts to the store. A post keeps any score that it already has."""
 
     def score(batch: DataFrame) -> None:
-        with store.step("stream scores") as step, temporary_scratch(store.spark) as scratch:
-            posts = scratch.materialize(batch.select("post_id", "text_raw").dropDuplicates(["post_id"]))
+        posts = batch.groupBy("post_id").agg(F.expr("max(struct(cleaned_at, text_raw)).text_raw AS text_raw"))
+        with store.step("stream scores") as step:
             writes = [
                 partial(write_scores, step, posts, aspect, (classifiers or {}).get(aspect.name), clock())
                 for aspect in ASPECTS
@@ -49,7 +51,17 @@ def topic_assignments(
     posts: DataFrame, text_model: TextModel, centroids: Centroids, min_length: int = MIN_CLEAN_LENGTH
 ) -> DataFrame:
     """Clean, embed and assign raw posts with saved models. It keeps no state, so `posts` may be a stream."""
-    return centroids.assign(text_model.embed(readable(posts, min_length)))
+    project = text_model.projector(posts.sparkSession)
+
+    # One function does both, so that the embeddings need not leave the Python worker in between.
+    @F.arrow_udf("n_terms int, located struct<cluster_id bigint, sq_distance double>")
+    def place(token_lists: pa.Array) -> pa.Array:
+        n_terms, embeddings = project(token_lists).flatten()
+        return pa.StructArray.from_arrays([n_terms, centroids.locate(embeddings)], ["n_terms", "located"])
+
+    kept = readable(posts, min_length).where(F.lit(len(centroids.ids) > 0))
+    placed = kept.select("post_id", place(tokens("text_clean")).alias("placed"))
+    return placed.selectExpr("post_id", "placed.n_terms", "placed.located.*")
 
 
 def topic_stream(posts: DataFrame, text_model: TextModel, centroids: Centroids, checkpoint: str, folder: str) -> None:

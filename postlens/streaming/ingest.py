@@ -19,7 +19,7 @@ from postlens.operators.feeds import (
     quarantined_entries,
 )
 from postlens.operators.ingest import final_posts, post_timeline
-from postlens.operators.layout import broadcast_if_small
+from postlens.placement import broadcast_if_small
 from postlens.plans.clean import DEFAULT_RULES, CleaningRules, language_detector, write_clean
 from postlens.plans.ingest import write_ingest
 from postlens.session import concurrently
@@ -93,7 +93,8 @@ def _replayed_posts(new: DataFrame, earlier: DataFrame, posts: DataFrame, cap: i
     ids = scratch.materialize(touched.dropna().distinct())
     lookup = broadcast_if_small(ids)
     history = scratch.materialize(admitted.join(lookup, "post_id", "left_semi"))
-    replayed = final_posts(post_timeline(history, posts, lookup)).selectExpr("* EXCEPT (change)", "true AS remains")
+    timeline = post_timeline(history, posts.join(lookup, "post_id", "left_semi"))
+    replayed = final_posts(timeline).selectExpr("* EXCEPT (change)", "true AS remains")
     return ids.join(replayed, "post_id", "left").selectExpr(
         "* EXCEPT (remains)", "if(remains, 'update', 'delete') AS change"
     )

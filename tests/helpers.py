@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -98,6 +100,26 @@ def page(fetch_id: str, page_no: int, content: list[dict] | dict | str | None, *
     }
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    former = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)
+
+
+def open_snapshot(snapshot: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with copies of a snapshot's tables, which a test may change."""
+    database = duckdb.connect()
+    for path in Path(snapshot).glob("*.parquet"):
+        database.read_parquet(str(path)).create(path.stem)
+    return database
+
+
 def run_sql(sql: str, snapshot: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(snapshot).glob("*.parquet"):

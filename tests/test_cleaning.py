@@ -7,9 +7,21 @@ import pytest
 
 from postlens.models.language import LanguageDetector, cross_validate, learn_profile
 from postlens.plans.clean import CleaningRules, clean_job, learn_languages
-from postlens.queries import cleaning, cleaning_sql, streams
+from postlens.queries import cleaning, cleaning_sql, feeds_sql, streams
 from postlens.sources.tables import DOCUMENTS, LANGUAGE_PROFILE, POSTS, POSTS_CLEAN
-from tests.helpers import NOW, Stop, ago, assert_same_rows, by_post, failing_on, fill, frame, records, run_sql
+from tests.helpers import (
+    NOW,
+    Stop,
+    ago,
+    assert_same_rows,
+    by_post,
+    failing_on,
+    fill,
+    frame,
+    open_snapshot,
+    records,
+    run_sql,
+)
 
 ENGLISH = "the storm is over and that is the end of it"
 FRENCH = "la tempête est finie et les gens sont dans la rue"
@@ -64,12 +76,22 @@ def test_the_job_adds_exactly_the_posts_that_pass_the_gate(spark, request, kind)
     assert_same_rows(added.drop_columns("lang_detected"), run_sql(cleaning_sql.ACCEPTED_POSTS, snapshot))
 
 
-def test_the_daily_stream_adds_no_text_twice(spark, small_snapshot):
-    added = by_post(streams.stream_ingest_clean_job(spark, small_snapshot)).values()
-    stored = set(run_sql("SELECT text_clean FROM posts_clean", small_snapshot)[0].to_pylist())
-    days = run_sql("SELECT (fetched_at AT TIME ZONE 'UTC')::DATE FROM feed_pages", small_snapshot)[0].to_pylist()
-    assert len({row["text_clean"] for row in added} - stored) == len(added)
-    assert {row["batch_day"] for row in added} == set(days)
+@pytest.mark.parametrize("kind", ["small", "awkward", "empty"])
+def test_the_daily_stream_equals_one_ingest_and_cleaning_for_each_day(spark, request, kind):
+    snapshot = request.getfixturevalue(f"{kind}_snapshot")
+    with open_snapshot(snapshot) as database:
+        database.execute("ALTER TABLE posts_clean ADD batch_day DATE")
+        database.execute("CREATE TABLE landed AS SELECT *, (fetched_at AT TIME ZONE 'UTC')::DATE AS day FROM feed_pages")
+        for (day,) in database.sql("SELECT DISTINCT day FROM landed ORDER BY day").fetchall():
+            database.execute(f"CREATE OR REPLACE TABLE feed_pages AS FROM landed WHERE day = '{day}'")
+            database.execute(f"CREATE OR REPLACE TABLE posts AS {feeds_sql.INGESTED_POSTS}")
+            database.execute(
+                f"""INSERT INTO posts_clean BY NAME SELECT *, DATE '{day}' AS batch_day
+                FROM ({cleaning_sql.ACCEPTED_POSTS}) ANTI JOIN posts_clean USING (text_clean)"""
+            )
+        added = "SELECT post_id, cid, source, text_clean, batch_day FROM posts_clean WHERE batch_day IS NOT NULL"
+        expected = database.sql(added).to_arrow_table()
+    assert_same_rows(streams.stream_ingest_clean_job(spark, snapshot).drop("lang_detected").toArrow(), expected)
 
 
 @pytest.mark.parametrize("kind", ["small", "medium", "large"])

@@ -31,7 +31,7 @@ def stored_clusters(store, **options) -> dict:
 
 
 def files_of(store) -> set[Path]:
-    return {path for path in Path(store.root).rglob("*") if path.is_file()}
+    return {path for path in Path(store.root.removeprefix("file:")).rglob("*") if path.is_file()}
 
 
 def test_later_steps_win_and_compaction_changes_no_row(spark, store):

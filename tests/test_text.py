@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postlens.functions import display, text, times
+from postlens.operators.cleaning import with_signals
 from tests.helpers import records
 
 
@@ -49,8 +50,8 @@ def test_signals(spark):
         "a😀b🤔c": (0, 0, 0, 5, 1, 0, 5),
         "a b\nc": (0, 0, 0, 5, 3, 0, 5 / 3),
     }
-    rows = spark.createDataFrame(pa.table({"raw": list(cases)}))
-    found = records(rows.withColumns(text.text_signals("raw")).drop("raw"))
+    rows = spark.createDataFrame(pa.table({"text_raw": list(cases)}))
+    found = records(with_signals(rows).drop("text_raw"))
     assert [tuple(row.values()) for row in found] == [pytest.approx(signals) for signals in cases.values()]
 
 
