@@ -229,7 +229,7 @@ def _add_run_options(arguments: ArgumentParser) -> None:
     arguments.add_argument("--refit-threshold", type=float, default=defaults.REFIT_GROWTH)
     arguments.add_argument("--clusters", type=int, default=defaults.N_CLUSTERS)
     for aspect in ASPECTS:
-        arguments.add_argument(f"--{aspect.name}-network", type=Path, help="a folder with model.onnx and tokenizer.json")
+        arguments.add_argument(f"--{aspect.name}-network", type=Path, help="folder of model.onnx and tokenizer.json")
 
 
 def _add_cleaning_options(arguments: ArgumentParser) -> None:

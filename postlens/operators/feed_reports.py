@@ -13,9 +13,10 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     """For each fetch, the pages that it lost and whether it 'finished', was 'cut_short' or 'failed'."""
     fetches = (
         page_summaries(pages)
-        .groupBy("fetch_id", "source")
+        .groupBy("fetch_id")
         .agg(
             *exprs(
+                "min(source) AS source",
                 "count(*) AS n_pages",
                 "max(page_no) AS last_page",
                 "sum(n_items) AS n_items",
@@ -44,24 +45,28 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
 
 def feed_yield(pages: DataFrame, posts: DataFrame) -> DataFrame:
     """For each feed, what it delivered, how much of it is new and how much no other feed found."""
-    feed = ["category", "source"]
-    volume = pages.groupBy("category", source_tag().alias("source")).agg(
+    # As a struct, a feed is a key like any other even if its source is unknown.
+    feed = F.expr("struct(category, source) AS feed")
+    feed_pages = pages.withColumn("source", source_tag()).groupBy(feed)
+    volume = feed_pages.agg(
         *exprs("count(DISTINCT fetch_id) AS n_fetches", "count(DISTINCT fetch_id, page_no) AS n_pages")
     )
     # Once counted, even a viral post has at most one row for each feed in the join and the window.
-    finds = id_entries(pages).groupBy(*feed, "post_id").agg(F.expr("count(pos) AS n"))
+    finds = id_entries(pages).groupBy("category", "source", "post_id").agg(F.expr("count(pos) AS n"))
     marked = finds.join(posts.selectExpr("post_id", "true AS stored"), "post_id", "left").selectExpr(
-        "*", "min(source) OVER (PARTITION BY post_id) = max(source) OVER (PARTITION BY post_id) AS exclusive"
+        "*",
+        "min(struct(source)) OVER (PARTITION BY post_id) AS first_source",
+        "max(struct(source)) OVER (PARTITION BY post_id) AS last_source",
     )
-    reach = marked.groupBy(*feed).agg(
+    reach = marked.groupBy(feed).agg(
         *exprs(
             "sum(n) AS n_items",
             "count(post_id) AS n_posts",
             "count(post_id) FILTER (WHERE stored IS NULL) AS n_new",
-            "count(post_id) FILTER (WHERE exclusive) AS n_exclusive",
+            "count(post_id) FILTER (WHERE first_source = last_source) AS n_exclusive",
         )
     )
-    return volume.join(reach, feed, "left").fillna(0)
+    return volume.join(reach, "feed").selectExpr("feed.*", "* EXCEPT (feed)")
 
 
 def feed_overlap(pages: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     copies are merged, so only unreadable ones are shuffled.
     """
     parsed = _parse(spread(pages), _ID_FIELD).drop("items")
-    return parsed.groupBy(*parsed.columns).agg(F.expr("count(*) AS n_landed"))
+    described = [f"any_value({name}) AS {name}" for name in parsed.columns if name not in PAGE_KEY]
+    return parsed.groupBy(*PAGE_KEY).agg(*exprs(*described, "count(*) AS n_landed"))
 
 
 def feed_entries(pages: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def id_entries(pages: DataFrame) -> DataFrame:
     """`feed_entries` with `category` and, of each post, only its id. No body is shuffled."""
     page_columns = [*PAGE_KEY, "category", "source", "n_items"]
     ids = "transform(items, item -> if(item.post IS NULL, item.uri, item.post.uri)) AS ids"
-    distinct = _parse(spread(pages), _ID_FIELD).selectExpr(*page_columns, ids).distinct()
+    distinct = _parse(spread(pages), _ID_FIELD).selectExpr(*page_columns, ids).dropDuplicates(PAGE_KEY)
     return distinct.selectExpr(*page_columns, "posexplode_outer(ids) AS (pos, post_id)")
 
 

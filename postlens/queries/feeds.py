@@ -20,6 +20,12 @@ def ingest_job(spark: SparkSession, snapshot: str) -> DataFrame:
     return store.read(POSTS)
 
 
+def ingest_feed_totals(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What the ingest logs for each feed: the items read, inserted, updated, left unchanged and rejected."""
+    run = ingest_plan.ingest_job(trial_store(spark, snapshot), read_table(spark, snapshot, FEED_PAGES), RUN_TIME)
+    return run.per_feed.drop("run_time")
+
+
 def scan_feed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     """Whether each landed page is usable, empty, failed or unreadable. Unreadable ones are quarantined."""
     summaries = Scratch(spark).materialize(feeds.page_summaries(_landed_pages(spark, snapshot)))

@@ -104,7 +104,7 @@ WITH {_PAGES} SELECT fetch_id, page_no, source, n_landed, status, n_items, next_
 FEED_ITEMS = f"WITH {_ITEMS} SELECT * EXCLUDE (category) FROM items"
 AUTHOR_ITEMS = f"{FEED_ITEMS} WHERE source = 'author_feed'"
 TIMELINE_ITEMS = f"{FEED_ITEMS} WHERE source = 'timeline'"
-SEARCH_ITEMS = f"{FEED_ITEMS} WHERE starts_with(source, 'search_')"
+SEARCH_ITEMS = f"{FEED_ITEMS} WHERE source IS NULL OR starts_with(source, 'search_')"
 
 FIRST_FIVE_ITEMS = f"""
 WITH {_ITEMS}
@@ -125,6 +125,10 @@ FROM parsed LEFT JOIN outcomes USING (fetch_id, page_no)
 GROUP BY fetch_id, page_no, parsed.source
 """
 
+FEED_OUTCOMES = f"""
+SELECT source, sum(COLUMNS('^n_'))::BIGINT FROM ({PAGE_OUTCOMES}) WHERE n_read > 0 GROUP BY source
+"""
+
 EDIT_HISTORY = f"""
 WITH RECURSIVE {_OUTCOMES}
 SELECT o.post_id, (row_number() OVER (PARTITION BY o.post_id ORDER BY o.turn))::INT AS update_no,
@@ -150,12 +154,12 @@ WITH {_ITEMS},
 volume AS (
     SELECT category, source, count(DISTINCT fetch_id) AS n_fetches, count(*) AS n_pages FROM parsed GROUP BY ALL
 ),
-exclusive AS (SELECT post_id FROM items GROUP BY post_id HAVING count(DISTINCT source) = 1)
-SELECT category, source, n_fetches, n_pages, count(pos) AS n_items, count(DISTINCT post_id) AS n_posts,
+exclusive AS (SELECT post_id FROM items GROUP BY post_id HAVING count(DISTINCT [source]) = 1)
+SELECT v.category, v.source, n_fetches, n_pages, count(pos) AS n_items, count(DISTINCT post_id) AS n_posts,
     count(DISTINCT post_id) FILTER (post_id NOT IN (SELECT post_id FROM posts)) AS n_new,
     count(DISTINCT post_id) FILTER (post_id IN (SELECT post_id FROM exclusive)) AS n_exclusive
-FROM volume LEFT JOIN items USING (category, source)
-GROUP BY category, source, n_fetches, n_pages
+FROM volume v LEFT JOIN items i ON v.category = i.category AND v.source IS NOT DISTINCT FROM i.source
+GROUP BY v.category, v.source, n_fetches, n_pages
 """
 
 FEED_OVERLAP = f"""
@@ -172,10 +176,10 @@ GROUP BY a.source, b.source, a.n, b.n
 
 FETCH_COMPLETENESS = f"""
 WITH {_PAGES}
-SELECT fetch_id, source, count(*) AS n_pages, max(page_no) AS last_page,
+SELECT fetch_id, min(source) AS source, count(*) AS n_pages, max(page_no) AS last_page,
     max(page_no) - count(*) + 1 AS n_missing, sum(n_items)::BIGINT AS n_items,
     arg_max(CASE WHEN status IN ('unreadable', 'error') THEN 'failed'
         WHEN status = 'ok' AND next_cursor <> '' THEN 'cut_short' ELSE 'finished' END, page_no) AS ending,
     ending = 'finished' AND n_missing = 0 AND bool_and(status IN ('ok', 'empty')) AS complete
-FROM parsed GROUP BY fetch_id, source
+FROM parsed GROUP BY fetch_id
 """

@@ -1,10 +1,10 @@
 """A snapshot's tables played through the streaming jobs.
 
-Each table lands whole, in two deliveries. The stream runs after each, so its second run starts from nothing
-but the progress that the first one saved.
+Each table lands whole, in several deliveries. The stream runs and stops after each, so every later run
+starts from nothing but the progress that the earlier ones saved.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.times import utc_day
@@ -37,7 +37,7 @@ from postlens.streaming.running import land_rows, stream_table
 def stream_ingest_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw posts table after the pages have landed out of order; it equals that of the batch ingest."""
     store, (landing, checkpoint) = trial_store(spark, snapshot), _folders(spark, "landing", "checkpoint")
-    for delivery in _halves(read_table(spark, snapshot, FEED_PAGES), *PAGE_KEY):
+    for delivery in _deliveries(read_table(spark, snapshot, FEED_PAGES), *PAGE_KEY, n=3):
         land_pages(delivery, landing)
         ingest.ingest_stream(store, stream_pages(spark, landing), checkpoint)
     return store.read(POSTS)
@@ -47,8 +47,9 @@ def stream_ingest_clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that daily runs add to the clean table, catching up on earlier days and then the last."""
     store, (landing, checkpoint) = trial_store(spark, snapshot), _folders(spark, "landing", "checkpoint")
     pages = read_table(spark, snapshot, FEED_PAGES)
-    last_day = pages.agg(F.max(utc_day("fetched_at"))).first()[0]
-    for delivery in _deliveries(pages, is_late=utc_day("fetched_at") == last_day):
+    day = utc_day("fetched_at")
+    last_day = pages.agg(F.max(day)).first()[0]
+    for delivery in (pages.where(day < last_day), pages.where(day == last_day)):
         land_pages(delivery, landing)
         ingest.ingest_and_clean_stream(store, stream_pages(spark, landing), checkpoint)
     added = store.appended(POSTS_CLEAN).withColumn("batch_day", utc_day("cleaned_at"))
@@ -58,7 +59,7 @@ def stream_ingest_clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_score_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sentiment and credibility scores that a stream of the clean posts adds to the stored ones."""
     store, (landing, checkpoint) = trial_store(spark, snapshot), _folders(spark, "landing", "checkpoint")
-    for delivery in _halves(store.read(POSTS_CLEAN), "post_id"):
+    for delivery in _deliveries(store.read(POSTS_CLEAN), "post_id"):
         land_rows(delivery, landing)
         enrich.score_stream(store, stream_table(spark, landing, POSTS_CLEAN), checkpoint, clock=lambda: RUN_TIME)
     return added_scores(store)
@@ -69,7 +70,7 @@ def stream_topic_assignment(spark: SparkSession, snapshot: str) -> DataFrame:
     landing, checkpoint, assigned = _folders(spark, "landing", "checkpoint", "assigned")
     posts, terms, centres = read_tables(spark, snapshot, POSTS, LSA_TERMS, CLUSTER_CENTROIDS)
     text_model, centroids = TextModel.from_table(terms), Centroids.from_table(centres)
-    for delivery in _halves(spread(posts), "post_id"):
+    for delivery in _deliveries(spread(posts), "post_id"):
         land_rows(delivery, landing)
         enrich.topic_stream(stream_table(spark, landing, POSTS), text_model, centroids, checkpoint, assigned)
     return spark.read.schema(enrich.TOPIC_ASSIGNMENTS).parquet(assigned)
@@ -79,8 +80,8 @@ def stream_suspect_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The posts that are flagged as both negative and fake, whichever of their two scores arrives first."""
     tones, verdicts, checkpoint, flagged = _folders(spark, "sentiment", "credibility", "checkpoint", "flagged")
     sentiment, credibility, clean = read_tables(spark, snapshot, POST_SENTIMENT, POST_CREDIBILITY, POSTS_CLEAN)
-    deliveries = zip(_halves(sentiment, "post_id", "label"), _halves(credibility, "post_id", "label"), strict=True)
-    for new_tones, new_verdicts in deliveries:
+    deliveries = [_deliveries(scores, "post_id", "label") for scores in (sentiment, credibility)]
+    for new_tones, new_verdicts in zip(*deliveries, strict=True):
         land_rows(new_tones, tones)
         land_rows(new_verdicts, verdicts)
         streams = stream_table(spark, tones, POST_SENTIMENT), stream_table(spark, verdicts, POST_CREDIBILITY)
@@ -91,7 +92,7 @@ def stream_suspect_posts(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_hourly_volume(spark: SparkSession, snapshot: str) -> DataFrame:
     """Posts and engagement for each feed and hour, kept current as raw posts arrive, however late."""
     store, (landing, checkpoint) = trial_store(spark), _folders(spark, "landing", "checkpoint")
-    for delivery in _halves(read_table(spark, snapshot, POSTS), "post_id"):
+    for delivery in _deliveries(read_table(spark, snapshot, POSTS), "post_id"):
         land_rows(delivery, landing)
         totals.hourly_volume_stream(store, stream_table(spark, landing, POSTS), checkpoint)
     return store.read(HOURLY_VOLUME)
@@ -100,7 +101,7 @@ def stream_hourly_volume(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_energy_totals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Energy and CO2 for each job and day, kept current as CSV log files arrive."""
     store, (landing, checkpoint) = trial_store(spark), _folders(spark, "landing", "checkpoint")
-    for delivery in _halves(read_table(spark, snapshot, EMISSION_RUNS), "run_id"):
+    for delivery in _deliveries(read_table(spark, snapshot, EMISSION_RUNS), "run_id"):
         land_run_log(delivery, landing)
         totals.daily_energy_stream(store, stream_run_log(spark, landing), checkpoint)
     return store.read(DAILY_ENERGY)
@@ -110,10 +111,7 @@ def _folders(spark: SparkSession, *names: str) -> list[str]:
     return list(map(Scratch(spark).path, names))
 
 
-def _deliveries(rows: DataFrame, is_late: Column) -> list[DataFrame]:
-    return [rows.where(~is_late), rows.where(is_late)]
-
-
-def _halves(rows: DataFrame, *columns: str) -> list[DataFrame]:
-    """Two deliveries of about equal size that pay no heed to time."""
-    return _deliveries(rows, is_late=F.xxhash64(*columns) >= 0)
+def _deliveries(rows: DataFrame, *columns: str, n: int = 2) -> list[DataFrame]:
+    """All the rows, in deliveries of about equal size that pay no heed to time."""
+    delivery = F.expr(f"width_bucket(hash({', '.join(columns)}), -power(2, 31), power(2, 31), {n:d})")
+    return [rows.where(delivery == number) for number in range(1, n + 1)]

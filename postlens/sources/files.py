@@ -5,8 +5,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,8 +27,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
     """The numbers of bytes and row groups of a Parquet file, named as `DataFrame.inputFiles` names it."""
-    system, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    system, location = _resolve(spark, _java(spark, "java.net.URI")(uri))
+    opener = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     with closing(opener.open(system.getConf(), location)) as reader:
         return system.getFileStatus(location).getLen(), reader.getRowGroups().size()
 
@@ -32,7 +36,12 @@ def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # The JVM joins the paths, because each call into it costs far more than a path does.
+    paths = _java(spark, "java.util.Arrays").asList(_java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+    return _java(spark, "org.apache.hadoop.util.StringUtils").join("\n\n", paths).split("\n\n")
 
 
 def touch(spark: SparkSession, path: str) -> None:

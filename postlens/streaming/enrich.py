@@ -86,6 +86,8 @@ def suspect_posts(sentiment: DataFrame, credibility: DataFrame, clean: DataFrame
     return named.selectExpr("post_id", "profile_name", "sentiment_score", "credibility_score", flagged_at)
 
 
-def suspect_stream(sentiment: DataFrame, credibility: DataFrame, clean: DataFrame, checkpoint: str, folder: str) -> None:
+def suspect_stream(
+    sentiment: DataFrame, credibility: DataFrame, clean: DataFrame, checkpoint: str, folder: str
+) -> None:
     """Append each of the `suspect_posts` to the table in `folder` as soon as its second score arrives."""
     catch_up_into_folder(suspect_posts(sentiment, credibility, clean), checkpoint, folder)

@@ -133,7 +133,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     found, wanted = (sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))
     for row, wanted_row in zip(found, wanted, strict=True):
-        differences = {name: (value, wanted_row[name]) for name, value in row.items() if not _close(value, wanted_row[name])}
+        pairs = {name: (value, wanted_row[name]) for name, value in row.items()}
+        differences = {name: pair for name, pair in pairs.items() if not _close(*pair)}
         assert not differences, f"{differences} in the row that starts with {list(row.values())[:3]}"
 
 

@@ -42,7 +42,8 @@ _TIMES = [
 ]
 _FEED_TIMES = [
     *["2024-01-29T20:01:18.123456789Z", "2024-01-29T20:01:18", "2024-01-29T20:01:18.5-03:30", "2024-03-10T02:30:00"],
-    *["2024-02-30T00:00:00Z", "2024-01-29T24:00:00Z", "2024-01-29 20:01:18", "2024-01-29", "2024-01-29T20:01:18Z\n", ""],
+    *["2024-02-30T00:00:00Z", "2024-01-29T24:00:00Z", "2024-01-29 20:01:18", "2024-01-29", "2024-01-29T20:01:18Z\n"],
+    "",
 ]
 _FEEDS = [
     {"endpoint": "feed.getTimeline", "category": "timeline"},
@@ -84,12 +85,14 @@ def topic_corpus(n_posts: int) -> list[dict]:
 class _AwkwardRows(random.Random):
     def tables(self) -> dict[Table, list[dict]]:
         pages = [landed for fetch in range(40) for landed in self.fetch(f"f{fetch}")]
+        without_param = {**_FEEDS[-1], "param": None}
+        pages += [page("mixed", 0, [self.item()], **_FEEDS[-1]), page("mixed", 1, [{"uri": "rare"}], **without_param)]
         runs = [self.metered_run() for _ in range(120)]
         return {
             tables.FEED_PAGES: pages + self.choices(pages, k=30),
             tables.POSTS: self.for_posts(260, self.post),
             tables.POSTS_CLEAN: self.for_posts(190, self.clean_post),
-            tables.POST_VECTORS: self.for_posts(200, lambda: {"embedding": self.one(None, vector(), *[self.point()] * 5)}),
+            tables.POST_VECTORS: self.for_posts(200, self.stored_vector),
             tables.POST_CLUSTERS: self.for_posts(250, self.assignment),
             tables.POST_SENTIMENT: self.for_posts(200, lambda: self.score("negative", "neutral", "positive")),
             tables.POST_CREDIBILITY: self.for_posts(200, lambda: self.score("fake", "real")),
@@ -121,11 +124,15 @@ class _AwkwardRows(random.Random):
     def text(self) -> str | None:
         n_pieces = self.one(1, 2, 4, 4, 8, 8, 8, 15, 15, 700)
         written = "".join(self.choice(_PIECES) + self.choice(_SEPARATORS) for _ in range(n_pieces))
-        return self.one(None, "", " ", "1234567890123", "The storm and the vote", "the STORM and the #vote", *[written] * 12)
+        slogans = ["The storm and the vote", "the STORM and the #vote"]
+        return self.one(None, "", " ", "1234567890123", *slogans, *[written] * 12)
 
     def point(self) -> list[float]:
         return vector(*[self.one(0, 1, -1, 2**-9, -3 * 2**-9, -1e-10, 12.5, self.gauss()) for _ in range(4)])
 
+    def stored_vector(self) -> dict:
+        return {"embedding": self.one(None, vector(), *[self.point()] * 5)}
+
     def post(self) -> dict:
         return {
             "cid": self.one(None, "a", "a", "b"),
@@ -150,7 +157,8 @@ class _AwkwardRows(random.Random):
         }
 
     def assignment(self) -> dict:
-        return {"cluster_id": self.one(0, 0, 2, 2, 10, 2**40, self.randrange(20, 40)), "assigned_at": self.choice(_TIMES)}
+        cluster_id = self.one(0, 0, 2, 2, 10, 2**40, self.randrange(20, 40))
+        return {"cluster_id": cluster_id, "assigned_at": self.choice(_TIMES)}
 
     def score(self, *labels: str) -> dict:
         score = self.one(0, 0.125, 0.25, 0.3, 0.375, 0.5, 1, self.random())
@@ -176,15 +184,19 @@ class _AwkwardRows(random.Random):
     def fetch(self, fetch_id: str) -> list[dict]:
         feed = self.choice(_FEEDS)
         numbers = self.sample([0, 1, 2, 3, 5000], self.randint(1, 4)) if self.random() < 0.7 else [0]
-        return [page(fetch_id, number, self.body(), fetched_at=ago(hours=self.one(1, 2, 25)), **feed) for number in numbers]
+        times = [ago(hours=hours) for hours in (1, 2, 25)]
+        return [page(fetch_id, number, self.body(), fetched_at=self.choice(times), **feed) for number in numbers]
 
     def body(self) -> str | None:
         if self.random() < 0.35:
             return self.choice(_BODIES_WITHOUT_ITEMS)
-        arrays = {name: self.one(_ABSENT, [self.item() for _ in range(self.randrange(9))]) for name in ("posts", "feed")}
+        arrays = {name: self.one(_ABSENT, self.items()) for name in ("posts", "feed")}
         content = self.present(**arrays, cursor=self.leaf("", "next"), other={"posts": [1]})
         return json.dumps(content, ensure_ascii=self.one(True, False), indent=self.one(None, 1))
 
+    def items(self) -> list[dict]:
+        return [self.item() for _ in range(self.randrange(9))]
+
     def item(self) -> dict:
         author = self.present(did=self.leaf("sam"), handle=self.leaf("", "h"), displayName=self.leaf("", "Sam"))
         record = self.present(text=self.leaf("null", self.text(), self.text()), createdAt=self.leaf(*_FEED_TIMES))

@@ -39,7 +39,8 @@ def examples(spark, **texts):
 
 
 def test_a_new_store_cleans_without_any_labelled_text(store):
-    fill(store, {POSTS: posts(en=ENGLISH, fr=FRENCH, twelve="the other it", eleven="the other i", digits="1" * 20, none=None)})
+    refused = posts(eleven="the other i", digits="1" * 20, none=None)
+    fill(store, {POSTS: posts(en=ENGLISH, fr=FRENCH, twelve="the other it") + refused})
     assert clean_job(store, NOW).count == 3
     assert by_post(store.read(POSTS_CLEAN), "lang_detected") == {"en": "en", "fr": "fr", "twelve": "en"}
 
@@ -81,7 +82,7 @@ def test_the_daily_stream_equals_one_ingest_and_cleaning_for_each_day(spark, req
     snapshot = request.getfixturevalue(f"{kind}_snapshot")
     with open_snapshot(snapshot) as database:
         database.execute("ALTER TABLE posts_clean ADD batch_day DATE")
-        database.execute("CREATE TABLE landed AS SELECT *, (fetched_at AT TIME ZONE 'UTC')::DATE AS day FROM feed_pages")
+        database.sql("SELECT *, (fetched_at AT TIME ZONE 'UTC')::DATE AS day FROM feed_pages").create("landed")
         for (day,) in database.sql("SELECT DISTINCT day FROM landed ORDER BY day").fetchall():
             database.execute(f"CREATE OR REPLACE TABLE feed_pages AS FROM landed WHERE day = '{day}'")
             database.execute(f"CREATE OR REPLACE TABLE posts AS {feeds_sql.INGESTED_POSTS}")

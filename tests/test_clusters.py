@@ -67,7 +67,8 @@ def test_fits_are_about_as_good_as_the_best_of_ten(spark, medium_snapshot):
 
 
 @pytest.mark.parametrize(
-    ("points", "n_centres"), [([None], []), ([(1,)], [1]), ([(0,)] * 20, [12]), ([(n,) for n in range(5)] + [None], [5])]
+    ("points", "n_centres"),
+    [([None], []), ([(1,)], [1]), ([(0,)] * 20, [12]), ([(n,) for n in range(5)] + [None], [5])],
 )
 def test_few_or_equal_vectors_are_fitted_exactly(spark, points, n_centres):
     fits = fit_clusterings(frame(spark, POST_VECTORS, vectors_at(*points)), [12])
@@ -141,7 +142,8 @@ def test_the_job_refits_at_twenty_percent_growth_and_all_or_nothing(store):
     assert (store.read(POST_CLUSTERS).count(), len(store.versions(CLUSTER_CENTROIDS))) == (10, 1)
     assert run(12) == (True, 11, {12})
     assigned = by_post(store.read(POST_CLUSTERS), "cluster_id")
-    assert len({(int(post_id[1:]) % 2, label) for post_id, label in assigned.items()}) == len(set(assigned.values())) == 2
+    sides = {(int(post_id[1:]) % 2, label) for post_id, label in assigned.items()}
+    assert len(sides) == len(set(assigned.values())) == 2
 
 
 def test_a_new_text_model_makes_the_centroids_stale(store):

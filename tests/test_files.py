@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from postlens.plans.reports import EnergyReport
 from postlens.plans.sync import pull_tables, push_batches, sync_totals
@@ -80,7 +81,7 @@ def clusters_in(spark, **clusters):
 
 
 def test_rows_come_back_from_the_database_unchanged_and_evenly_split(spark, database, awkward_snapshot):
-    posts = read_table(spark, awkward_snapshot, POSTS).selectExpr("concat(post_id, \"'\") AS post_id", "* EXCEPT (post_id)")
+    posts = read_table(spark, awkward_snapshot, POSTS).withColumn("post_id", F.concat("post_id", F.lit("'")))
     vectors = frame(spark, POST_VECTORS, [{"post_id": "a", "embedding": vector(0.5, -0.25)}, {"post_id": "b"}])
     assert database.upsert({POSTS: posts, POST_VECTORS: vectors}) == {"posts": 260, "post_vectors": 2}
     assert_same_rows(database.read(POSTS).toArrow(), posts.toArrow())

@@ -46,7 +46,8 @@ def test_only_a_changed_content_id_updates_a_post(store):
     run = ingest(store, page("f", 0, items))
     assert by_post(store.read(POSTS), "like_count") == {"same": 0, "edited": 1, "reverted": 2, "frozen": 0, "gap": 0}
     counts = {"n_read": 14, "n_inserted": 5, "n_updated": 3, "n_unchanged": 6, "n_rejected": 0}
-    assert records(run.per_feed) == records(store.read(INGEST_LOG)) == [{"run_time": NOW, "source": "timeline", **counts}]
+    assert records(run.per_feed) == [{"run_time": NOW, "source": "timeline", **counts}]
+    assert records(run.per_feed) == records(store.read(INGEST_LOG))
 
 
 def test_an_update_keeps_author_and_creation_even_if_the_item_is_older(store):
@@ -114,10 +115,8 @@ def test_viral_posts_are_merged_exactly_although_they_are_sliced(spark, tmp_path
     monkeypatch.setattr(ordered, "LEAST_ROWS_PER_SLICE", 5)
     choice = random.Random(3).choice
     uris, cids = ["stored", "frozen", "new", "new"], [None, "a", "a", "b"]
-    pages = [
-        page(f"f{n % 3}", n, [item(choice(uris), choice(cids), f"{n}.{pos}") for pos in range(20)], fetched_at=ago(hours=n % 2))
-        for n in range(20)
-    ]
+    contents = [[item(choice(uris), choice(cids), f"{n}.{pos}") for pos in range(20)] for n in range(20)]
+    pages = [page(f"f{n % 3}", n, items, fetched_at=ago(hours=n % 2)) for n, items in enumerate(contents)]
     posts = [{"post_id": "stored", "cid": "b", "text_raw": "old"}, {"post_id": "frozen", "cid": None}]
     snapshot = write_snapshot(tmp_path, {FEED_PAGES: pages, POSTS: posts})
     assert_same_rows(query(spark, snapshot).toArrow(), run_sql(sql, snapshot))
@@ -163,7 +162,8 @@ def test_the_daily_stream_cleans_after_each_day(spark, store, tmp_path):
         deliver(late, early)
     deliver(early)
 
-    assert {post_id: (row["text_clean"], row["cleaned_at"]) for post_id, row in by_post(store.read(POSTS_CLEAN)).items()} == {
+    clean = by_post(store.read(POSTS_CLEAN))
+    assert {post_id: (row["text_clean"], row["cleaned_at"]) for post_id, row in clean.items()} == {
         "backlog": ("this one was waiting", monday),
         "kept": ("the first wording", monday),
         "short": ("now it is long enough", tuesday),

@@ -36,11 +36,12 @@ def explorable(store):
         "just_before": (ago(days=7, seconds=1), "stream"),
         "textless": (NOW, None),
     }
+    clean = [{"post_id": name, "created_at": at, "text_clean": text} for name, (at, text) in posts.items()]
     scores = {"future": 0.3, "midnight": 0.25}
     return fill(
         store,
         {
-            POSTS_CLEAN: [{"post_id": name, "created_at": at, "text_clean": text} for name, (at, text) in posts.items()],
+            POSTS_CLEAN: clean,
             POST_CLUSTERS: [{"post_id": name, "cluster_id": int(name != "future")} for name in posts],
             POST_SENTIMENT: [{"post_id": "midnight", "label": "negative", "score": 1}],
             POST_CREDIBILITY: [{"post_id": name, "label": "fake", "score": score} for name, score in scores.items()],
@@ -118,7 +119,8 @@ def test_streamed_totals_take_late_rows_and_count_a_failed_batch_once(spark, sto
     with pytest.raises(Exception, match="Stop"), failing_on(HOURLY_VOLUME):
         deliver(ago(minutes=60))
     deliver(ago(days=400))
-    totals = sorted((row["hour_start"], row["n_posts"], row["total_likes"]) for row in records(store.read(HOURLY_VOLUME)))
+    hours = records(store.read(HOURLY_VOLUME))
+    totals = sorted((row["hour_start"], row["n_posts"], row["total_likes"]) for row in hours)
     assert totals == [(ago(days=400), 1, 2), (ago(hours=1), 2, 4), (ago(days=-400), 1, 2)]
 
 

@@ -31,7 +31,8 @@ def posts(**texts):
 
 
 def verdicts(written):
-    return {post_id: (row["label"], pytest.approx(row["exact_score"])) for post_id, row in by_post(written.rows).items()}
+    rows = by_post(written.rows)
+    return {post_id: (row["label"], pytest.approx(row["exact_score"])) for post_id, row in rows.items()}
 
 
 def test_ties_extremes_and_the_input_length_of_the_supplied_model(store):

@@ -96,8 +96,9 @@ def test_an_empty_batch_writes_nothing(spark, store):
 def test_batches_that_break_a_rule_are_refused(spark, store):
     with pytest.raises(PySparkException, match="size"):
         upserts.upsert_vectors(store, frame(spark, POST_VECTORS, [{"post_id": "a", "embedding": [1.0]}]))
+    without_score = frame(spark, POST_SENTIMENT, [{"post_id": "a", "label": "neutral"}])
     with pytest.raises(PySparkException, match="score IS NOT NULL"):
-        upserts.upsert_scores(store, frame(spark, POST_SENTIMENT, [{"post_id": "a", "label": "neutral"}]), NOW, SENTIMENT)
+        upserts.upsert_scores(store, without_score, NOW, SENTIMENT)
     with pytest.raises(ValueError, match="more than once"):
         upserts.upsert_clusters(store, frame(spark, POST_CLUSTERS, assignments(a=1) * 2), NOW)
     assert store.finished_steps() == {}

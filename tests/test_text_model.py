@@ -55,8 +55,8 @@ def test_similarities_are_close_to_the_exact_ones(spark, exact):
 
 
 def test_the_vocabulary_leaves_out_rare_and_common_terms(spark):
-    corpus, no_stop_words = corpus_of(spark, "aa bb cc", "aa bb cc cc", "aa bb", "aa bb", "aa dd"), STOP_WORDS.empty(spark)
-    vocabulary = fit_vocabulary(corpus, no_stop_words, 5)
+    corpus = corpus_of(spark, "aa bb cc", "aa bb cc cc", "aa bb", "aa bb", "aa dd")
+    vocabulary = fit_vocabulary(corpus, STOP_WORDS.empty(spark), 5)
     assert {row.term: row.idf for row in vocabulary.collect()} == pytest.approx({"bb": 1.1823, "cc": 1.6931}, abs=1e-4)
     weights = {row.term: row.weight for row in tfidf_weights(corpus, vocabulary).where("post_id = 'p1'").collect()}
     assert weights == pytest.approx({"bb": 0.3813, "cc": 0.9245}, abs=1e-4)
@@ -85,7 +85,8 @@ def test_sums_through_a_shuffle_and_a_reloaded_model_change_nothing(spark, store
     model = fit_text_model(corpus, STOP_WORDS.empty(spark))
     monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(blocks, "_PIECE_BYTES", 500)
-    assert fit_text_model(corpus, STOP_WORDS.empty(spark)).singular_values == pytest.approx(model.singular_values, rel=1e-4)
+    shuffled = fit_text_model(corpus, STOP_WORDS.empty(spark))
+    assert shuffled.singular_values == pytest.approx(model.singular_values, rel=1e-4)
 
     with store.step("save") as step:
         step.replace(LSA_TERMS, model.to_table(spark))
