@@ -1,5 +1,8 @@
 """Landed feed pages: what they hold, and what ingesting them does."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.defaults import MAX_ITEMS_PER_FETCH
@@ -8,7 +11,7 @@ from postlens.placement import spread
 from postlens.plans import ingest as ingest_plan
 from postlens.queries.trial import RUN_TIME, trial_store
 from postlens.sources.pages import land_pages, read_pages
-from postlens.sources.scratch import Scratch
+from postlens.sources.scratch import Scratch, temporary_scratch
 from postlens.sources.snapshot import read_table, read_tables
 from postlens.sources.tables import FEED_PAGES, POSTS, QUARANTINE
 
@@ -16,7 +19,8 @@ from postlens.sources.tables import FEED_PAGES, POSTS, QUARANTINE
 def ingest_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw posts table after the ingest of all landed pages."""
     store = trial_store(spark, snapshot)
-    ingest_plan.ingest_job(store, _landed_pages(spark, snapshot), RUN_TIME)
+    with _landed_pages(spark, snapshot) as pages:
+        ingest_plan.ingest_job(store, pages, RUN_TIME)
     return store.read(POSTS)
 
 
@@ -28,7 +32,8 @@ def ingest_feed_totals(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def scan_feed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     """Whether each landed page is usable, empty, failed or unreadable. Unreadable ones are quarantined."""
-    summaries = Scratch(spark).materialize(feeds.page_summaries(_landed_pages(spark, snapshot)))
+    with _landed_pages(spark, snapshot) as pages:
+        summaries = Scratch(spark).materialize(feeds.page_summaries(pages))
     with trial_store(spark).step("scan pages") as step:
         step.append(QUARANTINE, feeds.unreadable_pages(summaries))
     return summaries.selectExpr("fetch_id", "page_no", "source", "n_landed", "status", "n_items", "next_cursor")
@@ -94,10 +99,11 @@ def fetch_completeness(spark: SparkSession, snapshot: str) -> DataFrame:
     return feed_reports.fetch_completeness(read_table(spark, snapshot, FEED_PAGES))
 
 
-def _landed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
-    folder = Scratch(spark).path("pages")
-    land_pages(spread(read_table(spark, snapshot, FEED_PAGES)), folder)
-    return read_pages(spark, folder)
+@contextmanager
+def _landed_pages(spark: SparkSession, snapshot: str) -> Iterator[DataFrame]:
+    with temporary_scratch(spark) as scratch:
+        land_pages(spread(read_table(spark, snapshot, FEED_PAGES)), scratch.path("pages"))
+        yield read_pages(spark, scratch.path("pages"))
 
 
 def _items(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Each table lands whole, in several deliveries. The stream runs and stops after e
 starts from nothing but the progress that the earlier ones saved.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from postlens.plans.score import added_scores
 from postlens.queries.trial import RUN_TIME, trial_store
 from postlens.sources.pages import land_pages, stream_pages
 from postlens.sources.run_log import land_run_log, stream_run_log
-from postlens.sources.scratch import Scratch
+from postlens.sources.scratch import Scratch, temporary_scratch
 from postlens.sources.snapshot import read_table, read_tables
 from postlens.sources.tables import (
     CLUSTER_CENTROIDS,
@@ -36,21 +38,19 @@ from postlens.streaming.running import land_rows, stream_table
 
 def stream_ingest_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw posts table after the pages have landed out of order; it equals that of the batch ingest."""
-    store, (landing, checkpoint) = trial_store(spark, snapshot), _folders(spark, "landing", "checkpoint")
-    for delivery in _deliveries(read_table(spark, snapshot, FEED_PAGES), *PAGE_KEY, n=3):
-        land_pages(delivery, landing)
+    store, pages = trial_store(spark, snapshot), read_table(spark, snapshot, FEED_PAGES)
+    for landing, checkpoint in _arrivals(spark, _deliveries(pages, *PAGE_KEY, n=3), land_pages):
         ingest.ingest_stream(store, stream_pages(spark, landing), checkpoint)
     return store.read(POSTS)
 
 
 def stream_ingest_clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that daily runs add to the clean table, catching up on earlier days and then the last."""
-    store, (landing, checkpoint) = trial_store(spark, snapshot), _folders(spark, "landing", "checkpoint")
-    pages = read_table(spark, snapshot, FEED_PAGES)
+    store, pages = trial_store(spark, snapshot), read_table(spark, snapshot, FEED_PAGES)
     day = utc_day("fetched_at")
     last_day = pages.agg(F.max(day)).first()[0]
-    for delivery in (pages.where(day < last_day), pages.where(day == last_day)):
-        land_pages(delivery, landing)
+    deliveries = [pages.where(day < last_day), pages.where(day == last_day)]
+    for landing, checkpoint in _arrivals(spark, deliveries, land_pages):
         ingest.ingest_and_clean_stream(store, stream_pages(spark, landing), checkpoint)
     added = store.appended(POSTS_CLEAN).withColumn("batch_day", utc_day("cleaned_at"))
     return added.selectExpr("post_id", "cid", "source", "text_clean", "lang_detected", "batch_day")
@@ -58,57 +58,62 @@ def stream_ingest_clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_score_job(spark: SparkSession, snapshot: str) -> DataFrame:
     """The sentiment and credibility scores that a stream of the clean posts adds to the stored ones."""
-    store, (landing, checkpoint) = trial_store(spark, snapshot), _folders(spark, "landing", "checkpoint")
-    for delivery in _deliveries(store.read(POSTS_CLEAN), "post_id"):
-        land_rows(delivery, landing)
+    store, clean = trial_store(spark, snapshot), read_table(spark, snapshot, POSTS_CLEAN)
+    for landing, checkpoint in _arrivals(spark, _deliveries(clean, "post_id"), land_rows):
         enrich.score_stream(store, stream_table(spark, landing, POSTS_CLEAN), checkpoint, clock=lambda: RUN_TIME)
     return added_scores(store)
 
 
 def stream_topic_assignment(spark: SparkSession, snapshot: str) -> DataFrame:
     """The topic that each raw post gets on arrival, from the saved models."""
-    landing, checkpoint, assigned = _folders(spark, "landing", "checkpoint", "assigned")
     posts, terms, centres = read_tables(spark, snapshot, POSTS, LSA_TERMS, CLUSTER_CENTROIDS)
     text_model, centroids = TextModel.from_table(terms), Centroids.from_table(centres)
-    for delivery in _deliveries(spread(posts), "post_id"):
-        land_rows(delivery, landing)
+    assigned = Scratch(spark).path("assigned")
+    for landing, checkpoint in _arrivals(spark, _deliveries(spread(posts), "post_id"), land_rows):
         enrich.topic_stream(stream_table(spark, landing, POSTS), text_model, centroids, checkpoint, assigned)
     return spark.read.schema(enrich.TOPIC_ASSIGNMENTS).parquet(assigned)
 
 
 def stream_suspect_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The posts that are flagged as both negative and fake, whichever of their two scores arrives first."""
-    tones, verdicts, checkpoint, flagged = _folders(spark, "sentiment", "credibility", "checkpoint", "flagged")
-    sentiment, credibility, clean = read_tables(spark, snapshot, POST_SENTIMENT, POST_CREDIBILITY, POSTS_CLEAN)
-    deliveries = [_deliveries(scores, "post_id", "label") for scores in (sentiment, credibility)]
-    for new_tones, new_verdicts in zip(*deliveries, strict=True):
-        land_rows(new_tones, tones)
-        land_rows(new_verdicts, verdicts)
-        streams = stream_table(spark, tones, POST_SENTIMENT), stream_table(spark, verdicts, POST_CREDIBILITY)
-        enrich.suspect_stream(*streams, clean, checkpoint, flagged)
+    tables = (POST_SENTIMENT, POST_CREDIBILITY)
+
+    def land_both(deliveries: tuple[DataFrame, ...], landing: str) -> None:
+        for table, delivery in zip(tables, deliveries, strict=True):
+            land_rows(delivery, f"{landing}/{table.name}")
+
+    clean, flagged = read_table(spark, snapshot, POSTS_CLEAN), Scratch(spark).path("flagged")
+    per_table = [_deliveries(scores, "post_id", "label") for scores in read_tables(spark, snapshot, *tables)]
+    for landing, checkpoint in _arrivals(spark, zip(*per_table, strict=True), land_both):
+        sentiment, credibility = (stream_table(spark, f"{landing}/{table.name}", table) for table in tables)
+        enrich.suspect_stream(sentiment, credibility, clean, checkpoint, flagged)
     return spark.read.schema(enrich.SUSPECT_POSTS).parquet(flagged)
 
 
 def stream_hourly_volume(spark: SparkSession, snapshot: str) -> DataFrame:
     """Posts and engagement for each feed and hour, kept current as raw posts arrive, however late."""
-    store, (landing, checkpoint) = trial_store(spark), _folders(spark, "landing", "checkpoint")
-    for delivery in _deliveries(read_table(spark, snapshot, POSTS), "post_id"):
-        land_rows(delivery, landing)
+    store, posts = trial_store(spark), read_table(spark, snapshot, POSTS)
+    for landing, checkpoint in _arrivals(spark, _deliveries(posts, "post_id"), land_rows):
         totals.hourly_volume_stream(store, stream_table(spark, landing, POSTS), checkpoint)
     return store.read(HOURLY_VOLUME)
 
 
 def stream_energy_totals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Energy and CO2 for each job and day, kept current as CSV log files arrive."""
-    store, (landing, checkpoint) = trial_store(spark), _folders(spark, "landing", "checkpoint")
-    for delivery in _deliveries(read_table(spark, snapshot, EMISSION_RUNS), "run_id"):
-        land_run_log(delivery, landing)
+    store, runs = trial_store(spark), read_table(spark, snapshot, EMISSION_RUNS)
+    for landing, checkpoint in _arrivals(spark, _deliveries(runs, "run_id"), land_run_log):
         totals.daily_energy_stream(store, stream_run_log(spark, landing), checkpoint)
     return store.read(DAILY_ENERGY)
 
 
-def _folders(spark: SparkSession, *names: str) -> list[str]:
-    return list(map(Scratch(spark).path, names))
+def _arrivals[Delivery](
+    spark: SparkSession, deliveries: Iterable[Delivery], land: Callable[[Delivery, str], None]
+) -> Iterator[tuple[str, str]]:
+    """Land one delivery at a time, and after each give the landing folder and the stream's checkpoint."""
+    with temporary_scratch(spark) as scratch:
+        for delivery in deliveries:
+            land(delivery, scratch.path("landing"))
+            yield scratch.path("landing"), scratch.path("checkpoint")
 
 
 def _deliveries(rows: DataFrame, *columns: str, n: int = 2) -> list[DataFrame]:

@@ -2,13 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +20,7 @@ def open_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("postlens").config(map={**_OPTIONS, **(options or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
 
     All of them run to their end before the first failure, if any, is raised.

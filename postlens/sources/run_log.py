@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources import files
+from postlens.sources.csv_format import READ_OPTIONS, csv_writer
 from postlens.sources.tables import EMISSION_RUNS, SchemaMismatch
 
 REQUIRED_COLUMNS = ("project_name", "duration", "emissions", "energy_consumed")
 
-_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ_OPTIONS = {**_FORMAT, "multiLine": True}
+_LINES_PER_FILE = 500_000
 _HEADER_LINE = r'^(?=(.*,)?"?project_name"?(,|$))(?=(.*,)?"?energy_consumed"?(,|$))'
 
 
 def land_run_log(runs: DataFrame, folder: str) -> None:
     """Add runs to a log folder."""
-    runs.write.options(**_FORMAT).csv(folder, mode="append")
+    csv_writer(runs, _LINES_PER_FILE).save(folder, mode="append")
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,7 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_run_log(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The log as a stream with the declared columns. A file with another header stops the stream."""
-    reader = spark.readStream.schema(EMISSION_RUNS.ddl).options(**_READ_OPTIONS, **options)
+    reader = spark.readStream.schema(EMISSION_RUNS.ddl).options(**READ_OPTIONS, **options)
     return reader.csv(folder, enforceSchema=False)
 
 
@@ -63,5 +63,5 @@ def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFram
         raise SchemaMismatch(f"{paths[0]} lacks the columns {missing}")
     fields = [name if name in EMISSION_RUNS.columns else f"unused_{at}" for at, name in enumerate(names)]
     schema = ", ".join(f"`{field}` string" for field in fields)
-    lines = spark.read.schema(schema).options(**_READ_OPTIONS).csv(paths)
+    lines = spark.read.schema(schema).options(**READ_OPTIONS).csv(paths)
     return lines.drop(*[field for field in fields if field not in EMISSION_RUNS.columns])

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from postlens.defaults import EMBEDDING_WIDTH
 from postlens.functions.vectors import is_finite, vector_from_text, vector_to_text
+from postlens.sources.csv_format import READ_OPTIONS, csv_writer
 
 _SCHEMA = "post_id string, embedding_text string"
-_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_ROWS_PER_FILE = 40_000
 
 
 def export_vectors(vectors: DataFrame, folder: str) -> None:
     """Write the non-null embeddings to a new folder."""
     embedded = vectors.where("embedding IS NOT NULL")
     texts = embedded.select("post_id", vector_to_text("embedding").alias("embedding_text"))
-    texts.write.options(**_FORMAT).csv(folder)
+    csv_writer(texts, _ROWS_PER_FILE).save(folder)
 
 
 def read_vector_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The exported rows, with the embeddings still as text."""
-    rows = spark.read.schema(_SCHEMA).options(**_FORMAT).csv(folder, mode="FAILFAST", multiLine=True)
+    rows = spark.read.schema(_SCHEMA).options(**READ_OPTIONS).csv(folder, mode="FAILFAST")
     return rows.fillna({"post_id": ""})
 
 
