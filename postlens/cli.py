@@ -1,5 +1,6 @@
 """Run the jobs and reports of a post store from the command line."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -13,9 +14,11 @@ from postlens.models.network import onnx_classifier
 from postlens.models.scoring import ASPECTS, Classifier
 from postlens.operators import audit, backlog
 from postlens.operators.explorer import PostFilter
-from postlens.plans import clean, cluster, daily, reports, score, setup
+from postlens.plans import clean, cluster, daily, reports, score, setup, sync
+from postlens.queries.catalog import all_queries
 from postlens.session import open_session
 from postlens.sources import tables
+from postlens.sources.database import Database
 from postlens.sources.pages import read_pages, stream_pages
 from postlens.sources.store import Store
 from postlens.sources.vector_files import export_vectors
@@ -44,7 +47,7 @@ def _create(options: Namespace) -> None:
     store = Store.bucketed(open_session(), options.store, options.buckets) if options.buckets else _store(options)
     setup.create_tables(store)
     if options.load:
-        _print_counts(setup.load_snapshot(store, options.load))
+        _print_counts(setup.copy_tables(store, options.load))
 
 
 def _run(options: Namespace) -> None:
@@ -121,9 +124,9 @@ def _audit(options: Namespace) -> DataFrame:
 
 
 def _compact(options: Namespace) -> None:
-    """Rewrite each post table as one folder."""
+    """Rewrite each table that takes updates as one folder."""
     store = _store(options)
-    for table in tables.POST_TABLES:
+    for table in filter(store.exists, (*tables.POST_TABLES, tables.HOURLY_VOLUME, tables.DAILY_ENERGY)):
         store.compact(table)
 
 
@@ -132,6 +135,31 @@ def _export_vectors(options: Namespace) -> None:
     export_vectors(_store(options).read(tables.POST_VECTORS), options.folder)
 
 
+def _pull(options: Namespace) -> None:
+    """Make the post tables copies of those in a PostgreSQL database."""
+    store = _store(options)
+    _print_counts(sync.pull_tables(store, Database(store.spark, options.url)))
+
+
+def _push(options: Namespace) -> None:
+    """Upsert the batches that have finished since the last pull or push into a PostgreSQL database."""
+    store = _store(options)
+    sync.push_batches(store, Database(store.spark, options.url))
+
+
+def _list_queries(_: Namespace) -> None:
+    """List the ready-made reports and trial runs."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _query(options: Namespace) -> DataFrame:
+    """Run a ready-made report or trial run on a store or a snapshot, which it leaves unchanged."""
+    query = all_queries()[options.name]
+    timing = {"run_time": options.run_time} if "run_time" in inspect.signature(query).parameters else {}
+    return query(open_session(), options.store, **timing)
+
+
 def _store(options: Namespace) -> Store:
     return Store(open_session(), options.store)
 
@@ -213,6 +241,11 @@ def _parser() -> ArgumentParser:
     energy.add_argument("log", help="a CSV file or a folder of them")
     energy.add_argument("--view", choices=["totals", "components", "series", "detail"], default="totals")
 
+    add("queries", _list_queries, on_store=False)
+    add("query", _query, reports_rows=True).add_argument("name", choices=all_queries(), metavar="NAME")
+
+    for name, command in (("pull", _pull), ("push", _push)):
+        add(name, command).add_argument("url", help="the JDBC URL, with stringtype=unspecified")
     add("backlog", _backlog, reports_rows=True)
     add("audit", _audit, reports_rows=True)
     add("compact", _compact)

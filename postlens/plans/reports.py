@@ -9,27 +9,25 @@ from postlens.operators import energy, explorer, topics
 from postlens.operators.explorer import AnalyzedPosts, PostFilter
 from postlens.sources.run_log import read_run_log
 from postlens.sources.scratch import Scratch
-from postlens.sources.store import Store
+from postlens.sources.store import Tables
 from postlens.sources.tables import LSA_TERMS, POST_CLUSTERS, POST_CREDIBILITY, POST_SENTIMENT, POSTS_CLEAN
 
-ANALYZED_TABLES = (POSTS_CLEAN, POST_CLUSTERS, POST_SENTIMENT, POST_CREDIBILITY)
 
+def analyzed_posts(tables: Tables) -> AnalyzedPosts:
+    return AnalyzedPosts(*map(tables.read, (POSTS_CLEAN, POST_CLUSTERS, POST_SENTIMENT, POST_CREDIBILITY)))
 
-def analyzed_posts(store: Store) -> AnalyzedPosts:
-    return AnalyzedPosts(*map(store.read, ANALYZED_TABLES))
 
-
-def explore(store: Store, wanted: PostFilter, as_of: datetime) -> DataFrame:
-    """The store's newest posts that pass a filter; see `explorer.explore_posts`."""
-    return explorer.explore_posts(analyzed_posts(store), wanted, as_of)
+def explore(tables: Tables, wanted: PostFilter, as_of: datetime) -> DataFrame:
+    """The newest posts that pass a filter; see `explorer.explore_posts`."""
+    return explorer.explore_posts(analyzed_posts(tables), wanted, as_of)
 
 
 def topic_report(
-    store: Store, wanted: PostFilter, as_of: datetime, *, n_words: int = N_TOP_WORDS, n_examples: int = N_EXAMPLES
+    tables: Tables, wanted: PostFilter, as_of: datetime, *, n_words: int = N_TOP_WORDS, n_examples: int = N_EXAMPLES
 ) -> DataFrame:
     """A summary of each topic among the posts that `explore` finds, under the saved vocabulary."""
-    posts = Scratch(store.spark).materialize(explore(store, wanted, as_of))
-    return topics.topic_report(posts, store.read(LSA_TERMS), n_words, n_examples)
+    posts = Scratch(tables.spark).materialize(explore(tables, wanted, as_of))
+    return topics.topic_report(posts, tables.read(LSA_TERMS), n_words, n_examples)
 
 
 class EnergyReport:

@@ -1,7 +1,7 @@
-"""Every job and report, ready to run on a snapshot: `query(spark, snapshot)` returns a DataFrame.
+"""Every job and report, ready to run: `query(spark, folder)` returns a DataFrame.
 
-A snapshot is a folder with one `NAME.parquet` for each table. It is never changed. A query that runs a job
-does so in a trial store under `spark.checkpoint.dir` and returns what the job wrote there, which shows what
-a run would do to the real tables. The `*_sql` modules state the exact results again in DuckDB's SQL, and
-the tests hold the queries to them.
+The folder is a store, or a snapshot with one `NAME.parquet` for each table. It is never changed. A query
+that runs a job does so in a trial store under `spark.checkpoint.dir` and returns what the job wrote there,
+which shows what a run would do to the real tables. The `*_sql` modules state the exact results again in
+DuckDB's SQL, and the tests hold the queries to them.
 """

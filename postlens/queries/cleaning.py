@@ -1,5 +1,7 @@
 """The backlog of raw posts: measuring it, cleaning it and accounting for it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,56 +10,55 @@ from postlens.models.language import cross_validate
 from postlens.operators import backlog, cleaning
 from postlens.placement import spread
 from postlens.plans import clean, upserts
-from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
-from postlens.sources.snapshot import read_table, read_tables
+from postlens.queries.inputs import RUN_TIME, read_table, read_tables, table_with_actions, trial_store
 from postlens.sources.tables import DOCUMENTS, POSTS, POSTS_CLEAN
 
 
-def clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def clean_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The rows that a cleaning run adds to the clean table."""
-    return clean.clean_job(trial_store(spark, snapshot), RUN_TIME).rows
+    return clean.clean_job(trial_store(spark, folder), run_time).rows
 
 
-def text_signals(spark: SparkSession, snapshot: str) -> DataFrame:
+def text_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Links, punctuation, length, words and capitals in the raw text of each pending post."""
-    return cleaning.with_signals(spread(_pending(spark, snapshot).select("post_id", "text_raw"))).drop("text_raw")
+    return cleaning.with_signals(spread(_pending(spark, folder).select("post_id", "text_raw"))).drop("text_raw")
 
 
-def clean_text(spark: SparkSession, snapshot: str) -> DataFrame:
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """The normalized text of each pending post."""
-    return cleaning.with_clean_text(_pending(spark, snapshot)).select("post_id", "text_clean")
+    return cleaning.with_clean_text(_pending(spark, folder)).select("post_id", "text_clean")
 
 
-def detect_language(spark: SparkSession, snapshot: str) -> DataFrame:
+def detect_language(spark: SparkSession, folder: str) -> DataFrame:
     """French or English for each pending post, by a detector learned from the clean posts and saved."""
-    detector = clean.language_detector(trial_store(spark, snapshot))
-    labelled = clean_text(spark, snapshot).withColumn("lang_detected", detector.detect("text_clean"))
+    detector = clean.language_detector(trial_store(spark, folder))
+    labelled = clean_text(spark, folder).withColumn("lang_detected", detector.detect("text_clean"))
     return labelled.selectExpr("post_id", "lang_detected IS NOT NULL AS detected", "lang_detected")
 
 
-def language_cross_validation(spark: SparkSession, snapshot: str) -> DataFrame:
+def language_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A five-fold test of the detector on documents in more languages, and whether each would be allowed."""
-    predictions = cross_validate(read_table(spark, snapshot, DOCUMENTS))
+    predictions = cross_validate(read_table(spark, folder, DOCUMENTS))
     return predictions.select("doc_id", "lang", "predicted", F.col("predicted").isin(*LANGUAGES).alias("allowed"))
 
 
-def dedup_text(spark: SparkSession, snapshot: str) -> DataFrame:
+def dedup_text(spark: SparkSession, folder: str) -> DataFrame:
     """The pending post to keep for each clean text, and whether the clean table has that text already."""
-    return cleaning.copy_groups(_pending(spark, snapshot), read_table(spark, snapshot, POSTS_CLEAN))
+    return cleaning.copy_groups(_pending(spark, folder), read_table(spark, folder, POSTS_CLEAN))
 
 
-def quality_gate_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+def quality_gate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each source, the pending posts that are kept, too short, without language or copies."""
-    return cleaning.gate_counts(_pending(spark, snapshot))
+    return cleaning.gate_counts(_pending(spark, folder))
 
 
-def upsert_clean_posts(spark: SparkSession, snapshot: str) -> DataFrame:
+def upsert_clean_posts(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The clean table after new and edited posts are merged in with nothing but their clean text."""
-    store = trial_store(spark, snapshot)
+    store = trial_store(spark, folder)
     outdated = backlog.edited_since_cleaning(store.read(POSTS), store.read(POSTS_CLEAN), include_new=True)
-    upserts.upsert_clean_posts(store, cleaning.with_clean_text(outdated), RUN_TIME)
+    upserts.upsert_clean_posts(store, cleaning.with_clean_text(outdated), run_time)
     return table_with_actions(store, POSTS_CLEAN, "updated")
 
 
-def _pending(spark: SparkSession, snapshot: str) -> DataFrame:
-    return backlog.pending(*read_tables(spark, snapshot, POSTS, POSTS_CLEAN))
+def _pending(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.pending(*read_tables(spark, folder, POSTS, POSTS_CLEAN))

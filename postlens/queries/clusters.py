@@ -1,6 +1,7 @@
 """Fitting, applying and judging topic clusters."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,53 +10,52 @@ from postlens.models import cluster_quality
 from postlens.models.kmeans import Centroids, fit_clusterings
 from postlens.operators.backlog import pending
 from postlens.plans import cluster, upserts
-from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
-from postlens.sources.snapshot import read_table, read_tables
+from postlens.queries.inputs import RUN_TIME, read_table, read_tables, table_with_actions, trial_store
 from postlens.sources.tables import CLUSTER_CENTROIDS, POST_CLUSTERS, POST_VECTORS
 
 
-def cluster_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The assignments that a run merges into the cluster table, and whether it refitted the centroids."""
-    run = cluster.cluster_job(trial_store(spark, snapshot), RUN_TIME)
+    run = cluster.cluster_job(trial_store(spark, folder), run_time)
     return run.rows.selectExpr("post_id", f"{run.refit} AS refit", "cluster_id", "assigned_at")
 
 
-def fit_kmeans(spark: SparkSession, snapshot: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
+def fit_kmeans(spark: SparkSession, folder: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Each vector's nearest centre among freshly fitted ones, as they come back from being saved."""
-    vectors, store = read_table(spark, snapshot, POST_VECTORS), trial_store(spark)
+    vectors, store = read_table(spark, folder, POST_VECTORS), trial_store(spark)
     with store.step("fit clusters") as step:
         for fit in fit_clusterings(vectors, [n_clusters]):
             step.replace(CLUSTER_CENTROIDS, fit.centroids().to_table(spark, vectors.count()))
     return Centroids.from_table(store.read(CLUSTER_CENTROIDS)).assign(vectors)
 
 
-def assign_pending_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
+def assign_pending_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest saved centroid of each vector that has no cluster yet."""
-    vectors, clusters, saved = read_tables(spark, snapshot, POST_VECTORS, POST_CLUSTERS, CLUSTER_CENTROIDS)
+    vectors, clusters, saved = read_tables(spark, folder, POST_VECTORS, POST_CLUSTERS, CLUSTER_CENTROIDS)
     return Centroids.from_table(saved).assign(pending(vectors, clusters))
 
 
-def upsert_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
+def upsert_clusters(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The cluster table after every vector is assigned to the saved centroids again, with who moved."""
-    store = trial_store(spark, snapshot)
+    store = trial_store(spark, folder)
     former = store.read(POST_CLUSTERS).selectExpr("post_id", "cluster_id AS old_cluster_id")
     centroids = Centroids.from_table(store.read(CLUSTER_CENTROIDS))
-    upserts.upsert_clusters(store, centroids.assign(store.read(POST_VECTORS)), RUN_TIME)
+    upserts.upsert_clusters(store, centroids.assign(store.read(POST_VECTORS)), run_time)
     compared = table_with_actions(store, POST_CLUSTERS, "confirmed").join(former, "post_id", "left")
     return compared.selectExpr("* EXCEPT (action)", "if(cluster_id <> old_cluster_id, 'moved', action) AS action")
 
 
-def refine_centroids(spark: SparkSession, snapshot: str) -> DataFrame:
+def refine_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The saved centroids after ten iterations on the current vectors, under their old ids."""
-    vectors, saved = read_tables(spark, snapshot, POST_VECTORS, CLUSTER_CENTROIDS)
+    vectors, saved = read_tables(spark, folder, POST_VECTORS, CLUSTER_CENTROIDS)
     return cluster_quality.refined_centroids(vectors, Centroids.from_table(saved))
 
 
-def cluster_count_sweep(spark: SparkSession, snapshot: str, counts: Sequence[int] = (8, 12, 15, 20)) -> DataFrame:
+def cluster_count_sweep(spark: SparkSession, folder: str, counts: Sequence[int] = (8, 12, 15, 20)) -> DataFrame:
     """Inertia and cluster sizes for several numbers of clusters, to choose one for the cluster job."""
-    return cluster_quality.cluster_count_sweep(read_table(spark, snapshot, POST_VECTORS), counts)
+    return cluster_quality.cluster_count_sweep(read_table(spark, folder, POST_VECTORS), counts)
 
 
-def cluster_silhouette(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """How tight and how well separated each stored cluster is."""
-    return cluster_quality.silhouettes(*read_tables(spark, snapshot, POST_VECTORS, POST_CLUSTERS))
+    return cluster_quality.silhouettes(*read_tables(spark, folder, POST_VECTORS, POST_CLUSTERS))

@@ -1,81 +1,82 @@
 """Reports on the topics, authors and texts of the whole corpus."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import credibility_reports, explorer, term_reports, topics
-from postlens.queries.trial import RUN_TIME, analyzed_posts
-from postlens.sources.snapshot import read_table, read_tables
+from postlens.queries.inputs import RUN_TIME, analyzed_posts, read_table, read_tables
 from postlens.sources.tables import LSA_TERMS, POST_CLUSTERS, POST_CREDIBILITY, POST_SENTIMENT, POSTS_CLEAN, STOP_WORDS
 
 
-def cluster_top_words(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most characteristic terms of each topic, under the saved vocabulary."""
-    return topics.top_words(_topic_posts(spark, snapshot), read_table(spark, snapshot, LSA_TERMS))
+    return topics.top_words(_topic_posts(spark, folder), read_table(spark, folder, LSA_TERMS))
 
 
-def cluster_label_mix(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_label_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The language and sentiment histograms of each topic, with the dominant labels."""
-    sentiment = read_table(spark, snapshot, POST_SENTIMENT)
-    return topics.label_mix(explorer.with_sentiment(_topic_posts(spark, snapshot), sentiment))
+    sentiment = read_table(spark, folder, POST_SENTIMENT)
+    return topics.label_mix(explorer.with_sentiment(_topic_posts(spark, folder), sentiment))
 
 
-def cluster_credibility(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_credibility(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's mean credibility and its percentage of posts labelled fake."""
-    credibility = read_table(spark, snapshot, POST_CREDIBILITY)
-    return topics.credibility(explorer.with_credibility(_topic_posts(spark, snapshot), credibility))
+    credibility = read_table(spark, folder, POST_CREDIBILITY)
+    return topics.credibility(explorer.with_credibility(_topic_posts(spark, folder), credibility))
 
 
-def cluster_engagement(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's size, mean engagement and mean writing signals."""
-    return topics.engagement(_topic_posts(spark, snapshot))
+    return topics.engagement(_topic_posts(spark, folder))
 
 
-def topic_daily_trend(spark: SparkSession, snapshot: str) -> DataFrame:
+def topic_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic day by day: volume, share of the day, tone and credibility."""
-    return topics.daily_trend(explorer.enriched_posts(analyzed_posts(spark, snapshot)))
+    return topics.daily_trend(explorer.enriched_posts(analyzed_posts(spark, folder)))
 
 
-def trending_terms(spark: SparkSession, snapshot: str) -> DataFrame:
+def trending_terms(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The ten terms of each topic that rose most from one week to the next."""
-    stop_words = read_table(spark, snapshot, STOP_WORDS)
-    return term_reports.trending_terms(_clustered_posts(spark, snapshot), stop_words, RUN_TIME.date())
+    stop_words = read_table(spark, folder, STOP_WORDS)
+    return term_reports.trending_terms(_clustered_posts(spark, folder), stop_words, run_time.date())
 
 
-def source_topic_mix(spark: SparkSession, snapshot: str) -> DataFrame:
+def source_topic_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which topics each feed brings in, compared with the whole corpus."""
-    return topics.source_mix(_clustered_posts(spark, snapshot))
+    return topics.source_mix(_clustered_posts(spark, folder))
 
 
-def approx_topic_authors(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_topic_authors(spark: SparkSession, folder: str) -> DataFrame:
     """About how many distinct authors each topic reaches, by day and overall."""
-    return topics.author_reach(_clustered_posts(spark, snapshot))
+    return topics.author_reach(_clustered_posts(spark, folder))
 
 
-def approx_engagement_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme engagement in each topic, which a few viral posts hide in the means."""
-    return topics.engagement_quantiles(_clustered_posts(spark, snapshot))
+    return topics.engagement_quantiles(_clustered_posts(spark, folder))
 
 
-def author_credibility(spark: SparkSession, snapshot: str) -> DataFrame:
+def author_credibility(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's output, reach, main topic and number of posts labelled fake."""
-    tables = read_tables(spark, snapshot, POSTS_CLEAN, POST_CLUSTERS, POST_CREDIBILITY)
+    tables = read_tables(spark, folder, POSTS_CLEAN, POST_CLUSTERS, POST_CREDIBILITY)
     return credibility_reports.author_profiles(*tables)
 
 
-def repeated_texts(spark: SparkSession, snapshot: str) -> DataFrame:
+def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The texts that entered the clean table more than once, and how many authors spread them."""
-    return credibility_reports.repeated_texts(*read_tables(spark, snapshot, POSTS_CLEAN, POST_CREDIBILITY))
+    return credibility_reports.repeated_texts(*read_tables(spark, folder, POSTS_CLEAN, POST_CREDIBILITY))
 
 
-def signals_by_verdict(spark: SparkSession, snapshot: str) -> DataFrame:
+def signals_by_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement and writing signals across credibility and sentiment labels, with subtotals."""
-    tables = read_tables(spark, snapshot, POSTS_CLEAN, POST_SENTIMENT, POST_CREDIBILITY)
+    tables = read_tables(spark, folder, POSTS_CLEAN, POST_SENTIMENT, POST_CREDIBILITY)
     return credibility_reports.signals_by_verdict(*tables)
 
 
-def _topic_posts(spark: SparkSession, snapshot: str) -> DataFrame:
-    return explorer.topic_posts(*read_tables(spark, snapshot, POSTS_CLEAN, POST_CLUSTERS))
+def _topic_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return explorer.topic_posts(*read_tables(spark, folder, POSTS_CLEAN, POST_CLUSTERS))
 
 
-def _clustered_posts(spark: SparkSession, snapshot: str) -> DataFrame:
-    return explorer.with_cluster(*read_tables(spark, snapshot, POSTS_CLEAN, POST_CLUSTERS))
+def _clustered_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return explorer.with_cluster(*read_tables(spark, folder, POSTS_CLEAN, POST_CLUSTERS))

@@ -1,5 +1,7 @@
 """From clean texts to terms, weights, components and embeddings, and embeddings in other forms."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.columns import evaluated_once
@@ -8,40 +10,39 @@ from postlens.models.lsa import FittedTextModel, TextModel, fit_text_model
 from postlens.operators import backlog, term_reports, terms
 from postlens.placement import spread
 from postlens.plans import upserts, vectorize
-from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
+from postlens.queries.inputs import RUN_TIME, read_table, read_tables, table_with_actions, trial_store
 from postlens.sources import vector_files
 from postlens.sources.scratch import Scratch
-from postlens.sources.snapshot import read_table, read_tables
 from postlens.sources.tables import EMBEDDINGS, LSA_TERMS, POST_VECTORS, POSTS_CLEAN, STOP_WORDS, VOCABULARY
 
 
-def vectorize_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def vectorize_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The embeddings that a run merges into the vector table, and whether it refitted the text model."""
-    run = vectorize.vectorize_job(trial_store(spark, snapshot), RUN_TIME)
+    run = vectorize.vectorize_job(trial_store(spark, folder), run_time)
     return run.rows.selectExpr("post_id", f"{run.refit} AS refit", "embedding")
 
 
-def term_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each term other than a stop word occurs in each clean post."""
-    return terms.term_counts(*read_tables(spark, snapshot, POSTS_CLEAN, STOP_WORDS))
+    return terms.term_counts(*read_tables(spark, folder, POSTS_CLEAN, STOP_WORDS))
 
 
-def fit_vocabulary(spark: SparkSession, snapshot: str) -> DataFrame:
+def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """A vocabulary fitted on the whole clean corpus, as it is saved with its fit count."""
-    corpus, stop_words = _corpus(spark, snapshot), read_table(spark, snapshot, STOP_WORDS)
+    corpus, stop_words = _corpus(spark, folder), read_table(spark, folder, STOP_WORDS)
     with trial_store(spark).step("fit vocabulary") as step:
         saved = step.replace(VOCABULARY, terms.fit_vocabulary(corpus, stop_words, corpus.count()))
     return saved.rows.drop("n_fit")
 
 
-def tfidf_weights(spark: SparkSession, snapshot: str) -> DataFrame:
+def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The unit-length TF-IDF weights of each clean post under a freshly fitted vocabulary."""
-    return terms.tfidf_weights(_corpus(spark, snapshot), fit_vocabulary(spark, snapshot))
+    return terms.tfidf_weights(_corpus(spark, folder), fit_vocabulary(spark, folder))
 
 
-def fit_lsa(spark: SparkSession, snapshot: str) -> DataFrame:
+def fit_lsa(spark: SparkSession, folder: str) -> DataFrame:
     """The components of a freshly fitted and saved text model, each with its heaviest terms."""
-    model = _fitted_model(spark, snapshot)
+    model = _fitted_model(spark, folder)
     if model is None:
         return spark.createDataFrame([], "component int, singular_value double, top_terms array<string>")
     with trial_store(spark).step("fit text model") as step:
@@ -49,41 +50,41 @@ def fit_lsa(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.createDataFrame(model.components())
 
 
-def refit_embeddings(spark: SparkSession, snapshot: str) -> DataFrame:
+def refit_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean post embedded with a freshly fitted text model."""
-    model = _fitted_model(spark, snapshot)
+    model = _fitted_model(spark, folder)
     if model is None:
         return spark.createDataFrame([], "post_id string, n_terms int, embedding array<float>")
-    return model.embed(_corpus(spark, snapshot))
+    return model.embed(_corpus(spark, folder))
 
 
-def embed_pending_posts(spark: SparkSession, snapshot: str) -> DataFrame:
+def embed_pending_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The clean posts without a vector, embedded with the saved text model."""
-    vectors, saved = read_tables(spark, snapshot, POST_VECTORS, LSA_TERMS)
-    return TextModel.from_table(saved).embed(backlog.pending(_corpus(spark, snapshot), vectors))
+    vectors, saved = read_tables(spark, folder, POST_VECTORS, LSA_TERMS)
+    return TextModel.from_table(saved).embed(backlog.pending(_corpus(spark, folder), vectors))
 
 
-def upsert_vectors(spark: SparkSession, snapshot: str) -> DataFrame:
+def upsert_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The vector table after its missing, null and zero vectors are made again with the saved text model."""
-    store = trial_store(spark, snapshot)
-    broken = backlog.without_usable_vector(_corpus(spark, snapshot), store.read(POST_VECTORS))
+    store = trial_store(spark, folder)
+    broken = backlog.without_usable_vector(_corpus(spark, folder), store.read(POST_VECTORS))
     upserts.upsert_vectors(store, TextModel.from_table(store.read(LSA_TERMS)).embed(broken))
     return table_with_actions(store, POST_VECTORS, "replaced")
 
 
-def vocabulary_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, how much of the text the saved vocabulary misses: a sign that a refit is due."""
-    return term_reports.vocabulary_drift(*read_tables(spark, snapshot, POSTS_CLEAN, STOP_WORDS, LSA_TERMS))
+    return term_reports.vocabulary_drift(*read_tables(spark, folder, POSTS_CLEAN, STOP_WORDS, LSA_TERMS))
 
 
-def approx_frequent_terms(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent terms of each language, as candidates for its stop list."""
-    return term_reports.frequent_terms(*read_tables(spark, snapshot, POSTS_CLEAN, STOP_WORDS))
+    return term_reports.frequent_terms(*read_tables(spark, folder, POSTS_CLEAN, STOP_WORDS))
 
 
-def pad_normalize_vectors(spark: SparkSession, snapshot: str) -> DataFrame:
+def pad_normalize_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign embeddings and term loadings in the stored form: unit length and at least the stored width."""
-    foreign, saved = read_tables(spark, snapshot, EMBEDDINGS, LSA_TERMS)
+    foreign, saved = read_tables(spark, folder, EMBEDDINGS, LSA_TERMS)
     vectors = foreign.selectExpr("'embeddings' AS origin", "string(vec_id) AS id", "embedding AS vector").union(
         saved.selectExpr("'lsa_terms'", "term", "loadings")
     )
@@ -92,27 +93,27 @@ def pad_normalize_vectors(spark: SparkSession, snapshot: str) -> DataFrame:
     return scaled.selectExpr("origin", "id", "size(vector) AS width", "norm", "unit_vector")
 
 
-def export_vectors_text(spark: SparkSession, snapshot: str) -> DataFrame:
+def export_vectors_text(spark: SparkSession, folder: str) -> DataFrame:
     """The embeddings as exported to CSV files, in the bracketed form that a vector database loads."""
-    return vector_files.read_vector_texts(spark, _exported(spark, snapshot))
+    return vector_files.read_vector_texts(spark, _exported(spark, folder))
 
 
-def import_vectors_text(spark: SparkSession, snapshot: str) -> DataFrame:
+def import_vectors_text(spark: SparkSession, folder: str) -> DataFrame:
     """The exported embeddings read back as numbers, with their width and length."""
-    vectors = vector_files.import_vectors(spark, _exported(spark, snapshot))
+    vectors = vector_files.import_vectors(spark, _exported(spark, folder))
     measured = vectors.withColumn("norm", euclidean_norm("embedding"))
     return measured.selectExpr("post_id", "size(embedding) AS width", "norm", "embedding")
 
 
-def _corpus(spark: SparkSession, snapshot: str) -> DataFrame:
-    return backlog.embeddable(read_table(spark, snapshot, POSTS_CLEAN))
+def _corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.embeddable(read_table(spark, folder, POSTS_CLEAN))
 
 
-def _fitted_model(spark: SparkSession, snapshot: str) -> FittedTextModel | None:
-    return fit_text_model(_corpus(spark, snapshot), read_table(spark, snapshot, STOP_WORDS))
+def _fitted_model(spark: SparkSession, folder: str) -> FittedTextModel | None:
+    return fit_text_model(_corpus(spark, folder), read_table(spark, folder, STOP_WORDS))
 
 
-def _exported(spark: SparkSession, snapshot: str) -> str:
-    folder = Scratch(spark).path("vectors")
-    vector_files.export_vectors(spread(read_table(spark, snapshot, POST_VECTORS)), folder)
-    return folder
+def _exported(spark: SparkSession, folder: str) -> str:
+    exported = Scratch(spark).path("vectors")
+    vector_files.export_vectors(spread(read_table(spark, folder, POST_VECTORS)), exported)
+    return exported

@@ -5,43 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import energy
 from postlens.placement import spread
 from postlens.plans import reports
-from postlens.queries.trial import analyzed_posts
+from postlens.queries.inputs import analyzed_posts, read_table
 from postlens.sources.run_log import land_run_log
 from postlens.sources.scratch import Scratch
-from postlens.sources.snapshot import read_table
 from postlens.sources.tables import EMISSION_RUNS
 
 
-def energy_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def energy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Energy, CO2, compute time and runs from the CSV log, for each job and overall."""
-    return _report_on_csv_log(spark, snapshot).totals()
+    return _report_on_csv_log(spark, folder).totals()
 
 
-def emissions_detail(spark: SparkSession, snapshot: str) -> DataFrame:
+def emissions_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every run of the CSV log with typed values, ranked newest first."""
-    return _report_on_csv_log(spark, snapshot).detail()
+    return _report_on_csv_log(spark, folder).detail()
 
 
-def emissions_series(spark: SparkSession, snapshot: str) -> DataFrame:
+def emissions_series(spark: SparkSession, folder: str) -> DataFrame:
     """The CO2 of each timed run, with the running total."""
-    return energy.co2_series(_runs(spark, snapshot))
+    return energy.co2_series(_runs(spark, folder))
 
 
-def energy_by_component(spark: SparkSession, snapshot: str) -> DataFrame:
+def energy_by_component(spark: SparkSession, folder: str) -> DataFrame:
     """The metered energy of processor, graphics card and memory."""
-    return energy.by_component(_runs(spark, snapshot))
+    return energy.by_component(_runs(spark, folder))
 
 
-def energy_per_post(spark: SparkSession, snapshot: str) -> DataFrame:
+def energy_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's energy for cleaning and for the models, against the rows that they wrote."""
-    return energy.per_written_row(_runs(spark, snapshot), analyzed_posts(spark, snapshot))
+    return energy.per_written_row(_runs(spark, folder), analyzed_posts(spark, folder))
 
 
-def _runs(spark: SparkSession, snapshot: str) -> DataFrame:
-    return energy.typed_runs(read_table(spark, snapshot, EMISSION_RUNS))
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
+    return energy.typed_runs(read_table(spark, folder, EMISSION_RUNS))
 
 
-def _report_on_csv_log(spark: SparkSession, snapshot: str) -> reports.EnergyReport:
-    folder = Scratch(spark).path("run_log")
-    land_run_log(spread(read_table(spark, snapshot, EMISSION_RUNS)), folder)
-    return reports.EnergyReport(spark, folder)
+def _report_on_csv_log(spark: SparkSession, folder: str) -> reports.EnergyReport:
+    log = Scratch(spark).path("run_log")
+    land_run_log(spread(read_table(spark, folder, EMISSION_RUNS)), log)
+    return reports.EnergyReport(spark, log)

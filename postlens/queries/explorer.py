@@ -1,55 +1,60 @@
 """Typical searches of the explorer, and the summaries of its default result."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import explorer, topics
 from postlens.operators.explorer import PostFilter
 from postlens.plans import reports
-from postlens.queries.trial import RUN_TIME, analyzed_posts, trial_store
+from postlens.queries.inputs import RUN_TIME, analyzed_posts
+from postlens.sources.store import open_tables
 
 
-def enriched_posts(spark: SparkSession, snapshot: str) -> DataFrame:
+def enriched_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Every clustered clean post with its sentiment and credibility: the base of all reports."""
-    return explorer.enriched_posts(analyzed_posts(spark, snapshot))
+    return explorer.enriched_posts(analyzed_posts(spark, folder))
 
 
-def explore_posts(spark: SparkSession, snapshot: str, wanted: PostFilter | None = None) -> DataFrame:
+def explore_posts(
+    spark: SparkSession, folder: str, wanted: PostFilter | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The newest posts that pass a filter; by default, 10,000 of the last seven days."""
-    return explorer.explore_posts(analyzed_posts(spark, snapshot), wanted or PostFilter(), RUN_TIME)
+    return explorer.explore_posts(analyzed_posts(spark, folder), wanted or PostFilter(), run_time)
 
 
-def explore_date_range(spark: SparkSession, snapshot: str) -> DataFrame:
+def explore_date_range(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """One topic between two dates."""
     wanted = PostFilter(days_back=None, date_start=date(2024, 1, 10), date_end=date(2024, 1, 20), cluster_id=0)
-    return explore_posts(spark, snapshot, wanted)
+    return explore_posts(spark, folder, wanted, run_time)
 
 
-def explore_keyword(spark: SparkSession, snapshot: str, keyword: str = " ST_RM ") -> DataFrame:
+def explore_keyword(
+    spark: SparkSession, folder: str, keyword: str = " ST_RM ", run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The posts of the last 30 days that contain a keyword, in any case and with wildcards."""
-    return explore_posts(spark, snapshot, PostFilter(days_back=30, keyword=keyword))
+    return explore_posts(spark, folder, PostFilter(days_back=30, keyword=keyword), run_time)
 
 
-def explore_suspect_posts(spark: SparkSession, snapshot: str) -> DataFrame:
+def explore_suspect_posts(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The 500 newest posts that are negative or neutral and of low credibility."""
     wanted = PostFilter(limit=500, days_back=None, sentiments=("negative", "neutral"), max_credibility=0.3)
-    return explore_posts(spark, snapshot, wanted)
+    return explore_posts(spark, folder, wanted, run_time)
 
 
-def explorer_overview(spark: SparkSession, snapshot: str) -> DataFrame:
+def explorer_overview(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Totals, posts by topic and posts by sentiment of the default explorer result."""
-    return explorer.overview(explore_posts(spark, snapshot))
+    return explorer.overview(explore_posts(spark, folder, run_time=run_time))
 
 
-def cluster_examples(spark: SparkSession, snapshot: str, n: int = 3) -> DataFrame:
+def cluster_examples(spark: SparkSession, folder: str, n: int = 3, run_time: datetime = RUN_TIME) -> DataFrame:
     """The newest posts of each topic in the default explorer result, with their badges."""
-    return topics.captioned_examples(explore_posts(spark, snapshot), n)
+    return topics.captioned_examples(explore_posts(spark, folder, run_time=run_time), n)
 
 
-def cluster_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_report(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Top words, examples, languages, tone, credibility and engagement of each topic in that result."""
-    return reports.topic_report(trial_store(spark, snapshot), PostFilter(), RUN_TIME).selectExpr(
+    return reports.topic_report(open_tables(spark, folder), PostFilter(), run_time).selectExpr(
         "cluster_id",
         "n_posts",
         "top_words",

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,100 +10,99 @@ from postlens.defaults import MAX_ITEMS_PER_FETCH
 from postlens.operators import feed_reports, feeds, ingest
 from postlens.placement import spread
 from postlens.plans import ingest as ingest_plan
-from postlens.queries.trial import RUN_TIME, trial_store
+from postlens.queries.inputs import RUN_TIME, read_table, read_tables, trial_store
 from postlens.sources.pages import land_pages, read_pages
 from postlens.sources.scratch import Scratch, temporary_scratch
-from postlens.sources.snapshot import read_table, read_tables
 from postlens.sources.tables import FEED_PAGES, POSTS, QUARANTINE
 
 
-def ingest_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def ingest_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The raw posts table after the ingest of all landed pages."""
-    store = trial_store(spark, snapshot)
-    with _landed_pages(spark, snapshot) as pages:
-        ingest_plan.ingest_job(store, pages, RUN_TIME)
+    store = trial_store(spark, folder)
+    with _landed_pages(spark, folder) as pages:
+        ingest_plan.ingest_job(store, pages, run_time)
     return store.read(POSTS)
 
 
-def ingest_feed_totals(spark: SparkSession, snapshot: str) -> DataFrame:
+def ingest_feed_totals(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """What the ingest logs for each feed: the items read, inserted, updated, left unchanged and rejected."""
-    run = ingest_plan.ingest_job(trial_store(spark, snapshot), read_table(spark, snapshot, FEED_PAGES), RUN_TIME)
+    run = ingest_plan.ingest_job(trial_store(spark, folder), read_table(spark, folder, FEED_PAGES), run_time)
     return run.per_feed.drop("run_time")
 
 
-def scan_feed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
+def scan_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each landed page is usable, empty, failed or unreadable. Unreadable ones are quarantined."""
-    with _landed_pages(spark, snapshot) as pages:
+    with _landed_pages(spark, folder) as pages:
         summaries = Scratch(spark).materialize(feeds.page_summaries(pages))
     with trial_store(spark).step("scan pages") as step:
         step.append(QUARANTINE, feeds.unreadable_pages(summaries))
     return summaries.selectExpr("fetch_id", "page_no", "source", "n_landed", "status", "n_items", "next_cursor")
 
 
-def feed_items(spark: SparkSession, snapshot: str) -> DataFrame:
+def feed_items(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row for each post that any feed delivered."""
-    return _items(read_table(spark, snapshot, FEED_PAGES))
+    return _items(read_table(spark, folder, FEED_PAGES))
 
 
-def author_feed(spark: SparkSession, snapshot: str) -> DataFrame:
+def author_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that the feeds of followed authors delivered."""
-    return _items(feeds.author_feed(read_table(spark, snapshot, FEED_PAGES)))
+    return _items(feeds.author_feed(read_table(spark, folder, FEED_PAGES)))
 
 
-def timeline_feed(spark: SparkSession, snapshot: str) -> DataFrame:
+def timeline_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that the home timeline delivered."""
-    return _items(feeds.timeline_feed(read_table(spark, snapshot, FEED_PAGES)))
+    return _items(feeds.timeline_feed(read_table(spark, folder, FEED_PAGES)))
 
 
-def search_feed(spark: SparkSession, snapshot: str) -> DataFrame:
+def search_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that the keyword searches delivered."""
-    return _items(feeds.search_feed(read_table(spark, snapshot, FEED_PAGES)))
+    return _items(feeds.search_feed(read_table(spark, folder, FEED_PAGES)))
 
 
-def cap_feed_items(spark: SparkSession, snapshot: str, cap: int = 5) -> DataFrame:
+def cap_feed_items(spark: SparkSession, folder: str, cap: int = 5) -> DataFrame:
     """The first items of each fetch, as a trial run would take them, and how many it would leave."""
-    entries = Scratch(spark).materialize(feeds.id_entries(read_table(spark, snapshot, FEED_PAGES)))
+    entries = Scratch(spark).materialize(feeds.id_entries(read_table(spark, folder, FEED_PAGES)))
     kept = feeds.numbered_items(entries, cap).join(feeds.overlong_fetches(entries, cap), "fetch_id", "left")
     return kept.selectExpr("fetch_id", "item_no", "page_no", "pos", "post_id", "source", "nvl(n_cut, 0) AS n_cut")
 
 
-def ingest_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each page, how many items the ingest reads, inserts, updates, leaves unchanged and rejects."""
-    entries, timeline = _entries_and_timeline(spark, snapshot)
+    entries, timeline = _entries_and_timeline(spark, folder)
     return ingest.page_outcomes(timeline, feeds.pages_of(entries), MAX_ITEMS_PER_FETCH)
 
 
-def post_edit_history(spark: SparkSession, snapshot: str) -> DataFrame:
+def post_edit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of content that the ingest applies, including those that a later one overwrites."""
-    _, timeline = _entries_and_timeline(spark, snapshot)
+    _, timeline = _entries_and_timeline(spark, folder)
     return ingest.edit_history(Scratch(spark).materialize(ingest.content_versions(timeline)))
 
 
-def stale_engagement(spark: SparkSession, snapshot: str) -> DataFrame:
+def stale_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Stored posts whose counters lag the feed, because the ingest ignores counters under the same content."""
-    pages, posts = read_tables(spark, snapshot, FEED_PAGES, POSTS)
+    pages, posts = read_tables(spark, folder, FEED_PAGES, POSTS)
     return ingest.counter_gaps(_items(pages), posts)
 
 
-def feed_yield(spark: SparkSession, snapshot: str) -> DataFrame:
+def feed_yield(spark: SparkSession, folder: str) -> DataFrame:
     """What each feed contributes: pages, items, new posts and posts that no other feed finds."""
-    return feed_reports.feed_yield(*read_tables(spark, snapshot, FEED_PAGES, POSTS))
+    return feed_reports.feed_yield(*read_tables(spark, folder, FEED_PAGES, POSTS))
 
 
-def feed_overlap(spark: SparkSession, snapshot: str) -> DataFrame:
+def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How far each two feeds deliver the same posts, which shows redundant searches."""
-    return feed_reports.feed_overlap(read_table(spark, snapshot, FEED_PAGES))
+    return feed_reports.feed_overlap(read_table(spark, folder, FEED_PAGES))
 
 
-def fetch_completeness(spark: SparkSession, snapshot: str) -> DataFrame:
+def fetch_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Which fetches lost pages or ended early; the ingest passes over both silently."""
-    return feed_reports.fetch_completeness(read_table(spark, snapshot, FEED_PAGES))
+    return feed_reports.fetch_completeness(read_table(spark, folder, FEED_PAGES))
 
 
 @contextmanager
-def _landed_pages(spark: SparkSession, snapshot: str) -> Iterator[DataFrame]:
+def _landed_pages(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     with temporary_scratch(spark) as scratch:
-        land_pages(spread(read_table(spark, snapshot, FEED_PAGES)), scratch.path("pages"))
+        land_pages(spread(read_table(spark, folder, FEED_PAGES)), scratch.path("pages"))
         yield read_pages(spark, scratch.path("pages"))
 
 
@@ -110,7 +110,7 @@ def _items(pages: DataFrame) -> DataFrame:
     return feeds.items_of(feeds.feed_entries(pages))
 
 
-def _entries_and_timeline(spark: SparkSession, snapshot: str) -> tuple[DataFrame, DataFrame]:
-    pages, posts = read_tables(spark, snapshot, FEED_PAGES, POSTS)
+def _entries_and_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    pages, posts = read_tables(spark, folder, FEED_PAGES, POSTS)
     entries = Scratch(spark).materialize(feeds.feed_entries(pages))
     return entries, ingest.post_timeline(feeds.items_within_cap(entries), ingest.stored_posts(posts, entries))

@@ -1,6 +1,6 @@
 """Scoring sentiment and credibility, and training the models for it."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,57 +9,57 @@ from postlens.models.scoring import ASPECTS, CREDIBILITY, SENTIMENT, Aspect
 from postlens.operators import backlog
 from postlens.placement import spread
 from postlens.plans import score, upserts
-from postlens.queries.trial import RUN_TIME, table_with_actions, trial_store
+from postlens.queries.inputs import RUN_TIME, read_table, table_with_actions, trial_store
 from postlens.session import concurrently
 from postlens.sources.scratch import temporary_scratch
-from postlens.sources.snapshot import read_table
 from postlens.sources.store import Store
 from postlens.sources.tables import POSTS, POSTS_CLEAN
 
-_LATEST_WEEK = RUN_TIME - timedelta(days=7)
+_HELD_OUT = timedelta(days=7)
 
 
-def sentiment_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def sentiment_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The sentiment that a run adds for unscored clean posts, with the confidence in each label."""
-    return _added_scores(spark, snapshot, SENTIMENT)
+    return _added_scores(spark, folder, SENTIMENT, run_time)
 
 
-def credibility_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def credibility_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The credibility that a run adds for unscored clean posts, with the probability that each is real."""
-    return _added_scores(spark, snapshot, CREDIBILITY)
+    return _added_scores(spark, folder, CREDIBILITY, run_time)
 
 
-def scorer_inputs(spark: SparkSession, snapshot: str) -> DataFrame:
+def scorer_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean post's text as the sentiment and the credibility model expect it."""
-    posts = spread(backlog.scorable(read_table(spark, snapshot, POSTS_CLEAN)))
+    posts = spread(backlog.scorable(read_table(spark, folder, POSTS_CLEAN)))
     return posts.select("post_id", *[aspect.prepare("text_raw").alias(f"{aspect.name}_input") for aspect in ASPECTS])
 
 
-def upsert_scores(spark: SparkSession, snapshot: str) -> DataFrame:
+def upsert_scores(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Both score tables after the posts that were edited since their cleaning are scored again."""
-    store = trial_store(spark, snapshot)
+    store = trial_store(spark, folder)
     edited = backlog.edited_since_cleaning(store.read(POSTS), store.read(POSTS_CLEAN))
     with temporary_scratch(spark) as scratch:
         texts = scratch.materialize(edited.select("post_id", "text_raw"))
-        tables = concurrently(spark, *[partial(_rescored_table, store, texts, aspect) for aspect in ASPECTS])
+        rescorings = [partial(_rescored_table, store, texts, aspect, run_time) for aspect in ASPECTS]
+        tables = concurrently(spark, *rescorings)
     return reduce(DataFrame.unionByName, tables)
 
 
-def train_sentiment_model(spark: SparkSession, snapshot: str) -> DataFrame:
+def train_sentiment_model(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The predictions for the latest week of a sentiment model that is learned from all earlier posts."""
-    return score.train_classifier(trial_store(spark, snapshot), SENTIMENT, _LATEST_WEEK)
+    return score.train_classifier(trial_store(spark, folder), SENTIMENT, run_time - _HELD_OUT)
 
 
-def train_credibility_model(spark: SparkSession, snapshot: str) -> DataFrame:
+def train_credibility_model(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The predictions for the latest week of a real-or-fake model that is learned from all earlier posts."""
-    return score.train_classifier(trial_store(spark, snapshot), CREDIBILITY, _LATEST_WEEK)
+    return score.train_classifier(trial_store(spark, folder), CREDIBILITY, run_time - _HELD_OUT)
 
 
-def _added_scores(spark: SparkSession, snapshot: str, aspect: Aspect) -> DataFrame:
-    written = score.score_job(trial_store(spark, snapshot), RUN_TIME, aspect)
+def _added_scores(spark: SparkSession, folder: str, aspect: Aspect, run_time: datetime) -> DataFrame:
+    written = score.score_job(trial_store(spark, folder), run_time, aspect)
     return written.rows.selectExpr("post_id", "label", "exact_score AS score", "analyzed_at")
 
 
-def _rescored_table(store: Store, posts: DataFrame, aspect: Aspect) -> DataFrame:
-    upserts.upsert_scores(store, aspect.score(posts, score.saved_classifier(store, aspect)), RUN_TIME, aspect)
+def _rescored_table(store: Store, posts: DataFrame, aspect: Aspect, run_time: datetime) -> DataFrame:
+    upserts.upsert_scores(store, aspect.score(posts, score.saved_classifier(store, aspect)), run_time, aspect)
     return table_with_actions(store, aspect.scores, "replaced").selectExpr(f"'{aspect.name}' AS kind", "*")

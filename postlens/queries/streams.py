@@ -1,10 +1,11 @@
-"""A snapshot's tables played through the streaming jobs.
+"""Stored tables played through the streaming jobs.
 
 Each table lands whole, in several deliveries. The stream runs and stops after each, so every later run
 starts from nothing but the progress that the earlier ones saved.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,10 @@ from postlens.models.lsa import TextModel
 from postlens.operators.feeds import PAGE_KEY
 from postlens.placement import spread
 from postlens.plans.score import added_scores
-from postlens.queries.trial import RUN_TIME, trial_store
+from postlens.queries.inputs import RUN_TIME, read_table, read_tables, trial_store
 from postlens.sources.pages import land_pages, stream_pages
 from postlens.sources.run_log import land_run_log, stream_run_log
 from postlens.sources.scratch import Scratch, temporary_scratch
-from postlens.sources.snapshot import read_table, read_tables
 from postlens.sources.tables import (
     CLUSTER_CENTROIDS,
     DAILY_ENERGY,
@@ -36,17 +36,17 @@ from postlens.streaming import enrich, ingest, totals
 from postlens.streaming.running import land_rows, stream_table
 
 
-def stream_ingest_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw posts table after the pages have landed out of order; it equals that of the batch ingest."""
-    store, pages = trial_store(spark, snapshot), read_table(spark, snapshot, FEED_PAGES)
+    store, pages = trial_store(spark, folder), read_table(spark, folder, FEED_PAGES)
     for landing, checkpoint in _arrivals(spark, _deliveries(pages, *PAGE_KEY, n=3), land_pages):
         ingest.ingest_stream(store, stream_pages(spark, landing), checkpoint)
     return store.read(POSTS)
 
 
-def stream_ingest_clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_ingest_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that daily runs add to the clean table, catching up on earlier days and then the last."""
-    store, pages = trial_store(spark, snapshot), read_table(spark, snapshot, FEED_PAGES)
+    store, pages = trial_store(spark, folder), read_table(spark, folder, FEED_PAGES)
     day = utc_day("fetched_at")
     last_day = pages.agg(F.max(day)).first()[0]
     deliveries = [pages.where(day < last_day), pages.where(day == last_day)]
@@ -56,17 +56,17 @@ def stream_ingest_clean_job(spark: SparkSession, snapshot: str) -> DataFrame:
     return added.selectExpr("post_id", "cid", "source", "text_clean", "lang_detected", "batch_day")
 
 
-def stream_score_job(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_score_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The sentiment and credibility scores that a stream of the clean posts adds to the stored ones."""
-    store, clean = trial_store(spark, snapshot), read_table(spark, snapshot, POSTS_CLEAN)
+    store, clean = trial_store(spark, folder), read_table(spark, folder, POSTS_CLEAN)
     for landing, checkpoint in _arrivals(spark, _deliveries(clean, "post_id"), land_rows):
-        enrich.score_stream(store, stream_table(spark, landing, POSTS_CLEAN), checkpoint, clock=lambda: RUN_TIME)
+        enrich.score_stream(store, stream_table(spark, landing, POSTS_CLEAN), checkpoint, clock=lambda: run_time)
     return added_scores(store)
 
 
-def stream_topic_assignment(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_topic_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """The topic that each raw post gets on arrival, from the saved models."""
-    posts, terms, centres = read_tables(spark, snapshot, POSTS, LSA_TERMS, CLUSTER_CENTROIDS)
+    posts, terms, centres = read_tables(spark, folder, POSTS, LSA_TERMS, CLUSTER_CENTROIDS)
     text_model, centroids = TextModel.from_table(terms), Centroids.from_table(centres)
     assigned = Scratch(spark).path("assigned")
     for landing, checkpoint in _arrivals(spark, _deliveries(spread(posts), "post_id"), land_rows):
@@ -74,7 +74,7 @@ def stream_topic_assignment(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.read.schema(enrich.TOPIC_ASSIGNMENTS).parquet(assigned)
 
 
-def stream_suspect_posts(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_suspect_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that are flagged as both negative and fake, whichever of their two scores arrives first."""
     tables = (POST_SENTIMENT, POST_CREDIBILITY)
 
@@ -82,25 +82,25 @@ def stream_suspect_posts(spark: SparkSession, snapshot: str) -> DataFrame:
         for table, delivery in zip(tables, deliveries, strict=True):
             land_rows(delivery, f"{landing}/{table.name}")
 
-    clean, flagged = read_table(spark, snapshot, POSTS_CLEAN), Scratch(spark).path("flagged")
-    per_table = [_deliveries(scores, "post_id", "label") for scores in read_tables(spark, snapshot, *tables)]
+    clean, flagged = read_table(spark, folder, POSTS_CLEAN), Scratch(spark).path("flagged")
+    per_table = [_deliveries(scores, "post_id", "label") for scores in read_tables(spark, folder, *tables)]
     for landing, checkpoint in _arrivals(spark, zip(*per_table, strict=True), land_both):
         sentiment, credibility = (stream_table(spark, f"{landing}/{table.name}", table) for table in tables)
         enrich.suspect_stream(sentiment, credibility, clean, checkpoint, flagged)
     return spark.read.schema(enrich.SUSPECT_POSTS).parquet(flagged)
 
 
-def stream_hourly_volume(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and engagement for each feed and hour, kept current as raw posts arrive, however late."""
-    store, posts = trial_store(spark), read_table(spark, snapshot, POSTS)
+    store, posts = trial_store(spark), read_table(spark, folder, POSTS)
     for landing, checkpoint in _arrivals(spark, _deliveries(posts, "post_id"), land_rows):
         totals.hourly_volume_stream(store, stream_table(spark, landing, POSTS), checkpoint)
     return store.read(HOURLY_VOLUME)
 
 
-def stream_energy_totals(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_energy_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Energy and CO2 for each job and day, kept current as CSV log files arrive."""
-    store, runs = trial_store(spark), read_table(spark, snapshot, EMISSION_RUNS)
+    store, runs = trial_store(spark), read_table(spark, folder, EMISSION_RUNS)
     for landing, checkpoint in _arrivals(spark, _deliveries(runs, "run_id"), land_run_log):
         totals.daily_energy_stream(store, stream_run_log(spark, landing), checkpoint)
     return store.read(DAILY_ENERGY)

@@ -3,35 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import audit, backlog
-from postlens.plans.setup import create_tables, load_snapshot
-from postlens.queries.trial import trial_store
-from postlens.sources.snapshot import read_table, read_tables
+from postlens.plans.setup import copy_tables, create_tables
+from postlens.queries.inputs import read_table, read_tables, trial_store
 from postlens.sources.tables import CLUSTER_CENTROIDS, LSA_TERMS, POST_TABLES, POST_VECTORS, POSTS_CLEAN
 
 
-def create_store(spark: SparkSession, snapshot: str) -> DataFrame:
+def create_store(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of the six post tables after they are created, loaded and, harmlessly, created again."""
     store = trial_store(spark)
     create_tables(store)
-    load_snapshot(store, snapshot, POST_TABLES)
+    copy_tables(store, folder, POST_TABLES)
     create_tables(store)
     return audit.table_sizes({table: store.read(table) for table in POST_TABLES})
 
 
-def integrity_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each post table break its key, parent, not-null and width rules."""
-    return audit.integrity_audit({table: read_table(spark, snapshot, table) for table in POST_TABLES})
+    return audit.integrity_audit({table: read_table(spark, folder, table) for table in POST_TABLES})
 
 
-def pending_work(spark: SparkSession, snapshot: str) -> DataFrame:
+def pending_work(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that are still to be cleaned, embedded, clustered or scored."""
-    return backlog.pending_work(*read_tables(spark, snapshot, *POST_TABLES))
+    return backlog.pending_work(*read_tables(spark, folder, *POST_TABLES))
 
 
-def refit_decision(spark: SparkSession, snapshot: str) -> DataFrame:
+def refit_decision(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the text model and the cluster model are due for a refit, from the growth of their inputs."""
     clean, vectors, terms, centroids = read_tables(
-        spark, snapshot, POSTS_CLEAN, POST_VECTORS, LSA_TERMS, CLUSTER_CENTROIDS
+        spark, folder, POSTS_CLEAN, POST_VECTORS, LSA_TERMS, CLUSTER_CENTROIDS
     )
     text_model = backlog.refit_decision(backlog.embeddable(clean), terms).selectExpr("'lsa' AS model", "*")
     return text_model.union(backlog.refit_decision(vectors, centroids).selectExpr("'kmeans'", "*"))

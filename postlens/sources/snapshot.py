@@ -1,22 +1,27 @@
 """Snapshots: read-only folders that hold each table as `NAME.parquet`, a file or a folder of files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.sources import files
 from postlens.sources.tables import Table
 
 
-def table_path(snapshot: str, table: Table) -> str:
-    return f"{snapshot}/{table.name}.parquet"
-
-
-def has_table(spark: SparkSession, snapshot: str, table: Table) -> bool:
-    return files.exists(spark, table_path(snapshot, table))
+@dataclass(frozen=True)
+class Snapshot:
+    spark: SparkSession
+    folder: str
 
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
 
-def read_table(spark: SparkSession, snapshot: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(snapshot, table))
+    def exists(self, table: Table) -> bool:
+        return files.exists(self.spark, self.path(table))
 
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
-def read_tables(spark: SparkSession, snapshot: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, snapshot, table) for table in tables]
+    def read_as_written(self, table: Table) -> DataFrame:
+        """The table with the columns and types of its files, which may differ from the declared ones."""
+        return self.spark.read.parquet(self.path(table))

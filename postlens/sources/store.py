@@ -12,11 +12,13 @@ Readers see the folders of finished steps alone. So a run that fails leaves ever
 daily run writes its batch instead of the whole table. Each table takes one writer at a time.
 """
 
+from __future__ import annotations
+
 import logging
 import re
 import threading
 import time
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -27,12 +29,16 @@ from pyspark.sql import functions as F
 from postlens.placement import broadcast_if_small
 from postlens.sources import files
 from postlens.sources.buckets import read_bucketed, write_bucketed
-from postlens.sources.snapshot import has_table, read_table, table_path
+from postlens.sources.snapshot import Snapshot
 from postlens.sources.tables import POST_TABLES, Table
 
 log = logging.getLogger(__name__)
 
+type Tables = Snapshot | Store
+
 _PART_PATH = re.compile(r"/step=(\d+)/kind=(\w+)$")
+_BOOKKEEPING = {"change": "string", "step": "bigint", "kind": "string"}
+_IS_NOT_DELETED = "NOT change <=> 'delete'"
 
 
 @dataclass(frozen=True)
@@ -50,20 +56,25 @@ class _Part:
     path: str
 
 
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The store or the snapshot that lies in a folder."""
+    return Store(spark, folder) if files.exists(spark, f"{folder}/_steps") else Snapshot(spark, folder)
+
+
 class Store:
-    """The tables under `root`. With a `snapshot`, they start from its rows, which are read in place."""
+    """The tables under `root`. With a `base`, they start from its rows, which are read in place."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self.base = base
         markers = files.matching(spark, f"{self.root}/_buckets-*")
         self.n_buckets = int(markers[0].rpartition("-")[2]) if markers else None
-        self.snapshot = snapshot
         self._numbering = threading.Lock()
         self._last_number = 0
 
     @classmethod
-    def bucketed(cls, spark: SparkSession, root: str, n_buckets: int) -> "Store":
+    def bucketed(cls, spark: SparkSession, root: str, n_buckets: int) -> Store:
         """Start a store whose post tables are bucketed by post, which takes the shuffle out of their joins.
 
         The number is for good, and bounds the tasks of such a join. Aim at about 1 GB of posts in a bucket.
@@ -78,27 +89,28 @@ class Store:
     def read(self, table: Table, *, before: int | None = None, with_change: bool = False) -> DataFrame:
         """The table's current rows, or its rows before a step. An absent table is empty.
 
-        `with_change` adds the `change` that wrote each row, which is null unless a merge did.
+        `with_change` adds the `change` that wrote each row, which is null unless a merge in this store did.
         """
         steps = {number for number in self.finished_steps() if before is None or number < before}
-        return self._read(table, steps, with_change)
+        rows = self._current_rows(table, steps)
+        return rows if with_change else rows.drop("change")
 
     def appended(self, table: Table, **extra_columns: str) -> DataFrame:
         """Every row that was ever appended to the table, with extra columns of the given SQL types."""
-        paths = [part.path for part in self._parts(table, self.finished_steps()) if part.kind == "added"]
-        return self._read_plain(Table(table.name, {**table.columns, **extra_columns}), paths)
+        parts = [part for part in self._parts(table, self.finished_steps()) if part.kind == "added"]
+        return self._scan(table, parts, **extra_columns).drop(*_BOOKKEEPING)
 
     def written_by(self, step: int, table: Table) -> DataFrame:
         """The rows that one step inserted or replaced."""
-        rows = self._read_parts(table, self._parts(table, {step}))
-        return table.conform(rows.where("NOT change <=> 'delete'"))
+        parts = [part for part in self._parts(table, {step}) if part.kind != "kept"]
+        return self._scan(table, parts).where(_IS_NOT_DELETED).drop(*_BOOKKEEPING)
 
     def exists(self, table: Table) -> bool:
-        return bool(self.versions(table)) or self._in_snapshot(table)
+        return bool(self.versions(table)) or self._in_base(table)
 
     def versions(self, table: Table) -> list[int]:
         """The numbers of the finished steps that wrote to the table, oldest first."""
-        return [part.step for part in self._parts(table, self.finished_steps())]
+        return sorted({part.step for part in self._parts(table, self.finished_steps())})
 
     def finished_steps(self) -> dict[int, str]:
         """The name of each finished step by its number, oldest first."""
@@ -106,18 +118,21 @@ class Store:
         steps = (marker.split("-", 1) for marker in markers)
         return dict(sorted((int(number), unquote(name)) for number, name in steps))
 
+    def is_bucketed(self, table: Table) -> bool:
+        return self.n_buckets is not None and table in POST_TABLES
+
     @contextmanager
-    def step(self, name: str) -> Iterator["Step"]:
-        """Write to any number of tables, all or nothing. A step that writes no row leaves no trace."""
+    def step(self, name: str) -> Iterator[Step]:
+        """Write to any number of tables, all or nothing. A step that writes nothing is not recorded."""
         step = Step(self, self._next_number())
         yield step
-        if step.has_rows:
+        if step.has_written:
             files.touch(self.spark, f"{self.root}/_steps/{step.number}-{quote(name, safe='')}")
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder, so that reading it needs no join and few files."""
+        """Copy a table into one folder, so that reading it needs no join. No row counts as newly written."""
         with self.step(f"compact {table.name}") as step:
-            step.replace(table, self.read(table))
+            step.rewrite(table, table.empty(self.spark))
 
     def _next_number(self) -> int:
         # Numbers come from the clock, so that a retry never meets the folders of an abandoned attempt.
@@ -125,46 +140,32 @@ class Store:
             self._last_number = 1 + max(time.time_ns() // 1000, self._last_number, *self.finished_steps())
             return self._last_number
 
-    def _in_snapshot(self, table: Table) -> bool:
-        return self.snapshot is not None and has_table(self.spark, self.snapshot, table)
-
-    def _is_bucketed(self, table: Table) -> bool:
-        return self.n_buckets is not None and table in POST_TABLES
+    def _in_base(self, table: Table) -> bool:
+        return self.base is not None and self.base.exists(table)
 
-    def _parts(self, table: Table, steps: Container[int]) -> list[_Part]:
-        paths = files.matching(self.spark, f"{self.root}/{table.name}/step=*/kind=*")
+    def _parts(self, table: Table, steps: Collection[int]) -> list[_Part]:
+        paths = files.matching(self.spark, f"{self.root}/{table.name}/step=*/kind=*") if steps else []
         parts = (_Part(int(match[1]), match[2], match.string) for match in map(_PART_PATH.search, paths))
         return sorted(part for part in parts if part.step in steps)
 
-    def _read(self, table: Table, steps: Container[int], with_change: bool = False) -> DataFrame:
+    def _current_rows(self, table: Table, steps: Collection[int]) -> DataFrame:
+        """The table, with `change`, as the given steps leave it."""
         parts = self._parts(table, steps)
         last_full = max((part.step for part in parts if part.kind == "full"), default=0)
-        parts = [part for part in parts if part.step >= last_full]
-        merges = [part for part in parts if part.kind == "changes"]
-        from_snapshot = not last_full and self._in_snapshot(table)
-        if not (merges or with_change or self._is_bucketed(table)):
-            paths = [table_path(self.snapshot, table)] if from_snapshot else []
-            return self._read_plain(table, paths + [part.path for part in parts])
-
-        rows = self._read_parts(table, parts)
-        if from_snapshot:
-            oldest = read_table(self.spark, self.snapshot, table).selectExpr("*", "0L AS step")
-            rows = oldest.unionByName(rows, allowMissingColumns=True)
-        if merges:
-            rows = _without_superseded(rows, self._read_parts(table, merges), table)
-        return rows.drop("step", "kind", *([] if with_change else ["change"]))
-
-    def _read_plain(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=True)
-
-    def _read_parts(self, table: Table, parts: list[_Part]) -> DataFrame:
-        layout = Table(table.name, {**table.columns, "change": "string", "step": "bigint", "kind": "string"})
+        rows = self._scan(table, [part for part in parts if part.step >= last_full])
+        if not last_full and self._in_base(table):
+            rows = self.base.read(table).selectExpr("*", "0L AS step").unionByName(rows, allowMissingColumns=True)
+        if merges := [part for part in parts if part.step > last_full and part.kind == "changes"]:
+            replacements = self._scan(table, merges).where("change <> 'insert'")
+            rows = _without_keys(rows.where(_IS_NOT_DELETED), replacements, table, only_if_later=True)
+        return rows.drop("step", "kind")
+
+    def _scan(self, table: Table, parts: list[_Part], **extra_columns: str) -> DataFrame:
+        layout = Table(table.name, {**table.columns, **extra_columns, **_BOOKKEEPING})
+        folder = f"{self.root}/{table.name}"
         if not parts:
             return layout.empty(self.spark)
-        folder = f"{self.root}/{table.name}"
-        if self._is_bucketed(table):
+        if self.is_bucketed(table):
             partitions = [(part.step, part.kind) for part in parts]
             return read_bucketed(self.spark, folder, layout.ddl, self.n_buckets, partitions)
         return self.spark.read.schema(layout.ddl).option("basePath", folder).parquet(*[part.path for part in parts])
@@ -176,11 +177,11 @@ class Step:
     def __init__(self, store: Store, number: int):
         self.store = store
         self.number = number
-        self.has_rows = False
+        self.has_written = False
 
     def read(self, table: Table) -> DataFrame:
         """The table as it will be once this step has finished."""
-        return self.store._read(table, {*self.store.finished_steps(), self.number})
+        return self.store._current_rows(table, {*self.store.finished_steps(), self.number}).drop("change")
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows`, possibly none, the whole table."""
@@ -202,34 +203,34 @@ class Step:
         return self.merge(table, rows.selectExpr("*", "'update' AS change"))
 
     def rewrite(self, table: Table, rows: DataFrame) -> Written:
-        """`upsert` for rows that replace most of a table: the few others are copied, and readers need no join."""
+        """`upsert` for rows that replace most of a table: the others are copied, so readers need no join."""
         former = self.read(table)
         written = self.replace(table, rows)
-        keys = broadcast_if_small(written.rows.select(*table.key), written.count)
-        self._write(table, "kept", former.join(keys, list(table.key), "left_anti"))
+        self._write(table, "kept", _without_keys(former, written.rows, table))
         return written
 
     def _write(self, table: Table, kind: str, rows: DataFrame) -> Written:
         spark = self.store.spark
         folder = files.NewFolder(spark, f"{self.store.root}/{table.name}/step={self.number}/kind={kind}")
-        if self.store._is_bucketed(table):
+        if self.store.is_bucketed(table):
             write_bucketed(rows, folder.path, self.store.n_buckets)
         else:
             rows.write.parquet(folder.path)
         written = spark.read.schema(rows.schema).parquet(folder.path)
         count = written.count()
-        log.info("%s: %d rows written", table.name, count)
+        log.info("%s: %d rows written (%s)", table.name, count, kind)
         if count == 0 and kind != "full":
             folder.discard()
             return Written(0, written.limit(0))
-        self.has_rows = True
+        self.has_written = True
         return Written(count, written)
 
 
-def _without_superseded(rows: DataFrame, merged: DataFrame, table: Table) -> DataFrame:
-    later = merged.where("change <> 'insert'").selectExpr(
-        *[f"{name} AS later_{name}" for name in (*table.key, "step")]
-    )
-    same_key = [f"{name} {'=' if name in table.required else '<=>'} later_{name}" for name in table.key]
-    is_superseded = F.expr(" AND ".join([*same_key, "step < later_step"]))
-    return rows.where("NOT change <=> 'delete'").join(broadcast_if_small(later), is_superseded, "left_anti")
+def _without_keys(rows: DataFrame, newer: DataFrame, table: Table, *, only_if_later: bool = False) -> DataFrame:
+    """The rows whose key is not in `newer`; optionally, only rows of a later `step` there count."""
+    compared = {name: "=" if name in table.required else "<=>" for name in table.key}
+    if only_if_later:
+        compared["step"] = "<"
+    keys = newer.selectExpr(*[f"{name} AS newer_{name}" for name in compared])
+    matches = F.expr(" AND ".join(f"{name} {sign} newer_{name}" for name, sign in compared.items()))
+    return rows.join(broadcast_if_small(keys), matches, "left_anti")

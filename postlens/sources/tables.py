@@ -28,7 +28,8 @@ class Table:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.sql("SELECT 1 LIMIT 0"))
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared columns in their order: missing ones become null and others are dropped."""

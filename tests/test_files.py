@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from postlens.plans.reports import EnergyReport
 from postlens.plans.sync import pull_tables, push_batches, sync_totals
 from postlens.plans.upserts import upsert_clusters
+from postlens.queries.inputs import read_table
 from postlens.sources.database import DERBY_TYPES, Database
-from postlens.sources.snapshot import read_table
 from postlens.sources.tables import POST_CLUSTERS, POST_TABLES, POST_VECTORS, POSTS, SchemaMismatch
 from postlens.sources.vector_files import export_vectors, import_vectors, read_vector_texts
 from tests.helpers import NOW, assert_same_rows, by_post, frame, records, vector

@@ -10,10 +10,11 @@ from postlens.plans.daily import STAGES, cluster_and_score_job, run_stages
 from postlens.plans.reports import analyzed_posts
 from postlens.queries import cleaning_sql, feeds_sql, runs, scores_sql
 from postlens.queries.embeddings_sql import TFIDF_WEIGHTS
+from postlens.queries.inputs import read_table
 from postlens.sources.pages import land_pages
-from postlens.sources.snapshot import read_table
+from postlens.sources.snapshot import Snapshot
 from postlens.sources.store import Store
-from postlens.sources.tables import FEED_PAGES, POST_CREDIBILITY, POST_TABLES, POSTS, POSTS_CLEAN
+from postlens.sources.tables import FEED_PAGES, POST_CLUSTERS, POST_CREDIBILITY, POST_TABLES, POSTS, POSTS_CLEAN
 from tests.helpers import NOW, Stop, assert_same_rows, by_post, failing_on, open_snapshot, session_options
 
 
@@ -82,7 +83,7 @@ def test_clustering_and_scoring_leave_other_rows_as_stored(spark, small_snapshot
 
 
 def test_a_retry_keeps_the_finished_branches_and_a_later_run_finds_nothing_to_do(spark, tmp_path, small_snapshot):
-    store = Store(spark, str(tmp_path), small_snapshot)
+    store = Store(spark, str(tmp_path), Snapshot(spark, small_snapshot))
     with pytest.raises(Stop), failing_on(POST_CREDIBILITY):
         cluster_and_score_job(store, NOW)
     assert {name.split()[0] for name in store.finished_steps().values()} == {"cluster", "sentiment"}
@@ -99,18 +100,22 @@ def test_stages_are_checked_before_any_runs(store):
 
 
 def test_a_bucketed_store_run_from_the_command_line_joins_without_a_shuffle(spark, tmp_path, small_snapshot, capsys):
-    root, pages, found = (str(tmp_path / name) for name in ("the store", "pages", "found"))
+    root, pages, found, moved = (str(tmp_path / name) for name in ("the store", "pages", "found", "moved"))
     land_pages(read_table(spark, small_snapshot, FEED_PAGES), pages)
     with session_options(spark, {"spark.sql.session.timeZone": "UTC"}):
         main(["create", root, "--buckets", "4", "--load", small_snapshot])
         main(["run", root, "--pages", pages, "--run-time", "2024-01-31"])
         main(["explore", root, "--all-time", "--limit", "7", "--sentiments", "negative", "--output", found])
         main(["topics", root, "--run-time", "2024-01-31", "--words", "2"])
+        main(["query", root, "upsert_clusters", "--output", moved])
+        main(["queries"])
     printed = capsys.readouterr().out
     assert all(f"\n{stage}: " in printed for stage in STAGES) and "top_words" in printed
     assert list(by_post(spark.read.parquet(found), "sentiment_label").values()) == ["negative"] * 7
 
     store = Store(spark, root)
+    assert by_post(spark.read.parquet(moved), "old_cluster_id") == by_post(store.read(POST_CLUSTERS), "cluster_id")
+    assert not any(name.startswith("upsert") for name in store.finished_steps().values())
     with open_snapshot(small_snapshot) as database:
         apply_run_in_sql(database)
         assert_same_rows(store.read(POSTS).toArrow(), database.table("posts").to_arrow_table())
