@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from postlens.placement import task_count
+
 Block = tuple[np.ndarray, ...]
 
 MAX_COLLECTED_BYTES = 96 * 1024 * 1024
@@ -66,10 +68,10 @@ def cached_blocks(
             for block in pack(batch):
                 yield pa.record_batch({"block": [pickle.dumps(tuple(block), pickle.HIGHEST_PROTOCOL)]})
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = task_count(rows.sparkSession)
     packed = rows.mapInArrow(pack_all, "block binary").persist()
     try:
-        yield Blocks(packed, min(cores, max_tasks or cores))
+        yield Blocks(packed, min(n_tasks, max_tasks or n_tasks))
     finally:
         packed.unpersist()
 

@@ -62,7 +62,8 @@ class PostFilter:
     sentiments: Sequence[str] = ()
     max_credibility: float | None = None
 
-    def conditions(self, as_of: datetime) -> list[Column]:
+    def period(self, as_of: datetime) -> list[Column]:
+        """The conditions on a post's time."""
         start, end = self.date_start, self.date_end
         if self.days_back is not None:
             start, end = as_of - timedelta(days=self.days_back), None
@@ -71,6 +72,11 @@ class PostFilter:
             conditions.append(F.col("created_at") >= instant(start))
         if end is not None:
             conditions.append(F.col("created_at") <= instant(end))
+        return conditions
+
+    def conditions(self, as_of: datetime) -> list[Column]:
+        """All the conditions on an enriched post."""
+        conditions = self.period(as_of)
         if self.cluster_id is not None:
             conditions.append(F.col("cluster_id") == self.cluster_id)
         if keyword := (self.keyword or "").strip().replace("\\", "\\\\"):
@@ -114,10 +120,10 @@ def explore_posts(tables: AnalyzedPosts, wanted: PostFilter, as_of: datetime) ->
     chosen keys, so neither texts nor unfiltered scores are shuffled.
     """
     if wanted.limit is None:
-        return _filtered(enriched_posts(tables), wanted, as_of)
+        return _filtered(enriched_posts(tables), wanted.conditions(as_of))
 
     chosen = broadcast_if_small(_newest_keys(tables, wanted, as_of), wanted.limit)
-    posts = tables.clean.join(chosen, "post_id")
+    posts = _filtered(tables.clean, wanted.period(as_of)).join(chosen, "post_id")
     for scores in (_sentiment_columns(tables.sentiment), _credibility_columns(tables.credibility)):
         # Joining on all of `chosen` keeps its three uses alike, so Spark computes it once.
         found = broadcast_if_small(scores.join(chosen, "post_id"), wanted.limit)
@@ -146,13 +152,13 @@ def _newest_keys(tables: AnalyzedPosts, wanted: PostFilter, as_of: datetime) ->
         posts = with_sentiment(posts, tables.sentiment)
     if wanted.max_credibility is not None:
         posts = with_credibility(posts, tables.credibility)
-    keys = _filtered(posts, wanted, as_of).selectExpr("post_id", "cluster_id", "created_at")
+    keys = _filtered(posts, wanted.conditions(as_of)).selectExpr("post_id", "cluster_id", "created_at")
     newest = keys.orderBy(F.desc_nulls_first("created_at"), "post_id").limit(wanted.limit)
     return newest.selectExpr("post_id", "cluster_id", f"row_number() OVER (ORDER BY {NEWEST_FIRST}) AS rank")
 
 
-def _filtered(posts: DataFrame, wanted: PostFilter, as_of: datetime) -> DataFrame:
-    for condition in wanted.conditions(as_of):
+def _filtered(posts: DataFrame, conditions: list[Column]) -> DataFrame:
+    for condition in conditions:
         posts = posts.where(condition)
     return posts
 

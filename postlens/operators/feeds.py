@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.defaults import MAX_ITEMS_PER_FETCH
 from postlens.functions.columns import evaluated_once, exprs
 from postlens.functions.times import parse_feed_time
 from postlens.operators.ordered import sum_of, with_preceding
 from postlens.placement import spread
+from postlens.sources.scratch import Scratch
 from postlens.sources.tables import POSTS
 
 PAGE_KEY = ["fetch_id", "page_no"]
@@ -98,11 +98,11 @@ def feed_entries(pages: DataFrame) -> DataFrame:
         "source",
         "fetched_at",
         "post.author.did AS profile_id",
-        f"{_unless_absent('post.author.handle', 'string', repr('unknown'))} AS profile_name",
+        _with_default("profile_name", "post.author.handle", "unknown"),
         "coalesce(nullif(post.author.displayName, ''), 'Unknown') AS profile_display_name",
-        f"{_unless_absent('post.record.text', 'string', repr(''))} AS text_raw",
+        _with_default("text_raw", "post.record.text", ""),
         "post.record.createdAt AS created_at",
-        *[f"{_unless_absent(f'post.{field}', 'int', '0')} AS {name}" for name, field in _COUNTER_FIELDS.items()],
+        *[_with_default(name, f"post.{field}", 0) for name, field in _COUNTER_FIELDS.items()],
     )
     return flat.withColumn("created_at", parse_feed_time("created_at"))
 
@@ -145,11 +145,11 @@ def overlong_fetches(entries: DataFrame, cap: int) -> DataFrame:
     return totals.where("n_cut > 0")
 
 
-def items_within_cap(entries: DataFrame, cap: int = MAX_ITEMS_PER_FETCH) -> DataFrame:
-    """The first `cap` items of each fetch. Fetches seldom reach the cap, and then nothing is numbered."""
+def items_within_cap(entries: DataFrame, cap: int, scratch: Scratch) -> DataFrame:
+    """The first `cap` items of each fetch, cheap to read again. Unless a fetch has more, nothing is numbered."""
     if overlong_fetches(entries, cap).isEmpty():
         return items_of(entries)
-    return numbered_items(entries, cap).drop("item_no")
+    return scratch.materialize(numbered_items(entries, cap).drop("item_no"))
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
@@ -210,5 +210,5 @@ def _parse(pages: DataFrame, post_fields: str) -> DataFrame:
     )
 
 
-def _unless_absent(variant: str, kind: str, default: str) -> str:
-    return f"if({variant} IS NULL, {default}, try_cast({variant} AS {kind}))"
+def _with_default(column: str, variant: str, if_absent: str | int) -> str:
+    return f"if({variant} IS NULL, {if_absent!r}, try_cast({variant} AS {POSTS.columns[column]})) AS {column}"

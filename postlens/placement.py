@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources import files
@@ -16,17 +16,20 @@ _LEAST_BYTES_PER_TASK = 256 * 1024
 _LEAST_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks fill the cluster. Its cores alone say too little while executors are still joining."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly work on each row, deal out the rows of a Parquet file that only a few cores can scan.
 
     That is a small file, or one with few row groups. Other inputs pass through without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(inputs) <= _FEW_FILES or not all(uri.endswith(".parquet") for uri in inputs):
+    if rows.isStreaming:
         return rows
-    size, row_groups = max(files.parquet_shape(spark, uri) for uri in inputs)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, row_groups = max(files.parquet_shapes(rows, _FEW_FILES), default=(0, 0))
     scanning = min(row_groups, math.ceil(size / _LEAST_BYTES_PER_SCAN_TASK))
     wanted = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
     return rows.repartition(wanted, *keys) if wanted > max(1, 1.5 * scanning) else rows
@@ -44,7 +47,7 @@ def most_frequent(counts: DataFrame, frequency: str, key: str, n: int) -> DataFr
     A plain top-n gathers n rows of every partition in one task. With many partitions, a histogram of the
     frequencies first finds the lowest one that makes the cut, and only rows that reach it are gathered.
     """
-    if n * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_GATHERED_ROWS:
+    if n * task_count(counts.sparkSession) > _MAX_GATHERED_ROWS:
         histogram = counts.groupBy(F.col(frequency).alias("level")).count()
         ahead = histogram.selectExpr("level", "sum(count) OVER (ORDER BY level DESC) - count AS n_ahead")
         counts = counts.where(F.col(frequency) >= ahead.where(f"n_ahead < {n:d}").agg(F.min("level")).scalar())

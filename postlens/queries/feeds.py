@@ -112,5 +112,7 @@ def _items(pages: DataFrame) -> DataFrame:
 
 def _entries_and_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     pages, posts = read_tables(spark, folder, FEED_PAGES, POSTS)
-    entries = Scratch(spark).materialize(feeds.feed_entries(pages))
-    return entries, ingest.post_timeline(feeds.items_within_cap(entries), ingest.stored_posts(posts, entries))
+    scratch = Scratch(spark)
+    entries = scratch.materialize(feeds.feed_entries(pages))
+    items = feeds.items_within_cap(entries, MAX_ITEMS_PER_FETCH, scratch)
+    return entries, ingest.post_timeline(items, ingest.stored_posts(posts, items))

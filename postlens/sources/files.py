@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -25,8 +25,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
-    """The numbers of bytes and row groups of a Parquet file, named as `DataFrame.inputFiles` names it."""
+def parquet_shapes(rows: DataFrame, max_files: int) -> list[tuple[int, int]]:
+    """The bytes and row groups of each Parquet file that `rows` come from; nothing if there are many files."""
+    # `DataFrame.inputFiles` would fetch every name by itself, which takes minutes for a large table.
+    uris = rows._jdf.inputFiles()
+    if len(uris) > max_files:
+        return []
+    return [_parquet_shape(rows.sparkSession, uri) for uri in uris if uri.endswith(".parquet")]
+
+
+def _parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
     system, location = _resolve(spark, _java(spark, "java.net.URI")(uri))
     opener = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     with closing(opener.open(system.getConf(), location)) as reader:

@@ -33,6 +33,7 @@ _PIECES = [
 ]
 _SEPARATORS = [" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x1c", ", "]
 _POST_IDS = ["", " p1", "P1", 'p,"2"', "p\n3", "é", "𐐨", "ｚ", *[f"p{number}" for number in range(300)]]
+_BROKEN_LINES = ["two\nlines", "two\r\nlines", "two\rlines", "ends\r"]
 _SOURCES = [None, "", "timeline", "Timeline", "search_été"]
 _COUNTS = [None, 0, 1, 2, 3, 7, -1, 2**31 - 1, -(2**31)]
 _TIMES = [
@@ -168,7 +169,7 @@ class _AwkwardRows(random.Random):
         return {**{name: self.one(0, 0.25, -0.5) for name in tables.SCORER_WEIGHTS.columns}, "token": token}
 
     def metered_run(self) -> dict:
-        texts = (None, "", " ", " padded ", 'with, "quotes"', "back\\slash", "two\nlines", "Valdorée", "#1", "null")
+        texts = (None, "", " ", " padded ", 'with, "quotes"', "back\\slash", "Valdorée", "#1", "null", *_BROKEN_LINES)
         times = (None, "", "pending", "2024-01-32T07:00:00", "2024-01-30T07:00:00Z", " 2024-01-30T07:00:00")
         return {
             **{name: self.choice(texts) for name in ("run_id", "cpu_model", "gpu_model", "country_name")},

@@ -48,11 +48,11 @@ def test_a_log_without_the_required_columns_is_refused(spark, tmp_path, header):
         EnergyReport(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("largest_exponent", [9, 37])
+@pytest.mark.parametrize("largest_exponent", [1, 9, 37])
 def test_exported_values_are_written_as_printf_writes_them(spark, tmp_path, largest_exponent):
     random = np.random.default_rng(1)
     drawn = random.standard_normal(2000) * 10.0 ** random.integers(-12, largest_exponent, 2000)
-    values = np.float32([0, 0.5, -0.25, 2**-9, 3 * 2**-9, -1e-12, 0.999999999, *drawn]).tolist()
+    values = np.float32([0, 0.5, -0.25, 2**-9, 3 * 2**-9, -1e-12, 0.999999999, -9.999999, *drawn]).tolist()
     rows = [{"post_id": "a", "embedding": values}, {"post_id": "b", "embedding": []}, {"post_id": "c"}]
     export_vectors(frame(spark, POST_VECTORS, rows), str(tmp_path / "out"))
     expected = "[" + ",".join(f"{value:.8f}" for value in values) + "]"
