@@ -165,6 +165,11 @@ def test_plans_do_their_costly_step_once(spark, small_snapshot, capsys, query, c
     assert capsys.readouterr().out.count(f"{costly_step}(") == 1
 
 
+def test_a_filter_on_embeddings_does_not_compute_them_again(spark, small_snapshot, capsys):
+    embeddings.embed_pending_posts(spark, small_snapshot).where("embedding IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_explorer_pushes_its_filter_down_and_ranks_once(spark, small_snapshot, capsys):
     found = explorer.explore_posts(spark, small_snapshot)
     found.collect()
