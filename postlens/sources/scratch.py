@@ -1,22 +1,25 @@
 """Intermediate tables in the folder that all executors share. They outlive the loss of any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.sources.files import NewFolder
 
 
 class Scratch:
-    """A fresh folder under `spark.checkpoint.dir`."""
+    """A fresh folder under `spark.checkpoint.dir`, which is discarded when the process ends at the latest."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = NewFolder(spark, f"{shared_folder(spark)}/postlens-{uuid4().hex}")
+        atexit.register(self._discard_if_reachable)
 
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
@@ -28,8 +31,13 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
+        atexit.unregister(self._discard_if_reachable)
         self._folder.discard()
 
+    def _discard_if_reachable(self) -> None:
+        with suppress(Py4JError, ConnectionError):
+            self._folder.discard()
+
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:

@@ -1,13 +1,17 @@
 """The vocabulary, the truncated SVD and the embedding job, against exact linear algebra."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from postlens.models import blocks
+from postlens.models import blocks, lsa
 from postlens.models.lsa import TextModel, fit_text_model
+from postlens.operators.backlog import embeddable
 from postlens.operators.terms import fit_vocabulary, tfidf_weights
 from postlens.plans.vectorize import vectorize_job
 from postlens.queries import embeddings, embeddings_sql
+from postlens.queries.inputs import read_tables
 from postlens.sources.tables import LSA_TERMS, POST_VECTORS, POSTS_CLEAN, STOP_WORDS
 from tests.helpers import NOW, Stop, assert_same_rows, by_post, failing_on, fill, frame, records, run_sql, vector
 from tests.snapshots import topic_corpus
@@ -73,6 +77,36 @@ def test_too_small_a_corpus_gives_no_model(spark, texts):
     assert fit_text_model(corpus_of(spark, *texts), STOP_WORDS.empty(spark)) is None
 
 
+def test_rare_terms_still_lead_a_component_if_they_have_the_weight(spark):
+    random = np.random.default_rng(4)
+    long_posts = [" ".join(f"w{rank}" for rank in random.zipf(1.2, 80) if rank < 3000) for _ in range(600)]
+    corpus, no_stop_words = corpus_of(spark, *long_posts, *["odd slogan"] * 9), STOP_WORDS.empty(spark)
+    weights = tfidf_weights(corpus, fit_vocabulary(corpus, no_stop_words, 609)).toArrow().to_pandas()
+    matrix = weights.pivot(index="post_id", columns="term", values="weight").fillna(0)
+
+    model = fit_text_model(corpus, no_stop_words, max_rank=3)
+    assert model.singular_values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=0.05)
+    assert sorted(model.components(n_terms=2)["top_terms"][1].as_py()) == ["odd", "slogan"]
+
+
+def test_leaving_out_rare_terms_at_first_costs_no_accuracy(spark, large_snapshot, monkeypatch):
+    clean, stop_words = read_tables(spark, large_snapshot, POSTS_CLEAN, STOP_WORDS)
+    with mock.patch.object(lsa, "_orthonormal", wraps=lsa._orthonormal) as spy:
+        model = fit_text_model(embeddable(clean), stop_words)
+    assert len(spy.call_args_list[0].args[0]) < len(model.terms) / 2
+
+    monkeypatch.setattr(lsa, "_RARE_MARGIN", 0)
+    with_all_terms = fit_text_model(embeddable(clean), stop_words)
+    assert model.singular_values == pytest.approx(with_all_terms.singular_values, rel=0.01)
+
+
+def test_components_list_their_heaviest_terms_in_order(spark):
+    model = fit_text_model(frame(spark, POSTS_CLEAN, topic_corpus(60)), STOP_WORDS.empty(spark))
+    for loadings, top_terms in zip(model.loadings.T, model.components()["top_terms"].to_pylist(), strict=True):
+        size_of = dict(zip(model.terms.to_pylist(), np.abs(loadings), strict=True))
+        assert [size_of[term] for term in top_terms] == sorted(size_of.values(), reverse=True)[:10]
+
+
 def test_components_stay_orthonormal_when_copies_lower_the_rank(spark):
     corpus = corpus_of(spark, *["aa bb cc dd ee ff"] * 700, *["gg hh ii"] * 300)
     model = fit_text_model(corpus, STOP_WORDS.empty(spark))
