@@ -98,12 +98,20 @@ def topic_posts(clean: DataFrame, clusters: DataFrame) -> DataFrame:
     return with_cluster(clean.where("text_clean IS NOT NULL"), clusters)
 
 
+def sentiment_columns(sentiment: DataFrame) -> DataFrame:
+    return sentiment.selectExpr("post_id", "label AS sentiment_label", "score AS sentiment_score")
+
+
+def credibility_columns(credibility: DataFrame) -> DataFrame:
+    return credibility.selectExpr("post_id", "label AS fakenews_label", "score AS credibility_score")
+
+
 def with_sentiment(posts: DataFrame, sentiment: DataFrame) -> DataFrame:
-    return posts.join(_sentiment_columns(sentiment), "post_id", "left")
+    return posts.join(sentiment_columns(sentiment), "post_id", "left")
 
 
 def with_credibility(posts: DataFrame, credibility: DataFrame) -> DataFrame:
-    return posts.join(_credibility_columns(credibility), "post_id", "left")
+    return posts.join(credibility_columns(credibility), "post_id", "left")
 
 
 def enriched_posts(tables: AnalyzedPosts) -> DataFrame:
@@ -124,7 +132,7 @@ def explore_posts(tables: AnalyzedPosts, wanted: PostFilter, as_of: datetime) ->
 
     chosen = broadcast_if_small(_newest_keys(tables, wanted, as_of), wanted.limit)
     posts = _filtered(tables.clean, wanted.period(as_of)).join(chosen, "post_id")
-    for scores in (_sentiment_columns(tables.sentiment), _credibility_columns(tables.credibility)):
+    for scores in (sentiment_columns(tables.sentiment), credibility_columns(tables.credibility)):
         # Joining on all of `chosen` keeps its three uses alike, so Spark computes it once.
         found = broadcast_if_small(scores.join(chosen, "post_id"), wanted.limit)
         posts = posts.join(found, chosen.columns, "left")
@@ -161,11 +169,3 @@ def _filtered(posts: DataFrame, conditions: list[Column]) -> DataFrame:
     for condition in conditions:
         posts = posts.where(condition)
     return posts
-
-
-def _sentiment_columns(sentiment: DataFrame) -> DataFrame:
-    return sentiment.selectExpr("post_id", "label AS sentiment_label", "score AS sentiment_score")
-
-
-def _credibility_columns(credibility: DataFrame) -> DataFrame:
-    return credibility.selectExpr("post_id", "label AS fakenews_label", "score AS credibility_score")

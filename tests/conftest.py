@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the snapshots that they read."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -15,19 +16,19 @@ _JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -X
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
-    session = open_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            # Results must not depend on the session's time zone, so the tests use an awkward one.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ui.showConsoleProgress": "false",
+        # Results must not depend on the session's time zone, so the tests use an awkward one.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = open_session(options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -51,7 +51,15 @@ def test_each_run_admits_the_oldest_waiting_copy_unless_told_not_to(store, refus
     fill(store, {POSTS: [{"post_id": name, "text_raw": ENGLISH, "fetched_at": time} for name, time in times.items()]})
     rules = CleaningRules(refuse_stored_texts=refuse_stored_texts)
     assert [list(by_post(clean_job(store, NOW, rules).rows)) for _ in admitted] == admitted
-    assert len(store.versions(LANGUAGE_PROFILE)) == 1
+
+
+def test_a_detector_is_saved_once_and_only_when_it_has_seen_both_languages(store):
+    texts = {"a": ENGLISH, "b": FRENCH, "c": f"{ENGLISH}!", "d": f"{FRENCH}!"}
+    history = []
+    for post_id, text in texts.items():
+        added = clean_job(fill(store, {POSTS: posts(**{post_id: text})}), NOW)
+        history.append((added.rows.first().lang_detected, len(store.versions(LANGUAGE_PROFILE))))
+    assert history == [("en", 0), ("fr", 0), ("en", 1), ("fr", 1)]
 
 
 def test_a_third_candidate_lets_its_language_be_refused(spark, store):
