@@ -20,16 +20,18 @@ from postlens.session import open_session
 from postlens.sources import tables
 from postlens.sources.database import Database
 from postlens.sources.pages import read_pages, stream_pages
-from postlens.sources.store import Store
+from postlens.sources.store import Store, open_tables
 from postlens.sources.vector_files import export_vectors
 from postlens.streaming.ingest import ingest_and_clean_stream, ingest_stream
 
 Command = Callable[[Namespace], DataFrame | None]
 
 _SHOWN_ROWS = 50
+_SHOWN_ORDER = ("rank", "cluster_id", "day", "run_time")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write the rows that it returns."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postlens").setLevel(logging.INFO)
@@ -39,12 +41,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        (result.orderBy("rank") if "rank" in result.columns else result).show(_SHOWN_ROWS, truncate=60)
+        order = [name for name in _SHOWN_ORDER if name in result.columns]
+        (result.orderBy(order) if order else result).show(_SHOWN_ROWS, truncate=60)
 
 
 def _create(options: Namespace) -> None:
     """Create the post tables if absent, and optionally load a snapshot's tables and models."""
-    store = Store.bucketed(open_session(), options.store, options.buckets) if options.buckets else _store(options)
+    spark = open_session()
+    store = Store.bucketed(spark, options.store, options.buckets) if options.buckets else Store(spark, options.store)
     setup.create_tables(store)
     if options.load:
         _print_counts(setup.copy_tables(store, options.load))
@@ -52,6 +56,8 @@ def _create(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run the daily stages, or some of them. Repeat with the same --run-time to resume after a failure."""
+    if "ingest" in (options.stages or ()) and not options.pages:
+        raise SystemExit("The ingest stage needs --pages.")
     store = _store(options)
     settings = daily.RunSettings(
         category=options.category,
@@ -103,8 +109,7 @@ def _explore(options: Namespace) -> DataFrame:
 def _topics(options: Namespace) -> DataFrame:
     """Summarize each topic among the newest posts that pass the filters."""
     wanted, as_of = _post_filter(options), options.run_time
-    report = reports.topic_report(_store(options), wanted, as_of, n_words=options.words, n_examples=options.examples)
-    return report.orderBy("cluster_id")
+    return reports.topic_report(_store(options), wanted, as_of, n_words=options.words, n_examples=options.examples)
 
 
 def _energy(options: Namespace) -> DataFrame:
@@ -161,7 +166,10 @@ def _query(options: Namespace) -> DataFrame:
 
 
 def _store(options: Namespace) -> Store:
-    return Store(open_session(), options.store)
+    store = open_tables(open_session(), options.store)
+    if not isinstance(store, Store):
+        raise SystemExit(f"There is no store in {options.store}; make one with the command 'create'.")
+    return store
 
 
 def _print_counts(counts: dict[str, int]) -> None:

@@ -64,6 +64,7 @@ def text_signals(text: ColumnOrName) -> dict[str, Column]:
 
 
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """A 32-bit quotient that is 0 where `whole` is."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0)).cast("float")
 
 

@@ -42,6 +42,7 @@ def parse_log_time(text: ColumnOrName) -> Column:
 
 
 def utc_day(timestamp: ColumnOrName) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 

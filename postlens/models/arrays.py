@@ -24,9 +24,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow lists."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
+    """The squared Euclidean length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)

@@ -29,6 +29,8 @@ class NetworkClassifier:
     batch_size: int
 
     def logits(self, inputs: DataFrame, classes: Sequence[str]) -> DataFrame:
+        """Run the network on each text. Its outputs must be in the order of `classes`."""
+
         @F.arrow_udf("array<double>")
         def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predict = self.load()

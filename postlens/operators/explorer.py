@@ -99,18 +99,22 @@ def topic_posts(clean: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def sentiment_columns(sentiment: DataFrame) -> DataFrame:
+    """The sentiment table under the column names of the reports."""
     return sentiment.selectExpr("post_id", "label AS sentiment_label", "score AS sentiment_score")
 
 
 def credibility_columns(credibility: DataFrame) -> DataFrame:
+    """The credibility table under the column names of the reports."""
     return credibility.selectExpr("post_id", "label AS fakenews_label", "score AS credibility_score")
 
 
 def with_sentiment(posts: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Add the sentiment label and score, which are null for unscored posts."""
     return posts.join(sentiment_columns(sentiment), "post_id", "left")
 
 
 def with_credibility(posts: DataFrame, credibility: DataFrame) -> DataFrame:
+    """Add the credibility label and score, which are null for unscored posts."""
     return posts.join(credibility_columns(credibility), "post_id", "left")
 
 

@@ -14,6 +14,7 @@ from postlens.sources.tables import LSA_TERMS, POST_CLUSTERS, POST_CREDIBILITY,
 
 
 def analyzed_posts(tables: Tables) -> AnalyzedPosts:
+    """Read the four tables of the reports."""
     return AnalyzedPosts(*map(tables.read, (POSTS_CLEAN, POST_CLUSTERS, POST_SENTIMENT, POST_CREDIBILITY)))
 
 
@@ -37,13 +38,17 @@ class EnergyReport:
         self._runs = energy.typed_runs(read_run_log(spark, log_path))
 
     def totals(self) -> DataFrame:
+        """Energy, CO2, minutes and runs of each job and of all."""
         return energy.totals_by_job(self._runs)
 
     def components(self) -> DataFrame:
+        """Energy by hardware component."""
         return energy.by_component(self._runs)
 
     def series(self) -> DataFrame:
+        """The CO2 of each timed run, with the running total."""
         return energy.co2_series(self._runs)
 
     def detail(self) -> DataFrame:
+        """Every run, ranked newest first."""
         return energy.run_detail(self._runs)

@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.functions.columns import evaluated_once
-from postlens.functions.vectors import euclidean_norm, is_finite, unit_length, zero_padded
 from postlens.models.lsa import FittedTextModel, TextModel, fit_text_model
 from postlens.operators import backlog, term_reports, terms
+from postlens.operators.vectors import to_stored_form, with_width_and_norm
 from postlens.placement import spread
 from postlens.plans import upserts, vectorize
 from postlens.queries.inputs import RUN_TIME, read_table, read_tables, table_with_actions, trial_store
@@ -88,9 +87,7 @@ def pad_normalize_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = foreign.selectExpr("'embeddings' AS origin", "string(vec_id) AS id", "embedding AS vector").union(
         saved.selectExpr("'lsa_terms'", "term", "loadings")
     )
-    measured = spread(vectors).where(is_finite("vector")).withColumn("norm", evaluated_once(euclidean_norm("vector")))
-    scaled = measured.withColumn("unit_vector", zero_padded(unit_length("vector", "norm")))
-    return scaled.selectExpr("origin", "id", "size(vector) AS width", "norm", "unit_vector")
+    return to_stored_form(spread(vectors), "vector")
 
 
 def export_vectors_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +98,7 @@ def export_vectors_text(spark: SparkSession, folder: str) -> DataFrame:
 def import_vectors_text(spark: SparkSession, folder: str) -> DataFrame:
     """The exported embeddings read back as numbers, with their width and length."""
     vectors = vector_files.import_vectors(spark, _exported(spark, folder))
-    measured = vectors.withColumn("norm", euclidean_norm("embedding"))
-    return measured.selectExpr("post_id", "size(embedding) AS width", "norm", "embedding")
+    return with_width_and_norm(vectors, "embedding").select("post_id", "width", "norm", "embedding")
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,7 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_edit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of content that the ingest applies, including those that a later one overwrites."""
-    _, timeline = _entries_and_timeline(spark, folder)
+    _, timeline = _entries_and_timeline(spark, folder, "text_raw")
     return ingest.edit_history(Scratch(spark).materialize(ingest.content_versions(timeline)))
 
 
@@ -110,9 +110,11 @@ def _items(pages: DataFrame) -> DataFrame:
     return feeds.items_of(feeds.feed_entries(pages))
 
 
-def _entries_and_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _entries_and_timeline(spark: SparkSession, folder: str, *shown: str) -> tuple[DataFrame, DataFrame]:
+    """The feed entries and their timeline, with only the columns that decide outcomes and those `shown`."""
     pages, posts = read_tables(spark, folder, FEED_PAGES, POSTS)
     scratch = Scratch(spark)
-    entries = scratch.materialize(feeds.feed_entries(pages))
+    columns = [*ingest.ARRIVAL_ORDER, "n_items", "source", "post_id", "cid", *shown]
+    entries = scratch.materialize(feeds.feed_entries(pages).selectExpr(*columns))
     items = feeds.items_within_cap(entries, MAX_ITEMS_PER_FETCH, scratch)
     return entries, ingest.post_timeline(items, ingest.stored_posts(posts, items))

@@ -19,6 +19,7 @@ def _sums(posts: str, model_input: str, *classes: str) -> str:
 
 
 def sentiment_of(posts: str) -> str:
+    """The sentiment of the posts of a relation."""
     return f"""
 SELECT post_id,
     CASE WHEN s_neutral >= greatest(s_negative, s_positive) THEN 'neutral'
@@ -30,6 +31,7 @@ FROM {_sums(posts, _MASKED, "negative", "neutral", "positive")}"""
 
 
 def credibility_of(posts: str) -> str:
+    """The credibility of the posts of a relation."""
     return f"""
 SELECT post_id, if(s_real >= s_fake, 'real', 'fake') AS label, 1 / (1 + exp(s_fake - s_real)) AS score,
     {_RUN_TIME} AS analyzed_at

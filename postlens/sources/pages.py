@@ -16,6 +16,7 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of a landing folder, with the columns of `tables.FEED_PAGES`."""
     return _damaged_lines_as_pages(spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).json(folder))
 
 

@@ -31,6 +31,7 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
+        """Remove the folder. Nothing that was read from it can be used afterwards."""
         atexit.unregister(self._discard_if_reachable)
         self._folder.discard()
 

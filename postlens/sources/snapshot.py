@@ -10,6 +10,8 @@ from postlens.sources.tables import Table
 
 @dataclass(frozen=True)
 class Snapshot:
+    """The tables in `folder`."""
+
     spark: SparkSession
     folder: str
 
@@ -20,6 +22,7 @@ class Snapshot:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
+        """The table with its declared columns."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def read_as_written(self, table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 A job writes new folders only, and publishes all of them at once with an empty marker file:
 
     ROOT/TABLE/step=N/kind=full       the whole table as of step N, together with any `kind=kept`
+    ROOT/TABLE/step=N/kind=compacted  the whole table, unchanged
     ROOT/TABLE/step=N/kind=added      rows with new keys
     ROOT/TABLE/step=N/kind=changes    rows whose `change` is 'insert', 'update' or 'delete'
     ROOT/_steps/N-NAME                step N finished
@@ -37,6 +38,8 @@ log = logging.getLogger(__name__)
 type Tables = Snapshot | Store
 
 _PART_PATH = re.compile(r"/step=(\d+)/kind=(\w+)$")
+_WHOLE_TABLE_KINDS = ("full", "compacted")
+_COPIED_KINDS = ("kept", "compacted")
 _BOOKKEEPING = {"change": "string", "step": "bigint", "kind": "string"}
 _IS_NOT_DELETED = "NOT change <=> 'delete'"
 
@@ -102,10 +105,11 @@ class Store:
 
     def written_by(self, step: int, table: Table) -> DataFrame:
         """The rows that one step inserted or replaced."""
-        parts = [part for part in self._parts(table, {step}) if part.kind != "kept"]
+        parts = [part for part in self._parts(table, {step}) if part.kind not in _COPIED_KINDS]
         return self._scan(table, parts).where(_IS_NOT_DELETED).drop(*_BOOKKEEPING)
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has been created, even if it is empty."""
         return bool(self.versions(table)) or self._in_base(table)
 
     def versions(self, table: Table) -> list[int]:
@@ -130,9 +134,9 @@ class Store:
             files.touch(self.spark, f"{self.root}/_steps/{step.number}-{quote(name, safe='')}")
 
     def compact(self, table: Table) -> None:
-        """Copy a table into one folder, so that reading it needs no join. No row counts as newly written."""
+        """Copy a table into one folder, so that reading it needs no join and few files."""
         with self.step(f"compact {table.name}") as step:
-            step.rewrite(table, table.empty(self.spark))
+            step.compact(table)
 
     def _next_number(self) -> int:
         # Numbers come from the clock, so that a retry never meets the folders of an abandoned attempt.
@@ -151,7 +155,7 @@ class Store:
     def _current_rows(self, table: Table, steps: Collection[int]) -> DataFrame:
         """The table, with `change`, as the given steps leave it."""
         parts = self._parts(table, steps)
-        last_full = max((part.step for part in parts if part.kind == "full"), default=0)
+        last_full = max((part.step for part in parts if part.kind in _WHOLE_TABLE_KINDS), default=0)
         rows = self._scan(table, [part for part in parts if part.step >= last_full])
         if not last_full and self._in_base(table):
             rows = self.base.read(table).selectExpr("*", "0L AS step").unionByName(rows, allowMissingColumns=True)
@@ -209,6 +213,10 @@ class Step:
         self._write(table, "kept", _without_keys(former, written.rows, table))
         return written
 
+    def compact(self, table: Table) -> Written:
+        """Copy the table as it is."""
+        return self._write(table, "compacted", self.read(table))
+
     def _write(self, table: Table, kind: str, rows: DataFrame) -> Written:
         spark = self.store.spark
         folder = files.NewFolder(spark, f"{self.store.root}/{table.name}/step={self.number}/kind={kind}")
@@ -219,7 +227,7 @@ class Step:
         written = spark.read.schema(rows.schema).parquet(folder.path)
         count = written.count()
         log.info("%s: %d rows written (%s)", table.name, count, kind)
-        if count == 0 and kind != "full":
+        if count == 0 and kind not in _WHOLE_TABLE_KINDS:
             folder.discard()
             return Written(0, written.limit(0))
         self.has_written = True

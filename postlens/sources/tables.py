@@ -28,6 +28,7 @@ class Table:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, with the declared columns."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {nulls} LIMIT 0")
 

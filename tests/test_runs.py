@@ -99,6 +99,11 @@ def test_stages_are_checked_before_any_runs(store):
         run_stages(store, NOW)
 
 
+def test_the_command_line_refuses_a_folder_without_a_store(spark, tmp_path):
+    with session_options(spark, {"spark.sql.session.timeZone": "UTC"}), pytest.raises(SystemExit, match="no store"):
+        main(["explore", str(tmp_path)])
+
+
 def test_a_bucketed_store_run_from_the_command_line_joins_without_a_shuffle(spark, tmp_path, small_snapshot, capsys):
     root, pages, found, moved = (str(tmp_path / name) for name in ("the store", "pages", "found", "moved"))
     land_pages(read_table(spark, small_snapshot, FEED_PAGES), pages)
