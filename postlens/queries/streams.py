@@ -5,6 +5,7 @@ starts from nothing but the progress that the earlier ones saved.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,12 +111,26 @@ def _arrivals[Delivery](
     spark: SparkSession, deliveries: Iterable[Delivery], land: Callable[[Delivery, str], None]
 ) -> Iterator[tuple[str, str]]:
     """Land one delivery at a time, and after each give the landing folder and the stream's checkpoint."""
-    with temporary_scratch(spark) as scratch:
+    with temporary_scratch(spark) as scratch, _partitions_for_present_cores(spark):
         for delivery in deliveries:
             land(delivery, scratch.path("landing"))
             yield scratch.path("landing"), scratch.path("checkpoint")
 
 
+@contextmanager
+def _partitions_for_present_cores(spark: SparkSession) -> Iterator[None]:
+    """Use one state partition for each core instead of Spark's 200, unless the session names a number.
+
+    Every batch commits every partition, and a trial's state never has to fit a larger cluster.
+    """
+    option = "spark.sql.shuffle.partitions"
+    with ExitStack() as afterwards:
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, spark.sparkContext.defaultParallelism)
+            afterwards.callback(spark.conf.unset, option)
+        yield
+
+
 def _deliveries(rows: DataFrame, *columns: str, n: int = 2) -> list[DataFrame]:
     """All the rows, in deliveries of about equal size that pay no heed to time."""
     delivery = F.expr(f"width_bucket(hash({', '.join(columns)}), -power(2, 31), power(2, 31), {n:d})")
