@@ -1,5 +1,7 @@
 """The tables that the corpus operators read, and the rule for rows that repeat an id."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,20 @@ def text_column() -> Column:
     return F.col("text").cast("string")
 
 
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Of rows that share a `key`, keep one with the greatest `content`. Rows without a key all stay.
 
     Only the keys are shuffled to find such rows, and a table that has none is returned as it is.
     """
-    repeated = rows.select(key).dropna().groupBy(key).count().where("count > 1").select(key)
+    repeated = rows.select(F.col(key).alias("key")).dropna().groupBy("key").count().where("count > 1").select("key")
     if not (n_repeated := repeated.count()):
         return rows
     repeated = broadcast_if_small(repeated, n_repeated)
-    chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)))
-    return chosen.toDF("key", "row").select("row.*").unionByName(rows.join(repeated, key, "left_anti")).to(rows.schema)
+    is_repeated = rows[key] == repeated["key"]
+    chosen = rows.join(repeated, is_repeated, "left_semi").groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)))
+    return rows.join(repeated, is_repeated, "left_anti").union(chosen.toDF("key", "row").select("row.*"))

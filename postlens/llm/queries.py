@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.decontamination import find_leaks, questions_and_answers
 from postlens.llm.documents import read_documents, read_table
 from postlens.llm.licenses import scan_licenses
 from postlens.llm.packing import pack_documents
+from postlens.llm.quality import MIN_SCORE, QualityModel, fit_quality_model
+from postlens.llm.range_join import similar_vector_groups
+from postlens.llm.simhash import near_duplicate_groups
+from postlens.llm.substring_dedup import cut_repeated_passages
 from postlens.llm.token_store import write_token_store
 from postlens.llm.tokenizing import Vocabulary
 from postlens.llm.url_filter import judge_urls
@@ -20,6 +25,19 @@ URL_RULES = """
            ('block', 'com', '/de/') AS rules (verdict, host, path)
 """
 
+# A quarter of the labels is never learned from, so that the classifier can be judged on it.
+HELD_OUT = "coalesce(crc32(CAST(CAST(doc_id AS string) AS binary)) % 4 = 2, false)"
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The test items that must not be trained on."""
+    return questions_and_answers(read_table(spark, folder, "benchmark"))
+
+
+def quality_model(documents: DataFrame, folder: str) -> QualityModel:
+    """The classifier for `documents`, learned from the labels that are not held out."""
+    return fit_quality_model(documents, read_table(documents.sparkSession, folder, "labels").where(f"NOT {HELD_OUT}"))
+
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where each piece of `documents` lies in sequences of 2,048 word-level tokens, with a checksum of its ids."""
@@ -27,11 +45,30 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     return packing.placed_pieces(F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether test items have leaked into it, and which."""
+    return find_leaks(read_documents(spark, folder), benchmark_items(spark, folder))
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few training sequences as the search finds, to waste little on padding."""
     return packed_pieces(read_documents(spark, folder))
 
 
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, the label that it predicts, and whether its own label was held out."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    scored = quality_model(documents, folder).with_scores(documents)
+    predicted = (F.col("score") >= MIN_SCORE).cast("int")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that an earlier one has, and those passages."""
+    cut = cut_repeated_passages(read_documents(spark, folder).select("doc_id", "text"))
+    return cut.selectExpr("document.doc_id", "n_removed_words > 0 AS has_repeats", "n_removed_words", "passages", "text")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, and how the strictest of them limits reuse."""
     return scan_licenses(read_documents(spark, folder))
@@ -44,6 +81,16 @@ def addressable_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that cosines of 0.95 or more connect, and keep the first of each group."""
+    return similar_vector_groups(read_table(spark, folder, "embeddings"))
+
+
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose fingerprints differ in at most three bits, and keep the first of each group."""
+    return near_duplicate_groups(read_documents(spark, folder))
+
+
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every page's URL by the crawl policy. Pages that no rule fits are allowed."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")

@@ -11,18 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.bloom_cascade import build_cascade
+from postlens.llm.documents import lower_ascii
 from postlens.sources.scratch import Scratch
 
 RULES_PER_PASS = 5_000_000
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MATCH = "struct<length: int, host_length: int, rule: string, blocks: boolean>"
 
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?`, `#` or the end, with A to Z in lower case; else empty."""
-    return _lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
+    return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -71,7 +71,7 @@ def _best_match(keys: Column, listed: DataFrame, universe: DataFrame) -> Column:
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
-    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     is_valid = F.col("verdict").isin("allow", "block") & ~host.contains("/") & ((path == "") | path.startswith("/"))
     complaint = F.raise_error(F.concat_ws(" ", F.lit("Not a valid URL rule:"), "verdict", "host", "path"))
     return rules.where("host != '' AND verdict IS NOT NULL").select(
@@ -94,7 +94,3 @@ def _fitting_keys(host: Column, path: Column, n_labels: list[int], path_lengths:
 
 def _host_length(key: Column) -> Column:
     return F.length(F.substring_index(key, "/", 1))
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, _UPPER, _UPPER.lower())
