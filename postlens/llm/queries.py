@@ -18,11 +18,12 @@ from postlens.sources.scratch import Scratch
 
 # The crawl policy.
 URL_RULES = """
-    VALUES ('allow', 'org', '/'),
-           ('block', 'example.org', '/es/'),
-           ('block', 'example.org', '/en/1'),
-           ('allow', 'com', '/fr/'),
-           ('block', 'com', '/de/') AS rules (verdict, host, path)
+    SELECT * FROM (VALUES
+        ('allow', 'org', '/'),
+        ('block', 'example.org', '/es/'),
+        ('block', 'example.org', '/en/1'),
+        ('allow', 'com', '/fr/'),
+        ('block', 'com', '/de/')) AS rules (verdict, host, path)
 """
 
 # A quarter of the labels is never learned from, so that the classifier can be judged on it.

@@ -126,7 +126,8 @@ def _join_cells(nodes: DataFrame, min_cosine: float, vectors_per_pivot: int, til
     rows = nodes.select("node", "n_copies", "embedding")
     copies = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, home long, chunk long, cell long, low long, high long")
     n_tasks = max(min(n_tiles, task_count(spark)), math.ceil(n_tiles / _TILES_PER_TASK))
-    return copies.repartition(n_tasks, "cell", "low", "high").groupBy("cell", "low", "high").applyInArrow(join, result)
+    tiles = copies.withColumn("width", F.size("embedding")).repartition(n_tasks, "cell", "low", "high")
+    return tiles.groupBy("cell", "low", "high", "width").applyInArrow(join, result)
 
 
 def _cell_sizes(nodes: DataFrame, cells: Callable[[], _Cells]) -> np.ndarray:

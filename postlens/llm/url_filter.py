@@ -74,8 +74,9 @@ def _listed_keys(rules: DataFrame) -> DataFrame:
     host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     is_valid = F.col("verdict").isin("allow", "block") & ~host.contains("/") & ((path == "") | path.startswith("/"))
     complaint = F.raise_error(F.concat_ws(" ", F.lit("Not a valid URL rule:"), "verdict", "host", "path"))
-    return rules.where("host != '' AND verdict IS NOT NULL").select(
-        F.when(is_valid, F.concat(host, path)).otherwise(complaint).alias("key"),
+    is_used = F.expr("host != '' AND verdict IS NOT NULL")
+    return rules.where(is_used).select(
+        F.when(is_used & ~is_valid, complaint).otherwise(F.concat(host, path)).alias("key"),
         (F.col("verdict") == "block").alias("blocks"),
         F.size(F.split(host, r"\.")).alias("n_labels"),
         F.length(path).alias("path_length"),
