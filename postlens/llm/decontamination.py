@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import bounded_slices, offsets_of, per_worker, ranges, run_starts, text_slices
+from postlens.llm.batches import bounded_slices, per_worker, ranges, run_starts, text_slices
 from postlens.llm.bm25 import Bm25Index
 from postlens.llm.documents import text_column, texts_of
 from postlens.llm.words import Words, gram_hashes, mixed, plain_words
@@ -148,7 +148,8 @@ class _ItemIndex:
         shared, bounds = np.zeros(sizes.shape), np.append(firsts, len(passages))
         for some in bounded_slices(2 * _ENTRY_WORDS * np.diff(bounds) + sizes.sum(axis=1), _WORDS_AT_ONCE):
             found_in = passages[bounds[some.start] : bounds[some.stop]]
-            shared[some] = self._shared_words(item[some], np.diff(bounds)[some], hashes, starts[found_in], stops[found_in])
+            extents = starts[found_in], stops[found_in]
+            shared[some] = self._shared_words(item[some], np.diff(bounds)[some], hashes, *extents)
         overlaps = shared / sizes.clip(min=1)
         needed = sizes.sum(axis=1).clip(self._rule.run_words, self._rule.min_words)
         leaked = np.flatnonzero((shared * (overlaps >= self._rule.min_overlap)).sum(axis=1) >= needed)

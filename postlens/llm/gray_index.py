@@ -42,7 +42,8 @@ def near_links(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return as_stars(_search_pages(batches, max_distance))
 
-    probes = pages.selectExpr("turn", "page AS probe", "bits", "nodes").join(broadcast_if_small(pairs), ["turn", "probe"])
+    probes = pages.selectExpr("turn", "page AS probe", "bits", "nodes")
+    probes = probes.join(broadcast_if_small(pairs), ["turn", "probe"])
     by_page = probes.repartition(n_pages, "turn", "page").sortWithinPartitions("turn", "page", F.desc("probe"))
     return by_page.mapInArrow(search, LINKS)
 
@@ -112,8 +113,8 @@ class PageIndex:
         in_all = in_any = fingerprints
         while not self._levels or len(in_all) > 1:
             # The last node's children are filled up with copies of its last child.
-            padding = (0, -len(in_all) % _PAGE_FAN_OUT)
-            child_all, child_any = (np.pad(bits, padding, "edge").reshape(-1, _PAGE_FAN_OUT) for bits in (in_all, in_any))
+            padded = np.pad([in_all, in_any], ((0, 0), (0, -len(in_all) % _PAGE_FAN_OUT)), "edge")
+            child_all, child_any = padded.reshape(2, -1, _PAGE_FAN_OUT)
             in_all, in_any = np.bitwise_and.reduce(child_all, axis=1), np.bitwise_or.reduce(child_any, axis=1)
             masks = ~(child_all ^ child_any)
             if len(in_all) > 1:

@@ -67,7 +67,8 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages of 50 words or more that an earlier one has, and those passages."""
     cut = cut_repeated_passages(read_documents(spark, folder).select("doc_id", "text"))
-    return cut.selectExpr("document.doc_id", "n_removed_words > 0 AS has_repeats", "n_removed_words", "passages", "text")
+    has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
+    return cut.select("document.doc_id", has_repeats, "n_removed_words", "passages", "text")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

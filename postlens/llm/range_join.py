@@ -139,7 +139,8 @@ def _cell_sizes(nodes: DataFrame, cells: Callable[[], _Cells]) -> np.ndarray:
             homes, is_present = cells().locate(rows["embedding"])
             residents += np.bincount(homes, minlength=len(residents))
             present += is_present.sum(axis=0)
-        yield pa.record_batch({"cell": np.arange(len(present)), "residents": residents, "visitors": present - residents})
+        visitors = present - residents
+        yield pa.record_batch({"cell": np.arange(len(present)), "residents": residents, "visitors": visitors})
 
     counts = nodes.select("embedding").mapInArrow(count, "cell long, residents long, visitors long")
     return np.array(sorted(counts.groupBy("cell").sum("residents", "visitors").collect()))[:, 1:]

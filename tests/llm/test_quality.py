@@ -19,7 +19,8 @@ def junk(seed: int) -> str:
 
 def test_the_blocked_vote_equals_a_sort_of_all_examples():
     random = np.random.default_rng(0)
-    examples, texts, labels = random.standard_normal((500, 8)), random.standard_normal((300, 8)), random.integers(0, 2, 500)
+    examples, texts = random.standard_normal((500, 8)), random.standard_normal((300, 8))
+    labels = random.integers(0, 2, 500)
     scores = QualityModel(np.zeros(0), np.zeros(0), examples, labels).vote(texts, neighbours=7)
     for score, cosines in zip(scores, texts @ examples.T, strict=True):
         nearest = np.argsort(cosines)[-7:]

@@ -21,7 +21,8 @@ def all_pairs(rows: list[tuple], min_cosine: float = 0.95) -> list[tuple]:
     norms = np.linalg.norm(points, axis=1)
     linked = (points @ points.T / np.outer(norms, norms) >= min_cosine) & ~np.eye(len(ids), dtype=bool)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
-    return sorted((i, n, roots[i], roots[i] == i) for i, n in zip(ids.tolist(), linked.sum(axis=1).tolist(), strict=True))
+    counts = zip(ids.tolist(), linked.sum(axis=1).tolist(), strict=True)
+    return sorted((vec_id, n_links, roots[vec_id], roots[vec_id] == vec_id) for vec_id, n_links in counts)
 
 
 @pytest.mark.parametrize(("width", "min_cosine", "tile_values"), [(6, 0.95, 600), (3, 0.998, 100_000)])

@@ -16,6 +16,7 @@ from postlens.llm.substring_dedup import cut_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 
 FEW_WORDS = st.lists(st.integers(0, 3), max_size=40)
+MATCHES = st.builds(Match, st.integers(0, 200), st.integers(0, 200), st.integers(5, 30))
 
 
 def levenshtein(left, right) -> int:
@@ -37,7 +38,7 @@ def test_the_bit_parallel_distance_equals_the_table(left, right):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.builds(Match, st.integers(0, 200), st.integers(0, 200), st.integers(5, 30)), min_size=1, max_size=25))
+@given(st.lists(MATCHES, min_size=1, max_size=25))
 def test_the_first_chain_is_the_best_of_all(matches):
     scores = {}
     for match in sorted(matches):

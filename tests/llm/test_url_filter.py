@@ -70,7 +70,7 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
     rules += [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block")]
     ignored = [(None, "/", "block"), ("", "", "block"), ("test", "/", None)]
     urls = ODD_URLS * 2 + ["https://" + "".join(place()) for _ in range(1500)]
-    pages = spark.createDataFrame([(url, "h", "r", "k") for url in urls], "url string, host string, rule string, key string")
+    pages = spark.createDataFrame([(url, "h", "r", "k") for url in urls], ["url", "host", "rule", "key"])
 
     found = judge_urls(pages, spark.createDataFrame(rules + ignored, RULES), rules_per_pass=rules_per_pass)
     rows = found.select("url", "host", "path", "rule", "verdict").collect()
