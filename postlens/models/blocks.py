@@ -8,7 +8,9 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postlens.models.arrays import to_lists
 from postlens.placement import task_count
 
 Block = tuple[np.ndarray, ...]
@@ -56,6 +58,22 @@ class Blocks:
             places[number] += piece
         return result
 
+    def lowest(self, enter: Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Array:
+        """The row with the lowest key in each contest. `enter(block)` gives its rows' contests, keys and the rows."""
+
+        def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            leaders = []
+            for batch in batches:
+                for block in batch.column(0):
+                    entries = _lowest_of(*enter(pickle.loads(block.as_buffer())))
+                    leaders = [_lowest_of(*map(np.concatenate, zip(entries, *leaders, strict=True)))]
+            for contests, keys, rows in leaders:
+                yield pa.record_batch({"contest": contests, "key": keys, "row": to_lists(rows.astype(np.float64))})
+
+        entered = self._packed.mapInArrow(winners, "contest long, key double, row array<double>")
+        won = entered.groupBy("contest").agg(F.min_by("row", "key").alias("row"))
+        return won.toArrow().sort_by("contest")["row"].combine_chunks()
+
 
 @contextmanager
 def cached_blocks(
@@ -76,6 +94,12 @@ def cached_blocks(
         packed.unpersist()
 
 
+def _lowest_of(contests: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> Block:
+    order = np.lexsort((keys, contests))
+    firsts = order[np.unique(contests[order], return_index=True)[1]]
+    return contests[firsts], keys[firsts], rows[firsts]
+
+
 def _piece_row(number: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"piece": pa.array([number], pa.int32()), "values": [values.tobytes()]})
 

@@ -1,8 +1,11 @@
 """K-means, its quality measures and the clustering jobs, against brute force."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from postlens.models.arrays import to_lists
 from postlens.models.cluster_quality import silhouettes
 from postlens.models.kmeans import Centroids, fit_clusterings
 from postlens.plans import cluster
@@ -66,6 +69,32 @@ def test_fits_are_about_as_good_as_the_best_of_ten(spark, medium_snapshot):
         assert row["sizes"] == sorted(row["sizes"], reverse=True)
 
 
+@pytest.mark.parametrize(("small_topic", "noise"), [(12, 0.001), (6, 0.0005)])
+def test_tiny_topics_among_many_vectors_get_their_own_centres(spark, tmp_path, small_topic, noise):
+    random = np.random.default_rng(small_topic)
+    topics = np.concatenate([np.repeat([8, 9, 10, 11], small_topic), random.integers(0, 8, 60_000 - 4 * small_topic)])
+    points = np.eye(12, 300, dtype=np.float32)[topics] + noise * random.standard_normal((60_000, 300), np.float32)
+    vectors = pa.table({"post_id": [f"p{n}" for n in range(60_000)], "embedding": to_lists(points)})
+    pq.write_table(vectors, tmp_path / "post_vectors.parquet", row_group_size=10_000)
+    planted = sum(points[topics == n].var(axis=0, dtype=float).sum() * (topics == n).sum() for n in range(12))
+
+    assert clusters.fit_kmeans(spark, str(tmp_path)).groupBy().sum("sq_distance").first()[0] <= 1.001 * planted
+    sweep = {row.k: row.inertia for row in clusters.cluster_count_sweep(spark, str(tmp_path)).collect()}
+    with_tiny_topics_merged = planted + 2 * 4 * small_topic
+    assert sweep == pytest.approx({8: with_tiny_topics_merged, 12: planted, 15: planted, 20: planted}, rel=0.02)
+
+
+def test_a_refitting_run_assigns_every_vector(spark, medium_snapshot):
+    rows = by_post(clusters.cluster_job(spark, medium_snapshot))
+    stored = run_sql("FROM post_vectors WHERE embedding IS NOT NULL", medium_snapshot).to_pydict()
+    assert rows.keys() == set(stored["post_id"])
+    assert {(row["refit"], row["assigned_at"]) for row in rows.values()} == {(True, NOW)}
+    points = np.array(stored["embedding"])
+    found = np.array([rows[post_id]["cluster_id"] for post_id in stored["post_id"]])
+    centres = moved_centres(points, np.zeros((12, 300)), found)
+    assert ((points - centres[found]) ** 2).sum() <= 1.08 * best_inertia_of_ten(points, 12)
+
+
 @pytest.mark.parametrize(
     ("points", "n_centres"),
     [([None], []), ([(1,)], [1]), ([(0,)] * 20, [12]), ([(n,) for n in range(5)] + [None], [5])],
