@@ -20,12 +20,6 @@ class SparseRows(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts)
 
-    def first_columns(self, n_columns: int) -> "SparseRows":
-        """The same rows without their entries in later columns."""
-        is_kept = self.columns < n_columns
-        kept_before = np.concatenate([[0], np.cumsum(is_kept)])
-        return SparseRows(kept_before[self.starts], self.columns[is_kept], self.values[is_kept])
-
     def transposed(self, n_columns: int) -> "SparseRows":
         """One row for each column."""
         rows = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), self.lengths)

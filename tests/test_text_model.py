@@ -1,7 +1,5 @@
 """The vocabulary, the truncated SVD and the embedding job, against exact linear algebra."""
 
-from unittest import mock
-
 import numpy as np
 import pytest
 
@@ -89,15 +87,22 @@ def test_rare_terms_still_lead_a_component_if_they_have_the_weight(spark):
     assert sorted(model.components(n_terms=2)["top_terms"][1].as_py()) == ["odd", "slogan"]
 
 
-def test_leaving_out_rare_terms_at_first_costs_no_accuracy(spark, large_snapshot, monkeypatch):
+def test_a_fit_over_several_tasks_is_close_to_the_exact_one(spark, large_snapshot, monkeypatch):
+    monkeypatch.setattr(lsa, "_LEAST_POSTS_PER_TASK", 500)
     clean, stop_words = read_tables(spark, large_snapshot, POSTS_CLEAN, STOP_WORDS)
-    with mock.patch.object(lsa, "_orthonormal", wraps=lsa._orthonormal) as spy:
-        model = fit_text_model(embeddable(clean), stop_words)
-    assert len(spy.call_args_list[0].args[0]) < len(model.terms) / 2
-
-    monkeypatch.setattr(lsa, "_RARE_MARGIN", 0)
-    with_all_terms = fit_text_model(embeddable(clean), stop_words)
-    assert model.singular_values == pytest.approx(with_all_terms.singular_values, rel=0.01)
+    corpus = embeddable(clean).orderBy("post_id").limit(3000).repartition(6)
+    weights = tfidf_weights(corpus, fit_vocabulary(corpus, stop_words, 3000)).toArrow().to_pandas()
+    matrix = weights.pivot(index="post_id", columns="term", values="weight").fillna(0)
+    gram = matrix.to_numpy() @ matrix.to_numpy().T
+    squares, left = (values[..., :-301:-1] for values in np.linalg.eigh(gram))
+
+    model = fit_text_model(corpus, stop_words)
+    assert model.singular_values == pytest.approx(np.sqrt(squares), rel=0.05)
+    assert (model.singular_values**2).sum() >= 0.99 * squares.sum()
+    embedded, wanted = by_post(model.embed(corpus), "embedding"), left * np.sqrt(squares)
+    found = np.array([embedded[post_id] for post_id in matrix.index])
+    wanted /= np.linalg.norm(wanted, axis=1, keepdims=True)
+    assert np.abs(found @ found.T - wanted @ wanted.T)[gram > 0].mean() <= 0.04
 
 
 def test_components_list_their_heaviest_terms_in_order(spark):
