@@ -22,7 +22,9 @@ def fold_unicode(text: ColumnOrName) -> Column:
     non-deterministic, so select the result before joining on it or aggregating it.
     """
     compose = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
-    return F.lower(F.java_method(*compose, _or_empty(text), F.lit(True)))
+    text = _or_empty(text)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.lower(F.when(is_ascii, text).otherwise(F.java_method(*compose, text, F.lit(True))))
 
 
 def strip_urls(text: ColumnOrName) -> Column:
