@@ -14,7 +14,7 @@ from postlens.models.network import onnx_classifier
 from postlens.models.scoring import ASPECTS, Classifier
 from postlens.operators import audit, backlog
 from postlens.operators.explorer import PostFilter
-from postlens.plans import clean, cluster, daily, reports, score, setup, sync
+from postlens.plans import clean, cluster, daily, ingest, reports, retention, score, setup, sync
 from postlens.queries.catalog import all_queries
 from postlens.session import open_session
 from postlens.sources import tables
@@ -26,6 +26,7 @@ from postlens.streaming.ingest import ingest_and_clean_stream, ingest_stream
 
 Command = Callable[[Namespace], DataFrame | None]
 
+_BUCKETS = 64
 _SHOWN_ROWS = 50
 _SHOWN_ORDER = ("rank", "cluster_id", "day", "run_time")
 
@@ -48,7 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _create(options: Namespace) -> None:
     """Create the post tables if absent, and optionally load a snapshot's tables and models."""
     spark = open_session()
-    store = Store.bucketed(spark, options.store, options.buckets) if options.buckets else Store(spark, options.store)
+    store = Store(spark, options.store)
+    n_buckets = _BUCKETS if options.buckets is None and not store.finished_steps() else options.buckets
+    if n_buckets:
+        store = Store.bucketed(spark, options.store, n_buckets)
     setup.create_tables(store)
     if options.load:
         _print_counts(setup.copy_tables(store, options.load))
@@ -72,6 +76,20 @@ def _run(options: Namespace) -> None:
     _print_counts(daily.run_stages(store, options.run_time, stages, pages=pages, settings=settings))
 
 
+def _ingest_categories(options: Namespace) -> None:
+    """Ingest every feed category as a task of its own, side by side. A failed one is retried alone."""
+    store = _store(options)
+    pages = read_pages(store.spark, options.pages)
+    for run in ingest.parallel_ingest_job(store, pages, options.run_time, retries=options.retries):
+        print(f"{run.category}: {run.n_read} read, {run.n_inserted} inserted, {run.n_updated} updated")
+
+
+def _expire(options: Namespace) -> None:
+    """Remove the posts that are older than the retention period, and all orphans, from the six tables."""
+    for name, count in retention.retention_job(_store(options), options.run_time, options.keep_days).items():
+        print(f"{name}: {count} rows removed")
+
+
 def _catch_up(options: Namespace) -> None:
     """Ingest the pages that have landed since the last call, optionally cleaning after each day."""
     store = _store(options)
@@ -114,7 +132,7 @@ def _topics(options: Namespace) -> DataFrame:
 
 def _energy(options: Namespace) -> DataFrame:
     """Report on a CSV log of metered runs."""
-    return getattr(reports.EnergyReport(open_session(), options.log), options.view)()
+    return getattr(reports.EnergyReport(open_session(), options.log, multi_line=options.multi_line), options.view)()
 
 
 def _backlog(options: Namespace) -> DataFrame:
@@ -147,7 +165,7 @@ def _pull(options: Namespace) -> None:
 
 
 def _push(options: Namespace) -> None:
-    """Upsert the batches that have finished since the last pull or push into a PostgreSQL database."""
+    """Apply the batches that have finished since the last pull or push to a PostgreSQL database."""
     store = _store(options)
     sync.push_batches(store, Database(store.spark, options.url))
 
@@ -227,8 +245,12 @@ def _parser() -> ArgumentParser:
 
     create = add("create", _create)
     create.add_argument("--load", metavar="SNAPSHOT")
-    create.add_argument("--buckets", type=int, help="bucket the post tables, so that their joins need no shuffle")
+    create.add_argument("--buckets", type=int, help=f"one for each GB of posts to come ({_BUCKETS}), or 0 for none")
     _add_run_options(add("run", _run))
+    categories = add("ingest-categories", _ingest_categories)
+    categories.add_argument("--pages", required=True, help="the landed JSON files to ingest")
+    categories.add_argument("--retries", type=int, default=defaults.INGEST_RETRIES)
+    add("expire", _expire).add_argument("--keep-days", type=int, default=defaults.RETENTION_DAYS)
     catch_up = add("catch-up", _catch_up)
     catch_up.add_argument("--pages", required=True, help="the landing folder")
     catch_up.add_argument("--checkpoint", required=True, help="the folder that keeps the progress")
@@ -247,6 +269,7 @@ def _parser() -> ArgumentParser:
     topics.add_argument("--examples", type=int, default=defaults.N_EXAMPLES)
     energy = add("energy", _energy, on_store=False, reports_rows=True)
     energy.add_argument("log", help="a CSV file or a folder of them")
+    energy.add_argument("--multi-line", action="store_true", help="values hold line breaks, so files cannot be split")
     energy.add_argument("--view", choices=["totals", "components", "series", "detail"], default="totals")
 
     add("queries", _list_queries, on_store=False)

@@ -1,6 +1,8 @@
 """Default parameters of the jobs. Every job takes its own as keyword arguments."""
 
 MAX_ITEMS_PER_FETCH = 100_000
+INGEST_RETRIES = 2
+RETENTION_DAYS = 30
 
 MIN_CLEAN_LENGTH = 12
 LANGUAGES = ("en", "fr")

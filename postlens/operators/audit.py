@@ -40,6 +40,13 @@ def table_sizes(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
+def presence(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each `post_id` of any of the tables, with a column for each table that tells whether the post is in it."""
+    tagged = [rows.selectExpr("post_id", f"{number} AS place") for number, rows in enumerate(tables.values())]
+    flags = [f"bool_or(place = {number}) AS {name}" for number, name in enumerate(tables)]
+    return reduce(DataFrame.union, tagged).groupBy("post_id").agg(*exprs(*flags))
+
+
 def _row_faults(table: Table) -> dict[str, str]:
     faults = {"null_key": "post_id IS NULL"}
     if values := [name for name in table.required if name not in table.key]:

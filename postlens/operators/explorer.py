@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from postlens.defaults import EXPLORER_DAYS_BACK, EXPLORER_LIMIT
 from postlens.functions.columns import exprs
 from postlens.functions.times import instant
-from postlens.placement import broadcast_if_small
+from postlens.placement import broadcast_if_small, contenders
 
 NEWEST_FIRST = "created_at DESC NULLS FIRST, post_id"
 
+ALL_CLUSTERS = -1
+ANY_CREDIBILITY = 1.0
+MAX_DAYS_BACK = 30
+CREDIBILITY_STEP = 5  # In percent.
+
 ENRICHED_COLUMNS = (
     "post_id",
     "profile_name",
@@ -50,7 +55,8 @@ class PostFilter:
     """What to look for. Filters that are None or empty are off, and the others must all hold.
 
     `days_back` overrides the two dates, each of which means its midnight. In `keyword`, `_` stands for one
-    character and `%` for any number. A filter on a score drops the posts that lack that score.
+    character and `%` for any number. A filter on a score drops the posts that lack that score. The ends of the
+    dashboard's controls, `ALL_CLUSTERS` and `ANY_CREDIBILITY`, are off too.
     """
 
     limit: int | None = EXPLORER_LIMIT
@@ -62,11 +68,15 @@ class PostFilter:
     sentiments: Sequence[str] = ()
     max_credibility: float | None = None
 
+    def span(self, as_of: datetime) -> tuple[date | None, date | None]:
+        """The earliest and the latest time of a post, where there is one."""
+        if self.days_back is not None:
+            return as_of - timedelta(days=self.days_back), None
+        return self.date_start, self.date_end
+
     def period(self, as_of: datetime) -> list[Column]:
         """The conditions on a post's time."""
-        start, end = self.date_start, self.date_end
-        if self.days_back is not None:
-            start, end = as_of - timedelta(days=self.days_back), None
+        start, end = self.span(as_of)
         conditions = []
         if start is not None:
             conditions.append(F.col("created_at") >= instant(start))
@@ -77,13 +87,13 @@ class PostFilter:
     def conditions(self, as_of: datetime) -> list[Column]:
         """All the conditions on an enriched post."""
         conditions = self.period(as_of)
-        if self.cluster_id is not None:
+        if self.cluster_id not in (None, ALL_CLUSTERS):
             conditions.append(F.col("cluster_id") == self.cluster_id)
         if keyword := (self.keyword or "").strip().replace("\\", "\\\\"):
             conditions.append(F.col("text_clean").ilike(f"%{keyword}%"))
         if self.sentiments:
             conditions.append(F.col("sentiment_label").isin(*self.sentiments))
-        if self.max_credibility is not None:
+        if self.max_credibility not in (None, ANY_CREDIBILITY):
             conditions.append(F.col("credibility_score").cast("double") <= self.max_credibility)
         return conditions
 
@@ -158,14 +168,48 @@ def overview(posts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "row_number() OVER (PARTITION BY section ORDER BY n DESC, item) AS rank")
 
 
+def filter_counts(posts: DataFrame, as_of: datetime, max_days_back: int = MAX_DAYS_BACK) -> DataFrame:
+    """How many enriched posts each setting of the day, cluster and credibility controls finds, where it finds any.
+
+    Counts come in the facets 'total', 'language' and 'sentiment'. A post is counted once, under the tightest
+    setting that it passes, and only those counts are spread over the looser settings.
+    """
+    day = timedelta(days=1) // timedelta(microseconds=1)
+    age = F.unix_micros(instant(as_of)) - F.unix_micros("created_at")
+    steps = f"ceil(double(credibility_score) * {100 // CREDIBILITY_STEP})"
+    tightest = posts.where(F.col("created_at") >= instant(as_of - timedelta(days=max_days_back))).groupBy(
+        F.greatest(F.lit(1), F.call_function("div", age + (day - 1), F.lit(day))).cast("int").alias("least_days"),
+        F.expr(f"int(greatest(0, least(100, {CREDIBILITY_STEP} * {steps})))").alias("least_pct"),
+        "cluster_id",
+        "lang_detected",
+        "sentiment_label",
+    )
+    facets = "stack(3, 'total', 'all', 'language', lang_detected, 'sentiment', sentiment_label) AS (facet, label)"
+    clusters = f"explode(if(cluster_id < 0, array({ALL_CLUSTERS}L), array({ALL_CLUSTERS}L, cluster_id)))"
+    return (
+        tightest.count()
+        .selectExpr("*", facets)
+        .where("label IS NOT NULL")
+        .selectExpr("*", f"{clusters} AS cluster_setting")
+        .selectExpr("*", f"explode(sequence(least_days, {max_days_back:d})) AS days_back")
+        .groupBy("days_back", "cluster_setting", "least_pct", "facet", "label")
+        .agg(F.sum("count").alias("count"))
+        .selectExpr("*", f"explode(sequence(least_pct, 100, {CREDIBILITY_STEP})) AS max_credibility_pct")
+        .groupBy("days_back", "cluster_setting", "max_credibility_pct", "facet", "label")
+        .agg(F.sum("count").alias("n_posts"))
+    )
+
+
 def _newest_keys(tables: AnalyzedPosts, wanted: PostFilter, as_of: datetime) -> DataFrame:
     posts = topic_posts(tables.clean, tables.clusters)
     if wanted.sentiments:
         posts = with_sentiment(posts, tables.sentiment)
-    if wanted.max_credibility is not None:
+    if wanted.max_credibility not in (None, ANY_CREDIBILITY):
         posts = with_credibility(posts, tables.credibility)
     keys = _filtered(posts, wanted.conditions(as_of)).selectExpr("post_id", "cluster_id", "created_at")
-    newest = keys.orderBy(F.desc_nulls_first("created_at"), "post_id").limit(wanted.limit)
+    minute = F.expr(f"coalesce(floor(unix_seconds(created_at) / 60), {2**62})")
+    newest = contenders(keys, minute, wanted.limit)
+    newest = newest.orderBy(F.desc_nulls_first("created_at"), "post_id").limit(wanted.limit)
     return newest.selectExpr("post_id", "cluster_id", f"row_number() OVER (ORDER BY {NEWEST_FIRST}) AS rank")
 
 

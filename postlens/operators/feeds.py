@@ -1,5 +1,7 @@
 """From landed feed pages to one flat row for each delivered post."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_MARK = f"mark_{uuid4().hex}"
 _PAGES_PER_SLICE = 1024
 
 
@@ -83,7 +86,7 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 def feed_entries(pages: DataFrame) -> DataFrame:
     """One row for each item of each distinct page, and one with null `pos` for a page without items.
 
-    This is all that the ingest needs from a page, so a page is parsed once. See `tables.FEED_ENTRIES`.
+    This is all that the ingest needs from a page, so a page is parsed once.
     """
     page_columns = [*PAGE_KEY, "status", "n_items", "unreadable_body"]
     items = _parse(pages.dropDuplicates(PAGE_KEY), _POST_FIELDS).selectExpr(
@@ -145,6 +148,12 @@ def overlong_fetches(entries: DataFrame, cap: int) -> DataFrame:
     return totals.where("n_cut > 0")
 
 
+def fetch_cuts(pages: DataFrame, cap: int) -> DataFrame:
+    """`cut_page_no` and `cut_pos`, the place of the first item beyond the cap, of each fetch that has one."""
+    crossing = with_items_before(pages).where(f"items_before <= {cap:d} AND items_before + n_items > {cap:d}")
+    return crossing.selectExpr("fetch_id", "page_no AS cut_page_no", f"int({cap:d} - items_before) AS cut_pos")
+
+
 def items_within_cap(entries: DataFrame, cap: int, scratch: Scratch) -> DataFrame:
     """The first `cap` items of each fetch, cheap to read again. Unless a fetch has more, nothing is numbered."""
     if overlong_fetches(entries, cap).isEmpty():
@@ -186,15 +195,15 @@ def _parse(pages: DataFrame, post_fields: str) -> DataFrame:
     """Parse each body, keeping `post_fields` of its items."""
     items = f"array<struct<{post_fields}, post struct<{post_fields}>>>"
     page = f"struct<cursor string, error string, posts {items}, feed {items}>"
-    # Spark stops reading after the first JSON value. Inside a frame, text that follows it is an error.
-    framed = F.expr("""concat('{"values":[', body, '],"closed":true}')""")
-    frame = F.from_json(framed, f"values array<{page}>, closed boolean, damage string", _STRICT_JSON)
+    # Spark stops reading after the first JSON value, so the body is framed as the first of two elements. No body can
+    # close the frame and pass, since it would have to know the mark.
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"cursor":"{_MARK}"}}]}}'))
+    frame = F.from_json(framed, f"{_MARK} array<{page}>, damage string", _STRICT_JSON)
+    is_whole = f"frame.damage IS NULL AND get(frame.{_MARK}, 1).cursor = '{_MARK}'"
 
     kept = [*PAGE_KEY, "category", "source", "fetched_at"]
     unframed = pages.withColumns({"source": source_tag(), "frame": evaluated_once(frame)}).selectExpr(
-        *kept,
-        "body",
-        "if(frame.closed AND frame.damage IS NULL AND size(frame.values) = 1, frame.values[0], NULL) AS page",
+        *kept, "body", f"if({is_whole}, get(frame.{_MARK}, 0), NULL) AS page"
     )
     listed = unframed.selectExpr("*", "if(size(page.posts) > 0, page.posts, page.feed) AS items")
     return listed.selectExpr(

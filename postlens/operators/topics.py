@@ -6,7 +6,7 @@ One topic may hold much of the corpus, so posts are always aggregated first; win
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.defaults import LANGUAGES, N_EXAMPLES, N_TOP_WORDS
+from postlens.defaults import N_EXAMPLES, N_TOP_WORDS
 from postlens.functions.columns import exprs
 from postlens.functions.display import SENTIMENT_MARKERS, post_badges, rounded_mean
 from postlens.functions.times import utc_day
@@ -53,13 +53,12 @@ def captioned_examples(posts: DataFrame, n: int = N_EXAMPLES) -> DataFrame:
 
 
 def topic_statistics(posts: DataFrame) -> DataFrame:
-    """Size, languages, tone, credibility and engagement of each topic, rounded for display."""
+    """Size, tone, credibility and engagement of each topic, rounded for display."""
     sentiments = sorted(SENTIMENT_MARKERS)
     counts = [f"n_{label}" for label in sentiments]
     statistics = posts.groupBy("cluster_id").agg(
         *exprs(
             "count(*) AS n_posts",
-            *[f"count_if(lang_detected = '{language}') AS n_{language}" for language in LANGUAGES],
             *[f"count_if(sentiment_label = '{label}') AS n_{label}" for label in sentiments],
             "count(fakenews_label) AS n_scored",
         ),
@@ -75,16 +74,26 @@ def topic_statistics(posts: DataFrame) -> DataFrame:
 def topic_report(
     posts: DataFrame, vocabulary: DataFrame, n_words: int = N_TOP_WORDS, n_examples: int = N_EXAMPLES
 ) -> DataFrame:
-    """`topic_statistics` with the lists `top_words`, `top_scores` and `examples`. Reads `posts` thrice."""
+    """`topic_statistics` with the map `languages` and the lists `top_words`, `top_scores` and `examples`.
+
+    `posts` is read four times.
+    """
+    spoken = posts.where("lang_detected IS NOT NULL").groupBy("cluster_id", "lang_detected").count()
+    histograms = spoken.groupBy("cluster_id").agg(
+        F.expr("map_from_entries(sort_array(collect_list(struct(lang_detected, count)))) AS languages")
+    )
     words = top_words(posts, vocabulary, n_words).groupBy("cluster_id")
     examples = newest_examples(posts, n_examples).groupBy("cluster_id")
     word_lists = words.agg(F.expr("sort_array(collect_list(struct(rank, term, score))) AS words"))
     example_lists = examples.agg(
         F.expr(f"sort_array(collect_list(struct(example_no, {_EXAMPLE_FIELDS}))) AS examples")
     )
-    report = topic_statistics(posts).join(word_lists, "cluster_id", "left").join(example_lists, "cluster_id", "left")
+    report = topic_statistics(posts)
+    for part in (histograms, word_lists, example_lists):
+        report = report.join(part, "cluster_id", "left")
     return report.selectExpr(
-        "* EXCEPT (words, examples)",
+        "* EXCEPT (languages, words, examples)",
+        "coalesce(languages, map()) AS languages",
         "coalesce(words.term, array()) AS top_words",
         "coalesce(words.score, array()) AS top_scores",
         "coalesce(examples, array()) AS examples",

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources import files
@@ -10,7 +10,7 @@ from postlens.sources import files
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 1024
 
-_MAX_GATHERED_ROWS = 20_000_000
+_MAX_GATHERED_ROWS = 5_000_000
 _FEW_FILES = 4
 _LEAST_BYTES_PER_TASK = 256 * 1024
 _LEAST_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
@@ -42,16 +42,29 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int | None = None) -> DataFram
 
 
 def most_frequent(counts: DataFrame, frequency: str, key: str, n: int) -> DataFrame:
-    """The `n` rows with the highest whole-number `frequency`; of equals, the first by `key`.
+    """The `n` rows with the highest whole-number `frequency`; of equals, the first by `key`."""
+    return contenders(counts, F.col(frequency), n).orderBy(F.desc(frequency), key).limit(n)
+
+
+def contenders(rows: DataFrame, level: Column, n: int) -> DataFrame:
+    """Rows among which are the `n` with the highest `level`, a whole number that takes few values.
 
     A plain top-n gathers n rows of every partition in one task. With many partitions, a histogram of the
-    frequencies first finds the lowest one that makes the cut, and only rows that reach it are gathered.
+    levels first finds the lowest one that makes the cut, and only rows that reach it are gathered.
     """
-    if n * task_count(counts.sparkSession) > _MAX_GATHERED_ROWS:
-        histogram = counts.groupBy(F.col(frequency).alias("level")).count()
-        ahead = histogram.selectExpr("level", "sum(count) OVER (ORDER BY level DESC) - count AS n_ahead")
-        counts = counts.where(F.col(frequency) >= ahead.where(f"n_ahead < {n:d}").agg(F.min("level")).scalar())
-    return counts.orderBy(F.desc(frequency), key).limit(n)
+    if n * task_count(rows.sparkSession) <= _MAX_GATHERED_ROWS:
+        return rows
+    histogram = rows.groupBy(level.alias("level")).count()
+    ahead = histogram.selectExpr("level", "sum(count) OVER (ORDER BY level DESC) - count AS n_ahead")
+    return rows.where(level >= ahead.where(f"n_ahead < {n:d}").agg(F.min("level")).scalar())
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join on a non-null key, of which `lookup` has at most one row and `rows` may have very many."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, "left")
+    counted = rows.groupBy(key).agg(F.count("*").alias("n_uses")).join(lookup, key, "left")
+    return join_by_frequency(rows, counted, key, "n_uses").drop("n_uses")
 
 
 def join_by_frequency(rows: DataFrame, lookup: DataFrame, key: str, frequency: str) -> DataFrame:

@@ -9,18 +9,22 @@ from postlens.operators import energy, explorer, topics
 from postlens.operators.explorer import AnalyzedPosts, PostFilter
 from postlens.sources.run_log import read_run_log
 from postlens.sources.scratch import Scratch
-from postlens.sources.store import Tables
+from postlens.sources.store import Store, Tables
 from postlens.sources.tables import LSA_TERMS, POST_CLUSTERS, POST_CREDIBILITY, POST_SENTIMENT, POSTS_CLEAN
 
+_ANALYSES = (POST_CLUSTERS, POST_SENTIMENT, POST_CREDIBILITY)
+
 
 def analyzed_posts(tables: Tables) -> AnalyzedPosts:
     """Read the four tables of the reports."""
-    return AnalyzedPosts(*map(tables.read, (POSTS_CLEAN, POST_CLUSTERS, POST_SENTIMENT, POST_CREDIBILITY)))
+    return AnalyzedPosts(*map(tables.read, (POSTS_CLEAN, *_ANALYSES)))
 
 
 def explore(tables: Tables, wanted: PostFilter, as_of: datetime) -> DataFrame:
     """The newest posts that pass a filter; see `explorer.explore_posts`."""
-    return explorer.explore_posts(analyzed_posts(tables), wanted, as_of)
+    pruning = {"created": wanted.span(as_of)} if isinstance(tables, Store) else {}
+    clean = tables.read(POSTS_CLEAN, **pruning)
+    return explorer.explore_posts(AnalyzedPosts(clean, *map(tables.read, _ANALYSES)), wanted, as_of)
 
 
 def topic_report(
@@ -34,8 +38,8 @@ def topic_report(
 class EnergyReport:
     """The four views of a CSV run log. With a missing or empty log, all of them are empty."""
 
-    def __init__(self, spark: SparkSession, log_path: str):
-        self._runs = energy.typed_runs(read_run_log(spark, log_path))
+    def __init__(self, spark: SparkSession, log_path: str, *, multi_line: bool = False):
+        self._runs = energy.typed_runs(read_run_log(spark, log_path, multi_line=multi_line))
 
     def totals(self) -> DataFrame:
         """Energy, CO2, minutes and runs of each job and of all."""

@@ -43,4 +43,4 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
 def _report_on_csv_log(spark: SparkSession, folder: str) -> reports.EnergyReport:
     log = Scratch(spark).path("run_log")
     land_run_log(spread(read_table(spark, folder, EMISSION_RUNS)), log)
-    return reports.EnergyReport(spark, log)
+    return reports.EnergyReport(spark, log, multi_line=True)

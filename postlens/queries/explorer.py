@@ -20,7 +20,7 @@ def explore_posts(
     spark: SparkSession, folder: str, wanted: PostFilter | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The newest posts that pass a filter; by default, 10,000 of the last seven days."""
-    return explorer.explore_posts(analyzed_posts(spark, folder), wanted or PostFilter(), run_time)
+    return reports.explore(open_tables(spark, folder), wanted or PostFilter(), run_time)
 
 
 def explore_date_range(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -47,6 +47,11 @@ def explorer_overview(spark: SparkSession, folder: str, run_time: datetime = RUN
     return explorer.overview(explore_posts(spark, folder, run_time=run_time))
 
 
+def explorer_filter_counts(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """For the dashboard: how many posts each setting of its controls finds, in all and by language and tone."""
+    return explorer.filter_counts(enriched_posts(spark, folder), run_time)
+
+
 def cluster_examples(spark: SparkSession, folder: str, n: int = 3, run_time: datetime = RUN_TIME) -> DataFrame:
     """The newest posts of each topic in the default explorer result, with their badges."""
     return topics.captioned_examples(explore_posts(spark, folder, run_time=run_time), n)
@@ -60,8 +65,8 @@ def cluster_report(spark: SparkSession, folder: str, run_time: datetime = RUN_TI
         "top_words",
         "top_scores",
         "examples.post_id AS example_ids",
-        "n_en",
-        "n_fr",
+        "coalesce(languages['en'], 0) AS n_en",
+        "coalesce(languages['fr'], 0) AS n_fr",
         "n_negative",
         "n_neutral",
         "n_positive",

@@ -58,6 +58,24 @@ counts AS (
 SELECT *, (row_number() OVER (PARTITION BY section ORDER BY n DESC, item))::INT AS rank FROM counts WHERE n > 0
 """
 
+FILTER_COUNTS = f"""
+WITH matches AS (
+    SELECT days_back::INT AS days_back, pct::INT AS max_credibility_pct, lang_detected, sentiment_label,
+        unnest(if(cluster_id < 0, [-1], [-1, cluster_id])) AS cluster_setting
+    FROM ({ENRICHED_POSTS})
+        JOIN range(1, 31) AS days (days_back)
+            ON created_at >= TIMESTAMPTZ '2024-01-31 00:00:00+00' - to_hours(24 * days_back)
+        JOIN range(0, 101, 5) AS levels (pct) ON pct = 100 OR credibility_score::DOUBLE <= pct / 100
+)
+SELECT days_back, cluster_setting, max_credibility_pct, facet, label, count(*) AS n_posts
+FROM (
+    SELECT *, unnest(['total', 'language', 'sentiment']) AS facet,
+        unnest(['all', lang_detected, sentiment_label]) AS label
+    FROM matches
+)
+WHERE label IS NOT NULL GROUP BY ALL
+"""
+
 EXAMPLES = f"""
 SELECT cluster_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY rank))::INT AS example_no,
     post_id, profile_name, text_raw, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS time_text,

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.defaults import MAX_ITEMS_PER_FETCH
 from postlens.operators import feed_reports, feeds, ingest
@@ -24,6 +25,30 @@ def ingest_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME)
     return store.read(POSTS)
 
 
+def parallel_ingest_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The raw posts table after all categories are ingested side by side, in a drill where the first fails once.
+
+    Each post also has the number of categories that delivered it, and whether it is new.
+    """
+    store, delivered = trial_store(spark, folder), read_table(spark, folder, FEED_PAGES)
+    former = store.read(POSTS).selectExpr("post_id", "false AS is_new")
+    to_fail = set(delivered.agg(F.min("category")).first())
+
+    def failing_once(*arguments, category: str, **options) -> ingest_plan.IngestRun:
+        if category in to_fail:
+            to_fail.remove(category)
+            raise InterruptedError("Stopped on purpose.")
+        return ingest_plan.ingest_job(*arguments, category=category, **options)
+
+    with _landed_pages(spark, folder) as pages:
+        ingest_plan.parallel_ingest_job(store, pages, run_time, ingest=failing_once)
+    scratch = Scratch(spark)
+    items = feeds.items_within_cap(scratch.materialize(feeds.id_entries(delivered)), MAX_ITEMS_PER_FETCH, scratch)
+    reach = items.groupBy("post_id").agg(F.count_distinct("category").cast("int").alias("n_categories"))
+    posts = store.read(POSTS).join(reach, "post_id", "left").join(former, "post_id", "left")
+    return posts.fillna({"n_categories": 0, "is_new": True})
+
+
 def ingest_feed_totals(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """What the ingest logs for each feed: the items read, inserted, updated, left unchanged and rejected."""
     run = ingest_plan.ingest_job(trial_store(spark, folder), read_table(spark, folder, FEED_PAGES), run_time)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.models.scoring import ASPECTS, CREDIBILITY, SENTIMENT, Aspect
 from postlens.operators import backlog
 from postlens.placement import spread
-from postlens.plans import score, upserts
+from postlens.plans import daily, score, upserts
 from postlens.queries.inputs import RUN_TIME, read_table, table_with_actions, trial_store
 from postlens.session import concurrently
 from postlens.sources.scratch import temporary_scratch
@@ -28,6 +28,14 @@ def credibility_job(spark: SparkSession, folder: str, run_time: datetime = RUN_T
     return _added_scores(spark, folder, CREDIBILITY, run_time)
 
 
+def pretrained_network_scores(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Both scores of every unscored post from the supplied networks, in batches of 32 and 16 cut at 512 tokens."""
+    store = trial_store(spark, folder)
+    networks = {aspect.name: score.saved_network(store, aspect) for aspect in ASPECTS}
+    daily.run_stages(store, run_time, list(networks), settings=daily.RunSettings(classifiers=networks))
+    return score.added_scores(store)
+
+
 def scorer_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean post's text as the sentiment and the credibility model expect it."""
     posts = spread(backlog.scorable(read_table(spark, folder, POSTS_CLEAN)))

@@ -1,10 +1,14 @@
 """The state of the store: its tables, their integrity, the backlog and the age of the models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.defaults import RETENTION_DAYS
 from postlens.operators import audit, backlog
+from postlens.plans import retention
 from postlens.plans.setup import copy_tables, create_tables
-from postlens.queries.inputs import read_table, read_tables, trial_store
+from postlens.queries.inputs import RUN_TIME, read_table, read_tables, trial_store
 from postlens.sources.tables import CLUSTER_CENTROIDS, LSA_TERMS, POST_TABLES, POST_VECTORS, POSTS_CLEAN
 
 
@@ -22,6 +26,16 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.integrity_audit({table: read_table(spark, folder, table) for table in POST_TABLES})
 
 
+def retention_job(
+    spark: SparkSession, folder: str, keep_days: int = RETENTION_DAYS, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Which of the six tables hold each post once expired posts and all orphans are removed."""
+    store = trial_store(spark, folder)
+    retention.retention_job(store, run_time, keep_days)
+    flags = ("in_posts", "is_clean", "has_vector", "has_cluster", "has_sentiment", "has_credibility")
+    return audit.presence(dict(zip(flags, map(store.read, POST_TABLES), strict=True)))
+
+
 def pending_work(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that are still to be cleaned, embedded, clustered or scored."""
     return backlog.pending_work(*read_tables(spark, folder, *POST_TABLES))

@@ -33,6 +33,19 @@ VIOLATIONS = " UNION ALL ".join(
     for table, rule, count in _RULES
 )
 
+RETAINED_POSTS = """
+WITH expired AS (FROM posts WHERE coalesce(created_at, fetched_at) < TIMESTAMPTZ '2024-01-01 00:00:00+00'),
+raw AS (SELECT post_id FROM posts ANTI JOIN expired USING (post_id)),
+clean AS (SELECT post_id FROM posts_clean ANTI JOIN expired USING (post_id)),
+vectors AS (SELECT post_id FROM post_vectors SEMI JOIN clean USING (post_id))
+SELECT post_id, post_id IN (FROM raw) AS in_posts, post_id IN (FROM clean) AS is_clean,
+    post_id IN (FROM vectors) AS has_vector,
+    post_id IN (FROM vectors SEMI JOIN post_clusters USING (post_id)) AS has_cluster,
+    post_id IN (FROM clean SEMI JOIN post_sentiment USING (post_id)) AS has_sentiment,
+    post_id IN (FROM clean SEMI JOIN post_credibility USING (post_id)) AS has_credibility
+FROM (FROM raw UNION FROM clean)
+"""
+
 BACKLOG = """
 SELECT 'clean' AS stage, post_id FROM posts ANTI JOIN posts_clean USING (post_id)
 UNION ALL

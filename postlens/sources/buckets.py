@@ -10,24 +10,30 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_bucketed(rows: DataFrame, path: str, n_buckets: int) -> None:
-    """Write a new folder with one sorted file for each bucket."""
+def write_bucketed(rows: DataFrame, path: str, n_buckets: int, split_by: list[str]) -> None:
+    """Write a new folder with one sorted file for each bucket, in a subfolder for each value of `split_by`."""
     name = f"postlens_write_{uuid4().hex}"
     writer = rows.repartition(n_buckets, "post_id").write.bucketBy(n_buckets, "post_id").sortBy("post_id")
-    writer.saveAsTable(name, format="parquet", path=path)
+    writer.saveAsTable(name, format="parquet", partitionBy=split_by, path=path)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
 def read_bucketed(
-    spark: SparkSession, folder: str, ddl: str, n_buckets: int, parts: list[tuple[int, str]]
+    spark: SparkSession, folder: str, ddl: str, n_buckets: int, parts: dict[tuple[int, str, int], str]
 ) -> DataFrame:
-    """The given `step` and `kind` partitions of a table folder whose files `write_bucketed` wrote."""
+    """Folders that `write_bucketed` wrote for a table, given by their `step`, `kind` and `created_day`."""
     name = f"postlens_files_{sha256(f'{folder} {ddl} {n_buckets}'.encode()).hexdigest()[:24]}"
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (step, kind)
-        CLUSTERED BY (post_id) SORTED BY (post_id) INTO {n_buckets:d} BUCKETS LOCATION '{location}'"""
+        f"""CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (step, kind, created_day)
+        CLUSTERED BY (post_id) SORTED BY (post_id) INTO {n_buckets:d} BUCKETS {_location(folder)}"""
+    )
+    partitions = " ".join(
+        f"PARTITION (step = {step}, kind = '{kind}', created_day = {day}) {_location(path)}"
+        for (step, kind, day), path in parts.items()
     )
-    partitions = " ".join(f"PARTITION (step = {step}, kind = '{kind}')" for step, kind in parts)
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-    return spark.table(name).where(f"step IN ({', '.join(str(step) for step, _ in parts)})")
+    return spark.table(name).where(f"step IN ({', '.join(sorted({str(step) for step, _, _ in parts}))})")
+
+
+def _location(path: str) -> str:
+    return "LOCATION '{}'".format(path.replace("\\", "\\\\").replace("'", "\\'"))

@@ -1,7 +1,9 @@
 """Paths on any file system that Spark can reach, through its Hadoop configuration."""
 
+import re
 from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI for a Python task, which has no Hadoop and goes through PyArrow."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def parquet_shapes(rows: DataFrame, max_files: int) -> list[tuple[int, int]]:
     """The bytes and row groups of each Parquet file that `rows` come from; nothing if there are many files."""
     # `DataFrame.inputFiles` would fetch every name by itself, which takes minutes for a large table.

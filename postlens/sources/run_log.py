@@ -1,13 +1,15 @@
 """The energy meter's log: CSV files with a header and one line for each metered run."""
 
 import csv
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
+import io
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from postlens.placement import broadcast_if_small
 from postlens.sources import files
 from postlens.sources.csv_format import READ_OPTIONS, csv_writer
 from postlens.sources.tables import EMISSION_RUNS, SchemaMismatch
@@ -15,7 +17,8 @@ from postlens.sources.tables import EMISSION_RUNS, SchemaMismatch
 REQUIRED_COLUMNS = ("project_name", "duration", "emissions", "energy_consumed")
 
 _LINES_PER_FILE = 500_000
-_HEADER_LINE = r'^(?=(.*,)?"?project_name"?(,|$))(?=(.*,)?"?energy_consumed"?(,|$))'
+_MAX_LAYOUTS = 100
+_HEADER_BYTES = 64 * 1024
 
 
 def land_run_log(runs: DataFrame, folder: str) -> None:
@@ -23,45 +26,67 @@ def land_run_log(runs: DataFrame, folder: str) -> None:
     csv_writer(runs, _LINES_PER_FILE).save(folder, mode="append")
 
 
-def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+def read_run_log(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """The lines of a log file or folder, as text columns. A missing log has no lines.
 
-    Meter versions differ in their columns, and Spark would apply one file's header to all. So files are
-    read in groups with the same header and combined by column name.
+    Meter versions differ in their columns, and Spark would apply one file's header to all. So tasks first read the
+    header of each file, through PyArrow, and the one scan of the lines picks each column from its place in that
+    file. Set `multi_line` if values hold line breaks; a file is then read by a single task.
     """
-    layouts = _files_by_header(spark, path) if files.exists(spark, path) else {}
+    if not files.exists(spark, path):
+        return EMISSION_RUNS.empty(spark)
+    listed = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
+    headers = listed.withColumn("header", F.arrow_udf(_headers, "array<string>")("file"))
+    found = headers.groupBy("header").count().limit(_MAX_LAYOUTS + 1).collect()
+    layouts = sorted(_checked(row.header) for row in found if row.header)
+    if len(found) > _MAX_LAYOUTS:
+        raise SchemaMismatch(f"The files of {path} have more than {_MAX_LAYOUTS} different headers.")
     if not layouts:
         return EMISSION_RUNS.empty(spark)
-    groups = [_read_layout(spark, header, paths) for header, paths in sorted(layouts.items())]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), groups)
-
-
-def stream_run_log(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The log as a stream with the declared columns. A file with another header stops the stream."""
-    reader = spark.readStream.schema(EMISSION_RUNS.ddl).options(**READ_OPTIONS, **options)
-    return reader.csv(folder, enforceSchema=False)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    line = F.col("value")
-    header = F.when(line.contains("project_name") & line.rlike(_HEADER_LINE), line)
-    lines = spark.read.text(path).where("trim(value) <> ''")
-    found = lines.select("_metadata.file_path", header.alias("header")).distinct().collect()
-
-    headers = {row.file_path: row.header for row in found if row.header}
-    if without_header := {row.file_path for row in found} - set(headers):
-        raise SchemaMismatch(f"No header with {REQUIRED_COLUMNS} in {min(without_header)}")
-    layouts = defaultdict(list)
-    for uri, text in headers.items():
-        layouts[text].append(unquote(uri))
-    return layouts
-
-
-def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
-    names = next(csv.reader([header]))
-    if missing := [name for name in REQUIRED_COLUMNS if name not in names]:
-        raise SchemaMismatch(f"{paths[0]} lacks the columns {missing}")
-    fields = [name if name in EMISSION_RUNS.columns else f"unused_{at}" for at, name in enumerate(names)]
-    schema = ", ".join(f"`{field}` string" for field in fields)
-    lines = spark.read.schema(schema).options(**READ_OPTIONS).csv(paths)
-    return lines.drop(*[field for field in fields if field not in EMISSION_RUNS.columns])
+
+    lines = spark.read.schema(_by_place(layouts)).options(**READ_OPTIONS | {"multiLine": multi_line}).csv(path)
+    if len(layouts) > 1:
+        headers = broadcast_if_small(headers, sum(row["count"] for row in found))
+        lines = lines.withColumn("file", F.col("_metadata.file_path")).join(headers, "file")
+    present = [name for name in EMISSION_RUNS.columns if any(name in layout for layout in layouts)]
+    return lines.select(*[_column(name, layouts) for name in present])
+
+
+def stream_run_log(
+    spark: SparkSession, folder: str, header: Sequence[str] = tuple(EMISSION_RUNS.columns), **options: str | int
+) -> DataFrame:
+    """The log as a stream of text columns. A file that does not have the declared `header` stops the stream.
+
+    The header may have extra columns, which are dropped, and lack optional ones.
+    """
+    schema = StructType([StructField(name, StringType()) for name in _checked(header)])
+    lines = spark.readStream.schema(schema).options(**READ_OPTIONS | options).csv(folder, enforceSchema=False)
+    return lines.select(*[name for name in EMISSION_RUNS.columns if name in header])
+
+
+def _headers(uris: pa.Array) -> pa.Array:
+    def header(uri: str) -> list[str]:
+        system, path = files.in_task(uri)
+        with system.open_input_stream(path) as stream:
+            opening = stream.read(_HEADER_BYTES).decode("utf-8-sig", "replace")
+        return next((names for names in csv.reader(io.StringIO(opening, newline="")) if "".join(names).strip()), [])
+
+    return pa.array(map(header, uris.to_pylist()), pa.list_(pa.string()))
+
+
+def _checked(header: Sequence[str]) -> Sequence[str]:
+    if missing := [name for name in REQUIRED_COLUMNS if name not in header]:
+        raise SchemaMismatch(f"A log with the header {list(header)} lacks the columns {missing}.")
+    return header
+
+
+def _by_place(layouts: list[Sequence[str]]) -> str:
+    return ", ".join(f"field_{place} string" for place in range(max(map(len, layouts))))
+
+
+def _column(name: str, layouts: list[Sequence[str]]) -> Column:
+    places = sorted({layout.index(name) for layout in layouts if name in layout})
+    if len(layouts) == 1:
+        return F.col(f"field_{places[0]}").alias(name)
+    choices = [F.when(F.get("header", place) == name, F.col(f"field_{place}")) for place in places]
+    return F.coalesce(*choices).alias(name)

@@ -3,45 +3,56 @@
 A job writes new folders only, and publishes all of them at once with an empty marker file:
 
     ROOT/TABLE/step=N/kind=full       the whole table as of step N, together with any `kind=kept`
-    ROOT/TABLE/step=N/kind=compacted  the whole table, unchanged
+    ROOT/TABLE/step=N/kind=compacted  the whole table, unchanged; clean posts lie in `created_day=D` below it
     ROOT/TABLE/step=N/kind=added      rows with new keys
     ROOT/TABLE/step=N/kind=changes    rows whose `change` is 'insert', 'update' or 'delete'
     ROOT/_steps/N-NAME                step N finished
     ROOT/_buckets-B                   the post tables are bucketed B ways
 
 Readers see the folders of finished steps alone. So a run that fails leaves every table as it was, and a
-daily run writes its batch instead of the whole table. Each table takes one writer at a time.
+daily run writes its batch instead of the whole table. Of two steps that change a table at the same time, the one
+that finishes second fails with `WriteConflict`; see `publishing`.
 """
 
 from __future__ import annotations
 
 import logging
+import random
 import re
 import threading
 import time
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from itertools import count
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.placement import broadcast_if_small
+from postlens.functions.times import in_utc, utc_day
+from postlens.placement import MAX_BROADCAST_ROWS, broadcast_if_small
 from postlens.sources import files
 from postlens.sources.buckets import read_bucketed, write_bucketed
+from postlens.sources.publishing import WriteConflict, process_lock, sole_publisher
 from postlens.sources.snapshot import Snapshot
-from postlens.sources.tables import POST_TABLES, Table
+from postlens.sources.tables import POST_TABLES, POSTS_CLEAN, Table
 
 log = logging.getLogger(__name__)
 
 type Tables = Snapshot | Store
+type Period = tuple[date | None, date | None]
 
 _PART_PATH = re.compile(r"/step=(\d+)/kind=(\w+)$")
 _WHOLE_TABLE_KINDS = ("full", "compacted")
 _COPIED_KINDS = ("kept", "compacted")
 _BOOKKEEPING = {"change": "string", "step": "bigint", "kind": "string"}
 _IS_NOT_DELETED = "NOT change <=> 'delete'"
+_ANY_DAY = -(2**31)  # The `created_day`, otherwise days since 1970, of files that are not split by day.
+_MAX_PARTS = 64
+_MAX_ATTEMPTS = 20
 
 
 @dataclass(frozen=True)
@@ -75,6 +86,7 @@ class Store:
         self.n_buckets = int(markers[0].rpartition("-")[2]) if markers else None
         self._numbering = threading.Lock()
         self._last_number = 0
+        self._n_replaced: dict[tuple[_Part, ...], int] = {}
 
     @classmethod
     def bucketed(cls, spark: SparkSession, root: str, n_buckets: int) -> Store:
@@ -89,25 +101,33 @@ class Store:
             files.touch(spark, f"{root}/_buckets-{n_buckets:d}")
         return cls(spark, root)
 
-    def read(self, table: Table, *, before: int | None = None, with_change: bool = False) -> DataFrame:
+    def read(
+        self, table: Table, *, before: int | None = None, with_change: bool = False, created: Period = (None, None)
+    ) -> DataFrame:
         """The table's current rows, or its rows before a step. An absent table is empty.
 
         `with_change` adds the `change` that wrote each row, which is null unless a merge in this store did.
+        A reader that wants only posts `created` in a period may say so, and folders of other days are left out.
         """
         steps = {number for number in self.finished_steps() if before is None or number < before}
-        rows = self._current_rows(table, steps)
+        rows = self._current_rows(table, steps, created)
         return rows if with_change else rows.drop("change")
 
-    def appended(self, table: Table, **extra_columns: str) -> DataFrame:
-        """Every row that was ever appended to the table, with extra columns of the given SQL types."""
+    def appended(self, table: Table, after: int = 0, **extra_columns: str) -> DataFrame:
+        """Every row that was appended to the table after a step, with extra columns of the given SQL types."""
         parts = [part for part in self._parts(table, self.finished_steps()) if part.kind == "added"]
-        return self._scan(table, parts, **extra_columns).drop(*_BOOKKEEPING)
+        return self._scan(table, [part for part in parts if part.step > after], **extra_columns).drop(*_BOOKKEEPING)
 
     def written_by(self, step: int, table: Table) -> DataFrame:
         """The rows that one step inserted or replaced."""
         parts = [part for part in self._parts(table, {step}) if part.kind not in _COPIED_KINDS]
         return self._scan(table, parts).where(_IS_NOT_DELETED).drop(*_BOOKKEEPING)
 
+    def deleted_by(self, step: int, table: Table) -> DataFrame:
+        """The keys that one step deleted."""
+        parts = [part for part in self._parts(table, {step}) if part.kind == "changes"]
+        return self._scan(table, parts).where("change = 'delete'").select(*table.key)
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, even if it is empty."""
         return bool(self.versions(table)) or self._in_base(table)
@@ -116,6 +136,11 @@ class Store:
         """The numbers of the finished steps that wrote to the table, oldest first."""
         return sorted({part.step for part in self._parts(table, self.finished_steps())})
 
+    def changing_steps(self, table: Table) -> dict[int, str]:
+        """Like `finished_steps`, but only those that changed the table's rows, which a compaction does not."""
+        steps = self.finished_steps()
+        return {part.step: steps[part.step] for part in self._parts(table, steps) if part.kind != "compacted"}
+
     def finished_steps(self) -> dict[int, str]:
         """The name of each finished step by its number, oldest first."""
         markers = [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.root}/_steps/*-*")]
@@ -128,20 +153,40 @@ class Store:
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Write to any number of tables, all or nothing. A step that writes nothing is not recorded."""
-        step = Step(self, self._next_number())
+        known = self.finished_steps()
+        step = Step(self, self._next_number(known))
         yield step
         if step.has_written:
-            files.touch(self.spark, f"{self.root}/_steps/{step.number}-{quote(name, safe='')}")
+            with sole_publisher(self.spark, self.root, [table.name for table in step.exclusive_tables]):
+                meanwhile = self.finished_steps().keys() - known.keys()
+                if rivals := [table.name for table in step.exclusive_tables if self._parts(table, meanwhile)]:
+                    raise WriteConflict(f"Another job wrote {', '.join(rivals)} during '{name}'; run it again.")
+                files.touch(self.spark, f"{self.root}/_steps/{step.number}-{quote(name, safe='')}")
+
+    def in_turn[Result](self, name: str, write: Callable[[Step], Result]) -> Result:
+        """Run `write` as a step among rivals: wait for those of this process, and start over if another one wins."""
+        for attempt in count(1):
+            try:
+                with process_lock(self.root, "turn"), self.step(name) as step:
+                    return write(step)
+            except WriteConflict:
+                if attempt == _MAX_ATTEMPTS:
+                    raise
+                time.sleep(random.uniform(0, attempt))
 
     def compact(self, table: Table) -> None:
         """Copy a table into one folder, so that reading it needs no join and few files."""
-        with self.step(f"compact {table.name}") as step:
-            step.compact(table)
+        self.in_turn(f"compact {table.name}", lambda step: step.compact(table))
+
+    def needs_compaction(self, table: Table) -> bool:
+        """Whether the table lies in many folders, or has more replaced rows than a reader could broadcast."""
+        parts = _since_whole_table(self._parts(table, self.finished_steps()))
+        return len(parts) > _MAX_PARTS or self._replacements(table, parts)[1] > MAX_BROADCAST_ROWS
 
-    def _next_number(self) -> int:
+    def _next_number(self, finished: Collection[int]) -> int:
         # Numbers come from the clock, so that a retry never meets the folders of an abandoned attempt.
         with self._numbering:
-            self._last_number = 1 + max(time.time_ns() // 1000, self._last_number, *self.finished_steps())
+            self._last_number = 1 + max(time.time_ns() // 1000, self._last_number, *finished)
             return self._last_number
 
     def _in_base(self, table: Table) -> bool:
@@ -152,27 +197,48 @@ class Store:
         parts = (_Part(int(match[1]), match[2], match.string) for match in map(_PART_PATH.search, paths))
         return sorted(part for part in parts if part.step in steps)
 
-    def _current_rows(self, table: Table, steps: Collection[int]) -> DataFrame:
+    def _current_rows(self, table: Table, steps: Collection[int], created: Period = (None, None)) -> DataFrame:
         """The table, with `change`, as the given steps leave it."""
-        parts = self._parts(table, steps)
-        last_full = max((part.step for part in parts if part.kind in _WHOLE_TABLE_KINDS), default=0)
-        rows = self._scan(table, [part for part in parts if part.step >= last_full])
-        if not last_full and self._in_base(table):
+        parts = _since_whole_table(self._parts(table, steps))
+        rows = self._scan(table, parts, created)
+        if not any(part.kind in _WHOLE_TABLE_KINDS for part in parts) and self._in_base(table):
             rows = self.base.read(table).selectExpr("*", "0L AS step").unionByName(rows, allowMissingColumns=True)
-        if merges := [part for part in parts if part.step > last_full and part.kind == "changes"]:
-            replacements = self._scan(table, merges).where("change <> 'insert'")
-            rows = _without_keys(rows.where(_IS_NOT_DELETED), replacements, table, only_if_later=True)
+        replacements, n_replaced = self._replacements(table, parts)
+        if n_replaced:
+            rows = _without_keys(rows.where(_IS_NOT_DELETED), replacements, n_replaced, table, only_if_later=True)
         return rows.drop("step", "kind")
 
-    def _scan(self, table: Table, parts: list[_Part], **extra_columns: str) -> DataFrame:
-        layout = Table(table.name, {**table.columns, **extra_columns, **_BOOKKEEPING})
+    def _replacements(self, table: Table, parts: list[_Part]) -> tuple[DataFrame | None, int]:
+        """The updates and deletes in these folders, and their number. Folders never change, so it is counted once."""
+        if not (merges := tuple(part for part in parts if part.kind == "changes")):
+            return None, 0
+        rows = self._scan(table, list(merges)).where("change <> 'insert'")
+        if merges not in self._n_replaced:
+            self._n_replaced[merges] = rows.count()
+        return rows, self._n_replaced[merges]
+
+    def _scan(self, table: Table, parts: list[_Part], created: Period = (None, None), **extra: str) -> DataFrame:
+        layout = Table(table.name, {**table.columns, **extra, **_BOOKKEEPING, "created_day": "int"})
         folder = f"{self.root}/{table.name}"
+        days = {part: self._days(table, part) for part in parts}
         if not parts:
-            return layout.empty(self.spark)
-        if self.is_bucketed(table):
-            partitions = [(part.step, part.kind) for part in parts]
-            return read_bucketed(self.spark, folder, layout.ddl, self.n_buckets, partitions)
-        return self.spark.read.schema(layout.ddl).option("basePath", folder).parquet(*[part.path for part in parts])
+            rows = layout.empty(self.spark)
+        elif self.is_bucketed(table):
+            places = {part: found or {_ANY_DAY: part.path} for part, found in days.items()}
+            partitions = {(part.step, part.kind, day): path for part in parts for day, path in places[part].items()}
+            rows = read_bucketed(self.spark, folder, layout.ddl, self.n_buckets, partitions)
+        else:
+            # Spark wants all folders of one scan to be equally deep.
+            groups = ([part.path for part in parts if bool(days[part]) == by_day] for by_day in (False, True))
+            reader = self.spark.read.schema(layout.ddl).option("basePath", folder)
+            rows = reduce(DataFrame.unionByName, [reader.parquet(*paths) for paths in groups if paths])
+        if any(days.values()) and any(created):
+            rows = rows.where(_may_be_created_in(created))
+        return rows.drop("created_day")
+
+    def _days(self, table: Table, part: _Part) -> dict[int, str]:
+        paths = files.matching(self.spark, f"{part.path}/created_day=*") if _is_split_by_day(table, part.kind) else []
+        return {int(path.rpartition("=")[2]): path for path in paths}
 
 
 class Step:
@@ -182,6 +248,7 @@ class Step:
         self.store = store
         self.number = number
         self.has_written = False
+        self.exclusive_tables: set[Table] = set()
 
     def read(self, table: Table) -> DataFrame:
         """The table as it will be once this step has finished."""
@@ -206,11 +273,16 @@ class Step:
         """Insert or replace one row for each key, without reading the table."""
         return self.merge(table, rows.selectExpr("*", "'update' AS change"))
 
+    def delete(self, table: Table, rows: DataFrame) -> Written:
+        """Remove stored rows. Of each, only the key and the required columns are written again."""
+        stubs = table.conform(rows.select(*dict.fromkeys(table.key + table.required)))
+        return self.merge(table, stubs.selectExpr("*", "'delete' AS change"))
+
     def rewrite(self, table: Table, rows: DataFrame) -> Written:
         """`upsert` for rows that replace most of a table: the others are copied, so readers need no join."""
         former = self.read(table)
         written = self.replace(table, rows)
-        self._write(table, "kept", _without_keys(former, written.rows, table))
+        self._write(table, "kept", _without_keys(former, written.rows, written.count, table))
         return written
 
     def compact(self, table: Table) -> Written:
@@ -220,25 +292,48 @@ class Step:
     def _write(self, table: Table, kind: str, rows: DataFrame) -> Written:
         spark = self.store.spark
         folder = files.NewFolder(spark, f"{self.store.root}/{table.name}/step={self.number}/kind={kind}")
+        by_day = ["created_day"] if _is_split_by_day(table, kind) else []
+        day = F.coalesce(F.unix_date(utc_day("created_at")), F.lit(_ANY_DAY))
+        dated = rows.withColumn("created_day", day) if by_day else rows
         if self.store.is_bucketed(table):
-            write_bucketed(rows, folder.path, self.store.n_buckets)
+            write_bucketed(dated, folder.path, self.store.n_buckets, by_day)
         else:
-            rows.write.parquet(folder.path)
-        written = spark.read.schema(rows.schema).parquet(folder.path)
-        count = written.count()
-        log.info("%s: %d rows written (%s)", table.name, count, kind)
-        if count == 0 and kind not in _WHOLE_TABLE_KINDS:
+            (dated.hint("rebalance", *by_day) if by_day else rows).write.parquet(folder.path, partitionBy=by_day)
+        written = spark.read.schema(rows.schema).parquet(folder.path).drop("created_day")
+        n_rows = written.count()
+        log.info("%s: %d rows written (%s)", table.name, n_rows, kind)
+        if n_rows == 0 and kind not in _WHOLE_TABLE_KINDS:
             folder.discard()
             return Written(0, written.limit(0))
         self.has_written = True
-        return Written(count, written)
+        if table.key or kind != "added":
+            self.exclusive_tables.add(table)
+        return Written(n_rows, written)
+
+
+def _since_whole_table(parts: list[_Part]) -> list[_Part]:
+    last_whole = max((part.step for part in parts if part.kind in _WHOLE_TABLE_KINDS), default=0)
+    return [part for part in parts if part.step >= last_whole]
+
+
+def _is_split_by_day(table: Table, kind: str) -> bool:
+    """A daily batch spans few days, so its files' statistics suffice. A compaction mixes all of them."""
+    return table is POSTS_CLEAN and kind == "compacted"
+
+
+def _may_be_created_in(period: Period) -> Column:
+    day = F.coalesce("created_day", F.lit(_ANY_DAY))
+    first, last = (day if end is None else F.lit((in_utc(end).date() - date(1970, 1, 1)).days) for end in period)
+    return (day == _ANY_DAY) | day.between(first, last)
 
 
-def _without_keys(rows: DataFrame, newer: DataFrame, table: Table, *, only_if_later: bool = False) -> DataFrame:
+def _without_keys(
+    rows: DataFrame, newer: DataFrame, n_newer: int, table: Table, *, only_if_later: bool = False
+) -> DataFrame:
     """The rows whose key is not in `newer`; optionally, only rows of a later `step` there count."""
     compared = {name: "=" if name in table.required else "<=>" for name in table.key}
     if only_if_later:
         compared["step"] = "<"
     keys = newer.selectExpr(*[f"{name} AS newer_{name}" for name in compared])
     matches = F.expr(" AND ".join(f"{name} {sign} newer_{name}" for name, sign in compared.items()))
-    return rows.join(broadcast_if_small(keys), matches, "left_anti")
+    return rows.join(broadcast_if_small(keys, n_newer), matches, "left_anti")

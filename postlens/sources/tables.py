@@ -112,7 +112,7 @@ POST_TABLES = (POSTS, POSTS_CLEAN, POST_VECTORS, POST_CLUSTERS, POST_SENTIMENT,
 # Models and their settings.
 
 STOP_WORDS = Table("stop_words", {"word": "string", "lang": "string"})
-LANGUAGE_PROFILE = Table("language_profile", {"lang": "string", "bucket": "int", "n": "bigint"})
+LANGUAGE_PROFILE = Table("language_profile", {"lang": "string", "bucket": "int", "n": "bigint"}, ("lang", "bucket"))
 VOCABULARY = Table(
     "vocabulary",
     {
@@ -139,6 +139,9 @@ CREDIBILITY_WEIGHTS = Table(
     "credibility_weights", {"token": "string", "w_fake": "double", "w_real": "double"}
 )
 SCORER_WEIGHTS = Table("scorer_weights", {**SENTIMENT_WEIGHTS.columns, **CREDIBILITY_WEIGHTS.columns})
+SCORER_NETWORKS = Table(
+    "scorer_networks", {"kind": "string", "labels": "array<string>", "tokenizer": "binary", "network": "binary"}
+)
 
 MODEL_TABLES = (
     STOP_WORDS,
@@ -146,6 +149,7 @@ MODEL_TABLES = (
     LSA_TERMS,
     CLUSTER_CENTROIDS,
     SCORER_WEIGHTS,
+    SCORER_NETWORKS,
     SENTIMENT_WEIGHTS,
     CREDIBILITY_WEIGHTS,
 )
@@ -211,18 +215,11 @@ SYNC_LOG = Table(
     "sync_log", {"last_step": "bigint", "direction": "string", "table_name": "string", "n_rows": "bigint"}
 )
 INGESTED_PAGES = Table("ingested_pages", {"fetch_id": "string", "page_no": "int"})
-FEED_ENTRIES = Table(
-    "feed_entries",
-    {
-        "fetch_id": "string",
-        "page_no": "int",
-        "status": "string",
-        "n_items": "int",
-        "unreadable_body": "string",
-        "pos": "int",
-        **POSTS.columns,
-    },
+STREAMED_PAGES = Table("streamed_pages", {"fetch_id": "string", "page_no": "int", "n_items": "int"})
+STREAMED_ITEMS = Table(
+    "streamed_items", {"shard": "int", "fetch_id": "string", "page_no": "int", "pos": "int", **POSTS.columns}
 )
+FETCH_CUTS = Table("fetch_cuts", {"fetch_id": "string", "cut_page_no": "int", "cut_pos": "int"}, key=("fetch_id",))
 
 # Totals that streams keep current.
 

@@ -10,31 +10,29 @@ from pyspark.sql import functions as F
 from postlens.defaults import MAX_ITEMS_PER_FETCH
 from postlens.functions.times import in_utc, utc_day
 from postlens.models.language import LanguageDetector
-from postlens.operators.feeds import (
-    PAGE_KEY,
-    feed_entries,
-    items_of,
-    numbered_items,
-    overlong_fetches,
-    quarantined_entries,
-)
+from postlens.operators.feeds import PAGE_KEY, feed_entries, fetch_cuts, items_of, pages_of, quarantined_entries
 from postlens.operators.ingest import final_posts, post_timeline
 from postlens.placement import broadcast_if_small
 from postlens.plans.clean import DEFAULT_RULES, CleaningRules, language_detector, write_clean
 from postlens.plans.ingest import write_ingest
 from postlens.session import concurrently
 from postlens.sources.scratch import Scratch, temporary_scratch
-from postlens.sources.store import Store
-from postlens.sources.tables import FEED_ENTRIES, INGESTED_PAGES, POSTS, QUARANTINE
+from postlens.sources.store import Step, Store
+from postlens.sources.tables import FETCH_CUTS, INGESTED_PAGES, POSTS, QUARANTINE, STREAMED_ITEMS, STREAMED_PAGES
 from postlens.streaming.running import catch_up_by_batch
 
+_STREAM_STEP = "stream ingest"
+# Items are stored in the order of this hash, so that a replay skips the row groups that hold none of its posts.
+_SHARD = "int(pmod(xxhash64(post_id), 1024))"
+_IS_BEFORE_CUT = "(page_no < cut_page_no OR page_no = cut_page_no AND pos < cut_pos)"
+
 
 def ingest_stream(store: Store, pages: DataFrame, checkpoint: str, max_items: int = MAX_ITEMS_PER_FETCH) -> None:
     """Keep the posts table equal to what one batch ingest of all pages so far would have made of it.
 
-    A late page takes effect at its place in the arrival order. For that, parsed pages are kept in a table,
-    and each batch replays the posts that it touches from their state before the stream began. So this
-    stream must be the only writer of the posts table.
+    A late page takes effect at its place in the arrival order. For that, items are kept in a table, and each batch
+    replays the posts that it touches from their state before the stream began. Once another job has changed the
+    posts table, the stream builds on that table instead, and earlier items are no longer read.
     """
     catch_up_by_batch(pages, checkpoint, partial(merge_pages, store, max_items=max_items))
 
@@ -66,40 +64,61 @@ def ingest_and_clean_stream(
 
 def merge_pages(store: Store, pages: DataFrame, max_items: int = MAX_ITEMS_PER_FETCH) -> None:
     """One batch of `ingest_stream`. Pages that it has seen before change nothing."""
-    earlier = store.read(FEED_ENTRIES)
-    original_posts = store.read(POSTS, before=min(store.versions(FEED_ENTRIES), default=None))
-    with store.step("stream ingest") as step, temporary_scratch(store.spark) as scratch:
-        new = step.append(FEED_ENTRIES, feed_entries(_unseen(pages, earlier.where("pos IS NULL OR pos = 0"))))
-        if new.count:
-            concurrently(
-                store.spark,
-                lambda: step.merge(POSTS, _replayed_posts(new.rows, earlier, original_posts, max_items, scratch)),
-                lambda: step.append(QUARANTINE, quarantined_entries(new.rows)),
-            )
-
-
-def _replayed_posts(new: DataFrame, earlier: DataFrame, posts: DataFrame, cap: int, scratch: Scratch) -> DataFrame:
-    """The row and the `change` of every post whose history the `new` entries alter."""
-    entries = earlier.unionByName(new)
-    admitted, touched = items_of(entries), new.select("post_id")
-    overlong = overlong_fetches(entries, cap)
-    if not overlong.isEmpty():
+    with temporary_scratch(store.spark) as scratch:
+        entries = scratch.materialize(feed_entries(_unseen(pages, store.read(STREAMED_PAGES))))
+        if not entries.isEmpty():
+            store.in_turn(_STREAM_STEP, partial(_merge_entries, entries, max_items, scratch))
+
+
+def _merge_entries(entries: DataFrame, cap: int, scratch: Scratch, step: Step) -> None:
+    new_items = items_of(entries).where("post_id IS NOT NULL").withColumn("shard", F.expr(_SHARD))
+    new_pages = pages_of(entries).drop("source")
+    concurrently(
+        step.store.spark,
+        lambda: step.merge(POSTS, _replayed_posts(new_items, new_pages, cap, scratch, step)),
+        lambda: step.append(STREAMED_ITEMS, new_items.orderBy("shard", "post_id", *PAGE_KEY)),
+        lambda: step.append(STREAMED_PAGES, new_pages),
+        lambda: step.append(QUARANTINE, quarantined_entries(entries)),
+    )
+
+
+def _replayed_posts(new_items: DataFrame, new_pages: DataFrame, cap: int, scratch: Scratch, step: Step) -> DataFrame:
+    """The row and the `change` of every post whose history the new pages alter."""
+    store = step.store
+    settled = max((number for number, name in store.changing_steps(POSTS).items() if name != _STREAM_STEP), default=0)
+    earlier, touched = store.appended(STREAMED_ITEMS, after=settled), new_items.select("post_id")
+    if (cuts := _new_cuts(new_pages, cap, scratch, step)) is not None:
         # A late page can push the items of later pages beyond the cap, which takes back what they did.
-        admitted = numbered_items(entries, cap).drop("item_no")
-        shifted = overlong.join(new.select("fetch_id").distinct(), "fetch_id", "left_semi")
-        formerly_admitted = numbered_items(earlier, cap).join(shifted, "fetch_id", "left_semi")
-        touched = touched.union(formerly_admitted.select("post_id"))
-
-    ids = scratch.materialize(touched.dropna().distinct())
-    lookup = broadcast_if_small(ids)
-    history = scratch.materialize(admitted.join(lookup, "post_id", "left_semi"))
-    timeline = post_timeline(history, posts.join(lookup, "post_id", "left_semi"))
+        pushed_out = _admitted(earlier, store.read(FETCH_CUTS)).join(cuts, "fetch_id").where(f"NOT {_IS_BEFORE_CUT}")
+        touched = touched.union(pushed_out.select("post_id"))
+
+    ids = scratch.materialize(touched.distinct())
+    n_ids, shards = ids.agg(F.count("*"), F.collect_set(F.expr(_SHARD))).first()
+    lookup = broadcast_if_small(ids, n_ids)
+    in_reach = earlier.where(f"shard IN ({', '.join(map(str, [-1, *shards]))})").join(lookup, "post_id", "left_semi")
+    history = scratch.materialize(_admitted(in_reach.unionByName(new_items), step.read(FETCH_CUTS)).drop("shard"))
+    timeline = post_timeline(history, store.read(POSTS, before=settled + 1).join(lookup, "post_id", "left_semi"))
     replayed = final_posts(timeline).selectExpr("* EXCEPT (change)", "true AS remains")
     return ids.join(replayed, "post_id", "left").selectExpr(
         "* EXCEPT (remains)", "if(remains, 'update', 'delete') AS change"
     )
 
 
+def _new_cuts(new_pages: DataFrame, cap: int, scratch: Scratch, step: Step) -> DataFrame | None:
+    """Record where the cap now cuts the fetches that the new pages belong to. No other fetch is looked at."""
+    fetches = broadcast_if_small(new_pages.select("fetch_id").distinct())
+    pages = scratch.materialize(step.store.read(STREAMED_PAGES).join(fetches, "fetch_id", "left_semi").union(new_pages))
+    overlong = pages.groupBy("fetch_id").agg(F.sum("n_items").alias("n_items")).where(F.col("n_items") > cap)
+    if overlong.isEmpty():
+        return None
+    return step.upsert(FETCH_CUTS, fetch_cuts(pages.join(overlong, "fetch_id", "left_semi"), cap)).rows.drop("change")
+
+
+def _admitted(items: DataFrame, cuts: DataFrame) -> DataFrame:
+    joined = items.join(broadcast_if_small(cuts), "fetch_id", "left")
+    return joined.where(f"cut_pos IS NULL OR {_IS_BEFORE_CUT}").drop("cut_page_no", "cut_pos")
+
+
 def _run_day(
     store: Store, pages: DataFrame, day: date, detector: LanguageDetector, rules: CleaningRules, max_items: int
 ) -> None:

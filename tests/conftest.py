@@ -40,17 +40,17 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def small_snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _given_snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def awkward_snapshot(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
+def _given_snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

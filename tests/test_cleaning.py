@@ -5,9 +5,11 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from postlens.models.language import LanguageDetector, cross_validate, learn_profile
-from postlens.plans.clean import CleaningRules, clean_job, learn_languages
+from postlens.models.language import LanguageDetector, cross_validate, learn_profile, profile_counts
+from postlens.plans.clean import CleaningRules, clean_job, language_detector, learn_languages
+from postlens.plans.setup import load_tables
 from postlens.queries import cleaning, cleaning_sql, feeds_sql, streams
+from postlens.queries.inputs import read_table
 from postlens.sources.tables import DOCUMENTS, LANGUAGE_PROFILE, POSTS, POSTS_CLEAN
 from tests.helpers import (
     NOW,
@@ -53,13 +55,26 @@ def test_each_run_admits_the_oldest_waiting_copy_unless_told_not_to(store, refus
     assert [list(by_post(clean_job(store, NOW, rules).rows)) for _ in admitted] == admitted
 
 
-def test_a_detector_is_saved_once_and_only_when_it_has_seen_both_languages(store):
+def test_each_language_is_learned_and_saved_once_it_has_a_label(store):
     texts = {"a": ENGLISH, "b": FRENCH, "c": f"{ENGLISH}!", "d": f"{FRENCH}!"}
     history = []
     for post_id, text in texts.items():
         added = clean_job(fill(store, {POSTS: posts(**{post_id: text})}), NOW)
         history.append((added.rows.first().lang_detected, len(store.versions(LANGUAGE_PROFILE))))
-    assert history == [("en", 0), ("fr", 0), ("en", 1), ("fr", 1)]
+    assert history == [("en", 0), ("fr", 1), ("en", 2), ("fr", 2)]
+
+
+@pytest.mark.parametrize("labelled", MARKERS)
+def test_a_store_with_one_labelled_language_still_tells_the_two_apart(spark, store, medium_snapshot, labelled):
+    clean = read_table(spark, medium_snapshot, POSTS_CLEAN)
+    load_tables(store, {POSTS_CLEAN: clean.where(clean.lang_detected == labelled)})
+    found = clean.where("text_clean <> ''").select("text_clean", language_detector(store).detect("text_clean"))
+    assert store.read(LANGUAGE_PROFILE).select("lang").distinct().collect() == [(labelled,)]
+    agreements = []
+    for text, language in found.collect():
+        lead = sum((word in MARKERS["en"]) - (word in MARKERS["fr"]) for word in text.split(" "))
+        agreements += [language == ("en" if lead > 0 else "fr")] * (abs(lead) >= 2)
+    assert sum(agreements) >= 0.95 * len(agreements) > 0
 
 
 def test_a_third_candidate_lets_its_language_be_refused(spark, store):
@@ -121,7 +136,8 @@ def test_the_detector_follows_the_marker_words(spark, request, kind):
 
 
 def test_the_detector_reads_whole_texts_of_any_length(spark):
-    detector = LanguageDetector.from_table(learn_profile(examples(spark, en=ENGLISH, fr=FRENCH)))
+    counts = profile_counts(learn_profile(examples(spark, en=ENGLISH, fr=FRENCH)), ["en", "fr"])
+    detector = LanguageDetector.from_counts(["en", "fr"], counts)
     texts = [None, "", "雨", "the", f"{ENGLISH} " * 5000 + f"{FRENCH} " * 10_000, "les", f"{ENGLISH} " * 10_000]
     rows = spark.createDataFrame(pa.table({"text": texts})).coalesce(1)
     assert rows.select(detector.detect("text")).toArrow()[0].to_pylist() == [None, None, None, "en", "fr", "fr", "en"]

@@ -1,5 +1,7 @@
 """The CSV run log, vector files and the SQL database. All log lines and rows are made up for the tests."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,13 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postlens.plans.reports import EnergyReport
+from postlens.plans.retention import retention_job
 from postlens.plans.sync import pull_tables, push_batches, sync_totals
 from postlens.plans.upserts import upsert_clusters
 from postlens.queries.inputs import read_table
 from postlens.sources.database import DERBY_TYPES, Database
-from postlens.sources.tables import POST_CLUSTERS, POST_TABLES, POST_VECTORS, POSTS, SchemaMismatch
+from postlens.sources.run_log import read_run_log, stream_run_log
+from postlens.sources.tables import DAILY_ENERGY, POST_CLUSTERS, POST_TABLES, POST_VECTORS, POSTS, SchemaMismatch
 from postlens.sources.vector_files import export_vectors, import_vectors, read_vector_texts
-from tests.helpers import NOW, assert_same_rows, by_post, frame, records, vector
+from postlens.streaming.totals import daily_energy_stream
+from tests.helpers import NOW, ago, assert_same_rows, by_post, frame, records, session_options, vector
 
 
 def test_log_files_are_read_by_their_own_headers(spark, tmp_path):
@@ -33,6 +38,24 @@ def test_log_files_are_read_by_their_own_headers(spark, tmp_path):
     assert (bare.components().count(), bare.series().count(), bare.detail().count()) == (0, 0, 1)
 
 
+def test_a_large_log_is_scanned_once_by_several_tasks(spark, tmp_path, capsys):
+    (tmp_path / "log.csv").write_text("project_name,duration,emissions,energy_consumed\n" + "ml,60,0,1\n" * 20_000)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        lines = read_run_log(spark, str(tmp_path))
+        lines.explain()
+        per_task = lines.where("project_name = 'ml'").groupBy(F.spark_partition_id()).count().collect()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert len(per_task) == 4 and sum(row["count"] for row in per_task) == lines.count() == 20_000
+
+
+def test_the_log_stream_takes_extra_and_absent_columns(spark, store, tmp_path):
+    header = ["energy_consumed", "region", "timestamp", "project_name", "duration", "emissions"]
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "runs.csv").write_text(",".join(header) + "\n2,north,2024-01-30T07:00:00,ml,60,0.5\n")
+    daily_energy_stream(store, stream_run_log(spark, str(tmp_path / "log"), header), str(tmp_path / "progress"))
+    assert store.read(DAILY_ENERGY).collect() == [("ml", date(2024, 1, 30), 1, 2, 500)]
+
+
 @pytest.mark.parametrize("content", [None, "", "project_name,duration,emissions,energy_consumed\n"])
 def test_a_missing_or_empty_log_gives_no_report(spark, tmp_path, content):
     if content is not None:
@@ -113,3 +136,12 @@ def test_only_what_was_written_since_the_last_sync_is_pushed(spark, store, datab
         push_batches(store, database)
     assert by_post(database.read(POST_CLUSTERS), "cluster_id") == {"a": 1, "b": 2, "c": 3}
     assert sync_totals(store).where("n_pulled > 0").collect() == [("post_clusters", 2, 3)]
+
+
+def test_deletes_reach_the_database(spark, store, database):
+    posts = [{"post_id": "old", "created_at": ago(days=99)}, {"post_id": "new", "created_at": NOW}]
+    database.insert(POSTS, frame(spark, POSTS, posts))
+    pull_tables(store, database)
+    retention_job(store, NOW)
+    push_batches(store, database)
+    assert list(by_post(database.read(POSTS))) == ["new"]

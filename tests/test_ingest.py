@@ -2,16 +2,21 @@
 
 import json
 import random
+import threading
+from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from postlens.operators import ordered
 from postlens.operators.feeds import feed_entries, items_of, search_feed
-from postlens.plans.ingest import ingest_job
+from postlens.plans.ingest import CategoryRun, ingest_job, parallel_ingest_job
 from postlens.queries import feeds, feeds_sql
 from postlens.sources.pages import land_pages, read_pages, stream_pages
+from postlens.sources.store import Step
 from postlens.sources.tables import FEED_PAGES, INGEST_LOG, POSTS, POSTS_CLEAN, QUARANTINE
+from postlens.streaming import ingest as stream
 from postlens.streaming.ingest import ingest_and_clean_stream, ingest_stream, merge_pages
 from tests.helpers import (
     NOW,
@@ -95,6 +100,45 @@ def test_what_cannot_be_ingested_is_quarantined(spark, store, tmp_path):
     assert json.loads(held["missing_uri", 0])["text_raw"] == "no id"
 
 
+def test_a_body_cannot_close_the_frame_that_it_is_parsed_in(store):
+    endings = ['],"x":[1', '],"closed":true} junk', '],"values":[{}', ',{"cursor":"mark"}]}', "]}", ",", ",{}"]
+    bodies = ['{"posts":[{"uri":"u"}]}' + ending for ending in endings] + ['{"posts":[{"uri":"u"}']
+    run = ingest(store, *[page("f", number, body) for number, body in enumerate(bodies)])
+    assert run.count == 0 and sorted(row["body"] for row in records(store.read(QUARANTINE))) == sorted(bodies)
+
+
+def test_categories_ingest_side_by_side_and_fail_alone(spark, store):
+    names, all_started, calls = ["a", "b", "c"], threading.Barrier(3, timeout=60), Counter()
+    pages = frame(spark, FEED_PAGES, [page(n, 0, [item("shared", n, n), item(n)], category=n) for n in names])
+
+    def flaky(*arguments, category, **options):
+        calls[category] += 1
+        if calls[category] == 1:
+            all_started.wait()
+        if calls[category] <= {"a": 1, "b": 0, "c": 2}[category]:
+            raise Stop
+        return ingest_job(*arguments, category=category, **options)
+
+    with pytest.raises(Stop):
+        parallel_ingest_job(store, pages, NOW, retries=1, ingest=flaky)
+    assert by_post(store.read(POSTS)).keys() == {"shared", "a", "b"}
+    assert parallel_ingest_job(store, pages, NOW, ingest=flaky) == [CategoryRun("c", 1, 2, 1, 1)]
+    assert by_post(store.read(POSTS), "text_raw")["shared"] == "c" and calls == {"a": 2, "b": 1, "c": 3}
+
+
+def test_the_parallel_ingest_equals_the_serial_one_where_order_is_fixed(spark, small_snapshot):
+    found = by_post(feeds.parallel_ingest_job(spark, small_snapshot))
+    delivered = f"""SELECT post_id, count(DISTINCT category)::INT AS n_categories, list(cid) AS cids
+        FROM ({feeds_sql.FEED_ITEMS}) JOIN feed_pages USING (fetch_id, page_no) GROUP BY post_id"""
+    expected = f"""SELECT *, post_id NOT IN (SELECT post_id FROM posts) AS is_new
+        FROM ({feeds_sql.INGESTED_POSTS}) LEFT JOIN ({delivered}) USING (post_id)"""
+    for wanted in run_sql(expected, small_snapshot).to_pylist():
+        row, cids = found.pop(wanted["post_id"]), wanted.pop("cids")
+        assert (row["n_categories"], row["is_new"]) == (wanted.pop("n_categories") or 0, wanted["is_new"])
+        assert row.items() >= wanted.items() if row["n_categories"] < 2 else row["cid"] in [wanted["cid"], *cids]
+    assert not found
+
+
 def test_a_failed_ingest_leaves_the_table_as_it_was(store):
     fill(store, {POSTS: [{"post_id": "a", "cid": "a"}]})
     with pytest.raises(Stop), failing_on(INGEST_LOG):
@@ -122,6 +166,18 @@ def test_viral_posts_are_merged_exactly_although_they_are_sliced(spark, tmp_path
     assert_same_rows(query(spark, snapshot).toArrow(), run_sql(sql, snapshot))
 
 
+def test_the_merge_and_the_counts_share_one_timeline(store):
+    plans, write = [], Step._write
+
+    def explain_and_write(step, table, kind, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(step, table, kind, rows)
+
+    with mock.patch.object(Step, "_write", explain_and_write):
+        assert ingest(store, page("f", 0, [item("a"), item("a", "b")])).count == 1
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_a_late_page_takes_back_what_it_pushes_beyond_the_cap(spark, store):
     fill(store, {POSTS: [{"post_id": "stored", "cid": "a", "fetched_at": ago(days=3)}]})
     original = by_post(store.read(POSTS))["stored"]
@@ -133,6 +189,27 @@ def test_a_late_page_takes_back_what_it_pushes_beyond_the_cap(spark, store):
     assert (set(posts), posts["stored"]) == ({"stored", "x", "y"}, original)
 
 
+def test_an_old_overlong_fetch_stays_cut_without_being_numbered_again(spark, store):
+    def deliver(*pages):
+        with mock.patch.object(stream, "fetch_cuts", wraps=stream.fetch_cuts) as numbering:
+            merge_pages(store, frame(spark, FEED_PAGES, list(pages)), max_items=2)
+        return numbering.call_count
+
+    assert deliver(page("long", 0, [item("a"), item("b"), item("p", "cut", "never read")])) == 1
+    assert deliver(page("short", 0, [item("p", "cut", "read")])) == 0
+    assert by_post(store.read(POSTS), "text_raw")["p"] == "read"
+
+
+def test_the_stream_builds_on_what_another_job_wrote(spark, store):
+    merge_pages(store, frame(spark, FEED_PAGES, [page("f", 0, [item("other")])]))
+    ingest(store, page("g", 0, [item("p", author={"handle": "first"})]))
+    store.compact(POSTS)
+    for fetch_id, cid in (("h", "a"), ("i", "b")):
+        merge_pages(store, frame(spark, FEED_PAGES, [page(fetch_id, 0, [item("p", cid, author={"handle": "later"})])]))
+        stored = by_post(store.read(POSTS))
+        assert (set(stored), stored["p"]["profile_name"], stored["p"]["cid"]) == ({"other", "p"}, "first", cid)
+
+
 def test_the_ingest_stream_survives_a_failure_and_pages_that_land_again(spark, store, tmp_path):
     def deliver(*pages):
         land_pages(frame(spark, FEED_PAGES, list(pages)), str(tmp_path / "pages"))

@@ -9,6 +9,8 @@ from postlens import placement
 from postlens.operators.explorer import PostFilter
 from postlens.operators.topics import author_reach
 from postlens.plans.reports import explore, topic_report
+from postlens.plans.setup import copy_tables
+from postlens.plans.upserts import upsert_clean_posts
 from postlens.queries import (
     cleaning,
     corpus,
@@ -20,6 +22,7 @@ from postlens.queries import (
     explorer_sql,
     feeds,
 )
+from postlens.sources.store import Store
 from postlens.sources.tables import HOURLY_VOLUME, POST_CLUSTERS, POST_CREDIBILITY, POST_SENTIMENT, POSTS, POSTS_CLEAN
 from postlens.streaming.running import land_rows, stream_table
 from postlens.streaming.totals import hourly_volume_stream
@@ -61,6 +64,37 @@ def test_filters(explorable):
     assert found(days_back=None, keyword=" St_rm ") == ["untimed", "future"]
     assert found(days_back=None, keyword="st%m") == ["untimed", "future", "just_before"]
     assert found(keyword="k\\s") == found(sentiments=["negative"]) == found(max_credibility=0.3) == ["midnight"]
+    assert found(cluster_id=-1, max_credibility=1.0) == ["future", "just_after", "midnight"]
+
+
+def test_a_cut_in_time_before_the_top_k_changes_nothing(explorable, monkeypatch):
+    monkeypatch.setattr(placement, "_MAX_GATHERED_ROWS", 0)
+    ranks = by_post(explore(explorable, PostFilter(days_back=None, limit=3), NOW), "rank")
+    assert ranks == {"untimed": 1, "future": 2, "just_after": 3}
+
+
+@pytest.mark.parametrize("n_buckets", [0, 2])
+def test_a_compacted_store_is_read_by_day(spark, explorable, tmp_path, n_buckets):
+    root = str(tmp_path / "by day")
+    store = Store.bucketed(spark, root, n_buckets) if n_buckets else Store(spark, root)
+    copy_tables(store, explorable.root)
+    store.compact(POSTS_CLEAN)
+    upsert_clean_posts(store, spark.sql("SELECT 'future' AS post_id, 'edited' AS text_clean"), NOW)
+    assert by_post(store.read(POSTS_CLEAN), "created_at") == by_post(explorable.read(POSTS_CLEAN), "created_at")
+
+    # The files of the day before the period are deliberately corrupted, so a query that opened them would fail.
+    assert (earlier := list(tmp_path.glob("by day/posts_clean/*/kind=compacted/created_day=19745/*.parquet")))
+    for path in earlier:
+        path.write_bytes(b"x" * path.stat().st_size)
+    found = by_post(explore(store, PostFilter(), NOW), "text_clean")
+    assert found == {"future": "edited", "just_after": "", "midnight": "back\\slash"}
+
+
+def test_the_report_counts_every_language(store):
+    languages = ["de", "de", "en", None]
+    posts = [{"post_id": str(n), "text_clean": "", "lang_detected": lang} for n, lang in enumerate(languages)]
+    fill(store, {POSTS_CLEAN: posts, POST_CLUSTERS: [{"post_id": str(n), "cluster_id": 0} for n in range(4)]})
+    assert topic_report(store, PostFilter(days_back=None), NOW).first().languages == {"de": 2, "en": 1}
 
 
 def test_a_report_without_a_limit_or_a_vocabulary_still_has_its_examples(explorable):

@@ -4,15 +4,20 @@ import math
 
 import numpy as np
 import pytest
+from onnxruntime import InferenceSession
+from tokenizers import Tokenizer
 
+from postlens import placement
+from postlens.models.linear import train_weights
 from postlens.models.network import NetworkClassifier
 from postlens.models.scoring import CREDIBILITY, SENTIMENT
 from postlens.plans.score import score_job, train_classifier
-from postlens.queries import scores
+from postlens.queries import scores, scores_sql, streams_sql
+from postlens.sources.scratch import Scratch
 from postlens.sources.tables import POST_CREDIBILITY, POST_SENTIMENT, POSTS_CLEAN, SCORER_WEIGHTS
 from postlens.streaming.enrich import score_stream
 from postlens.streaming.running import land_rows, stream_table
-from tests.helpers import NOW, ago, by_post, failing_on, fill, frame, records, run_sql
+from tests.helpers import NOW, ago, assert_same_rows, by_post, failing_on, fill, frame, records, run_sql
 
 
 def weight(token, **classes):
@@ -83,6 +88,35 @@ def test_a_trained_model_ignores_held_out_labels_and_serves_the_job(store):
     assert not store.exists(SENTIMENT.weights)
 
 
+def test_every_token_gets_a_weight(spark):
+    examples = spark.range(250_000).selectExpr("concat('t', id) AS text", "if(id < 50000, 'fake', 'real') AS label")
+    weights = train_weights(examples, CREDIBILITY.classes, Scratch(spark))
+    assert weights.selectExpr("count(*)", "count_if(w_fake > w_real)").first() == (250_000, 50_000)
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, awkward_snapshot, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(placement, "HOT_KEYS", 2)
+    expected = run_sql(scores_sql.NEW_SENTIMENT, awkward_snapshot)
+    assert_same_rows(scores.sentiment_job(spark, awkward_snapshot).toArrow(), expected)
+
+
+def test_batched_networks_score_as_they_do_one_text_at_a_time(spark, medium_snapshot):
+    found = records(scores.pretrained_network_scores(spark, medium_snapshot))
+    waiting = run_sql(f"SELECT kind, post_id FROM ({streams_sql.NEW_SCORES})", medium_snapshot).to_pylist()
+    assert sorted((row["kind"], row["post_id"]) for row in found) == sorted(tuple(row.values()) for row in waiting)
+    inputs = {row["post_id"]: row for row in run_sql(scores_sql.SCORER_INPUTS, medium_snapshot).to_pylist()}
+    for saved in run_sql("FROM scorer_networks", medium_snapshot).to_pylist():
+        tokenizer, network = Tokenizer.from_buffer(saved["tokenizer"]), InferenceSession(saved["network"])
+        for row in (row for row in found if row["kind"] == saved["kind"]):
+            *ids, end_mark = tokenizer.encode(inputs[row["post_id"]][f"{row['kind']}_input"]).ids
+            ids = np.array([[*ids[:511], end_mark]])
+            odds = np.exp(network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0])
+            score = (odds.max() if row["kind"] == "sentiment" else odds[1]) / odds.sum()
+            assert row["label"] == saved["labels"][odds.argmax()].lower()
+            assert row["score"] == pytest.approx(score, abs=1e-5)
+
+
 def held_out_labels(snapshot, table):
     sql = f"""SELECT post_id, label FROM posts_clean JOIN {table} USING (post_id)
         WHERE text_raw <> '' AND created_at >= TIMESTAMPTZ '2024-01-24 00:00:00+00'"""

@@ -1,5 +1,6 @@
 """The store, its schemas, and the upserts into it."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,17 +10,23 @@ from pyspark.errors import PySparkException
 from postlens.models.scoring import SENTIMENT
 from postlens.operators.audit import integrity_audit
 from postlens.plans import upserts
+from postlens.plans.daily import run_stages
+from postlens.plans.retention import retention_job
 from postlens.plans.setup import create_tables, load_tables
+from postlens.sources import files
+from postlens.sources.publishing import WriteConflict
 from postlens.sources.scratch import shared_folder, temporary_scratch
+from postlens.sources.store import Store
 from postlens.sources.tables import (
     POST_CLUSTERS,
     POST_SENTIMENT,
     POST_TABLES,
     POST_VECTORS,
+    POSTS,
     POSTS_CLEAN,
     SchemaMismatch,
 )
-from tests.helpers import NOW, Stop, by_post, failing_on, fill, frame, records, vector
+from tests.helpers import NOW, Stop, ago, by_post, failing_on, fill, frame, records, vector
 
 
 def assignments(**clusters: int) -> list[dict]:
@@ -63,6 +70,56 @@ def test_a_step_is_hidden_until_it_finishes_and_for_good_if_it_fails(spark, stor
     assert stored_clusters(store) == {"a": 1, "c": 3}
 
 
+def test_the_second_of_two_writers_fails_or_starts_over(spark, store):
+    rival, seen = Store(spark, store.root), []
+
+    def add_if_absent(step):
+        seen.append(stored_clusters(store))
+        if len(seen) < 3:
+            upserts.upsert_clusters(rival, frame(spark, POST_CLUSTERS, assignments(a=len(seen))), NOW)
+        return step.append(POST_CLUSTERS, frame(spark, POST_CLUSTERS, assignments(b=len(seen))))
+
+    with pytest.raises(WriteConflict, match="post_clusters"), store.step("loses") as step:
+        add_if_absent(step)
+    store.in_turn("starts over", add_if_absent)
+    assert [*seen, stored_clusters(store)] == [{}, {"a": 1}, {"a": 2}, {"a": 2, "b": 3}]
+
+
+def test_only_a_fresh_notice_of_another_process_stops_a_writer(spark, store):
+    files.touch(spark, f"{store.root}/_publishing/{int(time.time()) - 3600}-dead/post_clusters")
+    fill(store, {POST_CLUSTERS: assignments(a=1)})
+    files.touch(spark, f"{store.root}/_publishing/{int(time.time()) + 600}-alive/post_clusters")
+    with pytest.raises(WriteConflict, match="is publishing"):
+        fill(store, {POST_CLUSTERS: assignments(a=2)})
+    assert stored_clusters(store) == {"a": 1}
+
+
+def test_retention_is_all_or_nothing_and_then_has_nothing_to_do(store):
+    times = {"old": (ago(days=30, microseconds=1), NOW), "edge": (ago(days=30), None), "fetched": (None, ago(days=31))}
+    posts = [{"post_id": name, "created_at": made, "fetched_at": fetched} for name, (made, fetched) in times.items()]
+    vectors = [{"post_id": name, "embedding": vector(1)} for name in ("old", "edge", "orphan")]
+    clusters = assignments(old=1, edge=2, orphan=3)
+    fill(store, {POSTS: posts, POSTS_CLEAN: posts, POST_VECTORS: vectors, POST_CLUSTERS: clusters})
+    with pytest.raises(Stop), failing_on(POST_CLUSTERS):
+        retention_job(store, NOW)
+    assert store.read(POSTS).count() == store.read(POST_VECTORS).count() == 3
+
+    assert list(retention_job(store, NOW).values()) == [2, 2, 2, 2, 0, 0]
+    assert by_post(store.read(POST_VECTORS), "embedding") == {"edge": vector(1)}
+    assert stored_clusters(store) == {"edge": 2}
+    assert not any(retention_job(store, NOW).values())
+
+
+def test_a_run_compacts_the_tables_that_have_become_slow_to_read(spark, store, monkeypatch):
+    fill(store, {POST_CLUSTERS: assignments(a=1, b=1)})
+    upserts.upsert_clusters(store, frame(spark, POST_CLUSTERS, assignments(a=2, b=2)), NOW)
+    assert not store.needs_compaction(POST_CLUSTERS)
+    monkeypatch.setattr("postlens.sources.store.MAX_BROADCAST_ROWS", 1)
+    run_stages(store, NOW, stages=[])
+    assert list(store.finished_steps().values())[-1] == "compact post_clusters"
+    assert stored_clusters(store) == {"a": 2, "b": 2} and not store.needs_compaction(POST_CLUSTERS)
+
+
 def test_tables_are_loaded_all_or_none(store):
     with pytest.raises(Stop), failing_on(POST_VECTORS):
         fill(store, {POST_CLUSTERS: assignments(a=1), POST_VECTORS: [{"post_id": "a"}]})
