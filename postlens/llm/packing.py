@@ -34,19 +34,19 @@ class Packing:
     pieces: DataFrame
     places: DataFrame
 
-    def placed_pieces(self, content: Column | str = "ids") -> DataFrame:
+    def placed_pieces(self, *content: Column | str) -> DataFrame:
         """Each piece's `doc_id`, `piece`, `start`, `length`, `content`, `sequence_id` and `offset`.
 
         `content` is computed before the join, from the piece's `ids`: little-endian unsigned 32-bit integers.
         """
-        pieces = self.pieces.select("piece_key", "doc_id", "piece", "start", "length", content)
+        pieces = self.pieces.select("piece_key", "doc_id", "piece", "start", "length", *content)
         return pieces.join(self.places, "piece_key").drop("piece_key")
 
     def sequences(self) -> DataFrame:
         """Each sequence's `sequence_id`, its `ids` without padding, and its pieces' `doc_ids` and `offsets`."""
         parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
         return (
-            self.placed_pieces()
+            self.placed_pieces("ids")
             .groupBy("sequence_id")
             .agg(parts)
             .select(

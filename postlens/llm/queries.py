@@ -40,10 +40,11 @@ def quality_model(documents: DataFrame, folder: str) -> QualityModel:
     return fit_quality_model(documents, read_table(documents.sparkSession, folder, "labels").where(f"NOT {HELD_OUT}"))
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
+def packed_pieces(documents: DataFrame, with_ids: bool = False) -> DataFrame:
     """Where each piece of `documents` lies in sequences of 2,048 word-level tokens, with a checksum of its ids."""
     packing = pack_documents(documents, Vocabulary.load("word_bpe_49k.json", end_id=0))
-    return packing.placed_pieces(F.crc32("ids").alias("ids_crc32"))
+    placed = packing.placed_pieces(F.crc32("ids").alias("ids_crc32"), "ids")
+    return placed.selectExpr("* EXCEPT (ids)", "ids") if with_ids else placed.drop("ids")
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,12 @@ A task reports its file in rows that Spark commits as the folder's manifest. Rea
 lost or duplicated attempt leaves behind is never read.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +42,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def task_file(uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """The URI and stream of a new file that belongs to this attempt of the running task alone."""
     name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid4().hex[:12]}{suffix}"
-    system, folder = fs.FileSystem.from_uri(uri)
+    system, folder = files.in_task(uri)
     system.create_dir(folder)
     with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
         yield f"{uri}/{name}", stream
@@ -51,8 +50,8 @@ def task_file(uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
 
 def read_range(uri: str, offset: int, n_bytes: int) -> pa.Buffer:
     """Part of a file. A mounted file is mapped, so that only the pages that are touched get read."""
-    system, path = fs.FileSystem.from_uri(uri)
-    open_file: Callable = pa.memory_map if urlsplit(uri).scheme == "file" else system.open_input_file
+    system, path = files.in_task(uri)
+    open_file = pa.memory_map if urlsplit(uri).scheme == "file" else system.open_input_file
     with open_file(path) as source:
         source.seek(offset)
         data = source.read_buffer(n_bytes)

@@ -68,7 +68,7 @@ def test_odd_rows_survive_packing_in_several_pools(spark):
     table = documents(spark, rows, length="l", piece_key="k", offset="o")
     packing = pack_documents(table, Vocabulary.load(NAME, 0), capacity=64, pieces_per_pool=30)
 
-    pieces = packing.placed_pieces().collect()
+    pieces = packing.placed_pieces("ids").collect()
     assert Counter((*piece[:4], zlib.crc32(piece.ids)) for piece in pieces) == expected_pieces(rows, 64)
     assert {row.sequence_id: (row.ids, row.doc_ids) for row in packing.sequences().collect()} == {
         name: (b"".join(piece.ids for piece in members), [piece.doc_id for piece in members])
