@@ -5,13 +5,14 @@ documents, whose vectors are broadcast. Scoring is then one scan in which each b
 of those vectors, so the neighbours are exact.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import SEED
@@ -24,9 +25,12 @@ from postlens.models.sparse import SparseRows
 from postlens.placement import broadcast_if_small, spread
 from postlens.sources.scratch import temporary_scratch
 
+log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 16_384
 RANK = 48
 NEIGHBOURS = 15
+SHARPNESS = 8  # A vote weighs its cosine to this power, so a rare kind of junk is not outvoted by far-off examples.
 MIN_SCORE = 0.7
 
 _SPARE_AXES = 16
@@ -55,7 +59,10 @@ class QualityModel:
         return spread(documents).withColumn("score", self._scorer(documents, neighbours))
 
     def accepted(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows that score at least `min_score`, with their columns as they were."""
+        """The rows that score at least `min_score`, with their columns as they were. Without examples, all rows."""
+        if not len(self.labels):
+            log.warning("No document has a quality label, so none is rejected.")
+            return documents
         return spread(documents).where(self._scorer(documents, NEIGHBOURS) >= min_score)
 
     def vote(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
@@ -66,12 +73,12 @@ class QualityModel:
             cosines = vectors[first : first + _TEXTS_PER_PRODUCT] @ self.vectors.T
             least = np.partition(cosines, last, axis=1)[:, last, None].clip(min=_LEAST_SIMILARITY)
             text, example = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-            weights = np.bincount(text, cosines[text, example], len(cosines))
-            votes = np.bincount(text, cosines[text, example] * self.labels[example], len(cosines))
-            np.divide(votes, weights, out=scores[first : first + _TEXTS_PER_PRODUCT], where=weights > 0)
+            weights = cosines[text, example].astype(np.float64) ** SHARPNESS
+            in_favour, cast = (np.bincount(text, weights * share, len(cosines)) for share in (self.labels[example], 1))
+            np.divide(in_favour, cast, out=scores[first : first + _TEXTS_PER_PRODUCT], where=cast > 0)
         return scores
 
-    def _scorer(self, documents: DataFrame, neighbours: int):
+    def _scorer(self, documents: DataFrame, neighbours: int) -> Column:
         shared = documents.sparkSession.sparkContext.broadcast((self.idf, self.axes, self.vectors, self.labels))
 
         @F.arrow_udf("double")

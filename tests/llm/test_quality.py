@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.quality import QualityModel, fit_quality_model
+from postlens.llm.quality import SHARPNESS, QualityModel, fit_quality_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 
 LABELS = "doc_id long, quality int"
@@ -24,7 +24,7 @@ def test_the_blocked_vote_equals_a_sort_of_all_examples():
     scores = QualityModel(np.zeros(0), np.zeros(0), examples, labels).vote(texts, neighbours=7)
     for score, cosines in zip(scores, texts @ examples.T, strict=True):
         nearest = np.argsort(cosines)[-7:]
-        assert score == pytest.approx(np.average(labels[nearest], weights=cosines[nearest]))
+        assert score == pytest.approx(np.average(labels[nearest], weights=cosines[nearest] ** SHARPNESS))
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
@@ -45,10 +45,11 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
     assert accepted.columns == table.columns and accepted.count() == sum(row.score >= 0.7 for row in scored)
 
 
-def test_without_labels_every_score_is_a_half(spark):
+def test_without_labels_every_score_is_a_half_and_nothing_is_rejected(spark):
     table = documents(spark, ["some text", None])
     model = fit_quality_model(table, spark.createDataFrame([], LABELS))
     assert [row.score for row in model.with_scores(table).collect()] == [0.5, 0.5]
+    assert model.accepted(table).count() == 2
 
 
 def test_held_out_labels_are_predicted(spark, large_snapshot):
