@@ -13,6 +13,7 @@ from typing import NamedTuple
 GAP_COST = 0.05
 
 _MAX_GAP_EDITS = 10
+_MAX_GAP_WORDS = 1000
 _FRUITLESS_EDITS = 4
 _NOTHING = (float("-inf"), -1)
 
@@ -97,7 +98,7 @@ def align_chain(text: list[int], source: list[int], chain: Sequence[Match], min_
     """
     runs = list(_equal_runs(text, source, chain))
     gap_edits = [
-        edit_distance(text[a.start + a.length : b.start], source[a.source_start + a.length : b.source_start])
+        _gap_edits(text[a.start + a.length : b.start], source[a.source_start + a.length : b.source_start])
         for a, b in pairwise(runs)
     ]
     edits_before = [0, *accumulate(gap_edits)]
@@ -133,6 +134,12 @@ def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _gap_edits(ours: list[int], theirs: list[int]) -> int:
+    """A very long gap counts as wholly different. The chain then breaks there, and both parts extend into it."""
+    longer = max(len(ours), len(theirs))
+    return longer if longer > _MAX_GAP_WORDS else edit_distance(ours, theirs)
+
+
 def _equal_runs(text: list[int], source: list[int], chain: Sequence[Match]) -> Iterator[Match]:
     """The runs of equal words within the matches, without overlaps."""
     reached = source_reached = 0

@@ -64,6 +64,13 @@ def test_alignments_never_claim_too_few_edits(seed):
         assert each.identity >= 0.8 - 1e-9
 
 
+def test_a_chain_breaks_at_a_huge_gap_without_aligning_it():
+    source = list(range(600_000))
+    text = [*source[:100], *range(-599_800, 0), *source[-100:]]
+    found = align_chain(text, source, [Match(10, 10, 50), Match(599_920, 599_920, 50)], min_identity=0.8)
+    assert [(each.start, each.stop, each.edits) for each in found] == [(0, 100, 0), (599_900, 600_000, 0)]
+
+
 @given(FEW_WORDS, FEW_WORDS, st.lists(st.integers(0, 3), min_size=16, max_size=16))
 def test_texts_that_share_a_window_share_a_seed(before, after, shared):
     texts = [" ".join(map(str, words)) for words in (before + shared, [], shared + after)]
