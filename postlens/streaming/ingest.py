@@ -21,7 +21,7 @@ from postlens.sources.store import Step, Store
 from postlens.sources.tables import FETCH_CUTS, INGESTED_PAGES, POSTS, QUARANTINE, STREAMED_ITEMS, STREAMED_PAGES
 from postlens.streaming.running import catch_up_by_batch
 
-_STREAM_STEP = "stream ingest"
+_STREAM_STEP = "stream pages"
 # Items are stored in the order of this hash, so that a replay skips the row groups that hold none of its posts.
 _SHARD = "int(pmod(xxhash64(post_id), 1024))"
 _IS_BEFORE_CUT = "(page_no < cut_page_no OR page_no = cut_page_no AND pos < cut_pos)"
