@@ -4,34 +4,50 @@ Most of a corpus is words that have been seen before. Where a tokenizer never me
 are cut there, and only the distinct fragments that a worker does not remember go to the library.
 """
 
+import codecs
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from postlens.llm.batches import offsets_of, per_worker, ranges, raw_bytes, text_slices, to_binaries
+from postlens.llm.words import leading_bytes, mixed
 
 TOKEN = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
-_FRAGMENTS_AT_ONCE = 4096
-_REMEMBERED_FRAGMENTS = 600_000
+_FRAGMENTS_AT_ONCE = 1 << 16
+_WORDS_PER_LINE = 200
+_SLOT_BITS = 22
+_POOLED_IDS = 1 << 23
 
-# The pre-tokenizer pattern of word-level BPE vocabularies, and the normalizers that act within a fragment.
+_BYTE_LEVEL, _WORD_LEVEL = "byte level", "word level"
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# The pre-tokenizer pattern and the normalizer of word-level BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+_WORD_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+
+# The letters that BPE vocabularies spell bytes with: a visible one is itself, and the others count up from U+0100.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
 
 class Encoded(NamedTuple):
@@ -67,7 +83,7 @@ class Vocabulary:
 
     def encoder(self, spark: SparkSession) -> Encoder:
         """A function for tasks that encodes batches of `doc_id` and `text`. A null text is empty."""
-        memo = per_worker(spark, lambda: _FragmentMemo(self))
+        memo = per_worker(spark, lambda: FragmentMemo(self))
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
             for batch in batches:
@@ -77,51 +93,102 @@ class Vocabulary:
         return encode
 
 
-class _FragmentMemo:
-    """A tokenizer that remembers the ids of a bounded number of fragments."""
+class FragmentMemo:
+    """A tokenizer with a hash table of fixed size that remembers the ids of short fragments.
+
+    A slot holds a fragment's bytes and length in two words, and where its ids lie in the pool in a third. A new
+    fragment takes its slot from whatever was there.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = vocabulary.plain_specials
-        self._end_id = vocabulary.end_id
-        self._may_cut = _keeps_words_apart(json.loads(vocabulary.definition))
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer, self._end_id = _FragmentTokenizer(vocabulary), vocabulary.end_id
+        self._table = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+        self._pool, self._n_pooled = np.zeros(_POOLED_IDS, TOKEN), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
+        if self._tokenizer.family:
             is_cut[1 : len(data) - 1] = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        fragments = to_binaries(data, cuts).dictionary_encode()
-        packed, byte_bounds = raw_bytes(self._ids_of(fragments.dictionary))
-        id_bounds, codes = byte_bounds // TOKEN.itemsize, fragments.indices.to_numpy()
-        lengths = np.diff(id_bounds)[codes]
-        ids = packed.view(TOKEN)[ranges(id_bounds[codes], lengths)]
-        text_bounds = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
+        parts = [cuts[first : first + _FRAGMENTS_AT_ONCE + 1] for first in range(0, len(cuts), _FRAGMENTS_AT_ONCE)]
+        found = [self._ids_of(data[part[0] : part[-1]], part - part[0]) for part in parts]
+        ids, n_ids = map(np.concatenate, zip(*found, strict=True))
+        text_bounds = offsets_of(n_ids)[np.searchsorted(cuts, bounds)]
         return np.insert(ids, text_bounds[1:], self._end_id), text_bounds + np.arange(len(bounds))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_AT_ONCE):
-            places = missing[start : start + _FRAGMENTS_AT_ONCE]
-            for place, ids in zip(places, self._tokenize([fragments[place].decode() for place in places]), strict=True):
-                found[place] = ids
-        room = _REMEMBERED_FRAGMENTS - len(self._known)
-        self._known.update(islice(((fragments[i], found[i]) for i in missing if len(fragments[i]) <= 32), room))
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the fragments between `cuts` end to end, and how many each has."""
+        lengths = np.minimum(np.diff(cuts), 16)
+        low = leading_bytes(data, cuts[:-1], lengths)
+        high = leading_bytes(data, cuts[:-1] + 8, (lengths - 8).clip(0, 7)) | lengths.view(np.uint64) << 56
+        slots = (mixed(low + mixed(high)) >> 64 - _SLOT_BITS).view(np.int64)
+        known_low, known_high, extents = self._table.take(slots, axis=0).T
+        missing = np.flatnonzero((known_low != low) | (known_high != high))
+
+        fragments = to_binaries(data, cuts).take(missing).dictionary_encode()
+        new_ids, starts, n_ids = self._tokenizer.encode(fragments.dictionary.cast(pa.large_string()))
+        if self._n_pooled + len(new_ids) > len(self._pool):
+            self._pool = np.concatenate([self._pool, new_ids])
+        self._pool[self._n_pooled :][: len(new_ids)] = new_ids
+        extents[missing] = (starts + self._n_pooled << 32 | n_ids)[fragments.indices.to_numpy()]
+        self._n_pooled += len(new_ids)
+        short = missing[lengths[missing] < 16]
+        self._table[slots[short]] = np.column_stack([low[short], high[short], extents[short]])
+
+        n_ids = (extents & 0xFFFFFFFF).view(np.int64)
+        ids = self._pool.take(ranges((extents >> 32).view(np.int64), n_ids))
+        if self._n_pooled > _POOLED_IDS:
+            self._table[:], self._n_pooled = 0, 0
+        return ids, n_ids
+
+
+class _FragmentTokenizer:
+    """The library's tokenizer. Plain words skip its regular expressions and go to its BPE model many at a time."""
 
-    def _tokenize(self, texts: list[str]) -> np.ndarray:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = offsets_of(np.fromiter(map(len, lists), np.int64))
-        return to_binaries(np.fromiter(chain.from_iterable(lists), TOKEN), bounds).to_numpy(zero_copy_only=False)
+    def __init__(self, vocabulary: Vocabulary):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.family = _family(json.loads(vocabulary.definition))
+        self._whole = Tokenizer.from_str(vocabulary.definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._whole.encode_special_tokens = vocabulary.plain_specials
+        if self.family:
+            self._model_only = Tokenizer(self._whole.model)
+            self._model_only.pre_tokenizer = WhitespaceSplit()
+            tokens, suffix = self._whole.get_vocab(), self._whole.model.end_of_word_suffix or ""
+            self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+            self._token_bytes[list(tokens.values())] = [len(token.removesuffix(suffix)) for token in tokens]
+
+    def encode(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each fragment where its own start among them and how many they are."""
+        is_plain = np.asarray(pc.match_substring_regex(fragments, _PLAIN_WORD)) & bool(self.family)
+        starts, n_ids = np.zeros((2, len(fragments)), np.int64)
+        ids, bounds = _encode_all(self._whole, fragments.filter(~is_plain).to_pylist())
+        starts[~is_plain], n_ids[~is_plain] = bounds[:-1], np.diff(bounds)
+        if is_plain.any():
+            word_ids, bounds = self._encode_words(*raw_bytes(fragments.filter(is_plain)))
+            starts[is_plain], n_ids[is_plain] = len(ids) + bounds[:-1], np.diff(bounds)
+            ids = np.concatenate([ids, word_ids])
+        return ids, starts, n_ids
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's tokens spell its bytes, so their lengths tell where the ids of the next word begin."""
+        lines = [line.tobytes() for line in np.split(data, bounds[_WORDS_PER_LINE:-1:_WORDS_PER_LINE])]
+        if self.family == _WORD_LEVEL:
+            lines, bounds = [line.decode().lower().encode() for line in lines], bounds - np.arange(len(bounds))
+        space = _BYTE_LETTERS[ord(" ")]
+        between = " " if self.family == _WORD_LEVEL else f" {space}"
+        spelled = [codecs.charmap_decode(line, "strict", _BYTE_LETTERS)[0].replace(space, between) for line in lines]
+        ids, _ = _encode_all(self._model_only, spelled)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+
+
+def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(lists), TOKEN), offsets_of(np.fromiter(map(len, lists), np.int64))
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -141,21 +208,24 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     )
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether this is a byte-level or word-level BPE, for which the `_safe_cuts` change no id."""
-    if not all(_is_bracketed(token) for token in definition["added_tokens"]) or definition["model"].get("dropout"):
-        return False
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+def _family(definition: dict) -> str | None:
+    """Which kind of BPE over bytes this is, if it is one for which the `_safe_cuts` change no id."""
+    model = definition["model"]
+    if model.get("type") != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix"):
+        return None
+    letters = {letter + suffix for letter in _BYTE_LETTERS for suffix in ("", model.get("end_of_word_suffix") or "")}
+    if not letters <= model["vocab"].keys() or not all(map(_is_bracketed, definition["added_tokens"])):
+        return None
+    splitter = definition["pre_tokenizer"] or {}
     match splitter.get("pretokenizers", [splitter]):
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return not normalizers
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}] if not definition["normalizer"]:
+            return _BYTE_LEVEL
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False},
-        ]:
-            return pattern == _WORD_PATTERN and all(step in _LOCAL_NORMALIZERS for step in normalizers)
-    return False
+        ] if pattern == _WORD_PATTERN and definition["normalizer"] == _WORD_NORMALIZER:
+            return _WORD_LEVEL
+    return None
 
 
 def _is_bracketed(token: dict) -> bool:

@@ -25,18 +25,19 @@ class Words(NamedTuple):
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def folded(self) -> np.ndarray:
+        """`data` with A to Z in lower case."""
+        return self.data | (self.data - np.uint8(ord("A")) < 26) * np.uint8(0x20)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, for which A to Z count as lower case."""
-        folded = np.zeros(len(self.data) + 8, np.uint8)
-        folded[:-8] = self.data | (self.data - np.uint8(ord("A")) < 26) * np.uint8(0x20)
-        eight_bytes = np.ndarray(len(self.data), "<u8", folded, strides=(1,))
-        lengths = self.stops - self.starts
-        hashes = mixed(eight_bytes[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+        folded, lengths = self.folded(), self.stops - self.starts
+        hashes = mixed(leading_bytes(folded, self.starts, lengths) - lengths.view(np.uint64) * _ODD)
 
         long = np.flatnonzero(lengths > 8)
         n_further = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, n_further), 8 * ranges(np.ones_like(n_further), n_further)
-        further = eight_bytes[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        further = leading_bytes(folded, self.starts[word] + skipped, lengths[word] - skipped)
         hashes[long] += np.add.reduceat(mixed(further + skipped.view(np.uint64) * _ODD), offsets_of(n_further)[:-1])
         return hashes
 
@@ -58,6 +59,12 @@ def plain_words(texts: pa.Array) -> Words:
     return _runs(data, in_word, bounds)
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first bytes, up to eight, of stretches of `data`, each as one integer. An empty one may lie past the end."""
+    eight_bytes = np.ndarray(len(data) + 8, "<u8", np.concatenate([data, np.zeros(16, np.uint8)]), strides=(1,))
+    return eight_bytes[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+
+
 def gram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of the `n` words from each place that has so many left."""
     if len(word_hashes) < n:
