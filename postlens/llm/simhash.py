@@ -1,22 +1,27 @@
 """Near-duplicate documents by SimHash (Charikar, 2002).
 
-Fingerprints are computed in the JVM in one scan. Documents with the same fingerprint become one node before any
+Fingerprints take one scan and no shuffle. Documents with the same fingerprint become one node before any
 search, so a group of copies costs no more than one document, however large it is.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from postlens.llm.batches import offsets_of, ranges, text_slices
 from postlens.llm.components import connected_components
-from postlens.llm.documents import lower_ascii, one_per_id, texts_of
+from postlens.llm.documents import one_per_id, texts_of
 from postlens.llm.gray_index import PAGE_FINGERPRINTS, near_links
+from postlens.llm.words import spaced_words
 from postlens.placement import broadcast_if_small, join_by_frequency
 from postlens.sources.scratch import Scratch
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_HASH_SEED = 42
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -25,22 +30,12 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     Shingles are runs of words in ASCII lower case, joined by spaces, repeats included. A text with fewer words is
     one shingle, and one that is null or has no word gets the fingerprint 0.
     """
-    words = texts_of(documents).select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_WORD), 0).alias("words"),
-    )
-    shingle = F.expr(f"sequence(0, greatest(size(words) - {shingle_words:d}, 0))")
-    hashes = F.transform(
-        shingle, lambda first: F.xxhash64(F.concat_ws(" ", *(F.get("words", first + i) for i in range(shingle_words))))
-    )
-    shingles = words.select("row", "doc_id", F.explode_outer(F.when(F.size("words") > 0, hashes)).alias("hash"))
-    # Each sum counts two bits, one in its lower and one in its upper half.
-    tallies = [F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {1 << 32 | 1}L)") for bit in range(32)]
-    counted = shingles.groupBy("row", "doc_id").agg(F.count("hash").alias("n"), F.array(*tallies).alias("tallies"))
-    majorities = f"if(2 * (tally & {(1 << 32) - 1}L) > n, 1L, 0L) + if(2 * shiftright(tally, 32) > n, {1 << 32}L, 0L)"
-    bits = f"aggregate(reverse(tallies), 0L, (higher, tally) -> shiftleft(higher, 1) | ({majorities}))"
-    return counted.select("doc_id", F.expr(bits).alias("bits"))
+
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_majorities(*_shingles(texts[rows], shingle_words)) for rows in text_slices(texts)])
+
+    return texts_of(documents).select("doc_id", fingerprint("text").alias("bits"))
 
 
 def near_duplicate_groups(
@@ -75,7 +70,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, page_fi
     named = printed.where("doc_id IS NOT NULL")
     nodes = scratch.materialize(named.groupBy("bits").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")))
     roots = connected_components(near_links(nodes, max_distance, scratch, page_fingerprints), scratch)
-    components = nodes.join(broadcast_if_small(roots), "node", "left")
+    components = nodes.join(roots, "node", "left")
     components = components.select("bits", "n", F.coalesce("root", "node").alias("component_id"))
     members = join_by_frequency(named, components, "bits", "n")
     return members.unionByName(printed.where("doc_id IS NULL"), allowMissingColumns=True).select(
@@ -84,3 +79,25 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, page_fi
         "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
+
+
+def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' shingles end to end, and how many each text has."""
+    words = spaced_words(texts)
+    spaced_lengths, n_words = words.stops - words.starts + 1, np.diff(words.bounds)
+    joined, starts = words.folded().take(ranges(words.starts, spaced_lengths), mode="clip"), offsets_of(spaced_lengths)
+    joined[starts[1:] - 1] = ord(" ")
+
+    n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
+    firsts = ranges(words.bounds[:-1], n_shingles)
+    stops = starts[firsts + np.repeat(np.minimum(n_words, shingle_words), n_shingles)] - 1
+    line, spans = joined.tobytes(), zip(starts[firsts].tolist(), stops.tolist(), strict=True)
+    return np.array([xxh64_intdigest(line[start:stop], _HASH_SEED) for start, stop in spans], np.uint64), n_shingles
+
+
+def _majorities(hashes: np.ndarray, n_hashes: np.ndarray) -> pa.Array:
+    voting = np.flatnonzero(n_hashes)
+    firsts, bits = offsets_of(n_hashes)[voting], np.zeros(len(n_hashes), np.uint64)
+    for bit in range(64):
+        bits[voting] |= (2 * np.add.reduceat(hashes >> bit & 1, firsts) > n_hashes[voting]).astype(np.uint64) << bit
+    return pa.array(bits.view(np.int64))
