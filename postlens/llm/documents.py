@@ -1,7 +1,5 @@
 """The tables that the corpus operators read, and the rule for rows that repeat an id."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +20,9 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return spread(documents.select(F.col("doc_id").cast("long"), text_column().alias("text")))
 
 
-def text_column() -> Column:
-    return F.col("text").cast("string")
-
-
-def lower_ascii(text: Column) -> Column:
-    """A to Z in lower case, and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def text_column(name: str = "text") -> Column:
+    """A text with any bytes that are not UTF-8 replaced by U+FFFD, so that one bad row cannot stop a job."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
