@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import run_starts
+from postlens.llm.batches import run_starts, sorted_distinct
 from postlens.llm.words import gram_hashes, spaced_words
 from postlens.placement import join_by_frequency
 from postlens.sources.scratch import Scratch
@@ -17,7 +17,7 @@ def minimizers(documents: pa.RecordBatch, seed_words: int, window: int) -> pa.Re
     """The runs of `seed_words` whose hash is the least of `window` in a row (Roberts and others, 2004).
 
     Texts that share `seed_words + window - 1` words are sure to share such a seed. Where a text stutters, a seed
-    that follows itself is kept once in `window` places.
+    that follows itself is kept only twice in `window` places, so that no window is left without it.
     """
     words = spaced_words(documents["text"])
     grams = gram_hashes(words.hashes(), seed_words) | 1
@@ -29,8 +29,10 @@ def minimizers(documents: pa.RecordBatch, seed_words: int, window: int) -> pa.Re
 
     owners = np.searchsorted(words.bounds, chosen, side="right") - 1
     seeds, places = grams[chosen].view(np.int64), (chosen - words.bounds[owners]).astype(np.int32)
-    kept = run_starts(seeds, owners, places // window)
-    return pa.record_batch({"seed": seeds[kept], "doc_id": documents["doc_id"].take(owners[kept]), "place": places[kept]})
+    firsts = run_starts(seeds, owners, places // window)
+    kept = sorted_distinct(np.concatenate([firsts, firsts + np.diff(firsts, append=len(seeds)) - 1]))
+    doc_ids = documents["doc_id"].take(owners[kept])
+    return pa.record_batch({"seed": seeds[kept], "doc_id": doc_ids, "place": places[kept]})
 
 
 def anchors(seeds: DataFrame, scratch: Scratch) -> DataFrame:

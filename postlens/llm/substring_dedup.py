@@ -10,7 +10,8 @@ Step 4 makes the result exact for verbatim repeats: no run of `min_words` words
 forms the pairs within a group of copies, and texts stay where they are unless very many documents are affected.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postlens.llm.batches import bounded_slices, run_starts, text_slices, whole_groups
+from postlens.llm.batches import bounded_slices, offsets_of, ranges, run_starts, text_slices, to_binaries, whole_groups
 from postlens.llm.chaining import Match, align_chain, best_chains
-from postlens.llm.documents import one_per_id, texts_of
+from postlens.llm.documents import one_per_id, text_column, texts_of
 from postlens.llm.seeds import SEEDS, anchors, minimizers
 from postlens.llm.words import gram_hashes, mixed, spaced_words
 from postlens.placement import broadcast_if_small, join_by_frequency, spread, task_count
@@ -60,6 +61,11 @@ class PassageRule:
         if self.seed_words < 2 or self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("Seeds need two words, and a passage must be long enough to be sure of one.")
 
+    @property
+    def min_chain_words(self) -> int:
+        """A shorter chain is a phrase that happens to be shared, and is not aligned."""
+        return self.seed_words + self.window
+
     @property
     def margin(self) -> int:
         """How far an alignment may reach beyond its chain."""
@@ -89,7 +95,7 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     rows = spread(documents).select(F.struct("*").alias("document"))
     joined = rows.join(broadcast_if_small(lists, found.count()), F.col("document.doc_id") == F.col("doc_id"), "left")
 
-    text = F.col("document.text").cast("string")
+    text = text_column("document.text")
     cut = F.arrow_udf(_cut, "text string, n_words long")(F.when(F.col("passages").isNotNull(), text), "passages")
     return joined.withColumn("cut", cut).select(
         "document",
@@ -120,7 +126,7 @@ def _passages(documents: DataFrame, rule: PassageRule) -> DataFrame:
         return Scratch(spark).materialize(aligned.selectExpr("doc_id", "inline(passages)").unionByName(verbatim))
 
 
-def _map_to_rows(rows: DataFrame, function, schema: str) -> DataFrame:
+def _map_to_rows(rows: DataFrame, function: Callable[..., Iterator[list[dict]]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields lists of dictionaries."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -133,40 +139,39 @@ def _map_to_rows(rows: DataFrame, function, schema: str) -> DataFrame:
 def _plan(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """From anchors in document order: each document's dense regions, its chains, and the pages that those need."""
     for batch in whole_groups(batches, "doc_id"):
-        plans: dict[int, dict] = {}
-        is_dense, regions = _dense_regions(batch["doc_id"].to_numpy(), batch["place"].to_numpy(), rule)
-        for doc_id, *region in regions.tolist():
-            plans.setdefault(doc_id, {"doc_id": doc_id, "regions": [], "chains": []})["regions"].append(region)
-        for (doc_id, source_id), found in groupby(_matches(batch.filter(is_dense), rule).tolist(), itemgetter(0, 1)):
+        plans = defaultdict(lambda: {"regions": [], "chains": []})
+        for doc_id, *region in _dense_regions(batch["doc_id"].to_numpy(), batch["place"].to_numpy(), rule).tolist():
+            plans[doc_id]["regions"].append(region)
+        for (doc_id, source_id), found in groupby(_matches(batch, rule).tolist(), itemgetter(0, 1)):
             for chain in best_chains([Match(*row[2:]) for row in found], rule.seed_words - 1):
-                if chain[-1].start + chain[-1].length - chain[0].start >= 2 * rule.seed_words:
+                if chain[-1].start + chain[-1].length - chain[0].start >= rule.min_chain_words:
                     plans[doc_id]["chains"].append({"source_id": source_id, "matches": chain})
-        yield [plan | {"wanted": _wanted_pages(plan, rule)} for plan in plans.values()]
+        yield [{"doc_id": key, "wanted": _wanted_pages(key, plan, rule), **plan} for key, plan in plans.items()]
 
 
-def _dense_regions(doc_ids: np.ndarray, places: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """Which anchors lie densely enough to be in a passage, and the `doc_id`, start and stop of such stretches.
-
-    A verbatim passage has its first anchor within one window of its start, its last within two of its end, and at
-    most two windows between any others. The third window allows for seeds that edits have destroyed.
-    """
-    firsts = run_starts(doc_ids, np.cumsum(np.diff(places, prepend=0) > 3 * rule.window))
-    n_anchors = np.diff(firsts, append=len(places))
-    starts = places[firsts] - (rule.window - 1)
-    stops = places[firsts + n_anchors - 1] + rule.seed_words + 2 * (rule.window - 1)
-    is_long = stops - starts >= rule.min_words
-    return np.repeat(is_long, n_anchors), np.column_stack([doc_ids[firsts], starts.clip(min=0), stops])[is_long]
+def _dense_regions(doc_ids: np.ndarray, places: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The `doc_id`, start and stop of each stretch that could hold a verbatim passage: every window has an anchor."""
+    firsts = run_starts(doc_ids, np.cumsum(np.diff(places, prepend=0) > rule.window))
+    starts = (places[firsts] - (rule.window - 1)).clip(min=0)
+    stops = np.maximum.reduceat(places, firsts) + rule.seed_words + rule.window - 1
+    return np.column_stack([doc_ids[firsts], starts, stops])[stops - starts >= rule.min_words]
 
 
 def _matches(found: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    """Rows of `doc_id`, `source_id` and a `Match`. Anchors that follow closely on one diagonal are one match."""
+    """Rows of `doc_id`, `source_id` and a `Match`, for the pairs whose matches spread far enough for a chain.
+
+    Anchors that follow closely on one diagonal are one match.
+    """
     doc_ids, source_ids, places = (found[name].to_numpy() for name in ("doc_id", "source_id", "place"))
     table = np.stack([doc_ids, source_ids, found["source_place"].to_numpy() - places, places])[:, doc_ids != source_ids]
     doc_ids, source_ids, shifts, places = table[:, np.lexsort(table[::-1])]
     firsts = run_starts(doc_ids, source_ids, shifts, np.cumsum(np.diff(places, prepend=0) > rule.window))
-    starts, lasts = places[firsts], places[firsts + np.diff(firsts, append=len(places)) - 1]
-    match = [starts, starts + shifts[firsts], lasts - starts + rule.seed_words]
-    return np.column_stack([doc_ids[firsts], source_ids[firsts], *match])
+    starts, stops = places[firsts], np.maximum.reduceat(places, firsts) + rule.seed_words
+    matches = np.column_stack([doc_ids[firsts], source_ids[firsts], starts, starts + shifts[firsts], stops - starts])
+
+    pairs = run_starts(doc_ids[firsts], source_ids[firsts])
+    spreads = np.maximum.reduceat(stops, pairs) - np.minimum.reduceat(starts, pairs)
+    return matches[np.repeat(spreads >= rule.min_chain_words, np.diff(pairs, append=len(matches)))]
 
 
 def _excerpts(doc_id: int, chain: dict, rule: PassageRule) -> list[tuple[int, int, int]]:
@@ -180,9 +185,9 @@ def _pages_of(owner: int, start: int, stop: int) -> list[tuple[int, int]]:
     return [(owner, page) for page in range(start // _PAGE_WORDS, (stop - 1) // _PAGE_WORDS + 1)]
 
 
-def _wanted_pages(plan: dict, rule: PassageRule) -> list[tuple[int, int]]:
-    stretches = [(plan["doc_id"], *region) for region in plan["regions"]]
-    stretches += [excerpt for chain in plan["chains"] for excerpt in _excerpts(plan["doc_id"], chain, rule)]
+def _wanted_pages(doc_id: int, plan: dict, rule: PassageRule) -> list[tuple[int, int]]:
+    stretches = [(doc_id, *region) for region in plan["regions"]]
+    stretches += [excerpt for chain in plan["chains"] for excerpt in _excerpts(doc_id, chain, rule)]
     return sorted({key for stretch in stretches for key in _pages_of(*stretch)})
 
 
@@ -190,24 +195,26 @@ def _with_pages(plans: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFra
     """Each plan with the `pages` that it wants. A page is made once, however many documents ask for it."""
     requests = plans.select("doc_id", F.explode("wanted").alias("key"))
     demand = scratch.materialize(requests.groupBy("key.owner", "key.page").count())
-    orders = demand.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(F.array("page", "count")).alias("pages"))
+    demanded = F.collect_list(F.struct("page", "count")).alias("pages")
+    orders = demand.groupBy(F.col("owner").alias("doc_id")).agg(demanded).select("doc_id", "pages.page", "pages.count")
     ordered = texts.join(broadcast_if_small(orders, demand.count()), "doc_id")
-    pages = scratch.materialize(_map_to_rows(ordered, _make_pages, _PAGES))
-    delivered = join_by_frequency(requests, pages, "key", "n_requests").repartition(task_count(plans.sparkSession), "doc_id")
-    bundles = delivered.groupBy("doc_id").agg(F.collect_list(F.struct("key.owner", "key.page", "codes")).alias("pages"))
+    pages = scratch.materialize(ordered.mapInArrow(_make_pages, _PAGES))
+
+    delivered = join_by_frequency(requests, pages, "key", "n_requests")
+    by_document = delivered.repartition(task_count(plans.sparkSession), "doc_id").groupBy("doc_id")
+    bundles = by_document.agg(F.collect_list(F.struct("key.owner", "key.page", "codes")).alias("pages"))
     return bundles.join(plans.drop("wanted"), "doc_id")
 
 
-def _make_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            words = spaced_words(batch["text"][rows])
-            texts = np.split(words.hashes().astype(_CODE), words.bounds[1:-1])
-            yield [
-                {"key": (row["doc_id"], page), "n_requests": n, "codes": codes[page * _PAGE_WORDS :][:_PAGE_WORDS].tobytes()}
-                for row, codes in zip(batch[rows].drop_columns("text").to_pylist(), texts, strict=True)
-                for page, n in row["pages"]
-            ]
+def _make_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for orders in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words, pages = spaced_words(orders["text"]), orders["page"].flatten()
+        owners = np.repeat(np.arange(len(orders)), orders["page"].value_lengths().to_numpy())
+        starts = words.bounds[owners] + pages.to_numpy() * _PAGE_WORDS
+        lengths = (words.bounds[owners + 1] - starts).clip(0, _PAGE_WORDS)
+        codes = to_binaries(words.hashes()[ranges(starts, lengths)].astype(_CODE), offsets_of(lengths))
+        keys = pa.StructArray.from_arrays([orders["doc_id"].take(owners), pages], ["owner", "page"])
+        yield pa.record_batch({"key": keys, "n_requests": orders["count"].flatten(), "codes": codes.cast(pa.binary())})
 
 
 def _align(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -224,7 +231,8 @@ def _align_document(plan: dict, rule: PassageRule) -> dict:
         codes = np.frombuffer(b"".join(pages[key] for key in _pages_of(owner, start, stop)), _CODE)
         return codes[start % _PAGE_WORDS :][: stop - start]
 
-    passages, is_cut = [], np.zeros(plan["regions"][-1][1] + rule.margin, bool)
+    n_pages = 1 + max(page for owner, page in pages if owner == doc_id)
+    passages, is_cut = [], np.zeros(n_pages * _PAGE_WORDS, bool)
     for chain in sorted(plan["chains"], key=lambda chain: -sum(match[2] for match in chain["matches"])):
         if all(is_cut[start : start + length].all() for start, _, length in chain["matches"]):
             continue
@@ -236,7 +244,7 @@ def _align_document(plan: dict, rule: PassageRule) -> dict:
                 passages.append((start, stop, chain["source_id"], theirs[1] + found.source_start, found.identity))
                 is_cut[start:stop] = True
 
-    seeds, places, left_before = [], [], np.concatenate([[0], np.cumsum(~is_cut)])
+    seeds, places, left_before = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], offsets_of(~is_cut)
     for start, stop in plan["regions"]:
         runs = gram_hashes(mixed(words(doc_id, start, stop).astype(np.uint64)), rule.min_words).view(np.int64)
         starts = np.arange(start, start + len(runs), dtype=np.int32)
