@@ -21,7 +21,8 @@ K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 4
 
 _CELLS_AT_ONCE = 1 << 20
-_ROUNDING = 1e-9
+_COMMON_TERMS = 128
+_ROUNDING, _SINGLE_ROUNDING = 1e-9, 1e-4
 
 
 class Hits(NamedTuple):
@@ -56,21 +57,15 @@ class Bm25Index:
         self._run_bounds = np.append(run_starts(self._postings // block_entries), len(self._postings))
         self._runs = self._postings[self._run_bounds[:-1]] // block_entries
         self._maxima = np.maximum.reduceat(self._impacts, self._run_bounds[:-1])
-        self._grant_common_terms(frequencies)
 
-    def _grant_common_terms(self, frequencies: np.ndarray) -> None:
-        """Grant every query the commonest terms of each block, up to half the threshold.
-
-        The bound stays an upper bound, and a query no longer walks the long lists of words that nearly all have.
-        """
+        # The commonest terms are in most blocks, so their block maxima are rows of a matrix. The others have lists.
         terms, blocks = np.divmod(self._runs, self._n_blocks)
-        order = np.lexsort((-frequencies[terms], blocks))
-        is_granted = np.zeros(len(order), bool)
-        is_granted[order] = _running_sums(self._maxima[order], run_starts(blocks[order])) < self._threshold / 2
-        is_granted &= frequencies[terms] > self._block_entries
-        self._granted = np.bincount(blocks[is_granted], self._maxima[is_granted], self._n_blocks)
-        self._listed_blocks, self._listed_maxima = blocks[~is_granted], self._maxima[~is_granted]
-        self._listed_bounds = offsets_of(np.bincount(terms[~is_granted], minlength=len(frequencies)))
+        self._rank = np.argsort(np.argsort(-frequencies, kind="stable"))
+        is_common = self._rank[terms] < _COMMON_TERMS
+        self._common_maxima = np.zeros((_COMMON_TERMS, self._n_blocks), np.float32)
+        self._common_maxima[self._rank[terms[is_common]], blocks[is_common]] = self._maxima[is_common]
+        self._listed_blocks, self._listed_maxima = blocks[~is_common], self._maxima[~is_common].astype(np.float32)
+        self._listed_bounds = offsets_of(np.bincount(terms[~is_common], minlength=len(frequencies)))
 
     def terms_of(self, words: np.ndarray) -> np.ndarray:
         """The term of each word hash, or -1 if no entry has it."""
@@ -99,10 +94,14 @@ class Bm25Index:
         per_query = np.diff(offsets_of(n_listed)[bounds])
         for part in bounded_slices(per_query + self._n_blocks, _CELLS_AT_ONCE):
             asked, n_queries = slice(bounds[part.start], bounds[part.stop]), part.stop - part.start
+            query = np.repeat(np.arange(n_queries), np.diff(bounds[part.start : part.stop + 1]))
+            has_common = np.zeros((n_queries, _COMMON_TERMS + 1), np.float32)
+            has_common[query, np.minimum(self._rank[terms[asked]], _COMMON_TERMS)] = 1
+            sums = (has_common[:, :-1] @ self._common_maxima).ravel()
             listed = ranges(firsts[asked], n_listed[asked])
-            cells = np.repeat(np.arange(n_queries) * self._n_blocks, per_query[part]) + self._listed_blocks[listed]
-            sums = np.bincount(cells, self._listed_maxima[listed], n_queries * self._n_blocks)
-            query, block = np.nonzero(sums.reshape(n_queries, -1) + self._granted >= self._threshold - _ROUNDING)
+            cells = np.repeat(query * self._n_blocks, n_listed[asked]) + self._listed_blocks[listed]
+            np.add.at(sums, cells, self._listed_maxima[listed])
+            query, block = np.divmod(np.flatnonzero(sums >= self._threshold - _SINGLE_ROUNDING), self._n_blocks)
             yield query + part.start, block
 
     def _wand(self, visit: np.ndarray, run: np.ndarray) -> Iterator[Hits]:
