@@ -5,12 +5,15 @@ cell of its nearest pivot. The line between two close vectors of different cells
 so by the triangle inequality their distances to it add up to at most that radius, and one of them is within half of
 it. That one is copied to the other's cell as a visitor. Cells then join their own vectors independently.
 
+The vectors within half the radius of a pivot are its core. They are all linked without being compared, and meet only
+the vectors within one and a half radii of the pivot. So a huge group of near copies costs linear time.
+
 A large cell is cut into tiles of bounded size. A tile reports link counts and a spanning forest, never its pairs.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from postlens.llm.components import connected_components, merged
 from postlens.llm.documents import one_per_id
 from postlens.llm.words import mixed
 from postlens.models.arrays import squared_norms, to_matrix
-from postlens.placement import broadcast_if_small, join_by_frequency, task_count
+from postlens.placement import join_by_frequency, task_count
 from postlens.sources.scratch import Scratch
 
 MIN_COSINE = 0.95
@@ -37,28 +40,48 @@ _TILES_PER_TASK = 16
 _GRID = 2.0**-20
 
 
-@dataclass(frozen=True)
+class _Places(NamedTuple):
+    """For each vector: its home cell, and a row that marks that and the cells that it `visits`.
+
+    A zone is a cell without its core, or, numbered after all of those, a core. A vector resides in the zone that is
+    its seat, and `joins` marks all zones where it takes part.
+    """
+
+    homes: np.ndarray
+    visits: np.ndarray
+    seats: np.ndarray
+    joins: np.ndarray
+
+
 class _Cells:
-    """The `pivots`, and for each two the lead in dot product up to which a vector is close to their boundary."""
-
-    pivots: np.ndarray
-    close_leads: np.ndarray
-
-    @classmethod
-    def around(cls, candidates: pa.Array, radius: float) -> "_Cells":
-        """Cells for those candidates that are not within `radius` of an earlier one."""
-        pivots = _directions(candidates, 0)
-        norms = squared_norms(pivots)
-        gaps = np.sqrt(norms[:, None] + norms - 2 * pivots @ pivots.T)
-        apart = ~np.tril(gaps <= radius, -1).any(axis=1)
-        return cls(pivots[apart], (gaps[np.ix_(apart, apart)] * (radius / 2)).astype(np.float32))
-
-    def locate(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's home, and a row that marks its home and the cells that it visits."""
-        width = self.pivots.shape[1]
-        products = _directions(vectors, width)[:, :width] @ self.pivots.T
+    """The cells around those `candidates` that are not within the radius of an earlier one."""
+
+    def __init__(self, candidates: pa.Table, min_cosine: float, width: int):
+        radius, rounding = math.sqrt(max(0, 2 - 2 * min_cosine)), 4 * _GRID * math.sqrt(width)
+        vectors = candidates["embedding"].combine_chunks()
+        pivots = _directions(vectors, width)
+        gaps = np.sqrt(squared_norms(pivots)[:, None] + squared_norms(pivots) - 2 * pivots @ pivots.T)
+        apart = ~np.tril(gaps <= radius + rounding, -1).any(axis=1)
+        self.nodes = candidates["node"].to_numpy()[apart]
+        self._pivots, self._widths = pivots[apart], vectors.value_lengths().to_numpy()[apart]
+        # A vector is close to the boundary of two cells if its home leads by no more than this in dot product.
+        self._close_leads = (gaps[np.ix_(apart, apart)] * (radius + rounding) / 2).astype(np.float32)
+        self._core_radius, self._core_reach = radius / 2 - rounding, 1.5 * radius + rounding
+
+    def __len__(self) -> int:
+        return len(self.nodes)
+
+    def locate(self, vectors: pa.Array) -> _Places:
+        directions, rows = _directions(vectors, self._pivots.shape[1]), np.arange(len(vectors))
+        products = directions @ self._pivots.T
         homes = products.argmax(axis=1)
-        return homes, products.max(axis=1, keepdims=True) - products <= self.close_leads[homes]
+        visits = products[rows, homes, None] - products <= self._close_leads[homes]
+        distances = np.sqrt(squared_norms(directions)[:, None] + squared_norms(self._pivots) - 2 * products)
+        is_as_wide = vectors.value_lengths().to_numpy() == self._widths[homes]
+        in_core = (distances[rows, homes] <= self._core_radius) & is_as_wide
+        joins = np.hstack([visits, visits & (distances <= self._core_reach)])
+        joins[rows, homes] = ~in_core
+        return _Places(homes, visits, homes + len(self) * in_core, joins)
 
 
 def similar_vector_groups(
@@ -90,9 +113,8 @@ def similar_vector_groups(
 
     found = scratch.materialize(_join_cells(nodes, min_cosine, vectors_per_pivot, tile_values))
     roots = connected_components(found.where("node != other"), scratch)
-    linked = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
-    linked = linked.join(broadcast_if_small(roots), "node", "left")
-    answers = nodes.join(broadcast_if_small(linked, found.count()), "node", "left").selectExpr(
+    linked = found.groupBy("node").agg(F.sum("n_links").alias("n_others")).join(roots, "node", "left")
+    answers = nodes.join(linked, "node", "left").selectExpr(
         "digest", "n_copies", "coalesce(n_others, 0) + n_copies - 1 AS n_links", "coalesce(root, node) AS component_id"
     )
     members = join_by_frequency(usable.select("vec_id", "digest"), answers, "digest", "n_copies")
@@ -101,74 +123,81 @@ def similar_vector_groups(
 
 
 def _join_cells(nodes: DataFrame, min_cosine: float, vectors_per_pivot: int, tile_values: int) -> DataFrame:
-    """For each tile and linked `node` in it: its `n_links` there, and the smallest `other` that it reaches there."""
+    """For each tile and linked `node` in it: its `n_links` there, and an `other` that stands for its group there."""
     spark, result = nodes.sparkSession, "node long, other long, n_links long"
     n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_nodes:
         return spark.createDataFrame([], result)
 
     n_pivots = min(_MAX_PIVOTS, max(_LEAST_PIVOTS, n_nodes // vectors_per_pivot))
-    drawn = nodes.selectExpr("xxhash64(node) / power(2, 64) + 0.5 AS draw", "embedding")
+    drawn = nodes.selectExpr("xxhash64(node) / power(2, 64) + 0.5 AS draw", "node", "embedding")
     drawn = drawn.where(F.col("draw") * n_nodes <= 8 * n_pivots).orderBy("draw").limit(n_pivots)
-    radius = math.sqrt(max(0, 2 - 2 * min_cosine)) + 4 * _GRID * math.sqrt(width)
-    chosen = _Cells.around(drawn.toArrow()["embedding"].combine_chunks(), radius)
-    cells = per_worker(spark, lambda: chosen)
-    n_chunks = np.ceil(_cell_sizes(nodes, cells) / max(1, tile_values // width)).astype(np.int64)
-    n_tiles = int(n_chunks[:, 0] @ n_chunks.sum(axis=1))
+    chosen = _Cells(drawn.toArrow(), min_cosine, width)
+    cells, rows = per_worker(spark, lambda: chosen), nodes.select("node", "n_copies", "embedding")
+    sizes = _zone_sizes(rows, cells)
+    n_chunks = np.ceil(sizes[:, :2] / max(1, tile_values // width)).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_steps(batches):
-            yield from _tile_copies(rows, cells(), n_chunks)
+        for batch in _in_steps(batches):
+            yield from _tile_copies(batch, cells(), n_chunks)
 
     def join(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, cells(), min_cosine)
-
-    rows = nodes.select("node", "n_copies", "embedding")
-    copies = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, home long, chunk long, cell long, low long, high long")
+        zone, low, high = (tile[name][0].as_py() for name in ("zone", "low", "high"))
+        is_core, cell = divmod(zone, len(cells()))
+        if not (is_core and low == high):
+            return _join_tile(tile, cell, low, high, cells(), min_cosine)
+        n_links, pivots = sizes[zone, 2] - tile["n_copies"].to_numpy(), np.full(len(tile), cells().nodes[cell])
+        return pa.table({"node": tile["node"], "other": pivots, "n_links": n_links})
+
+    n_resident, n_visiting = n_chunks.T
+    n_tiles = int(n_resident @ (n_visiting + 1) + (n_resident[: len(chosen)] ** 2).sum() // 2)
     n_tasks = max(min(n_tiles, task_count(spark)), math.ceil(n_tiles / _TILES_PER_TASK))
-    tiles = copies.withColumn("width", F.size("embedding")).repartition(n_tasks, "cell", "low", "high")
-    return tiles.groupBy("cell", "low", "high", "width").applyInArrow(join, result)
+    copies = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, home long, chunk long, zone long, low long, high long")
+    tiles = copies.withColumn("width", F.size("embedding")).repartition(n_tasks, "zone", "low", "high")
+    return tiles.groupBy("zone", "low", "high", "width").applyInArrow(join, result)
 
 
-def _cell_sizes(nodes: DataFrame, cells: Callable[[], _Cells]) -> np.ndarray:
-    """Each cell's numbers of residents and of visitors."""
+def _zone_sizes(nodes: DataFrame, cells: Callable[[], _Cells]) -> np.ndarray:
+    """Each zone's numbers of residents, of visitors, and of rows that its residents stand for."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        residents, present = np.zeros((2, len(cells().pivots)), np.int64)
-        for rows in _in_steps(batches):
-            homes, is_present = cells().locate(rows["embedding"])
-            residents += np.bincount(homes, minlength=len(residents))
-            present += is_present.sum(axis=0)
-        visitors = present - residents
-        yield pa.record_batch({"cell": np.arange(len(present)), "residents": residents, "visitors": visitors})
+        residents, present, copies = np.zeros((3, 2 * len(cells())), np.int64)
+        for batch in _in_steps(batches):
+            places = cells().locate(batch["embedding"])
+            np.add.at(residents, places.seats, 1)
+            np.add.at(copies, places.seats, batch["n_copies"].to_numpy())
+            present += places.joins.sum(axis=0)
+        zones, visitors = np.arange(len(present)), present - residents
+        yield pa.record_batch({"zone": zones, "residents": residents, "visitors": visitors, "copies": copies})
 
-    counts = nodes.select("embedding").mapInArrow(count, "cell long, residents long, visitors long")
-    return np.array(sorted(counts.groupBy("cell").sum("residents", "visitors").collect()))[:, 1:]
+    counts = nodes.mapInArrow(count, "zone long, residents long, visitors long, copies long")
+    return np.array(sorted(counts.groupBy("zone").sum("residents", "visitors", "copies").collect()))[:, 1:]
 
 
 def _tile_copies(rows: pa.RecordBatch, cells: _Cells, n_chunks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A copy of each row for each of its tiles.
 
-    A cell's residents and then its visitors are dealt into chunks. A tile pairs the chunk `low` of residents with
-    the chunk `high`, which is the same or a later one.
+    A zone's residents and then its visitors are dealt into chunks. A tile pairs the chunk `low` of residents with
+    the chunk `high`, which is the same or a later one. Different chunks of a core's residents need not meet.
     """
-    homes, is_present = cells.locate(rows["embedding"])
-    row, cell = np.nonzero(is_present)
-    at_home, (n_resident, n_visiting) = homes[row] == cell, n_chunks[cell].T
+    places = cells.locate(rows["embedding"])
+    row, zone = np.nonzero(places.joins)
+    resides, (n_resident, n_visiting) = places.seats[row] == zone, n_chunks[zone].T
     lot = (mixed(rows["node"].to_numpy().view(np.uint64)) >> 1).astype(np.int64)[row]
-    chunk = np.where(at_home, lot % n_resident.clip(min=1), n_resident + lot % n_visiting.clip(min=1))
-    n_partners = np.where(at_home, n_resident + n_visiting, n_resident)
+    chunk = np.where(resides, lot % n_resident.clip(min=1), n_resident + lot % n_visiting.clip(min=1))
+    in_core = resides & (zone >= len(cells))
+    first_partner = np.where(in_core, n_resident - 1, 0)
+    n_partners = n_resident + n_visiting * resides - first_partner
     for part in bounded_slices(n_partners, 32 * _ROWS_AT_ONCE):
         copy = np.repeat(np.arange(part.start, part.stop), n_partners[part])
-        partner = ranges(np.zeros_like(n_partners[part]), n_partners[part])
+        partner = ranges(first_partner[part], n_partners[part])
+        partner = np.where(in_core[copy] & (partner == first_partner[copy]), chunk[copy], partner)
         low, high = np.minimum(chunk[copy], partner), np.maximum(chunk[copy], partner)
-        places = {"home": homes[row[copy]], "chunk": chunk[copy], "cell": cell[copy], "low": low, "high": high}
-        yield pa.record_batch(dict(zip(rows.column_names, rows.take(row[copy]).columns, strict=True)) | places)
+        routes = {"home": places.homes[row[copy]], "chunk": chunk[copy], "zone": zone[copy], "low": low, "high": high}
+        yield pa.record_batch(dict(zip(rows.column_names, rows.take(row[copy]).columns, strict=True)) | routes)
 
 
-def _join_tile(tile: pa.Table, cells: _Cells, min_cosine: float) -> pa.Table:
-    tile = tile.sort_by("node")
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+def _join_tile(tile: pa.Table, cell: int, low: int, high: int, cells: _Cells, min_cosine: float) -> pa.Table:
     nodes, n_copies, homes, chunks = (tile[name].to_numpy() for name in ("node", "n_copies", "home", "chunk"))
     vectors = tile["embedding"].combine_chunks()
     points = _scaled(to_matrix(vectors))
@@ -187,9 +216,9 @@ def _join_tile(tile: pa.Table, cells: _Cells, min_cosine: float) -> pa.Table:
         linked = points[left] @ points[right].T / np.outer(norms[left], norms[right]) >= min_cosine
         if low == high:
             linked &= left[:, None] < right
-        elif homes[right[0]] != cell:
+        elif (homes[right] > cell).any():
             # Two vectors that visit each other's homes meet twice, and count in the later cell.
-            linked &= (homes[right] < cell) | ~cells.locate(vectors.take(left))[1][:, homes[right]]
+            linked &= (homes[right] <= cell) | ~cells.locate(vectors.take(left)).visits[:, homes[right]]
         n_links[left] += linked @ n_copies[right]
         n_links[right] += n_copies[left] @ linked
         rows, columns = np.nonzero(linked & (roots[left, None] != roots[right]))
@@ -208,10 +237,10 @@ def _scaled(points: np.ndarray) -> np.ndarray:
     return np.ldexp(points.astype(np.float64), -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
 
 
-def _directions(vectors: pa.Array, least_width: int) -> np.ndarray:
-    """Unit vectors on the grid, padded with zeros to one width."""
+def _directions(vectors: pa.Array, width: int) -> np.ndarray:
+    """Unit vectors on the grid, padded with zeros to `width`."""
     lengths = vectors.value_lengths().to_numpy()
-    points = np.zeros((len(vectors), lengths.max(initial=least_width)))
-    points[np.arange(points.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    points = np.zeros((len(vectors), width))
+    points[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
     points = _scaled(points)
     return np.rint(points / np.sqrt(np.cumsum(points * points, axis=1)[:, -1:]) / _GRID) * _GRID

@@ -37,6 +37,14 @@ def test_links_across_cells_and_tiles_count_once(spark, width, min_cosine, tile_
     assert sorted(map(tuple, found.collect())) == all_pairs(rows, min_cosine)
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    noisy = "transform(sequence(1, 8), n -> float(n + pmod(xxhash64(id, n), 1000) / 5000))"
+    vectors = spark.range(100_000).selectExpr("id AS vec_id", f"{noisy} AS embedding")
+    # With tiles this small, all pairs would need a thousand copies of every vector.
+    found = similar_vector_groups(vectors, tile_values=800).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(99_999, 0, 100_000)]
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [None, [], [0, 0, 0, 0, 0], [1, None, 0, 0, 0], [1, float("nan"), 0, 0, 0], [float("inf"), 0, 0, 0, 0]]
     rows = [*enumerate(unusable * 2), (None, [1, 0, 0, 0, 0]), (20, [1, 0, 0, 0, 0]), (20, [-1, 0, 0, 0, 0])]
