@@ -126,12 +126,10 @@ class _Search:
             yield (room,) if room else ()
             return
 
-        # Exact pairs come first, the most even of them first, which saves small items for the gaps that need them.
-        halves = stock.sizes & stock.mirrored >> self._capacity - room & (2 << room // 2) - 1
-        for smaller in _descending(halves):
-            self._steps -= 1
-            if 2 * smaller < room or stock.counts[smaller] > 1:
-                yield room - smaller, smaller
+        # Exact fills that are quick to find come first, and the search seldom needs another.
+        yield from self._exact_pairs(room)
+        if (quick := self._quick_fill(room)) and not self._is_dominated(quick, 0):
+            yield quick
 
         sizes = list(_descending(stock.sizes & (2 << room) - 1))[::-1]
         sums = [1]
@@ -142,9 +140,31 @@ class _Search:
             if room - total > spare:
                 return
             for subset in self._subsets(sizes, sums, total):
-                if not (total == room and len(subset) == 2) and not self._is_dominated(subset, room - total):
+                was_tried = total == room and (len(subset) == 2 or subset == quick)
+                if not was_tried and not self._is_dominated(subset, room - total):
                     yield subset
 
+    def _exact_pairs(self, room: int) -> Iterator[Bin]:
+        """The most even come first, which saves small items for the gaps that need them."""
+        stock = self._stock
+        for smaller in _descending(stock.sizes & stock.mirrored >> self._capacity - room & (2 << room // 2) - 1):
+            self._steps -= 1
+            if 2 * smaller < room or stock.counts[smaller] > 1:
+                yield room - smaller, smaller
+
+    def _quick_fill(self, room: int) -> Bin:
+        """The largest items that leave room for two more, until a pair fills the rest exactly; else nothing."""
+        stock, taken, pair = self._stock, [], ()
+        two_smallest = 2 * ((stock.sizes & -stock.sizes).bit_length() - 1)
+        while not pair and (fitting := stock.sizes & (2 << max(0, room - two_smallest)) - 1):
+            self._steps -= 1
+            taken.append(fitting.bit_length() - 1)
+            stock.change(taken[-1:], -1)
+            room -= taken[-1]
+            pair = next(self._exact_pairs(room), ())
+        stock.change(taken, +1)
+        return tuple(sorted([*taken, *pair], reverse=True)) if pair else ()
+
     def _subsets(self, sizes: list[int], sums: list[int], total: int) -> Iterator[Bin]:
         """The sets with this total, those with larger items first. `sums[i]` is what `sizes[:i]` can add up to."""
         pending = [(len(sizes), total, ())]
