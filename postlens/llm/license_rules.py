@@ -8,7 +8,10 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A licence, how it limits reuse, and its sentences in order. A `?` after a sentence makes it optional."""
+    """A licence, how it limits reuse, and its sentences in order.
+
+    A `?` makes the sentence before it optional, or all those that a `+` joins.
+    """
 
     license: str
     terms: str
@@ -101,6 +104,9 @@ SENTENCES = {
     "rights-reserved": r"all rights reserved",
 }
 
+# Many notices reserve all rights in their copyright line, only to grant a licence in the next.
+_HOLDER = "copyright+rights-reserved?"
+
 # Rules are tried in this order, and each takes its sentences away from those that follow.
 RULES = (
     Rule("BSD-3-Clause", "permissive", "rights-reserved? bsd-grant bsd-source bsd-binary bsd-endorsement"),
@@ -111,8 +117,12 @@ RULES = (
     Rule("0BSD", "permissive", "rights-reserved? isc-grant as-is"),
     Rule("Zlib", "permissive", "as-is no-liability zlib-grant"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
-    *(Rule(f"{name}-or-later", terms, f"names-{name} or-later") for name, terms, _ in _NAMED if "GPL-" in name),
-    *(Rule(name, terms, f"names-{name}") for name, terms, _ in _NAMED),
+    *(
+        Rule(f"{name}-or-later", terms, f"{_HOLDER} names-{name} or-later")
+        for name, terms, _ in _NAMED
+        if "GPL-" in name
+    ),
+    *(Rule(name, terms, f"{_HOLDER} names-{name}") for name, terms, _ in _NAMED),
     Rule("LicenseRef-Public-Domain", "public-domain", "public-domain"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "rights-reserved"),
 )

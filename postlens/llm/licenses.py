@@ -91,5 +91,5 @@ def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _pattern(rule: Rule) -> str:
-    steps = rule.sentences.split()
-    return "".join(f"(?:<{re.escape(step.removesuffix('?'))}>){'?' * step.endswith('?')}" for step in steps)
+    steps = [(step.removesuffix("?").replace("+", "><"), step.endswith("?")) for step in rule.sentences.split()]
+    return "".join(f"(?:<{re.escape(names)}>){'?' * is_optional}" for names, is_optional in steps)

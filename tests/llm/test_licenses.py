@@ -3,8 +3,10 @@
 import re
 
 from postlens.llm import queries
+from postlens.llm.__main__ import main
 from postlens.llm.license_rules import RULES, SENTENCES
 from postlens.llm.licenses import scan_licenses
+from tests.helpers import session_options
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -32,6 +34,7 @@ NOTICES = [
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"], "copyleft"),
     ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Copyright 2020 Made-Up. All Rights Reserved.\nLicensed under Apache-2.0.", ["Apache-2.0"], "permissive"),
     ("RELEASED   UNDER THE mit LICENCE", ["MIT"], "permissive"),
     ("Distributed under GPLv3", ["GPL-3.0"], "copyleft"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
@@ -71,3 +74,9 @@ def test_the_query_finds_every_licence_line_without_python(spark, large_snapshot
         row["doc_id"]: [name for name, line in lines.items() if line in row["text"]]
         for row in stored_rows(large_snapshot, "documents")
     }
+
+
+def test_the_command_line_writes_the_result(spark, small_snapshot, tmp_path):
+    with session_options(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["license_scan", small_snapshot, str(tmp_path / "found.parquet")])
+    assert len(stored_rows(str(tmp_path), "found")) == len(stored_rows(small_snapshot, "documents"))
