@@ -57,7 +57,7 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
 
 
 def test_rules_use_known_sentences():
-    assert {step.removesuffix("?") for rule in RULES for step in rule.sentences.split()} <= SENTENCES.keys()
+    assert {name for rule in RULES for name in re.findall("[^ +?]+", rule.sentences)} <= SENTENCES.keys()
 
 
 def test_the_query_finds_every_licence_line_without_python(spark, large_snapshot):
