@@ -24,9 +24,14 @@ class Blocks:
     """Rows packed into blocks of arrays and cached, so that a pass does not convert them again."""
 
     def __init__(self, packed: DataFrame, n_tasks: int):
+        self._cached = packed
         self._packed = packed.coalesce(n_tasks)
         self._n_tasks = n_tasks
 
+    def fill_cache(self) -> None:
+        """Pack the rows now. Otherwise the first pass does, with a second Python worker for each task."""
+        self._cached.count()
+
     def sum(self, add: Callable[[np.ndarray, Block], None], shape: tuple[int, ...], dtype=np.float64) -> np.ndarray:
         """Let `add(total, block)` add every block to an array of zeros.
 
