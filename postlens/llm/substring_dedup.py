@@ -41,7 +41,7 @@ _PLANS = f"""doc_id long, regions array<array<int>>, wanted array<{_PAGE_KEY}>,
     chains array<struct<source_id: long, matches: array<array<int>>>>"""
 _PAGES = f"key {_PAGE_KEY}, n_requests long, codes binary"
 _PASSAGE = "struct<start: int, stop: int, source_id: long, source_start: int, identity: double>"
-_ALIGNED = f"doc_id long, passages array<{_PASSAGE}>, seeds array<long>, places array<int>"
+_ALIGNED = f"doc_id long, passages array<{_PASSAGE}>, seed array<long>, place array<int>, stop array<int>"
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def _passages(documents: DataFrame, rule: PassageRule) -> DataFrame:
         aligned = _map_to_rows(_with_pages(plans, texts, scratch), partial(_align, rule), _ALIGNED)
         aligned = scratch.materialize(aligned)
 
-        long_seeds = aligned.selectExpr("doc_id", "inline(arrays_zip(seeds, places)) AS (seed, place)")
+        long_seeds = aligned.selectExpr("doc_id", "inline(arrays_zip(seed, place, stop))")
         verbatim = _verbatim_passages(anchors(long_seeds, scratch), rule)
         return Scratch(spark).materialize(aligned.selectExpr("doc_id", "inline(passages)").unionByName(verbatim))
 
@@ -244,14 +244,26 @@ def _align_document(plan: dict, rule: PassageRule) -> dict:
                 passages.append((start, stop, chain["source_id"], theirs[1] + found.source_start, found.identity))
                 is_cut[start:stop] = True
 
+    regions = [(start, words(doc_id, start, stop)) for start, stop in plan["regions"]]
+    return {"doc_id": doc_id, "passages": passages, **_full_length_seeds(regions, is_cut, rule.min_words)}
+
+
+def _full_length_seeds(regions: list[tuple[int, np.ndarray]], is_cut: np.ndarray, n_words: int) -> dict:
+    """The `seed`, `place` and `stop` of the regions' runs of `n_words` that are not wholly cut.
+
+    Where a text stutters, a run overlaps its own repeats. Those are one seed, which stops where the last one does.
+    """
     seeds, places, left_before = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], offsets_of(~is_cut)
-    for start, stop in plan["regions"]:
-        runs = gram_hashes(mixed(words(doc_id, start, stop).astype(np.uint64)), rule.min_words).view(np.int64)
+    for start, codes in regions:
+        runs = gram_hashes(mixed(codes.astype(np.uint64)), n_words).view(np.int64)
         starts = np.arange(start, start + len(runs), dtype=np.int32)
-        is_left = left_before[starts + rule.min_words] > left_before[starts]
+        is_left = left_before[starts + n_words] > left_before[starts]
         seeds.append(runs[is_left])
         places.append(starts[is_left])
-    return {"doc_id": doc_id, "passages": passages, "seeds": np.concatenate(seeds), "places": np.concatenate(places)}
+    order = np.argsort(np.concatenate(seeds), kind="stable")
+    seeds, places = np.concatenate(seeds)[order], np.concatenate(places)[order]
+    firsts = run_starts(seeds, np.cumsum(np.diff(places, prepend=0) > n_words))
+    return {"seed": seeds[firsts], "place": places[firsts], "stop": np.maximum.reduceat(places, firsts) + n_words}
 
 
 def _verbatim_passages(found: DataFrame, rule: PassageRule) -> DataFrame:
@@ -263,7 +275,7 @@ def _verbatim_passages(found: DataFrame, rule: PassageRule) -> DataFrame:
         .groupBy("doc_id", "source_id", "stretch")
         .agg(
             F.min("place").alias("start"),
-            (F.max("place") + rule.min_words).alias("stop"),
+            F.max("stop").alias("stop"),
             F.min_by("source_place", "place").alias("source_start"),
             F.lit(1.0).alias("identity"),
         )
