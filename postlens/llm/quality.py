@@ -155,6 +155,7 @@ def _latent_axes(examples: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
 
     image = np.random.default_rng(SEED).standard_normal((N_TERMS, rank + _SPARE_AXES), np.float32)
     with cached_blocks(examples.select("text"), pack, math.ceil(examples.count() / _EXAMPLES_PER_TASK)) as matrix:
+        matrix.fill_cache()
         for _ in range(_POWER_ITERATIONS):
             basis = np.linalg.qr(image).Q
             image = matrix.sum(add, basis.shape, np.float32)

@@ -96,8 +96,9 @@ def cut_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     joined = rows.join(broadcast_if_small(lists, found.count()), F.col("document.doc_id") == F.col("doc_id"), "left")
 
     text = text_column("document.text")
-    cut = F.arrow_udf(_cut, "text string, n_words long")(F.when(F.col("passages").isNotNull(), text), "passages")
-    return joined.withColumn("cut", cut).select(
+    # The mark keeps Catalyst from copying the call into a later filter, which would take a second Python worker.
+    cut = F.arrow_udf(_cut, "text string, n_words long").asNondeterministic()
+    return joined.withColumn("cut", cut(F.when(F.col("passages").isNotNull(), text), "passages")).select(
         "document",
         F.coalesce("cut.text", text).alias("text"),
         F.col("cut.n_words").alias("n_removed_words"),
