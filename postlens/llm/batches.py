@@ -35,14 +35,15 @@ def bounded_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array, max_bytes: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+def text_slices(texts: pa.Array, max_bytes: int = TEXT_BYTES_AT_ONCE, release: bool = True) -> Iterator[slice]:
     """Slices of whole texts that hold about `max_bytes` each.
 
-    Workers outlive their tasks, so afterwards the allocators hand back what the work on the slices has freed.
+    Workers outlive their tasks, so with `release` the allocators afterwards hand back what has been freed.
     """
     yield from bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, max_bytes)
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if release:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -25,9 +25,10 @@ from postlens.llm.words import leading_bytes, mixed
 
 TOKEN = np.dtype("<u4")
 
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _FRAGMENTS_AT_ONCE = 1 << 16
 _WORDS_PER_LINE = 200
-_SLOT_BITS = 21
+_SLOT_BITS = 22
 _POOLED_IDS = 1 << 23
 
 _BYTE_LEVEL, _WORD_LEVEL = "byte level", "word level"
@@ -86,7 +87,7 @@ class Vocabulary:
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
             for batch in batches:
-                for rows in text_slices(batch["text"]):
+                for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE, release=False):
                     yield Encoded(batch["doc_id"][rows], *memo().encode(batch["text"][rows]))
 
         return encode
