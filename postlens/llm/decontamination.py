@@ -35,15 +35,17 @@ _LAST_SENTENCE = r"(?s)^(.*[.!?])\s+(\S.*)$"
 class LeakRule:
     """When an item counts as leaked into a document.
 
-    A passage must reach `min_score` of the item's own BM25 score. The overlap of the question or the answer is the
-    share of its words that lie in runs of `run_words`, or of all it has, which such passages have too. The parts
-    with at least `min_overlap` must together share `min_words` words, or all words of a shorter item.
+    A passage must reach `min_score` of the BM25 score that one of the item's index entries has for itself. The
+    overlap of the question or the answer is the share of its words that lie in runs of `run_words`, or of all it has,
+    which such passages have too. The parts with at least `min_overlap` must together share `min_words` words, or all
+    words of a shorter item. `long_quote_words` shared words are a leak however long the item is.
     """
 
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    long_quote_words: int = _ENTRY_WORDS
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -107,17 +109,28 @@ def _search_column(items: DataFrame, index: "_ItemIndex") -> Column:
     return leaks.asNondeterministic()(text_column())
 
 
+def _entries(part_bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The item and the first word of each index entry.
+
+    If both parts of an item are long enough to leak alone, they are indexed apart, or the longer would drown the
+    score of the shorter. A long stretch becomes several entries of equal length.
+    """
+    is_apart = np.diff(part_bounds).reshape(-1, 2).min(axis=1) >= min_words
+    first_parts = np.flatnonzero(np.column_stack([np.ones_like(is_apart), is_apart]))
+    lengths = np.diff(part_bounds[first_parts], append=part_bounds[-1])
+    n_entries = -(-lengths // _ENTRY_WORDS)
+    stretch = np.repeat(np.arange(len(lengths)), n_entries)
+    skipped = ranges(np.zeros_like(lengths), n_entries) * lengths[stretch] // n_entries[stretch]
+    return first_parts[stretch] // 2, part_bounds[first_parts[stretch]] + skipped
+
+
 class _ItemIndex:
     """Test items, given as the words of each question followed by those of its answer."""
 
     def __init__(self, item_ids: pa.Array, parts: Words, rule: LeakRule):
         self._item_ids, self._rule, self._part_bounds = item_ids, rule, parts.bounds
-        hashes, lengths = parts.hashes(), np.diff(parts.bounds[::2])
-
-        # A long item is indexed as several entries of equal length.
-        n_entries = -(-lengths // _ENTRY_WORDS)
-        self._item_of_entry = item = np.repeat(np.arange(len(lengths)), n_entries)
-        starts = parts.bounds[::2][item] + ranges(np.zeros_like(lengths), n_entries) * lengths[item] // n_entries[item]
+        hashes = parts.hashes()
+        self._item_of_entry, starts = _entries(parts.bounds, rule.min_words)
         self._index = Bm25Index(hashes, np.append(starts, len(hashes)), rule.min_score)
 
         # The length and hash of the run that begins at each word. The length is 0 where the part ends too soon.
@@ -152,7 +165,8 @@ class _ItemIndex:
             shared[some] = self._shared_words(item[some], np.diff(bounds)[some], hashes, *extents)
         overlaps = shared / sizes.clip(min=1)
         needed = sizes.sum(axis=1).clip(self._rule.run_words, self._rule.min_words)
-        leaked = np.flatnonzero((shared * (overlaps >= self._rule.min_overlap)).sum(axis=1) >= needed)
+        has_parts = (shared * (overlaps >= self._rule.min_overlap)).sum(axis=1) >= needed
+        leaked = np.flatnonzero(has_parts | (shared.sum(axis=1) >= self._rule.long_quote_words))
 
         fields = {"item_id": self._item_ids.take(item[leaked]), "score": pa.array(score[leaked].round(9))}
         for part, name in enumerate(("question_overlap", "answer_overlap")):

@@ -86,6 +86,16 @@ def test_leaks_are_verified_in_question_and_answer(spark, index_bytes):
     assert sorted(row[:3] for row in kept) == [("l", "c", row.doc_id) for row in named if not row.contaminated]
 
 
+def test_a_leak_is_found_however_long_the_rest_of_its_item_is(spark):
+    question, answer, essay = prose(1, 11), prose(2, 12), prose(3, 900)
+    items = spark.createDataFrame([(1, question, prose(4, 52)), (2, prose(5, 500), answer), (3, essay, "no")], ITEMS)
+    quotes = [(question, [1]), (answer, [2]), (" ".join(question.split()[:6]), []), (" ".join(essay.split()[:40]), [])]
+    quotes += [(" ".join(essay.split()[start : start + 64]), [3]) for start in range(0, 836, 19)]
+    texts = [f"{prose(100 + n, 7 * n)} {quote} {prose(200 + n, 90)}" for n, (quote, _) in enumerate(quotes)]
+    found = sorted(find_leaks(documents(spark, texts), items).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [leaks for _, leaks in quotes]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, prose(1, 30), "yes")], ITEMS)
     assert find_leaks(documents(spark, []), items).count() == 0
