@@ -11,6 +11,7 @@ from postlens.llm.quality import MIN_SCORE, QualityModel, fit_quality_model
 from postlens.llm.range_join import similar_vector_groups
 from postlens.llm.simhash import near_duplicate_groups
 from postlens.llm.substring_dedup import cut_repeated_passages
+from postlens.llm.token_counts import FlatFormat, count_tokens, list_flat_files
 from postlens.llm.token_store import write_token_store
 from postlens.llm.tokenizing import Vocabulary
 from postlens.llm.url_filter import judge_urls
@@ -47,6 +48,13 @@ def packed_pieces(documents: DataFrame, with_ids: bool = False) -> DataFrame:
     return placed.selectExpr("* EXCEPT (ids)", "ids") if with_ids else placed.drop("ids")
 
 
+def token_counts(
+    spark: SparkSession, folder: str, separator: int, id_bytes: int = 2, pattern: str = "*.bin"
+) -> DataFrame:
+    """Where each document of the folder's flat token files starts, and how many tokens it has."""
+    return count_tokens(list_flat_files(spark, folder, pattern), FlatFormat(separator, id_bytes))
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether test items have leaked into it, and which."""
     return find_leaks(read_documents(spark, folder), benchmark_items(spark, folder))

@@ -5,8 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from postlens.llm.__main__ import main
 from postlens.llm.token_counts import FlatFormat, count_tokens, list_flat_files, write_flat_files
 from postlens.llm.tokenizing import Vocabulary
+from tests.helpers import session_options
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose
 
 
@@ -62,3 +64,12 @@ def test_ambiguous_and_cut_off_files_are_refused(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(b"\x01\x00\x02")
     with pytest.raises(Exception, match="ends within a token id"):
         count_tokens(list_flat_files(spark, str(tmp_path)), FlatFormat(0)).collect()
+
+
+def test_the_command_line_counts_the_files_of_another_tool(spark, tmp_path):
+    np.array([5, 6, 70_000, 70_000, 7], "<u4").tofile(tmp_path / "shard.ids")
+    options = ["--separator", "70000", "--id-bytes", "4", "--pattern", "*.ids"]
+    with session_options(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["token_counts", str(tmp_path), str(tmp_path / "counts"), *options])
+    found = spark.read.parquet(str(tmp_path / "counts")).select("ordinal", "n_tokens", "terminated")
+    assert sorted(found.collect()) == [(0, 2, True), (1, 0, True), (2, 1, False)]
