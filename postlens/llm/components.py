@@ -1,6 +1,6 @@
 """Connected components of a graph of links, for any number of links and any size of component.
 
-Each round, tasks contract a bounded share of the links to stars. Between rounds, a large-star and a small-star step
+In each pass, tasks reduce a bounded share of the links to stars. Between passes, a large-star and a small-star step
 (Kiveris and others, 2014) join stars across tasks. Both are an aggregate and a join, so no task ever gathers the
 neighbours of a node.
 """
