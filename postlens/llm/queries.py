@@ -13,7 +13,7 @@ from postlens.llm.simhash import near_duplicate_groups
 from postlens.llm.substring_dedup import cut_repeated_passages
 from postlens.llm.token_counts import FlatFormat, count_tokens, list_flat_files
 from postlens.llm.token_store import write_token_store
-from postlens.llm.tokenizing import Vocabulary
+from postlens.llm.tokenizing import MEMO_BYTES, Vocabulary
 from postlens.llm.url_filter import judge_urls
 from postlens.sources.scratch import Scratch
 
@@ -41,9 +41,9 @@ def quality_model(documents: DataFrame, folder: str) -> QualityModel:
     return fit_quality_model(documents, read_table(documents.sparkSession, folder, "labels").where(f"NOT {HELD_OUT}"))
 
 
-def packed_pieces(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+def packed_pieces(documents: DataFrame, with_ids: bool = False, memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """Where each piece of `documents` lies in sequences of 2,048 word-level tokens, with a checksum of its ids."""
-    packing = pack_documents(documents, Vocabulary.load("word_bpe_49k.json", end_id=0))
+    packing = pack_documents(documents, Vocabulary.load("word_bpe_49k.json", end_id=0, memo_bytes=memo_bytes))
     placed = packing.placed_pieces(F.crc32("ids").alias("ids_crc32"), "ids")
     return placed.selectExpr("* EXCEPT (ids)", "ids") if with_ids else placed.drop("ids")
 

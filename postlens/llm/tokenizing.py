@@ -24,12 +24,12 @@ from postlens.llm.batches import offsets_of, per_worker, ranges, raw_bytes, text
 from postlens.llm.words import leading_bytes, mixed
 
 TOKEN = np.dtype("<u4")
+MEMO_BYTES = 128 << 20
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _FRAGMENTS_AT_ONCE = 1 << 16
 _WORDS_PER_LINE = 200
-_SLOT_BITS = 22
-_POOLED_IDS = 1 << 23
+_SLOT_BYTES = 32  # Three words in the table and two ids in the pool.
 
 _BYTE_LEVEL, _WORD_LEVEL = "byte level", "word level"
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -65,18 +65,20 @@ Encoder = Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]
 class Vocabulary:
     """A tokenizer's definition, and the id that ends each document.
 
-    With `plain_specials`, the spelling of a special token inside a text is ordinary text.
+    With `plain_specials`, the spelling of a special token inside a text is ordinary text. Each Python worker
+    remembers fragments in about `memo_bytes`, which trades memory for time and changes no id.
     """
 
     definition: str
     end_id: int
     plain_specials: bool = False
+    memo_bytes: int = MEMO_BYTES
 
     @classmethod
-    def load(cls, name: str, end_id: int, folder: str | None = None, plain_specials: bool = False) -> "Vocabulary":
+    def load(cls, name: str, end_id: int, folder: str | None = None, **settings: bool | int) -> "Vocabulary":
         """Read a tokenizer file in `folder`, by default `$TOKENIZER_DIR`. Executors do not need the file."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), end_id, plain_specials)
+        return cls(path.read_text(encoding="utf-8"), end_id, **settings)
 
     def largest_id(self) -> int:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
@@ -102,8 +104,9 @@ class FragmentMemo:
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer, self._end_id = _FragmentTokenizer(vocabulary), vocabulary.end_id
-        self._table = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
-        self._pool, self._n_pooled = np.zeros(_POOLED_IDS, TOKEN), 0
+        self._slot_bits = max(2, vocabulary.memo_bytes // _SLOT_BYTES).bit_length() - 1
+        self._table = np.zeros((1 << self._slot_bits, 3), np.uint64)
+        self._pool, self._n_pooled = np.zeros(2 * len(self._table), TOKEN), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = raw_bytes(texts)
@@ -124,7 +127,7 @@ class FragmentMemo:
         lengths = np.minimum(np.diff(cuts), 16)
         low = leading_bytes(data, cuts[:-1], lengths)
         high = leading_bytes(data, cuts[:-1] + 8, (lengths - 8).clip(0, 7)) | lengths.view(np.uint64) << 56
-        slots = (mixed(low + mixed(high)) >> 64 - _SLOT_BITS).view(np.int64)
+        slots = (mixed(low + mixed(high)) >> 64 - self._slot_bits).view(np.int64)
         known_low, known_high, extents = self._table.take(slots, axis=0).T
         missing = np.flatnonzero((known_low != low) | (known_high != high))
 
@@ -140,7 +143,7 @@ class FragmentMemo:
 
         n_ids = (extents & 0xFFFFFFFF).view(np.int64)
         ids = self._pool.take(ranges((extents >> 32).view(np.int64), n_ids))
-        if self._n_pooled > _POOLED_IDS:
+        if self._n_pooled > 2 * len(self._table):
             self._table[:], self._n_pooled = 0, 0
         return ids, n_ids
 

@@ -40,12 +40,12 @@ def test_any_text_gets_the_librarys_ids(name, texts):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_ids_stay_right_when_the_memo_overflows(name, small_snapshot, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 6)
-    monkeypatch.setattr(tokenizing, "_POOLED_IDS", 3000)
+@pytest.mark.parametrize("memo_bytes", [1 << 11, 1 << 16])
+def test_ids_stay_right_when_the_memo_overflows(name, memo_bytes, small_snapshot, monkeypatch):
     monkeypatch.setattr(tokenizing, "_FRAGMENTS_AT_ONCE", 500)
     texts = ODD_TEXTS + [row["text"] for row in stored_rows(small_snapshot, "documents")]
-    assert encoded(FragmentMemo(Vocabulary.load(name, 7)), texts) == [[*library_ids(name, text), 7] for text in texts]
+    small = FragmentMemo(Vocabulary.load(name, 7, memo_bytes=memo_bytes))
+    assert encoded(small, texts) == [[*library_ids(name, text), 7] for text in texts]
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
