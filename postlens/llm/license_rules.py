@@ -35,10 +35,14 @@ LEGAL_STEMS = (
     r"under\W+(?:the\W+|an?\W+)?(?:mit|apache|bsd|isc|mpl|gnu|[al]?gpl|cc)(?:\b|v?\d)",
 )
 
-_GRANTED = (
-    r"(?<!not |never |longer )(?:(?:licensed|released|distributed|available|published|provided|shared) under"
-    r"|governed by|subject to|spdx license identifier|license)(?: the terms of)?(?: the| an?)? "
+_NOT_DENIED = r"(?<!(?:not|never|longer|n t) (?:be |been )?)"
+_GRANT = (
+    rf"{_NOT_DENIED}(?:(?:licensed|released|distributed|available|published|provided|shared) under"
+    r"|governed by|subject to|spdx license identifier|license)"
 )
+# A further licence of the same grant, as in "MIT or Apache-2.0". It begins just where the match before it ended.
+_FURTHER = r"\G(?: license| only)? (?:and or|and|or)(?: under)?"
+_GRANTED = rf"(?:{_GRANT}|{_FURTHER})(?: the terms of)?(?: the| an?)? "
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _FREE_SOFTWARE = rf"(?:{_GRANTED}|redistribute it and or modify it under the terms of the )"
 _GPL = rf"{_FREE_SOFTWARE}(?:gnu )?(?:general public license(?: gpl)?|gpl)"
@@ -97,7 +101,7 @@ SENTENCES = {
     "bsd-endorsement": r"be used to endorse or promote products derived from this software without specific prior",
     "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial",
     "unlicense-grant": r"this is free and unencumbered software released into the public domain",
-    "public-domain": r"(?<!not )(?:is in|released into|placed in|dedicated to) the public domain",
+    "public-domain": rf"{_NOT_DENIED}(?:is in|released into|placed in|dedicated to) the public domain",
     "as-is": r"(?:is provided(?: by(?: \w+){1,8}?)?|distributed on an) as is",
     "no-liability": r"in no event (?:shall|will)(?: \w+){1,8}? be (?:held )?liable for any",
     "copyright": r"copyright (?:c )?\d{4}",

@@ -30,9 +30,9 @@ def scan_licenses(
 
     Returns `doc_id`, `has_license`, `licenses` (distinct and sorted), `terms` (those of the strictest licence, or
     null), `sentence_ids` (in the order of the text) and `n_unknown`, the sentences that have a legal word but are
-    not known. Such a sentence interrupts a rule, because it may change the licence; ordinary prose does not. A null
-    or empty text has no licence. Rows with a null or repeated `doc_id` are scanned like any other, and other
-    columns are ignored.
+    not known. Such a sentence interrupts a rule, because it may change the licence; ordinary prose does not. Licences
+    that one grant joins by "and" or "or" all count, so `terms` errs on the strict side. A null or empty text has no
+    licence. Rows with a null or repeated `doc_id` are scanned like any other, and other columns are ignored.
     """
     legal = "|".join(legal_stems)
     lowered = texts_of(documents).select("doc_id", F.lower("text").alias("text"))

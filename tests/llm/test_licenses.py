@@ -40,7 +40,15 @@ NOTICES = [
     ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
     ("Released under CC0. Photos are shared under CC BY-NC-ND 3.0!", ["CC-BY-NC-ND-3.0", "CC0-1.0"], "non-commercial"),
     (f"{prose(1, 30_000)}\nAll rights reserved", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    ("SPDX-License-Identifier: MIT AND GPL-2.0", ["GPL-2.0", "MIT"], "copyleft"),
+    ("SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)", ["BSD-3-Clause", "GPL-2.0"], "copyleft"),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later OR ISC OR MIT", ["ISC", "LGPL-2.1-or-later", "MIT"], "copyleft"),
+    ("Dual-licensed under the MIT License or the Apache License 2.0.", ["Apache-2.0", "MIT"], "permissive"),
+    ("Released under the ISC License by Made-Up Widgets and MIT.", ["ISC"], "permissive"),
     ("This file is not licensed under the MIT License.", [], None),
+    ("This file isn't licensed under the MIT License or the GPL.", [], None),
+    ("It may not be distributed under the GPL, and hasn’t been released under CC0.", [], None),
+    ("This text isn't in the public domain.", [], None),
     ("They studied at MIT and lost a driving licence. Er kommt mit.", [], None),
     *((text, [], None) for text in ODD_TEXTS),
 ]
