@@ -7,7 +7,7 @@ a prefix maximum, which a Fenwick tree gives in logarithmic time.
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 GAP_COST = 0.05
@@ -90,11 +90,14 @@ def best_chains(matches: Sequence[Match], max_overlap: int, gap_cost: float = GA
             yield chain[::-1]
 
 
-def align_chain(text: list[int], source: list[int], chain: Sequence[Match], min_identity: float) -> Iterator[Alignment]:
+def align_chain(
+    text: list[int], source: list[int], chain: Sequence[Match], min_identity: float, min_words: int = 0
+) -> Iterator[Alignment]:
     """The stretches along a chain in which the texts agree in at least `min_identity` of their words.
 
     The gaps between runs of equal words are aligned, and the ends are extended as far as it pays. A chain is broken
-    at its worst gap while that takes many edits or the whole falls short.
+    at its worst gap while that takes many edits or the whole falls short. A stretch of under `min_words` words
+    spends the edits that it has to spare on reaching that length, and is left out if it cannot.
     """
     runs = list(_equal_runs(text, source, chain))
     gap_edits = [
@@ -110,11 +113,15 @@ def align_chain(text: list[int], source: list[int], chain: Sequence[Match], min_
         if worst is None or gap_edits[worst] <= _MAX_GAP_EDITS:
             head, tail = runs[first], runs[last]
             ends = (head.start, tail.start + tail.length, head.source_start, tail.source_start + tail.length)
-            found = _extended(text, source, Alignment(*ends, edits_before[last] - edits_before[first]), penalty)
-            if worst is None or found.identity >= min_identity:
+            core = Alignment(*ends, edits_before[last] - edits_before[first])
+            found = _extended(text, source, core, penalty)
+            if found.stop - found.start < min_words:
+                found = _lengthened(text, source, core, min_identity, min_words)
+            if found and found.identity >= min_identity:
                 yield found
                 continue
-        pending += [(worst + 1, last), (first, worst)]
+        if worst is not None:
+            pending += [(worst + 1, last), (first, worst)]
 
 
 def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
@@ -155,8 +162,42 @@ def _equal_runs(text: list[int], source: list[int], chain: Sequence[Match]) -> I
 
 
 def _extended(text: list[int], source: list[int], core: Alignment, penalty: float) -> Alignment:
-    back, source_back, edits_back = _extension(text, source, core.start - 1, core.source_start - 1, -1, penalty)
-    on, source_on, edits_on = _extension(text, source, core.stop, core.source_stop, +1, penalty)
+    before = _extension(text, source, core.start - 1, core.source_start - 1, -1, penalty)
+    return _grown(core, before, _extension(text, source, core.stop, core.source_stop, +1, penalty))
+
+
+def _lengthened(
+    text: list[int], source: list[int], core: Alignment, min_identity: float, min_words: int
+) -> Alignment | None:
+    """The best alignment around `core` that has `min_words` and `min_identity`, and an agreeing word at each end."""
+    spare_edits = int(min_words / max(min_identity, 1 / min_words)) - min_words - core.edits
+    befores = _reaches(text[: core.start][::-1], source[: core.source_start][::-1], spare_edits)
+    afters = _reaches(text[core.stop :], source[core.source_stop :], spare_edits)
+    grown = (_grown(core, *ends) for ends in product(befores, afters))
+    fitting = (each for each in grown if each.stop - each.start >= min_words and each.identity >= min_identity)
+    return max(fitting, key=lambda each: each.stop - each.start - 2 * each.edits, default=None)
+
+
+def _reaches(text: list[int], source: list[int], max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """The words of each text and the edits up to the last agreeing word, for every diagonal and number of edits."""
+    yield 0, 0, 0
+    front = {0: -1}
+    for edits in range(max_edits + 1):
+        behind, front = front, {}
+        for shift in range(max(-edits, -len(text)), min(edits, len(source)) + 1):
+            limit, passed = min(len(text), len(source) - shift), behind.get(shift, -1)
+            n = min(limit, max(passed + 1, behind.get(shift + 1, -1) + 1, behind.get(shift - 1, 0)))
+            while n < limit and text[n] == source[n + shift]:
+                n += 1
+            front[shift] = n
+            for last in range(n, max(passed, 0, -shift), -1):
+                if text[last - 1] == source[last + shift - 1]:
+                    yield last, last + shift, edits
+                    break
+
+
+def _grown(core: Alignment, before: tuple[int, int, int], after: tuple[int, int, int]) -> Alignment:
+    (back, source_back, edits_back), (on, source_on, edits_on) = before, after
     ends = (core.start - back, core.stop + on, core.source_start - source_back, core.source_stop + source_on)
     return Alignment(*ends, core.edits + edits_back + edits_on)
 

@@ -1,16 +1,23 @@
 """Seeds: hashed runs of words by which documents that share a passage find each other."""
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import run_starts, sorted_distinct
-from postlens.llm.words import gram_hashes, spaced_words
-from postlens.placement import join_by_frequency
+from postlens.llm.batches import run_starts, sorted_distinct, text_slices
+from postlens.llm.words import gram_hashes, mixed, spaced_words
+from postlens.placement import join_by_frequency, task_count
 from postlens.sources.scratch import Scratch
 
-SEEDS = "seed long, doc_id long, place int"
+_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
+_ANCHORS = "doc_id long, place int, source_id long, source_place int"
+_BUCKETS_PER_TASK = 8
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 
 
 def minimizers(documents: pa.RecordBatch, seed_words: int, window: int) -> pa.RecordBatch:
@@ -48,6 +55,56 @@ def anchors(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     return join_by_frequency(seeds, scratch.materialize(shared), "seed", "n").drop("seed", "n")
 
 
+def text_anchors(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
+    """The `anchors` of the texts' `minimizers`.
+
+    There may be a seed for every word, so they travel packed in buckets of their hashes and not as a row each.
+    """
+    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    n_buckets = max(_BUCKETS_PER_TASK * task_count(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], _TEXT_BYTES_PER_BUCKET):
+                yield _packed(minimizers(batch[rows], seed_words, window), n_buckets)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["seeds"], strict=True))
+        for _, packs in groupby(rows, itemgetter(0)):
+            planes = [np.frombuffer(seeds.as_py(), np.uint8).reshape(_SEED.itemsize, -1) for _, seeds in packs]
+            yield _bucket_anchors(np.frombuffer(np.hstack(planes).T.tobytes(), _SEED))
+
+    buckets = texts.mapInArrow(pack, "bucket int, seeds binary").repartition("bucket")
+    return buckets.sortWithinPartitions("bucket").mapInArrow(join, _ANCHORS)
+
+
+def _packed(seeds: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    """The seeds of each bucket, as all their first bytes, all their second bytes and so on, which compresses well."""
+    buckets = (mixed(seeds["seed"].to_numpy().view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    records = np.empty(len(order), _SEED)
+    for name in _SEED.names:
+        records[name] = seeds[name].to_numpy()[order]
+    table, firsts = records.view(np.uint8).reshape(-1, _SEED.itemsize), run_starts(buckets[order])
+    packs = [table[start:stop].T.tobytes() for start, stop in pairwise([*firsts.tolist(), len(table)])]
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "seeds": pa.array(packs, pa.binary())})
+
+
+def _bucket_anchors(records: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(records["seed"])
+    seeds, doc_ids, places = (records[name][order] for name in _SEED.names)
+    firsts = run_starts(seeds)
+    counts = np.diff(firsts, append=len(seeds))
+
+    def per_seed(fold: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(fold.reduceat(values, firsts), counts)
+
+    source_ids = per_seed(np.minimum, doc_ids)
+    source_places = per_seed(np.minimum, np.where(doc_ids == source_ids, places, np.iinfo(np.int32).max))
+    found = {"doc_id": doc_ids, "place": places, "source_id": source_ids, "source_place": source_places}
+    return pa.record_batch(found).filter(source_ids < per_seed(np.maximum, doc_ids))
+
+
 def _sliding(fold: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every `width` values in a row, by doubling."""
     covered = 1

@@ -1,6 +1,6 @@
 """Cutting out passages that an earlier document has too, word for word or nearly so, by seed, chain and align.
 
-1. Each document's minimizer seeds are joined to the first document that has them.
+1. Each document's seeds, by default all its runs of four words, are joined to the first document that has them.
 2. A document's matches with each such source are chained.
 3. The words around each chain are fetched from both documents, as pages of short codes, and aligned.
 4. A passage may be a patchwork whose seeds all first occur in different documents, and then it has no chain. So
@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from postlens.llm.batches import bounded_slices, offsets_of, ranges, run_starts, text_slices, to_binaries, whole_groups
 from postlens.llm.chaining import Match, align_chain, best_chains
 from postlens.llm.documents import one_per_id, text_column, texts_of
-from postlens.llm.seeds import SEEDS, anchors, minimizers
+from postlens.llm.seeds import anchors, text_anchors
 from postlens.llm.words import gram_hashes, mixed, spaced_words
 from postlens.placement import broadcast_if_small, join_by_frequency, spread, task_count
 from postlens.sources.scratch import Scratch, temporary_scratch
@@ -48,23 +48,22 @@ _ALIGNED = f"doc_id long, passages array<{_PASSAGE}>, seed array<long>, place ar
 class PassageRule:
     """A repeated passage has at least `min_words` words, of which `min_identity` agree with its source.
 
-    Seeds have `seed_words` words, and one of every `window` in a row is taken. Longer seeds suit a corpus so large
-    that most short runs of words occur in it more than once.
+    Seeds have `seed_words` words, and one of every `window` in a row is taken. Ten edits leave four words in a row of
+    any fifty, so with the defaults every passage shares a seed with its source. Longer or fewer seeds miss some.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 12
+    seed_words: int = 4
+    window: int = 1
 
     def __post_init__(self):
         if self.seed_words < 2 or self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("Seeds need two words, and a passage must be long enough to be sure of one.")
 
-    @property
-    def min_chain_words(self) -> int:
-        """A shorter chain is a phrase that happens to be shared, and is not aligned."""
-        return self.seed_words + self.window
+    def min_shared_pairs(self, n_words: int) -> float:
+        """How many of its pairs of neighbouring words a passage shares with its source. An edit spoils two at most."""
+        return n_words - 1 - 2 * (1 - self.min_identity) * n_words - 1e-9
 
     @property
     def margin(self) -> int:
@@ -110,15 +109,10 @@ def _passages(documents: DataFrame, rule: PassageRule) -> DataFrame:
     spark = documents.sparkSession
     texts = texts_of(documents).where("doc_id IS NOT NULL")
 
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (minimizers(batch[rows], rule.seed_words, rule.window) for rows in text_slices(batch["text"]))
-
     with temporary_scratch(spark) as scratch:
-        with temporary_scratch(spark) as seeding:
-            shared = anchors(seeding.materialize(texts.mapInArrow(seed, SEEDS)), seeding)
-            shared = shared.repartition(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "place")
-            plans = scratch.materialize(_map_to_rows(shared, partial(_plan, rule), _PLANS))
+        shared = text_anchors(texts, rule.seed_words, rule.window)
+        shared = shared.repartition(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "place")
+        plans = scratch.materialize(_map_to_rows(shared, partial(_plan, rule), _PLANS))
         aligned = _map_to_rows(_with_pages(plans, texts, scratch), partial(_align, rule), _ALIGNED)
         aligned = scratch.materialize(aligned)
 
@@ -145,8 +139,7 @@ def _plan(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list
             plans[doc_id]["regions"].append(region)
         for (doc_id, source_id), found in groupby(_matches(batch, rule).tolist(), itemgetter(0, 1)):
             for chain in best_chains([Match(*row[2:]) for row in found], rule.seed_words - 1):
-                if chain[-1].start + chain[-1].length - chain[0].start >= rule.min_chain_words:
-                    plans[doc_id]["chains"].append({"source_id": source_id, "matches": chain})
+                plans[doc_id]["chains"].append({"source_id": source_id, "matches": chain})
         yield [{"doc_id": key, "wanted": _wanted_pages(key, plan, rule), **plan} for key, plan in plans.items()]
 
 
@@ -159,20 +152,13 @@ def _dense_regions(doc_ids: np.ndarray, places: np.ndarray, rule: PassageRule) -
 
 
 def _matches(found: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    """Rows of `doc_id`, `source_id` and a `Match`, for the pairs whose matches spread far enough for a chain.
-
-    Anchors that follow closely on one diagonal are one match.
-    """
+    """Rows of `doc_id`, `source_id` and a `Match`. Anchors that follow closely on one diagonal are one match."""
     doc_ids, source_ids, places = (found[name].to_numpy() for name in ("doc_id", "source_id", "place"))
     table = np.stack([doc_ids, source_ids, found["source_place"].to_numpy() - places, places])[:, doc_ids != source_ids]
     doc_ids, source_ids, shifts, places = table[:, np.lexsort(table[::-1])]
     firsts = run_starts(doc_ids, source_ids, shifts, np.cumsum(np.diff(places, prepend=0) > rule.window))
     starts, stops = places[firsts], np.maximum.reduceat(places, firsts) + rule.seed_words
-    matches = np.column_stack([doc_ids[firsts], source_ids[firsts], starts, starts + shifts[firsts], stops - starts])
-
-    pairs = run_starts(doc_ids[firsts], source_ids[firsts])
-    spreads = np.maximum.reduceat(stops, pairs) - np.minimum.reduceat(starts, pairs)
-    return matches[np.repeat(spreads >= rule.min_chain_words, np.diff(pairs, append=len(matches)))]
+    return np.column_stack([doc_ids[firsts], source_ids[firsts], starts, starts + shifts[firsts], stops - starts])
 
 
 def _excerpts(doc_id: int, chain: dict, rule: PassageRule) -> list[tuple[int, int, int]]:
@@ -238,12 +224,14 @@ def _align_document(plan: dict, rule: PassageRule) -> dict:
         if all(is_cut[start : start + length].all() for start, _, length in chain["matches"]):
             continue
         ours, theirs = _excerpts(doc_id, chain, rule)
+        text, source = words(*ours).tolist(), words(*theirs).tolist()
+        if sum(map(set(pairwise(source)).__contains__, pairwise(text))) < rule.min_shared_pairs(rule.min_words):
+            continue
         matches = [Match(start - ours[1], source_start - theirs[1], n) for start, source_start, n in chain["matches"]]
-        for found in align_chain(words(*ours).tolist(), words(*theirs).tolist(), matches, rule.min_identity):
+        for found in align_chain(text, source, matches, rule.min_identity, rule.min_words):
             start, stop = ours[1] + found.start, ours[1] + found.stop
-            if stop - start >= rule.min_words:
-                passages.append((start, stop, chain["source_id"], theirs[1] + found.source_start, found.identity))
-                is_cut[start:stop] = True
+            passages.append((start, stop, chain["source_id"], theirs[1] + found.source_start, found.identity))
+            is_cut[start:stop] = True
 
     regions = [(start, words(doc_id, start, stop)) for start, stop in plan["regions"]]
     return {"doc_id": doc_id, "passages": passages, **_full_length_seeds(regions, is_cut, rule.min_words)}

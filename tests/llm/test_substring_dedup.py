@@ -28,6 +28,11 @@ def levenshtein(left, right) -> int:
     return row[-1]
 
 
+def replaced(text: str, places, mark: str = "new") -> str:
+    """The text with the words at `places` replaced by ones made up for the test."""
+    return " ".join(f"{mark}{place}" if place in places else word for place, word in enumerate(text.split()))
+
+
 def gaps(before: Match, after: Match) -> tuple[int, int]:
     return after.start - before.start - before.length, after.source_start - before.source_start - before.length
 
@@ -64,6 +69,15 @@ def test_alignments_never_claim_too_few_edits(seed):
         assert each.identity >= 0.8 - 1e-9
 
 
+@settings(max_examples=300)
+@given(FEW_WORDS, FEW_WORDS, FEW_WORDS, FEW_WORDS)
+def test_a_lengthened_alignment_meets_the_rule(before, after, source_before, source_after):
+    text, source = [*before, *range(10, 40), *after], [*source_before, *range(10, 40), *source_after]
+    for each in align_chain(text, source, [Match(len(before), len(source_before), 30)], 0.8, min_words=50):
+        assert levenshtein(text[each.start : each.stop], source[each.source_start : each.source_stop]) <= each.edits
+        assert each.identity >= 0.8 and len(text[each.start : each.stop]) >= 50
+
+
 def test_a_chain_breaks_at_a_huge_gap_without_aligning_it():
     source = list(range(600_000))
     text = [*source[:100], *range(-599_800, 0), *source[-100:]]
@@ -103,6 +117,33 @@ def test_later_documents_lose_just_their_repeated_passages(spark):
         assert row.n_removed_words == len((row.document.text or "").split()) - len((row.text or "").split())
 
 
+def test_passages_are_found_down_to_the_least_identity(spark):
+    draw = random.Random(0)
+    cases = [(f"{n} of 60", draw.sample(range(60), n)) for n in (6, 9, 12) for _ in range(200)]
+    cases += [("every fifth", range(first, 60, 5)) for first in range(5)]
+    cases += [("every fourth", range(first, 60, 4)) for first in range(4)]
+    texts = [text for n, (_, places) in enumerate(cases) for text in (prose(n, 60), replaced(prose(n, 60), places))]
+
+    def has_passage(places) -> bool:
+        agreeing = [place for place in range(60) if place not in places]
+        spans = [(last + 1 - first, j + 1 - i) for i, first in enumerate(agreeing) for j, last in enumerate(agreeing)]
+        return any(n_words >= 50 and 5 * n_agreeing >= 4 * n_words for n_words, n_agreeing in spans)
+
+    expected = {2 * n + 1 for n, (_, places) in enumerate(cases) if has_passage(places)}
+    found = {row.document.doc_id for row in cut_repeated_passages(documents(spark, texts)).collect() if row.passages}
+    assert Counter(cases[n // 2][0] for n in found) == Counter(cases[n // 2][0] for n in expected)
+    assert found == expected
+
+
+def test_one_shared_seed_is_enough_for_an_alignment(spark):
+    passage = prose(1, 60)
+    # Earlier documents take every seed but the one at word 28, and the copy's ends are too ragged to hold a seed.
+    halves = [" ".join(passage.split()[:31]), " ".join(passage.split()[29:])]
+    texts = [*halves, passage, replaced(passage, [3, 7, 52, 56])]
+    found = sorted(cut_repeated_passages(documents(spark, texts)).collect())
+    assert [row.text for row in found] == [*halves, passage, ""]
+
+
 def test_the_query_cuts_every_verbatim_repeat_and_only_what_aligns(spark, medium_snapshot):
     words = {row["doc_id"]: row["text"].encode().lower().split() for row in stored_rows(medium_snapshot, "documents")}
     found = sorted(queries.substring_dedup(spark, medium_snapshot).collect())
