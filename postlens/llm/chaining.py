@@ -15,6 +15,7 @@ GAP_COST = 0.05
 _MAX_GAP_EDITS = 10
 _MAX_GAP_WORDS = 1000
 _FRUITLESS_EDITS = 4
+_RAGGED_PENALTY = 3  # A passage takes its ragged ends with it, where two words of three agree.
 _NOTHING = (float("-inf"), -1)
 
 
@@ -105,7 +106,6 @@ def align_chain(
         for a, b in pairwise(runs)
     ]
     edits_before = [0, *accumulate(gap_edits)]
-    penalty = 1 / max(1 - min_identity, 1e-9)
     pending = [(0, len(runs) - 1)] if runs else []
     while pending:
         first, last = pending.pop()
@@ -114,16 +114,29 @@ def align_chain(
             head, tail = runs[first], runs[last]
             ends = (head.start, tail.start + tail.length, head.source_start, tail.source_start + tail.length)
             core = Alignment(*ends, edits_before[last] - edits_before[first])
-            found = _extended(text, source, core, penalty)
-            if found.stop - found.start < min_words:
-                found = _lengthened(text, source, core, min_identity, min_words)
-            if found and found.identity >= min_identity:
+            if found := completed(text, source, core, min_identity, min_words):
                 yield found
                 continue
         if worst is not None:
             pending += [(worst + 1, last), (first, worst)]
 
 
+def completed(
+    text: list[int], source: list[int], core: Alignment, min_identity: float, min_words: int
+) -> Alignment | None:
+    """`core` with its ends extended, if it then has `min_identity` and `min_words`."""
+    found = _extended(text, source, core, 1 / max(1 - min_identity, 1e-9))
+    if found.stop - found.start < min_words:
+        return _lengthened(text, source, core, min_identity, min_words)
+    ragged = _extended(text, source, found, _RAGGED_PENALTY)
+    return next((each for each in (ragged, found) if each.identity >= min_identity), None)
+
+
+def spare_edits(min_identity: float, min_words: int) -> int:
+    """The edits that `min_words` agreeing words allow."""
+    return int(min_words / max(min_identity, 1 / min_words)) - min_words
+
+
 def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
     """The Levenshtein distance, with a column of its table held as the bits of two integers (Myers, 1999)."""
     if left == right:
@@ -170,9 +183,9 @@ def _lengthened(
     text: list[int], source: list[int], core: Alignment, min_identity: float, min_words: int
 ) -> Alignment | None:
     """The best alignment around `core` that has `min_words` and `min_identity`, and an agreeing word at each end."""
-    spare_edits = int(min_words / max(min_identity, 1 / min_words)) - min_words - core.edits
-    befores = _reaches(text[: core.start][::-1], source[: core.source_start][::-1], spare_edits)
-    afters = _reaches(text[core.stop :], source[core.source_stop :], spare_edits)
+    max_edits = spare_edits(min_identity, min_words) - core.edits
+    befores = _reaches(text[: core.start][::-1], source[: core.source_start][::-1], max_edits)
+    afters = _reaches(text[core.stop :], source[core.source_stop :], max_edits)
     grown = (_grown(core, *ends) for ends in product(befores, afters))
     fitting = (each for each in grown if each.stop - each.start >= min_words and each.identity >= min_identity)
     return max(fitting, key=lambda each: each.stop - each.start - 2 * each.edits, default=None)

@@ -15,7 +15,7 @@ from postlens.placement import join_by_frequency, task_count
 from postlens.sources.scratch import Scratch
 
 _SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
-_ANCHORS = "doc_id long, place int, source_id long, source_place int"
+_ANCHORS = "doc_id long, place int, source_id long, source_place int, holders int"
 _BUCKETS_PER_TASK = 8
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 
@@ -56,7 +56,7 @@ def anchors(seeds: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def text_anchors(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
-    """The `anchors` of the texts' `minimizers`.
+    """The `anchors` of the texts' `minimizers`. Seeds that always occur side by side have the same `holders`.
 
     There may be a seed for every word, so they travel packed in buckets of their hashes and not as a row each.
     """
@@ -102,6 +102,8 @@ def _bucket_anchors(records: np.ndarray) -> pa.RecordBatch:
     source_ids = per_seed(np.minimum, doc_ids)
     source_places = per_seed(np.minimum, np.where(doc_ids == source_ids, places, np.iinfo(np.int32).max))
     found = {"doc_id": doc_ids, "place": places, "source_id": source_ids, "source_place": source_places}
+    occurrences = mixed(mixed(doc_ids.view(np.uint64)) + (places - source_places).astype(np.uint64))
+    found["holders"] = per_seed(np.add, occurrences).astype(np.int32)
     return pa.record_batch(found).filter(source_ids < per_seed(np.maximum, doc_ids))
 
 

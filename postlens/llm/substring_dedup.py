@@ -5,9 +5,12 @@
 3. The words around each chain are fetched from both documents, as pages of short codes, and aligned.
 4. A passage may be a patchwork whose seeds all first occur in different documents, and then it has no chain. So
    where shared seeds lie densely but nothing was aligned, every run of the full passage length is joined as a seed.
+5. Documents with only a part of a passage may hide the one that has all of it. So the shared seeds that are left are
+   joined again in twos, as the ends of stretches, and a stretch tries one earlier holder after another.
 
-Step 4 makes the result exact for verbatim repeats: no run of `min_words` words is left in two documents. No step
-forms the pairs within a group of copies, and texts stay where they are unless very many documents are affected.
+Step 4 makes the result exact for verbatim repeats: no run of `min_words` words is left in two documents. Step 5 needs
+shared seeds that span `min_words * min_identity` words. No step forms the pairs within a group of copies, and texts
+stay where they are unless very many documents are affected.
 """
 
 from collections import defaultdict
@@ -25,23 +28,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens.llm.batches import bounded_slices, offsets_of, ranges, run_starts, text_slices, to_binaries, whole_groups
-from postlens.llm.chaining import Match, align_chain, best_chains
+from postlens.llm.chaining import Alignment, Match, align_chain, best_chains, completed, edit_distance, spare_edits
 from postlens.llm.documents import one_per_id, text_column, texts_of
 from postlens.llm.seeds import anchors, text_anchors
 from postlens.llm.words import gram_hashes, mixed, spaced_words
 from postlens.placement import broadcast_if_small, join_by_frequency, spread, task_count
 from postlens.sources.scratch import Scratch, temporary_scratch
 
-_PAGE_WORDS = 128
-_CODE = np.dtype("<u2")  # One pair of different words in 65,536 passes for equal, which no alignment notices.
+_PAGE_WORDS = 64
+_CODE = np.dtype("<u4")  # One agreeing word can decide on a passage, so different words must hardly ever share a code.
 _PAGES_AT_ONCE = 4096
+_SEGMENTS_AT_ONCE = 16384
 
 _PAGE_KEY = "struct<owner: long, page: int>"
 _PLANS = f"""doc_id long, regions array<array<int>>, wanted array<{_PAGE_KEY}>,
-    chains array<struct<source_id: long, matches: array<array<int>>>>"""
+    chains array<struct<source_id: long, matches: array<array<int>>>>, segments array<array<long>>"""
 _PAGES = f"key {_PAGE_KEY}, n_requests long, codes binary"
 _PASSAGE = "struct<start: int, stop: int, source_id: long, source_start: int, identity: double>"
 _ALIGNED = f"doc_id long, passages array<{_PASSAGE}>, seed array<long>, place array<int>, stop array<int>"
+_STRETCHES = "doc_id long, seed array<long>, place array<int>, stop array<int>"
+_WORDED = "ends long, doc_id long, start int, stop int, codes binary"
+_FOUND = "doc_id long, start int, stop int, source_id long, source_start int, identity double"
 
 
 @dataclass(frozen=True)
@@ -113,12 +120,17 @@ def _passages(documents: DataFrame, rule: PassageRule) -> DataFrame:
         shared = text_anchors(texts, rule.seed_words, rule.window)
         shared = shared.repartition(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "place")
         plans = scratch.materialize(_map_to_rows(shared, partial(_plan, rule), _PLANS))
-        aligned = _map_to_rows(_with_pages(plans, texts, scratch), partial(_align, rule), _ALIGNED)
+        aligned = _map_to_rows(_with_pages(plans.drop("segments"), texts, scratch), partial(_align, rule), _ALIGNED)
         aligned = scratch.materialize(aligned)
 
         long_seeds = aligned.selectExpr("doc_id", "inline(arrays_zip(seed, place, stop))")
         verbatim = _verbatim_passages(anchors(long_seeds, scratch), rule)
-        return Scratch(spark).materialize(aligned.selectExpr("doc_id", "inline(passages)").unionByName(verbatim))
+        found = scratch.materialize(aligned.selectExpr("doc_id", "inline(passages)").unionByName(verbatim))
+
+        cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("passages"))
+        segments = plans.select("doc_id", "segments").join(cuts, "doc_id", "left")
+        hidden = _outermost(_hidden_passages(segments, texts, rule, scratch))
+        return Scratch(spark).materialize(found.unionByName(hidden))
 
 
 def _map_to_rows(rows: DataFrame, function: Callable[..., Iterator[list[dict]]], schema: str) -> DataFrame:
@@ -132,9 +144,11 @@ def _map_to_rows(rows: DataFrame, function: Callable[..., Iterator[list[dict]]],
 
 
 def _plan(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """From anchors in document order: each document's dense regions, its chains, and the pages that those need."""
+    """From anchors in document order: each document's segments, dense regions and chains, and the pages to fetch."""
     for batch in whole_groups(batches, "doc_id"):
-        plans = defaultdict(lambda: {"regions": [], "chains": []})
+        plans = defaultdict(lambda: {"regions": [], "chains": [], "segments": []})
+        for doc_id, *segment in _segments(batch, rule).tolist():
+            plans[doc_id]["segments"].append(segment)
         for doc_id, *region in _dense_regions(batch["doc_id"].to_numpy(), batch["place"].to_numpy(), rule).tolist():
             plans[doc_id]["regions"].append(region)
         for (doc_id, source_id), found in groupby(_matches(batch, rule).tolist(), itemgetter(0, 1)):
@@ -143,6 +157,15 @@ def _plan(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list
         yield [{"doc_id": key, "wanted": _wanted_pages(key, plan, rule), **plan} for key, plan in plans.items()]
 
 
+def _segments(found: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
+    """The `doc_id`, start, stop, source and place in it of each run of seeds that always occur together."""
+    doc_ids, source_ids, places = (found[name].to_numpy() for name in ("doc_id", "source_id", "place"))
+    source_places, breaks = found["source_place"].to_numpy(), np.cumsum(np.diff(places, prepend=0) > rule.window)
+    firsts = run_starts(doc_ids, source_ids, source_places - places, found["holders"].to_numpy(), breaks)
+    stops = np.maximum.reduceat(places, firsts) + rule.seed_words
+    return np.column_stack([doc_ids[firsts], places[firsts], stops, source_ids[firsts], source_places[firsts]])
+
+
 def _dense_regions(doc_ids: np.ndarray, places: np.ndarray, rule: PassageRule) -> np.ndarray:
     """The `doc_id`, start and stop of each stretch that could hold a verbatim passage: every window has an anchor."""
     firsts = run_starts(doc_ids, np.cumsum(np.diff(places, prepend=0) > rule.window))
@@ -225,7 +248,7 @@ def _align_document(plan: dict, rule: PassageRule) -> dict:
             continue
         ours, theirs = _excerpts(doc_id, chain, rule)
         text, source = words(*ours).tolist(), words(*theirs).tolist()
-        if sum(map(set(pairwise(source)).__contains__, pairwise(text))) < rule.min_shared_pairs(rule.min_words):
+        if _shared_pairs(text, set(pairwise(source))) < rule.min_shared_pairs(rule.min_words):
             continue
         matches = [Match(start - ours[1], source_start - theirs[1], n) for start, source_start, n in chain["matches"]]
         for found in align_chain(text, source, matches, rule.min_identity, rule.min_words):
@@ -237,6 +260,10 @@ def _align_document(plan: dict, rule: PassageRule) -> dict:
     return {"doc_id": doc_id, "passages": passages, **_full_length_seeds(regions, is_cut, rule.min_words)}
 
 
+def _shared_pairs(text: list[int], source_pairs: set[tuple[int, int]]) -> int:
+    return sum(map(source_pairs.__contains__, pairwise(text)))
+
+
 def _full_length_seeds(regions: list[tuple[int, np.ndarray]], is_cut: np.ndarray, n_words: int) -> dict:
     """The `seed`, `place` and `stop` of the regions' runs of `n_words` that are not wholly cut.
 
@@ -272,6 +299,121 @@ def _verbatim_passages(found: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _hidden_passages(segments: DataFrame, texts: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
+    """The passages between documents in which a stretch begins and ends with the same uncut `segments`."""
+
+    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+        for batch in batches:
+            for rows in bounded_slices(batch["segments"].value_lengths().to_numpy(), _SEGMENTS_AT_ONCE):
+                yield [_uncut_stretches(document, rule) for document in batch[rows].to_pylist()]
+
+    stretches = _map_to_rows(segments, stretch, _STRETCHES)
+    stretches = scratch.materialize(stretches.selectExpr("doc_id", "inline(arrays_zip(seed, place, stop))"))
+    shared = anchors(stretches.withColumn("ends", F.col("seed")), scratch)
+    shared = scratch.materialize(shared.select("doc_id", F.array("ends", "place", "stop").alias("stretch")))
+    orders = shared.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches"))
+    ordered = texts.join(broadcast_if_small(orders, shared.count()), "doc_id")
+    worded = ordered.mapInArrow(partial(_with_words, rule), _WORDED).repartition("ends")
+    return _map_to_rows(worded.sortWithinPartitions("ends", "doc_id", "start"), partial(_try_holders, rule), _FOUND)
+
+
+def _uncut_stretches(document: dict, rule: PassageRule) -> dict:
+    """The `place` and `stop` of the stretches from one uncut segment to another, with a hash of both as the `seed`."""
+    segments = np.array(document["segments"], np.int64)
+    is_cut = np.zeros(segments[-1, 1], bool)
+    for passage in document["passages"] or []:
+        is_cut[passage["start"] : passage["stop"]] = True
+    left_before, span = offsets_of(~is_cut), int(rule.min_words * rule.min_identity)
+    starts, stops, source_ids, source_places = segments[left_before[segments[:, 1]] > left_before[segments[:, 0]]].T
+    hashes = mixed(mixed(source_ids.view(np.uint64)) + source_places.view(np.uint64))
+
+    # Where a text stutters, a segment repeats without a gap. The first and the last repeat stand for them all.
+    runs, order = np.cumsum(starts > np.roll(stops, 1)), np.argsort(hashes, kind="stable")
+    repeats = run_starts(hashes[order], runs[order], np.cumsum(np.diff(starts[order], prepend=0) >= span))
+    kept = np.union1d(order[repeats], order[repeats - 1])
+    starts, stops, hashes, heads = starts[kept], stops[kept], hashes[kept], np.arange(len(kept))
+
+    firsts = np.searchsorted(stops, starts + span).clip(min=heads)
+    counts = (np.searchsorted(starts, stops + 2 * rule.min_words) - firsts).clip(min=0)
+    heads, tails = np.repeat(heads, counts), ranges(firsts, counts)
+    seeds = (mixed(hashes[heads]) + hashes[tails]).view(np.int64)
+    places, stops = starts[heads].astype(np.int32), stops[tails].astype(np.int32)
+    return {"doc_id": document["doc_id"], "seed": seeds, "place": places, "stop": stops}
+
+
+def _with_words(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch with the `codes` of its words and of a margin on either side."""
+    for orders in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words = spaced_words(orders["text"])
+        owners = np.repeat(np.arange(len(orders)), orders["stretches"].value_lengths().to_numpy())
+        ends, starts, stops = orders["stretches"].flatten().flatten().to_numpy().reshape(-1, 3).T
+        spans = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
+        stretches = pa.record_batch({"ends": ends, "doc_id": orders["doc_id"].take(owners), **spans})
+        codes, firsts = words.hashes().astype(_CODE), words.bounds[owners] + (starts - rule.margin).clip(min=0)
+        lengths = np.minimum(words.bounds[owners] + stops + rule.margin, words.bounds[owners + 1]) - firsts
+        for some in bounded_slices(lengths, _PAGES_AT_ONCE * _PAGE_WORDS):
+            excerpts = to_binaries(codes[ranges(firsts[some], lengths[some])], offsets_of(lengths[some]))
+            yield stretches[some].append_column("codes", excerpts.cast(pa.binary()))
+
+
+class _Stretch:
+    """The `words` from `start` to `stop` of `text`, which is the excerpt of a document from `offset` on."""
+
+    def __init__(self, row: dict, rule: PassageRule):
+        self.doc_id, self.offset = row["doc_id"], max(0, row["start"] - rule.margin)
+        self.text = np.frombuffer(row["codes"], _CODE).tolist()
+        self.start, self.stop = row["start"] - self.offset, row["stop"] - self.offset
+        self.words = self.text[self.start : self.stop]
+        self.pairs = set(pairwise(self.words))
+
+    def neighbours(self, rule: PassageRule) -> set[int]:
+        """The words around the stretch, one of which an alignment must meet to get beyond it."""
+        reach = spare_edits(rule.min_identity, rule.min_words) + 1
+        return {*self.text[max(0, self.start - reach) : self.start], *self.text[self.stop : self.stop + reach]}
+
+    def passage_from(self, source: "_Stretch", rule: PassageRule) -> dict | None:
+        core = Alignment(self.start, self.stop, source.start, source.stop, abs(len(self.words) - len(source.words)))
+        if source.doc_id == self.doc_id or core.identity < rule.min_identity:
+            return None
+        if _shared_pairs(self.words, source.pairs) < rule.min_shared_pairs(len(self.words)):
+            return None
+        core = core._replace(edits=edit_distance(self.words, source.words))
+        if not (found := completed(self.text, source.text, core, rule.min_identity, rule.min_words)):
+            return None
+        origin = {"source_id": source.doc_id, "source_start": source.offset + found.source_start}
+        span = {"start": self.offset + found.start, "stop": self.offset + found.stop}
+        return {"doc_id": self.doc_id, **span, **origin, "identity": found.identity}
+
+
+def _try_holders(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Align each stretch with the earlier ones that have its ends. One that aligns is a copy, and no further source."""
+    ends, sources, by_neighbour = None, {}, defaultdict(list)
+    for batch in batches:
+        passages = []
+        for row in batch.to_pylist():
+            if row["ends"] != ends:
+                ends, sources, by_neighbour = row["ends"], {}, defaultdict(list)
+            ours = _Stretch(row, rule)
+            candidates, neighbours = sources.values(), sorted(ours.neighbours(rule))
+            if len(ours.text) < rule.min_words:
+                candidates = []
+            elif len(ours.words) < rule.min_words:
+                candidates = dict.fromkeys(source for word in neighbours for source in by_neighbour.get(word, []))
+            if passage := next(filter(None, (ours.passage_from(source, rule) for source in candidates)), None):
+                passages.append(passage)
+            elif sources.setdefault((row["codes"], ours.start, ours.stop), ours) is ours:
+                for word in neighbours:
+                    by_neighbour[word].append(ours)
+        yield passages
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other."""
+    order = "start, stop DESC, identity DESC, source_id, source_start"
+    reached = f"max(stop) OVER (PARTITION BY doc_id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return passages.withColumn("reached", F.expr(reached)).where("stop > coalesce(reached, 0)").drop("reached")
+
+
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     """What is left of each text without its passages, and the words removed. A null text stays null."""
     results = [

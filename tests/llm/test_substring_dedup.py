@@ -144,6 +144,25 @@ def test_one_shared_seed_is_enough_for_an_alignment(spark):
     assert [row.text for row in found] == [*halves, passage, ""]
 
 
+def test_holders_of_a_part_do_not_hide_the_source_of_a_passage(spark):
+    def parts(text: str, firsts, n_words: int) -> list[str]:
+        return [" ".join(text.split()[first : first + n_words]) for first in firsts]
+
+    one, two, three, four = prose(1, 60), prose(2, 60), prose(3, 300), prose(4, 60)
+    hollow = [replaced(four, range(20, 40), f"other{n}x") for n in range(30)]
+    cases = [
+        (parts(one, [0], 45), one, [replaced(one, [30])]),
+        (parts(two, [0, 15], 45) * 20, two, [replaced(two, [2, 20 + n, 57]) for n in range(20)]),
+        (parts(three, range(296), 5), three, [edited(three, 14)]),
+        (hollow + parts(four, [10], 40), four, [replaced(four, [3, 7, 30, 52, 56])]),
+    ]
+    texts = [text for holders, source, copies in cases for text in (*holders, source, *copies)]
+    expected = [text for holders, source, copies in cases for text in (*holders, source, *[""] * len(copies))]
+    found = sorted(cut_repeated_passages(documents(spark, texts)).collect())
+    assert sum(bool(row.passages) for row in found) == 23
+    assert [row.text for row in found] == expected
+
+
 def test_the_query_cuts_every_verbatim_repeat_and_only_what_aligns(spark, medium_snapshot):
     words = {row["doc_id"]: row["text"].encode().lower().split() for row in stored_rows(medium_snapshot, "documents")}
     found = sorted(queries.substring_dedup(spark, medium_snapshot).collect())
