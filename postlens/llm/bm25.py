@@ -87,6 +87,13 @@ class Bm25Index:
                 found += [hits._replace(queries=query[hits.queries]) for hits in self._wand(visit[exists], run[exists])]
         return Hits(*map(np.concatenate, zip(*found, strict=True)))
 
+    def scores(self, queries: np.ndarray, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The score of `entries[q]` for each query `q`, however low it is."""
+        pairs = sorted_distinct(queries << 32 | terms)
+        wanted = (pairs & 0xFFFFFFFF) * self._stride + entries[pairs >> 32]
+        places = np.searchsorted(self._postings, wanted).clip(max=len(self._postings) - 1)
+        return np.bincount(pairs >> 32, self._impacts[places] * (self._postings[places] == wanted), len(entries))
+
     def _live_blocks(self, bounds: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The queries and blocks for which the block maxima reach the threshold."""
         firsts = self._listed_bounds[terms]

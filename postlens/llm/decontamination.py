@@ -1,8 +1,9 @@
 """Finding the training documents into which test items have leaked.
 
 The items are put in a BM25 index, which is broadcast. Every passage of every document queries it, and each item
-that is retrieved is verified: its question and its answer are compared with the passages in runs of words. The
-corpus is scanned once and not shuffled.
+that is retrieved is verified: its question and its answer are compared with the passages in runs of words. A
+verbatim quote may be too small a part of its item to be retrieved, so those are looked up by their hashes as well.
+The corpus is scanned once and not shuffled.
 """
 
 import math
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import bounded_slices, per_worker, ranges, run_starts, text_slices
-from postlens.llm.bm25 import Bm25Index
+from postlens.llm.batches import bounded_slices, offsets_of, per_worker, ranges, run_starts, sorted_distinct, text_slices
+from postlens.llm.bm25 import Bm25Index, Hits
 from postlens.llm.documents import text_column, texts_of
 from postlens.llm.words import Words, gram_hashes, mixed, plain_words
 from postlens.placement import spread
@@ -27,6 +28,7 @@ INDEX_BYTES = 8 * 1024 * 1024
 # Passages are twice as long as an index entry and overlap by half, so every entry fits whole in one of them.
 _ENTRY_WORDS = 64
 _WORDS_AT_ONCE = 1 << 20
+_QUOTE_SLOTS = 1 << 21
 _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 _LAST_SENTENCE = r"(?s)^(.*[.!?])\s+(\S.*)$"
 
@@ -38,7 +40,8 @@ class LeakRule:
     A passage must reach `min_score` of the BM25 score that one of the item's index entries has for itself. The
     overlap of the question or the answer is the share of its words that lie in runs of `run_words`, or of all it has,
     which such passages have too. The parts with at least `min_overlap` must together share `min_words` words, or all
-    words of a shorter item. `long_quote_words` shared words are a leak however long the item is.
+    words of a shorter item. `long_quote_words` shared words are a leak however long the item is. So are
+    `quote_words` words of an item in a row, whatever their passage scores.
     """
 
     min_score: float = 0.4
@@ -46,6 +49,7 @@ class LeakRule:
     min_overlap: float = 0.5
     min_words: int = 10
     long_quote_words: int = _ENTRY_WORDS
+    quote_words: int = 13
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -142,6 +146,15 @@ class _ItemIndex:
         for n in self._run_lengths:
             self._runs[self._run_words == n] = gram_hashes(hashes, n)[np.flatnonzero(self._run_words == n)]
 
+        # The quotes that can be taken from an item, in the order of their hashes, and the entry where each begins.
+        places = np.flatnonzero(np.arange(len(hashes)) + rule.quote_words <= parts.bounds[(part | 1) + 1])
+        quotes, entries = gram_hashes(hashes, rule.quote_words)[places], np.searchsorted(starts, places, "right") - 1
+        order = np.lexsort((entries, quotes))
+        order = order[run_starts(quotes[order], entries[order])]
+        self._quotes, self._entry_of_quote = quotes[order], entries[order]
+        self._may_be_quote = np.zeros(_QUOTE_SLOTS, bool)
+        self._may_be_quote[quotes % _QUOTE_SLOTS] = True
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The list of leaks into each text."""
         words = plain_words(texts)
@@ -151,7 +164,9 @@ class _ItemIndex:
         starts = words.bounds[owners] + _ENTRY_WORDS * ranges(np.zeros_like(n_passages), n_passages)
         stops = np.minimum(starts + 2 * _ENTRY_WORDS, words.bounds[owners + 1])
 
-        passages, entries, scores = self._retrieve(hashes, starts, stops)
+        retrieved = self._index.search(*self._queries(hashes, starts, stops))
+        quoted = self._quoted(hashes, starts, stops)
+        passages, entries, scores = map(np.concatenate, zip(retrieved, quoted, strict=True))
         order = np.lexsort((self._item_of_entry[entries], owners[passages]))
         passages, items, scores = passages[order], self._item_of_entry[entries[order]], scores[order]
         firsts = run_starts(owners[passages], items)
@@ -166,7 +181,8 @@ class _ItemIndex:
         overlaps = shared / sizes.clip(min=1)
         needed = sizes.sum(axis=1).clip(self._rule.run_words, self._rule.min_words)
         has_parts = (shared * (overlaps >= self._rule.min_overlap)).sum(axis=1) >= needed
-        leaked = np.flatnonzero(has_parts | (shared.sum(axis=1) >= self._rule.long_quote_words))
+        has_quote = np.maximum.reduceat(order, firsts) >= len(retrieved.scores)
+        leaked = np.flatnonzero(has_parts | has_quote | (shared.sum(axis=1) >= self._rule.long_quote_words))
 
         fields = {"item_id": self._item_ids.take(item[leaked]), "score": pa.array(score[leaked].round(9))}
         for part, name in enumerate(("question_overlap", "answer_overlap")):
@@ -174,12 +190,26 @@ class _ItemIndex:
         offsets = np.searchsorted(text[leaked], np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), fields.keys()))
 
-    def _retrieve(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray):
+    def _quoted(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Hits:
+        """The passages that quote an item, each with the entry where the quote begins."""
+        runs = gram_hashes(hashes, self._rule.quote_words)
+        places = np.flatnonzero(self._may_be_quote[runs % _QUOTE_SLOTS])
+        passages = np.searchsorted(starts, places, "right") - 1
+        first, last = (np.searchsorted(self._quotes, runs[places], side) for side in ("left", "right"))
+        counts = (last - first) * (places + self._rule.quote_words <= stops[passages])
+        pairs = sorted_distinct(np.repeat(passages, counts) << 32 | self._entry_of_quote[ranges(first, counts)])
+        passages, entries = pairs >> 32, pairs & 0xFFFFFFFF
+
+        bounds = offsets_of(stops[passages] - starts[passages])
+        queries = self._queries(hashes[ranges(starts[passages], np.diff(bounds))], bounds[:-1], bounds[1:])
+        return Hits(passages, entries, self._index.scores(*queries, entries))
+
+    def _queries(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         terms = self._index.terms_of(hashes)
         known = np.flatnonzero(terms >= 0)
         first, last = np.searchsorted(known, starts), np.searchsorted(known, stops)
         passages = np.repeat(np.arange(len(starts)), last - first)
-        return self._index.search(passages, terms[known][ranges(first, last - first)])
+        return passages, terms[known][ranges(first, last - first)]
 
     def _shared_words(
         self, items: np.ndarray, n_passages: np.ndarray, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray

@@ -89,13 +89,29 @@ def test_leaks_are_verified_in_question_and_answer(spark, index_bytes):
 def test_a_leak_is_found_however_long_the_rest_of_its_item_is(spark):
     question, answer, essay = prose(1, 11), prose(2, 12), prose(3, 900)
     items = spark.createDataFrame([(1, question, prose(4, 52)), (2, prose(5, 500), answer), (3, essay, "no")], ITEMS)
-    quotes = [(question, [1]), (answer, [2]), (" ".join(question.split()[:6]), []), (" ".join(essay.split()[:40]), [])]
+    quotes = [(question, [1]), (answer, [2]), (" ".join(question.split()[:6]), []), (" ".join(essay.split()[:12]), [])]
+    quotes += [(" ".join(essay.split()[:40]), [3])]
     quotes += [(" ".join(essay.split()[start : start + 64]), [3]) for start in range(0, 836, 19)]
     texts = [f"{prose(100 + n, 7 * n)} {quote} {prose(200 + n, 90)}" for n, (quote, _) in enumerate(quotes)]
     found = sorted(find_leaks(documents(spark, texts), items).collect())
     assert [[leak.item_id for leak in row.leaks] for row in found] == [leaks for _, leaks in quotes]
 
 
+def test_every_quote_of_thirteen_words_is_a_leak(spark):
+    words = prose(1, 59).split()
+    items = [(n, " ".join(words[:30]), " ".join(words[30:])) for n in (1, 2)] + [(3, prose(2, 59), None)]
+    quotes = [f"{prose(100 + n, 3 * n)} {' '.join(words[n : n + 13])} {prose(200 + n, n % 3 * 70)}" for n in range(47)]
+    # Neither two documents nor two items make a quote together.
+    others = [" ".join(words[:12]), "", " ".join(words[12:24]), f"{' '.join(words[-7:])} {prose(2, 7)}"]
+    found = sorted(find_leaks(documents(spark, quotes + others), spark.createDataFrame(items, ITEMS)).collect())
+    assert sum(row.contaminated for row in found) == 47
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[1, 2]] * 47 + [[]] * 4
+    for first, leak in ((row.doc_id, leak) for row in found for leak in row.leaks):
+        in_question = min(13, max(0, 30 - first))
+        in_runs = [n if n >= 4 else 0 for n in (in_question, 13 - in_question)]
+        assert [30 * leak.question_overlap, 29 * leak.answer_overlap] == pytest.approx(in_runs) and 0 < leak.score < 1
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, prose(1, 30), "yes")], ITEMS)
     assert find_leaks(documents(spark, []), items).count() == 0
