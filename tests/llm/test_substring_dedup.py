@@ -1,6 +1,8 @@
 """Chaining and alignment against quadratic versions, and cuts against a table of all runs of words."""
 
+import os
 import random
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -9,10 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlens.llm import queries
+from postlens.llm import queries, substring_dedup
 from postlens.llm.chaining import GAP_COST, Match, align_chain, best_chains, edit_distance
 from postlens.llm.seeds import minimizers
-from postlens.llm.substring_dedup import cut_repeated_passages
+from postlens.llm.substring_dedup import cut_repeated_passages, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 
 FEW_WORDS = st.lists(st.integers(0, 3), max_size=40)
@@ -179,3 +181,34 @@ def test_the_query_cuts_every_verbatim_repeat_and_only_what_aligns(spark, medium
             assert source_id < row.doc_id and stop - start >= 50 and identity >= 0.8 - 1e-9
             nearby = set(words[source_id][max(0, source_start - stop + start) : source_start + 2 * (stop - start)])
             assert sum(word in nearby for word in ours[start:stop]) >= 0.75 * (stop - start)
+
+
+def test_no_words_are_fetched_for_a_phrase_that_is_shared_by_chance(spark, monkeypatch):
+    phrases, passage = [prose(n, 4) for n in range(200)], prose(1000, 60)
+    texts = [f"{prose(2000 + n, 70)} {phrase} {prose(3000 + n, 70)}" for n, phrase in enumerate(phrases * 2)]
+    fetching, with_pages = [], substring_dedup._with_pages
+
+    def watched(plans, *others):
+        fetching.append(plans.where("size(wanted) > 0").count())
+        return with_pages(plans, *others)
+
+    monkeypatch.setattr(substring_dedup, "_with_pages", watched)
+    found = repeated_passages(documents(spark, [*texts, passage, replaced(passage, range(4, 55, 5))])).collect()
+    assert [(row.doc_id, row.source_id) for row in found] == [(401, 400)]
+    assert 0 < fetching[0] <= 20
+
+
+def test_the_search_leaves_no_shuffles_on_disk(spark):
+    local_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[str]:
+        names = (name for folder in local_folders for _, _, names in os.walk(folder) for name in names)
+        return {name for name in names if name.startswith("shuffle_")}
+
+    rows, settings_before, before = documents(spark, [prose(1, 90)] * 3), spark.conf.getAll, shuffle_files()
+    found = substring_dedup._passages(rows, substring_dedup.PassageRule())
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert len(found.collect()) == 2 and spark.conf.getAll == settings_before
