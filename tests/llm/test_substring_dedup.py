@@ -6,12 +6,13 @@ import time
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlens.llm import queries, substring_dedup
+from postlens.llm import chaining, queries, substring_dedup
 from postlens.llm.chaining import GAP_COST, Match, align_chain, best_chains, edit_distance
 from postlens.llm.seeds import minimizers
 from postlens.llm.substring_dedup import cut_repeated_passages, repeated_passages
@@ -212,3 +213,18 @@ def test_the_search_leaves_no_shuffles_on_disk(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert len(found.collect()) == 2 and spark.conf.getAll == settings_before
+
+
+def test_a_stutter_is_not_aligned_anew_at_every_word(monkeypatch):
+    codes = {1: [*range(100, 160), *[7] * 35, *range(200, 260)], 2: [7] * 600}
+    pages = [
+        {"owner": owner, "page": page, "codes": np.array(words[64 * page : 64 * page + 64], "<u4").tobytes()}
+        for owner, words in codes.items()
+        for page in range(12)
+    ]
+    chains = [{"source_id": 1, "rank": start, "matches": [[start, 60, 4]]} for start in range(597)]
+    cores, completed = [], chaining.completed
+    monkeypatch.setattr(chaining, "completed", lambda *given: cores.append(given[2]) or completed(*given))
+    plan = {"doc_id": 2, "pages": pages, "chains": chains, "regions": []}
+    assert substring_dedup._align_document(plan, substring_dedup.PassageRule())["passages"] == []
+    assert len(cores) <= 100
