@@ -87,6 +87,21 @@ def test_rare_terms_still_lead_a_component_if_they_have_the_weight(spark):
     assert sorted(model.components(n_terms=2)["top_terms"][1].as_py()) == ["odd", "slogan"]
 
 
+def test_a_pass_sends_one_total_for_each_core_however_many_partitions_there_are(spark, monkeypatch):
+    cores, n_totals, summed = spark.sparkContext.defaultParallelism, [], blocks.Blocks.sum
+
+    def counted(matrix, *given):
+        n_totals.append(matrix._n_tasks)
+        return summed(matrix, *given)
+
+    monkeypatch.setattr(lsa, "_LEAST_POSTS_PER_TASK", 1)
+    monkeypatch.setattr(blocks, "task_count", lambda spark: 200)
+    monkeypatch.setattr(blocks.Blocks, "sum", counted)
+    corpus = corpus_of(spark, *[f"topic{n % 7} word{n % 11}" for n in range(200)]).repartition(2 * cores)
+    assert fit_text_model(corpus, STOP_WORDS.empty(spark), max_rank=3, iterations=1).n_fit == 200
+    assert n_totals == [cores, cores]
+
+
 def test_a_fit_over_several_tasks_is_close_to_the_exact_one(spark, large_snapshot, monkeypatch):
     monkeypatch.setattr(lsa, "_LEAST_POSTS_PER_TASK", 500)
     clean, stop_words = read_tables(spark, large_snapshot, POSTS_CLEAN, STOP_WORDS)
