@@ -5,6 +5,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
+from postlens.models import language
 from postlens.models.language import LanguageDetector, cross_validate, learn_profile, profile_counts
 from postlens.plans.clean import CleaningRules, clean_job, language_detector, learn_languages
 from postlens.plans.setup import load_tables
@@ -150,6 +151,20 @@ def test_held_out_documents_get_their_language(spark, request, kind):
     assert all(row["allowed"] == (row["predicted"] in MARKERS) for row in rows)
 
 
+def test_counting_a_large_batch_copies_little_of_it(monkeypatch):
+    batch = pa.record_batch({"lang": ["en", "de"] * 2000, "text": [ENGLISH * 100, GERMAN * 100] * 2000})
+    before, held, trigram_runs = pa.total_allocated_bytes(), [], language._trigram_runs
+
+    def watched(texts):
+        held.append(pa.total_allocated_bytes() - before)
+        return trigram_runs(texts)
+
+    monkeypatch.setattr(language, "_trigram_runs", watched)
+    counted = pa.Table.from_batches(language._count_in_task(["lang"], [batch]))
+    assert sum(counted["n"].to_pylist()) == sum(len(text.encode()) - 2 for text in batch["text"].to_pylist())
+    assert max(held) < batch.nbytes / 4
+
+
 def test_a_document_never_learns_from_its_own_label(spark):
     documents = [{"text": f"{ENGLISH} {number}", "lang": "en"} for number in range(30)]
     left_out = [{"text": "123", "lang": "en"}, {"text": ENGLISH}, {"lang": "en"}]
