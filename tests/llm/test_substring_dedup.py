@@ -199,6 +199,22 @@ def test_no_words_are_fetched_for_a_phrase_that_is_shared_by_chance(spark, monke
     assert 0 < fetching[0] <= 20
 
 
+def test_whole_runs_are_not_joined_where_all_short_seeds_are_shared_by_chance(spark, monkeypatch):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcdef", k=100)) for _ in range(150)]
+    joined, anchors = [], substring_dedup.anchors
+
+    def watched(seeds, scratch):
+        joined.extend(row.doc_id for row in seeds.collect())
+        return anchors(seeds, scratch)
+
+    monkeypatch.setattr(substring_dedup, "anchors", watched)
+    copies = [" ".join(texts[99 + first].split()[first : first + 50]) for first in range(51)]
+    found = repeated_passages(documents(spark, [*texts, *copies])).collect()
+    assert sorted(found) == [(150 + first, 0, 50, 99 + first, first, 1.0) for first in range(51)]
+    assert min(joined) == 99 and len(joined) < 51 * 40
+
+
 def test_the_search_leaves_no_shuffles_on_disk(spark):
     local_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
