@@ -1,5 +1,6 @@
 """The store, its schemas, and the upserts into it."""
 
+import re
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from postlens.plans.setup import create_tables, load_tables
 from postlens.sources import files
 from postlens.sources.publishing import WriteConflict
 from postlens.sources.scratch import shared_folder, temporary_scratch
-from postlens.sources.store import Store
+from postlens.sources.store import Step, Store
 from postlens.sources.tables import (
     POST_CLUSTERS,
     POST_SENTIMENT,
@@ -41,6 +42,29 @@ def files_of(store) -> set[Path]:
     return {path for path in Path(store.root.removeprefix("file:")).rglob("*") if path.is_file()}
 
 
+def test_a_rewrite_too_large_to_broadcast_shuffles_no_vectors(spark, store, monkeypatch, capsys):
+    fill(store, {POST_VECTORS: [{"post_id": name, "embedding": vector(1)} for name in "abc"]})
+    newer = frame(spark, POST_VECTORS, [{"post_id": name, "embedding": vector(0, 1)} for name in "bcd"])
+    write = Step._write
+
+    def explained(step, table, kind, rows):
+        rows.explain("formatted")
+        return write(step, table, kind, rows)
+
+    monkeypatch.setattr(Step, "_write", explained)
+    monkeypatch.setattr("postlens.placement.MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr("postlens.sources.store.MAX_BROADCAST_ROWS", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with store.step("embed anew") as step:
+            step.rewrite(POST_VECTORS, newer)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\s+Input .*", capsys.readouterr().out)
+    assert shuffled and not any("embedding" in columns for columns in shuffled)
+    assert by_post(store.read(POST_VECTORS), "embedding") == {"a": vector(1), **dict.fromkeys("bcd", vector(0, 1))}
+
+
 def test_later_steps_win_and_compaction_changes_no_row(spark, store):
     fill(store, {POST_CLUSTERS: assignments(a=1, b=1, c=1)})
     with store.step("add") as step:

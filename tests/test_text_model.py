@@ -102,6 +102,25 @@ def test_a_pass_sends_one_total_for_each_core_however_many_partitions_there_are(
     assert n_totals == [cores, cores]
 
 
+def test_eight_tasks_send_two_models_worth_of_totals_and_fit_the_same_model(spark, monkeypatch):
+    corpus = corpus_of(spark, *[f"topic{n * n % 13} word{n * n % 23}" for n in range(200)]).repartition(8)
+    sent, pieces = [], blocks._pieces
+
+    def counted(batches, dtype):
+        found = list(pieces(batches, dtype))
+        sent.append(sum(piece.size for _, piece in found))
+        return found
+
+    monkeypatch.setattr(lsa, "_OVERSAMPLING", 2)  # A basis that spans all terms would hide a wrong product.
+    alone = fit_text_model(corpus, STOP_WORDS.empty(spark), max_rank=5, iterations=1)
+    monkeypatch.setattr(lsa, "_summing_tasks", lambda spark, n_posts: 8)
+    monkeypatch.setattr(blocks, "_pieces", counted)
+    shared = fit_text_model(corpus, STOP_WORDS.empty(spark), max_rank=5, iterations=1)
+    assert sent[0] == 2 * len(shared.terms) * 7
+    assert shared.singular_values == pytest.approx(alone.singular_values, rel=1e-5)
+    assert shared.loadings == pytest.approx(alone.loadings, abs=1e-4)
+
+
 def test_a_fit_over_several_tasks_is_close_to_the_exact_one(spark, large_snapshot, monkeypatch):
     monkeypatch.setattr(lsa, "_LEAST_POSTS_PER_TASK", 500)
     clean, stop_words = read_tables(spark, large_snapshot, POSTS_CLEAN, STOP_WORDS)
