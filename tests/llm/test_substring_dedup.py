@@ -14,11 +14,13 @@ from hypothesis import strategies as st
 
 from postlens.llm import chaining, queries, substring_dedup
 from postlens.llm.chaining import GAP_COST, Match, align_chain, best_chains, edit_distance
-from postlens.llm.seeds import minimizers
+from postlens.llm.packs import buckets_of, packed, records_of, unpacked
+from postlens.llm.seeds import minimizers, shared_records
 from postlens.llm.substring_dedup import cut_repeated_passages, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 
 FEW_WORDS = st.lists(st.integers(0, 3), max_size=40)
+SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8")])
 MATCHES = st.builds(Match, st.integers(0, 200), st.integers(0, 200), st.integers(5, 30))
 
 
@@ -45,6 +47,11 @@ def test_the_bit_parallel_distance_equals_the_table(left, right):
     assert edit_distance(left, right) == levenshtein(left, right)
 
 
+@given(FEW_WORDS, FEW_WORDS)
+def test_words_in_common_are_paired_once_each(left, right):
+    assert chaining.n_in_common(left, right) == (Counter(left) & Counter(right)).total()
+
+
 @settings(max_examples=300)
 @given(st.lists(MATCHES, min_size=1, max_size=25))
 def test_the_first_chain_is_the_best_of_all(matches):
@@ -231,6 +238,40 @@ def test_the_search_leaves_no_shuffles_on_disk(spark):
     assert len(found.collect()) == 2 and spark.conf.getAll == settings_before
 
 
+def test_the_search_hands_texts_to_python_in_small_batches(spark, monkeypatch):
+    sizes, pair_marks = [], substring_dedup.pair_marks
+
+    def measure(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def watched(texts, n_buckets):
+        sizes.extend(row.n_bytes for row in texts.mapInArrow(measure, "n_bytes long").collect())
+        return pair_marks(texts, n_buckets)
+
+    monkeypatch.setattr(substring_dedup, "pair_marks", watched)
+    texts = [f"{n}{'x' * 20_000}" for n in range(600)]
+    found = repeated_passages(documents(spark, [*texts, prose(1, 60), prose(1, 60)])).collect()
+    assert found == [(601, 0, 60, 600, 0, 1.0)]
+    assert sum(sizes) > 12_000_000 and max(sizes) < 1 << 20
+
+
+def test_packs_leave_python_in_small_batches():
+    records = records_of(SEED, np.arange(1_000_000) // 3, np.arange(1_000_000))
+    batches = list(packed(np.array_split(records, 10), "seed", 100))
+    assert max(batch.nbytes for batch in batches) < 1 << 20
+    packs = [(row["bucket"], unpacked([row["pack"]], SEED)) for batch in batches for row in batch.to_pylist()]
+    assert all((buckets_of(found["seed"], 100) == bucket).all() for bucket, found in packs)
+    everything = np.concatenate([found for _, found in packs])
+    assert np.array_equal(everything[np.argsort(everything["doc_id"])], records)
+
+
+@given(st.lists(st.tuples(st.integers(-5, 5), st.integers(0, 2)), max_size=30))
+def test_records_are_shared_if_another_document_has_their_seed(rows):
+    found = shared_records(np.array(rows, SEED))
+    assert sorted(found.tolist()) == sorted(a for a in rows if any(a[0] == b[0] and a[1] != b[1] for b in rows))
+    assert found["seed"].tolist() == sorted(found["seed"])
+
+
 def test_a_stutter_is_not_aligned_anew_at_every_word(monkeypatch):
     codes = {1: [*range(100, 160), *[7] * 35, *range(200, 260)], 2: [7] * 600}
     pages = [
